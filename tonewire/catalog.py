@@ -25,14 +25,14 @@ def job(function: Job) -> Job:
 def sql_definitions() -> dict[str, str]:
     """DuckDB statements, by job name, that state a job's result over the archive's tables.
 
-    Each lies in the ``sql`` folder of its job's package. A ``-- uses:`` line names the shared steps from
-    ``tonewire/sql`` that it builds on; they are put in front of it as common table expressions.
+    Each lies in the ``sql`` folder of its job's package.
     """
     files = (file for package in _SQL_PACKAGES for file in (resources.files(package) / "sql").iterdir())
-    return {file.name.removesuffix(".sql"): _compose(file.read_text(encoding="utf-8")) for file in files}
+    return {file.name.removesuffix(".sql"): compose_sql(file.read_text(encoding="utf-8")) for file in files}
 
 
-def _compose(statement: str) -> str:
+def compose_sql(statement: str) -> str:
+    """Put in front of a statement the shared steps of ``tonewire/sql`` that its ``-- uses:`` line names."""
     steps: dict[str, str] = {}
 
     def include(text: str) -> None:

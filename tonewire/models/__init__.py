@@ -1 +1,5 @@
 """Jobs that learn from the data: sentiment models, clusters, concepts, topics and word vectors."""
+
+from tonewire.models import clusters, concepts, sentiment, topics
+
+__all__ = ["clusters", "concepts", "sentiment", "topics"]

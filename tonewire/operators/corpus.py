@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonewire.functions.arrays import once, tally
+from tonewire.functions.arrays import bind, tally
 from tonewire.functions.scores import comparable, idf
 from tonewire.operators.joins import fits_broadcast, lookup
 from tonewire.operators.ordering import top_per_group
@@ -49,25 +49,23 @@ class Corpus:
         """Each document's ``top`` rows of ``weights`` by ``score``, with ``place``. Ties go alphabetically."""
         return top_per_group(self.weights(), [self.key], [comparable(score).desc(), "word"], top)
 
-    @cached_property
     def unit_vectors(self) -> DataFrame:
-        """``(key, vector)``, where a vector lists its ``(word, weight)`` in word order and has length 1.
+        """``(key, words, weights)``: each document's weights scaled to length 1, heaviest word first.
 
         Words of weight 0 are left out, and so are documents that have no others.
         """
-        cells = F.sort_array(F.collect_list(F.struct("word", "weight")))
+        cells = F.sort_array(F.collect_list(F.struct("weight", "word")), asc=False)
         raw = self.weights().where(F.col("weight") > 0).groupBy(self.key).agg(cells.alias("cells"))
-        # Summing in word order gives equal documents the same vector to the last bit.
+        # Summing in a fixed order gives equal documents the same vector to the last bit.
         norm = F.sqrt(F.aggregate("cells.weight", F.lit(0.0), lambda total, weight: total + weight * weight))
-        scaled = F.transform(
-            "cells", lambda cell: F.struct(cell["word"].alias("word"), (cell["weight"] / F.col("norm")).alias("weight"))
-        )
-        return checkpoint(raw.select("*", once(norm=norm)).select(self.key, scaled.alias("vector")))
-
-    def unit_cells(self) -> DataFrame:
-        """The unit vectors as rows of ``(key, word, weight)``."""
-        return self.unit_vectors.select(self.key, F.inline("vector"))
+        scaled = bind(norm, lambda length: F.transform("cells.weight", lambda weight: weight / length))
+        return raw.select(self.key, F.col("cells.word").alias("words"), scaled.alias("weights"))
 
     @cached_property
     def _is_small(self) -> bool:
         return fits_broadcast(self.vocabulary)
+
+
+def vector_cells() -> Column:
+    """Expand a unit vector into one row per ``(word, weight)``."""
+    return F.inline(F.arrays_zip("words", "weights")).alias("word", "weight")
