@@ -10,13 +10,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tonewire.functions.arrays import bind, once
 from tonewire.functions.kernels import to_lists
-from tonewire.operators.joins import lookup
-from tonewire.sources.storage import write_table
+from tonewire.operators.joins import lookup, repeated_lookup
+from tonewire.sources.storage import checkpoint, write_table
 
 MAX_CLASSES = 100
 
@@ -26,6 +26,9 @@ _CLASSES = "label string, intercept double"
 # Labels whose probabilities differ by less than this are tied.
 _TIE = 1e-9
 
+# The intercept is trained as the weight of this feature, which every example holds.
+_INTERCEPT = ""
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -114,6 +117,43 @@ def fit_logistic(examples: DataFrame, penalty: float, min_examples: int, max_fea
     return LinearModel(dict(zip(labels, intercepts.tolist())), table)
 
 
+def complete_logistic(
+    model: LinearModel, examples: DataFrame, features: DataFrame, penalty: float, tolerance: float = 2e-4
+) -> LinearModel:
+    """Extend a two-label ``fit_logistic`` model to all ``features``, however many there are.
+
+    All weights move at once by parallel coordinate descent, as joins and aggregations. Each step is damped
+    by the number of features that share an example, so they cannot overshoot together. Features too rare
+    for the first fit have small weights, and few steps are needed. A row must not repeat a feature.
+    """
+    (first, _), (second, intercept) = model.intercepts.items()
+    numbered = checkpoint(examples.withColumn("row", F.monotonically_increasing_id()))
+    ridge = F.when(F.col("feature") == _INTERCEPT, 0.0).otherwise(2 * penalty * numbered.count())
+    cells = numbered.select(
+        "row",
+        (F.col("label") == second).cast("double").alias("outcome"),
+        F.explode(F.array_append("features", _INTERCEPT)).alias("feature"),
+    )
+    start = features.join(model.weights, "feature", "left").select("feature", F.get("weights", 1).alias("weight"))
+    constant = examples.sparkSession.range(1).select(F.lit(_INTERCEPT), F.lit(intercept))
+    weights = checkpoint(start.fillna(0.0).union(constant))
+
+    example, chance, weight = Window.partitionBy("row"), F.col("chance"), F.col("weight")
+    per_example = {"chance": 1 / (1 + F.exp(-F.sum(weight).over(example))), "sharers": F.count("*").over(example)}
+    slope = F.sum(F.col("outcome") - chance) - ridge * weight
+    step = slope / (F.sum(chance * (1 - chance) * F.col("sharers")) + ridge)
+    with repeated_lookup(cells, weights, "feature", then_group_by="row") as with_weights:
+        largest_step = math.inf
+        while largest_step > tolerance:
+            scored = with_weights(weights).withColumns(per_example)
+            steps = checkpoint(scored.groupBy("feature", "weight").agg(step.alias("step")))
+            weights = steps.select("feature", (weight + F.col("step")).alias("weight"))
+            (largest_step,) = steps.agg(F.max(F.abs("step"))).first()
+    (intercept,) = weights.where(F.col("feature") == _INTERCEPT).select("weight").first()
+    table = weights.where(F.col("feature") != _INTERCEPT).select("feature", F.array(F.lit(0.0), weight).alias("weights"))
+    return LinearModel({first: 0.0, second: intercept}, table)
+
+
 def _classes(examples: DataFrame) -> list[Row]:
     """``(label, examples, uses)`` for each label in order, where ``uses`` counts feature occurrences."""
     sizes = examples.groupBy("label").agg(F.count("*").alias("examples"), F.sum(F.size("features")).alias("uses"))

@@ -11,7 +11,7 @@ from tonewire.archive import Archive
 from tonewire.catalog import job
 from tonewire.functions.scores import NEGATIVE, POSITIVE, polarity
 from tonewire.functions.text import words
-from tonewire.models.linear import LinearModel, fit_logistic, fit_naive_bayes
+from tonewire.models.linear import LinearModel, complete_logistic, fit_logistic, fit_naive_bayes
 from tonewire.operators.lexicon import Lexicon
 from tonewire.operators.sentiment import score_posts, score_with_negation
 from tonewire.operators.tweets import agreed_labels, current_tweets, is_held_out
@@ -90,31 +90,23 @@ def learned_word_weights(
 ) -> DataFrame:
     """Learn a weighted lexicon: each word's effect on the log-odds that a tweet is Positive, not Negative.
 
-    The table ``word_weights`` also holds the intercept, in the row whose word is null. The ``joint_words``
-    most common words are fitted together. Any further words are so rare that the penalty keeps their
-    weights near 0, where one Newton step each, computed as an aggregation, finds them.
+    The table ``word_weights`` also holds the intercept, in the row whose word is null. Weights are null
+    unless both labels occur. MLlib fits the ``joint_words`` most common words; if there are more, the fit
+    is completed with the weights kept as a table.
     """
     labelled = _tweets_with_labels(Archive(spark, data_dir)).where(F.col("label").isin(POSITIVE, NEGATIVE))
-    examples = checkpoint(labelled.select("tweet_id", "label", F.array_distinct(words("text")).alias("features")))
-    size = examples.count()
+    examples = checkpoint(labelled.select("label", F.array_distinct(words("text")).alias("features")))
+    counts = examples.select(F.explode("features").alias("feature")).groupBy("feature").count()
+    held = checkpoint(counts.where(F.col("count") >= min_tweets))
     model = fit_logistic(examples, penalty, min_tweets, joint_words)
-
-    chance = F.when(F.col("predicted") == POSITIVE, F.col("probability")).otherwise(1 - F.col("probability"))
-    error = (F.col("label") == POSITIVE).cast("double") - chance
-    newton_step = F.sum(error) / (F.sum(chance * (1 - chance)) + 2 * penalty * size)
-    held = (
-        examples.join(model.predict(examples, ["tweet_id"]), "tweet_id")
-        .withColumn("feature", F.explode("features"))
-        .groupBy("feature")
-        .agg(F.count("*").alias("tweet_count"), newton_step.alias("step"))
-        .where(F.col("tweet_count") >= min_tweets)
-    )
-    has_both_labels = F.lit(len(model.intercepts) == 2)
-    weight = F.when(has_both_labels, F.coalesce(F.get("weights", 1), "step")).alias("weight")
-    weights = held.join(model.weights, "feature", "left").select(F.col("feature").alias("word"), "tweet_count", weight)
-    intercept = spark.range(1).select(F.lit(None), F.lit(size), F.when(has_both_labels, model.intercepts.get(POSITIVE)))
-    stored = write_table(weights.union(intercept), output_folder(spark, output_dir), "word_weights")
-    return stored.where(F.col("word").isNotNull())
+    has_both_labels = len(model.intercepts) == 2
+    if has_both_labels and held.count() > joint_words:
+        model = complete_logistic(model, examples, held, penalty)
+
+    weights = held.join(model.weights, "feature", "left").select("feature", "count", F.get("weights", 1))
+    intercept = F.lit(model.intercepts[POSITIVE] if has_both_labels else None)
+    table = weights.union(examples.select(F.lit(None), F.count("*"), intercept)).toDF("word", "tweet_count", "weight")
+    return write_table(table, output_folder(spark, output_dir), "word_weights").where(F.col("word").isNotNull())
 
 
 def _tweets_with_labels(archive: Archive) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -13,8 +15,12 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 from tonewire import settings
 from tonewire.sources.storage import checkpoint
 
-# The smallest share of rows that Spark's frequent-items summary can detect.
-_MIN_HOT_SHARE = 1e-4
+# Hot keys are looked for among the most frequent keys of a sample of the rows.
+_SAMPLE_FRACTION = 0.01
+_MAX_HOT_KEYS = 10_000
+
+# A hot key is cut into pieces this many times smaller than a partition, so that hashing spreads them evenly.
+_PIECES_PER_PARTITION = 32
 
 
 def rows_if_few(table: DataFrame) -> list[Row] | None:
@@ -93,20 +99,25 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 @dataclass(frozen=True)
 class _Salting:
-    """Spreads each key that holds more than one partition's share of the facts over all partitions."""
+    """Cuts each hot key of the facts into a number of ``salts`` that suits its share of the rows."""
 
     on: str
     salts: Column
 
     @classmethod
     def measure(cls, facts: DataFrame, on: str) -> _Salting:
-        """Find the hot keys in one pass. The summary misses none and holds at most ``1 / share`` keys."""
-        partitions = shuffle_partitions(facts)
-        share = max(1 / partitions, _MIN_HOT_SHARE)
-        (hot,) = facts.select(F.xxhash64(on).alias("key")).freqItems(["key"], share).first()
-        listed = ", ".join(f"{key}L" for key in hot)
-        is_hot = F.expr(f"xxhash64(`{on}`) IN ({listed})") if hot else F.lit(False)
-        return cls(on, F.when(is_hot, partitions).otherwise(1))
+        """Estimate the shares of the commonest keys. The sample steers the layout only, never the result."""
+        counts = facts.select(F.xxhash64(on).alias("key")).sample(_SAMPLE_FRACTION, seed=0).rollup("key").count()
+        commonest = dict(counts.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS + 1).collect())
+        piece = commonest.pop(None, 0) / (shuffle_partitions(facts) * _PIECES_PER_PARTITION)
+        keys_by_salts = defaultdict(list)
+        for key, count in commonest.items():
+            if count >= 2 * piece:
+                keys_by_salts[2 ** math.ceil(math.log2(count / piece))].append(f"{key}L")
+        salts = F.lit(1)
+        for number, keys in keys_by_salts.items():
+            salts = F.when(F.expr(f"xxhash64(`{on}`) IN ({', '.join(keys)})"), number).otherwise(salts)
+        return cls(on, salts)
 
     def scatter(self, facts: DataFrame) -> DataFrame:
         """The salt depends on the row alone, so a retried task sends every row to the same place."""

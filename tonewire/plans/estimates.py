@@ -11,6 +11,7 @@ from tonewire.functions.scores import POLARITIES
 from tonewire.functions.text import words
 from tonewire.operators.articles import article_words, with_clean_text
 from tonewire.operators.count_min import CountMin
+from tonewire.operators.joins import shuffle_partitions
 from tonewire.operators.relevance import postings
 from tonewire.operators.tweets import labelled_mentions
 from tonewire.sources.storage import output_folder, write_table
@@ -37,8 +38,16 @@ def approx_frequent_words(spark: SparkSession, data_dir: str, one_in: int = 500)
     half as common. The cut lies midway between the two, and the summary's error is well below that margin.
     """
     tokens = Archive(spark, data_dir).labelled_tweets().select("polarity", F.explode("tokens").alias("token"))
-    leaders = F.call_function("approx_top_k", F.col("token"), F.lit(2 * one_in), F.lit(24 * one_in))
-    summaries = tokens.groupBy("polarity").agg(leaders.alias("leaders"), F.count("*").alias("total_tokens"))
+    # Summaries are merged in two steps, so that no task has to take in those of all other tasks.
+    sketch = F.call_function("approx_top_k_accumulate", F.col("token"), F.lit(24 * one_in))
+    shards = (
+        tokens.withColumn("shard", F.spark_partition_id() % shuffle_partitions(tokens))
+        .groupBy("polarity", "shard")
+        .agg(sketch.alias("sketch"), F.count("*").alias("tokens"))
+    )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"))
+    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(2 * one_in))
+    summaries = shards.groupBy("polarity").agg(leaders.alias("leaders"), F.sum("tokens").alias("total_tokens"))
     estimates = summaries.select("polarity", F.inline("leaders").alias("token", "occurrences"), "total_tokens")
     return estimates.where(F.col("occurrences") >= F.col("total_tokens") * 0.75 / one_in)
 

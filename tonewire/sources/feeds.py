@@ -9,18 +9,18 @@ from tonewire.functions.arrays import once
 from tonewire.functions.text import is_blank
 from tonewire.sources.files import read_lines
 
-POST_SCHEMA = "struct<id: bigint, text: string>"
-TWEET_SCHEMA = """struct<
+POST_SCHEMA = "id: bigint, text: string"
+TWEET_SCHEMA = """
     id: bigint, text: string, created_at: string, lang: string, retweet_count: bigint,
     user: struct<id: bigint, screen_name: string>,
     retweeted_status: struct<id: bigint>,
     delete: struct<status: struct<id: bigint>>
->"""
-NEWS_TEXT_SCHEMA = "struct<articles: array<struct<title: string, description: string, content: string>>>"
-NEWS_SCHEMA = """struct<articles: array<struct<
+"""
+NEWS_TEXT_SCHEMA = "articles: array<struct<title: string, description: string, content: string>>"
+NEWS_SCHEMA = """articles: array<struct<
     source: struct<name: string>, url: string, publishedAt: string,
     title: string, description: string, content: string
->>>"""
+>>"""
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -37,15 +37,14 @@ def parse_lines(lines: DataFrame, schema: str) -> DataFrame:
     """Add ``record``: the ``line`` parsed by the schema, or null unless it is one whole JSON object.
 
     Spark's parser stops after the first value and keeps the readable start of a damaged one. Parsing the
-    line as the only element of a list makes it read to the end, so a cut-off line, trailing text and two
-    objects run together all count as damage and never yield part of a record.
+    line inside a list, ahead of an end mark, makes it read everything. A cut-off line, trailing text and two
+    objects run together then all count as damage and never yield part of a record.
     """
-    envelope = F.concat(F.lit('{"records":['), F.col("line"), F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, f"records array<{schema}>, closed boolean, damaged string", _STRICT_JSON)
-    is_whole = F.col("record.closed") & F.col("record.damaged").isNull() & (F.size("record.records") == 1)
-    return lines.select("*", once(record=parsed)).withColumn(
-        "record", F.when(is_whole, F.get("record.records", 0))
-    )
+    envelope = F.concat(F.lit('{"items":['), F.col("line"), F.lit(',{"_end_of_line":true}]}'))
+    layout = f"items array<struct<{schema}, _end_of_line: boolean>>, damaged string"
+    first, second = F.get("record.items", 0), F.get("record.items", 1)
+    record = F.when(second["_end_of_line"] & F.col("record.damaged").isNull(), first.dropFields("_end_of_line"))
+    return lines.select("*", once(record=F.from_json(envelope, layout, _STRICT_JSON))).withColumn("record", record)
 
 
 def unreadable_reason() -> Column:
@@ -65,7 +64,7 @@ def news_time(text: Column | str) -> Column:
 
 def read_posts(spark: SparkSession, path: str) -> DataFrame:
     """Read tweet files as ``(position, text)``, one row per line. An unreadable line has null text."""
-    return parse_lines(read_lines(spark, path), "struct<text: string>").select("position", "record.text")
+    return parse_lines(read_lines(spark, path), "text: string").select("position", "record.text")
 
 
 def read_news(spark: SparkSession, path: str) -> DataFrame:
