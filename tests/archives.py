@@ -164,6 +164,10 @@ def awkward_tables(seed: int = 0, size: int = 600) -> dict[str, list[dict]]:
     def raw_table(make, count: int) -> list[dict]:
         return [{"line_no": n, "file_name": f"file{hot(3)}", "line": make()} for n in positions(count)]
 
+    def document(doc_id: int) -> dict:
+        body = f"{text(9)} {rng.choice(['best', 'thin', 'of the', 'ananan'])}"
+        return {"doc_id": doc_id, "text": maybe(body), "source": text(1)}
+
     def edit(edit_no: int) -> dict:
         word = rng.choice(["good", " good", "bad", "envious", "badan", "Good", "", None])
         side = rng.choice(["positive", "negative", "positive", "negative", "Positive"])
@@ -177,10 +181,7 @@ def awkward_tables(seed: int = 0, size: int = 600) -> dict[str, list[dict]]:
         "news_responses": [
             {"response_no": n, "fetched_at": moment(), "articles": articles()} for n in positions(size // 10)
         ],
-        "documents": [
-            {"doc_id": n, "text": maybe(f"{text(9)} {rng.choice(['best', 'thin', 'of the', 'ananan'])}"), "source": text(1)}
-            for n in positions(size // 10)
-        ],
+        "documents": [document(n) for n in positions(size // 10)],
         "tweet_labels": [
             {"tweet_id": tweet_id(hot(size)), "rater": maybe(f"r{hot(4)}"), "label": rng.choice(labels)}
             for _ in range(size)

@@ -13,13 +13,14 @@ from pyspark.sql import SparkSession
 
 from tests.support import duck, rows
 from tonewire import JOBS
-from tonewire.catalog import compose_sql
+from tonewire.catalog import compose_sql, read_sql
+from tonewire.sources.storage import new_folder
 
 
 def exact(folder: str, uses: str, statement: str) -> list[tuple]:
     """Run a DuckDB statement that builds on the named shared steps."""
     with duck(folder) as connection:
-        return connection.sql(compose_sql(f"-- uses: {uses}\n{statement}")).fetchall()
+        return connection.sql(compose_sql(f"-- uses: {uses}\n{statement}", read_sql("tonewire"))).fetchall()
 
 
 def unit_vectors(folder: str) -> tuple[dict[str, int], dict[str, int], np.ndarray]:
@@ -70,7 +71,8 @@ def approx_density_quantiles(spark: SparkSession, folder: str) -> None:
 
 
 def approx_document_frequency(spark: SparkSession, folder: str) -> None:
-    truth = Counter(word for (word,) in exact(folder, "sightings", "SELECT unnest(list_distinct(words)) FROM sightings"))
+    held = exact(folder, "sightings", "SELECT unnest(list_distinct(words)) FROM sightings")
+    truth = Counter(word for (word,) in held)
     asked = exact(folder, "terms", "SELECT DISTINCT unnest(regexp_extract_all(term, '[a-z]+')) FROM terms")
     found = rows(JOBS["approx_document_frequency"](spark, folder))
     assert sorted(row[:1] for row in found) == sorted(asked)
@@ -139,9 +141,32 @@ def latent_concepts(spark: SparkSession, folder: str) -> None:
     np.testing.assert_allclose([share * len(matrix) for *_, share in found], squares, rtol=0.025, atol=1e-9)
 
 
+def concept_search(spark: SparkSession, folder: str) -> None:
+    urls, _, matrix = unit_vectors(folder)
+    output = new_folder(spark, "output")
+    found = sorted(rows(JOBS["concept_search"](spark, folder, output)))
+    stored = sorted(rows(spark.read.parquet(f"{output}/word_loadings")))
+    places = {word: idf * np.array(loadings) for word, idf, loadings in stored}
+    statement = """
+        SELECT DISTINCT topic, unnest(regexp_extract_all(lower(term), '[a-z]+'))
+        FROM search_terms WHERE topic IS NOT NULL
+    """
+    queries = defaultdict(float)
+    for topic, word in exact(folder, "terms", statement):
+        if word in places and places[word].any():
+            queries[topic] += places[word]
+    assert {topic for topic, *_ in found} == queries.keys()
+    for topic, query in queries.items():
+        articles = matrix @ np.array([loadings for *_, loadings in stored])
+        cosines = articles @ query / np.linalg.norm(query) / np.linalg.norm(articles, axis=1).clip(1e-300)
+        returned = [cosines[urls[url]] for asked, _, url, _ in found if asked == topic]
+        np.testing.assert_allclose(returned, np.sort(cosines)[:-21:-1], atol=0.02)
+
+
 def trained_sentiment_classifier(spark: SparkSession, folder: str) -> None:
     statement = """
-        SELECT tweet_id, text, label, coalesce(polarity, 'Neutral') FROM last_deliveries LEFT JOIN agreed USING (tweet_id)
+        SELECT tweet_id, text, label, coalesce(polarity, 'Neutral')
+        FROM last_deliveries LEFT JOIN agreed USING (tweet_id)
     """
     truth = sorted(exact(folder, "last_deliveries, agreed", statement))
     found = sorted(rows(JOBS["trained_sentiment_classifier"](spark, folder)))
@@ -204,6 +229,7 @@ CHECKS = [
     related_articles,
     article_clusters,
     latent_concepts,
+    concept_search,
     trained_sentiment_classifier,
     learned_word_weights,
     news_topics,

@@ -64,10 +64,10 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
         assert len(found) == len(wanted) and all(map(_same, found, wanted)), f"{found} is not {wanted}"
 
 
-def assert_matches_sql(frame: DataFrame, name: str, folder: str | Path) -> int:
+def assert_matches_sql(frame: DataFrame, name: str, folder: str | Path, definitions=sql_definitions) -> int:
     """Check a result's names, types and rows against the SQL definition ``name``; return the row count."""
     with duck(folder) as connection:
-        expected = connection.sql(sql_definitions()[name])
+        expected = connection.sql(definitions()[name])
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert frame.dtypes == list(zip(expected.columns, types)), f"{frame.dtypes} against {expected.types}"
         actual = rows(frame)

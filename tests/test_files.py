@@ -24,7 +24,7 @@ def inputs(tmp_path) -> dict[str, str]:
     first = {"title": "Canada and more", "content": "Business as usual", "description": "none"}
     files = {
         "tweets": ['{"text": "good day"}', '{"text": "cut', "", '{"text": "!!"}', '{"text": "bad, so bad"}'],
-        "news": [json.dumps({"articles": [first, None]}), '{"status": "error"}', json.dumps({"articles": [{}, WINNER]})],
+        "news": map(json.dumps, [{"articles": [first, None]}, {"status": "error"}, {"articles": [{}, WINNER]}]),
         "positive": ["good", "", " good ", "well-known", "Top"],
         "negative": ["bad", "good-ish", "Top"],
     }

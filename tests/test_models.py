@@ -112,7 +112,8 @@ def test_the_search_widens_until_it_finds_neighbours_among_near_copies(spark, tm
 
 def test_dense_neighbours_are_exact_over_several_pages(spark):
     vectors = np.random.default_rng(0).normal(size=(60, 5))
-    table = spark.createDataFrame([(str(n), v.tolist()) for n, v in enumerate(vectors)], "id string, vector array<double>")
+    listed = [(str(n), vector.tolist()) for n, vector in enumerate(vectors)]
+    table = spark.createDataFrame(listed, "id string, vector array<double>")
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     found = dict(rows(nearest_dense(table, table, width=5, k=1, page_size=25).select("id", "other_id")))
     assert found == {str(n): str(best) for n, best in enumerate(np.argsort(unit @ unit.T, axis=1)[:, -2])}
@@ -139,5 +140,6 @@ def test_words_beyond_the_joint_fit_still_get_their_weights(spark):
 
 def test_weights_are_null_when_only_one_label_occurs(spark, tmp_path):
     tweets = [{"row_no": n, "tweet_id": n, "text": "Sunny sunny"} for n in range(6)]
-    folder = write_archive(tmp_path, tweets=tweets, tweet_labels=[{"tweet_id": n, "label": "Positive"} for n in range(6)])
+    labels = [{"tweet_id": n, "label": "Positive"} for n in range(6)]
+    folder = write_archive(tmp_path, tweets=tweets, tweet_labels=labels)
     assert rows(sentiment.learned_word_weights(spark, folder)) == [("sunny", 6, None)]

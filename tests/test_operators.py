@@ -54,7 +54,8 @@ def test_trailing_sums_skip_missing_periods(spark):
 
 
 def test_the_latest_version_keeps_its_nulls(spark):
-    versions = spark.createDataFrame([(1, None, 9, "a"), (1, 5, 1, "b"), (1, 5, 2, None)], "id int, t int, n int, v string")
+    history = [(1, None, 9, "a"), (1, 5, 1, "b"), (1, 5, 2, None)]
+    versions = spark.createDataFrame(history, "id int, t int, n int, v string")
     assert rows(ordering.latest(versions, ["id"], ["t", "n"], F.count("*").alias("seen"))) == [(1, 5, 2, None, 3)]
 
 

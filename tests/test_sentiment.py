@@ -124,10 +124,12 @@ def test_a_phrase_hides_the_matches_inside_it_only(spark):
 
 def test_an_edit_applies_from_its_own_instant_and_the_last_of_an_instant_wins(spark, lexicon):
     edits = spark.createDataFrame(
-        [(2, at(10), "positive", " good", False), (1, at(10), "positive", "good", True), (0, at(20), "positive", "good", True)],
-        "edit_no bigint, edited_at timestamp, side string, word string, added boolean",
+        [(2, at(10), " good", False), (1, at(10), "good", True), (0, at(20), "good", True)],
+        "edit_no bigint, edited_at timestamp, word string, added boolean",
+    ).withColumn("side", F.lit("positive"))
+    written = spark.createDataFrame(
+        [(minute, at(minute), ["good"]) for minute in (9, 10, 19, 20)], "id int, at timestamp, tokens array<string>"
     )
-    written = spark.createDataFrame([(m, at(m), ["good"]) for m in (9, 10, 19, 20)], "id int, at timestamp, tokens array<string>")
     counts = sentiment.score_as_of(written, lexicon, edits, key="id", at="at")
     assert sorted(rows(counts)) == [(9, 1, 0), (10, 0, 0), (19, 0, 0), (20, 1, 0)]
 

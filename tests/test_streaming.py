@@ -55,8 +55,8 @@ def test_a_running_stream_withdraws_an_alert_when_late_tweets_turn_the_mood(spar
     def five(text):
         return [{"row_no": n, "tweet_id": n, "created_at": at(70), "text": text} for n in range(5)]
 
-    terms = [{"term_pos": 0, "term": "Ferry"}]
-    folder = write_archive(tmp_path / "in", tweets=five("bad ferry"), negative_lexicon=lines(["bad"]), search_terms=terms)
+    lists = {"negative_lexicon": lines(["bad"]), "search_terms": [{"term_pos": 0, "term": "Ferry"}]}
+    folder = write_archive(tmp_path / "in", tweets=five("bad ferry"), **lists)
     archive = Archive(spark, folder, streaming=True, files_per_batch=1)
     alerts = tweets.live_term_alerts(archive.tweets(), archive.lexicon(), archive.watchlist(), f"{tmp_path}/out")
     query = alerts.follow("100 milliseconds")

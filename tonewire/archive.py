@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonewire.functions.text import words
 from tonewire.operators.articles import TEXT_FIELDS, article_words, current_articles, flatten_articles
 from tonewire.operators.corpus import Corpus
 from tonewire.operators.lexicon import Lexicon
@@ -109,6 +110,11 @@ class Archive:
         """The watched words and phrases."""
         return Watchlist(self.table("search_terms"))
 
+    def topic_words(self) -> DataFrame:
+        """``(topic, word)``: the distinct words of each watch-list topic's terms."""
+        listed = self.table("search_terms").where(F.col("topic").isNotNull())
+        return listed.select("topic", F.explode(words("term")).alias("word")).distinct()
+
     def _read(self, name: str, schema: str) -> DataFrame:
         path = f"{self.folder}/{name}.parquet"
         if name not in _TEXT_TABLES:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from importlib import resources
 
 from pyspark.sql import DataFrame
@@ -27,21 +27,25 @@ def sql_definitions() -> dict[str, str]:
 
     Each lies in the ``sql`` folder of its job's package.
     """
-    files = (file for package in _SQL_PACKAGES for file in (resources.files(package) / "sql").iterdir())
-    return {file.name.removesuffix(".sql"): compose_sql(file.read_text(encoding="utf-8")) for file in files}
+    steps = read_sql("tonewire")
+    return {name: compose_sql(text, steps) for package in _SQL_PACKAGES for name, text in read_sql(package).items()}
 
 
-def compose_sql(statement: str) -> str:
-    """Put in front of a statement the shared steps of ``tonewire/sql`` that its ``-- uses:`` line names."""
-    steps: dict[str, str] = {}
+def read_sql(package: str, folder: str = "sql") -> dict[str, str]:
+    """The SQL files in a package's folder, by name."""
+    files = (file for file in (resources.files(package) / folder).iterdir() if file.name.endswith(".sql"))
+    return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in files}
 
-    def include(text: str) -> None:
-        for name in (name.strip() for line in _USES.findall(text) for name in line.split(",")):
-            if name not in steps:
-                step = (resources.files("tonewire") / "sql" / f"{name}.sql").read_text(encoding="utf-8")
-                include(step)
-                steps[name] = step
 
-    include(statement)
-    steps["result"] = statement
-    return "WITH " + ",\n".join(f"{name} AS (\n{text})" for name, text in steps.items()) + "\nSELECT * FROM result"
+def compose_sql(statement: str, steps: Mapping[str, str]) -> str:
+    """Put in front of a statement the shared steps that its ``-- uses:`` line names, and theirs in turn."""
+    included: dict[str, str] = {}
+
+    def include(name: str, text: str) -> None:
+        for line in _USES.findall(text):
+            for used in line.split(", "):
+                include(used, steps[used])
+        included.setdefault(name, f"{name} AS (\n{text})")
+
+    include("result", statement)
+    return "WITH " + ",\n".join(included.values()) + "\nSELECT * FROM result"

@@ -74,14 +74,16 @@ def word_positions(words: Column | str) -> Column:
     return bind(F.sort_array(placed), grouped)
 
 
+def join_following(words: Column | str, word: Column, at: Column, length: int) -> Column:
+    """``length`` words joined by spaces, from the ``word`` at position ``at``. Null past the array's end."""
+    following = (part for step in range(1, length) for part in (F.lit(" "), F.get(words, at + step)))
+    return F.concat(word, *following)
+
+
 def bigrams(words: Column) -> Column:
     """Every two consecutive words, joined by a space."""
-    return bind(
-        words,
-        lambda bound: F.array_compact(
-            F.transform(bound, lambda word, at: F.concat(word, F.lit(" "), F.get(bound, at + 1)))
-        ),
-    )
+    pairs = bind(words, lambda bound: F.transform(bound, lambda word, at: join_following(bound, word, at, 2)))
+    return F.array_compact(pairs)
 
 
 def _map_runs(

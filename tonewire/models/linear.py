@@ -90,7 +90,9 @@ def fit_naive_bayes(examples: DataFrame) -> LinearModel:
     return LinearModel(_log_priors(classes), counts.select("feature", F.array(*chances).alias("weights")))
 
 
-def fit_logistic(examples: DataFrame, penalty: float, min_examples: int, max_features: int) -> LinearModel:
+def fit_logistic(
+    examples: DataFrame, penalty: float, min_examples: int, max_features: int, tolerance: float = 1e-7
+) -> LinearModel:
     """Logistic regression from stored rows of ``(label, features)``, with MLlib.
 
     It minimises the mean log-loss plus ``penalty`` times the sum of squared weights. Features that fewer
@@ -108,7 +110,7 @@ def fit_logistic(examples: DataFrame, penalty: float, min_examples: int, max_fea
 
     encoded = encoder.transform(examples).withColumn("y", F.array_position(F.lit(labels), F.col("label")) - 1)
     fitted = LogisticRegression(
-        featuresCol="x", labelCol="y", regParam=2 * penalty, standardization=False, tol=1e-7, maxIter=300
+        featuresCol="x", labelCol="y", regParam=2 * penalty, standardization=False, tol=tolerance, maxIter=300
     ).fit(encoded)
     weights, intercepts = fitted.coefficientMatrix.toArray().T, fitted.interceptVector.toArray()
     if len(labels) == 2:
@@ -150,7 +152,8 @@ def complete_logistic(
             weights = steps.select("feature", (weight + F.col("step")).alias("weight"))
             (largest_step,) = steps.agg(F.max(F.abs("step"))).first()
     (intercept,) = weights.where(F.col("feature") == _INTERCEPT).select("weight").first()
-    table = weights.where(F.col("feature") != _INTERCEPT).select("feature", F.array(F.lit(0.0), weight).alias("weights"))
+    per_label = F.array(F.lit(0.0), weight).alias("weights")
+    table = weights.where(F.col("feature") != _INTERCEPT).select("feature", per_label)
     return LinearModel({first: 0.0, second: intercept}, table)
 
 

@@ -66,7 +66,7 @@ def trained_sentiment_classifier(spark: SparkSession, data_dir: str, output_dir:
     tweets = checkpoint(described.withColumn("subset", subset).drop("text"))
     examples = checkpoint(tweets.where(F.col("subset") == "train").select("label", "features"))
     penalty = 5 / max(examples.count(), 1)
-    fit_logistic(examples, penalty, min_examples=5, max_features=1 << 18).save(folder, "classifier")
+    fit_logistic(examples, penalty, min_examples=5, max_features=1 << 18, tolerance=1e-4).save(folder, "classifier")
 
     model = LinearModel.load(spark, folder, "classifier")
     predictions = checkpoint(model.predict(tweets, ["tweet_id", "subset", "label", "lexicon_polarity"]))

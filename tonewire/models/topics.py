@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
@@ -64,18 +65,27 @@ def news_topics(
     counts = encoder.transform(articles).drop("words")
     rate = min(1.0, _ARTICLES_PER_STEP / size)
     model = LDA(k=topics, maxIter=steps, subsamplingRate=rate, learningOffset=0.5, seed=seed).fit(counts)
-    described = sorted(model.describeTopics(10).collect())
+    probabilities = model.topicsMatrix().toArray()
+    probabilities = probabilities / probabilities.sum(axis=0)
+    leading = _leading_words(probabilities)
     leaders = [
-        {"topic": topic, "place": place, "word": vocabulary[index], "probability": probability}
-        for topic, indices, probabilities in described
-        for place, (index, probability) in enumerate(zip(indices, probabilities), start=1)
+        {"topic": topic, "place": place, "word": vocabulary[word], "probability": probabilities[word, topic]}
+        for topic, words in enumerate(leading)
+        for place, word in enumerate(words, start=1)
     ]
     write_table(spark.createDataFrame(pa.Table.from_pylist(leaders), _TOPIC_WORDS), folder, "topic_words")
 
-    names = literal_array((" ".join(vocabulary[index] for index in row.termIndices) for row in described), "string")
+    names = literal_array((" ".join(vocabulary[word] for word in words) for words in leading), "string")
     # An article without a telling word has nothing to tip the balance between topics.
     inferred = vector_to_array(F.col("topicDistribution"))
     mixture = F.when(F.array_max(inferred) > 0, inferred).otherwise(F.array_repeat(F.lit(1 / topics), topics))
     shares = F.posexplode(mixture).alias("topic", "share")
     mixtures = model.transform(counts).select("url", shares).withColumn("leading_words", names[F.col("topic")])
     return write_table(mixtures, folder, "article_topics")
+
+
+def _leading_words(probabilities: np.ndarray, count: int = 10) -> np.ndarray:
+    """For each topic, the words that are likely in it and less so in the others (Blei and Lafferty, 2009)."""
+    logs = np.log(probabilities)
+    scores = probabilities * (logs - logs.mean(axis=1, keepdims=True))
+    return np.argsort(-scores, axis=0)[:count].T

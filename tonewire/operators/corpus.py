@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tonewire.functions.arrays import bind, tally
@@ -23,7 +23,10 @@ class Corpus:
 
     def __init__(self, documents: DataFrame, key: str):
         self.key = key
-        self._bags = checkpoint(documents.select(key, F.size("words").alias("length"), tally("words").alias("bag")))
+        totals = Observation()
+        bags = documents.select(key, F.size("words").alias("length"), tally("words").alias("bag"))
+        self._bags = checkpoint(bags.observe(totals, F.count("*").alias("size"), F.avg("length").alias("mean")))
+        self.size, self.mean_length = totals.get["size"], totals.get["mean"]
 
     def keys(self) -> DataFrame:
         """The key of every document, also of those without words."""
@@ -37,8 +40,8 @@ class Corpus:
     def vocabulary(self) -> DataFrame:
         """``(word, document_frequency, idf)``. Documents without words count towards the corpus size."""
         frequencies = self.counts().groupBy("word").agg(F.count("*").alias("document_frequency"))
-        size = self._bags.agg(F.count("*")).scalar()
-        return checkpoint(frequencies.withColumn("idf", idf(size, F.col("document_frequency"), exact=True)))
+        rarity = idf(F.lit(self.size), F.col("document_frequency"), exact=True)
+        return checkpoint(frequencies.withColumn("idf", rarity))
 
     def weights(self) -> DataFrame:
         """``counts`` with ``weight``, the occurrences times the word's IDF."""

@@ -40,7 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for undirected ``(a, b)`` edges; a component is named by its smallest node.
 
     That smallest node has no row. Each pass hangs every node under its smallest lower neighbour and
-    contracts the resulting trees, which at least halves the unfinished nodes in every two passes.
+    collapses the resulting trees, which at least halves the unfinished nodes in every two passes.
     """
     remaining = _oriented(edges)
     hooks = remaining.limit(0).toDF("node", "parent")
@@ -65,23 +65,22 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     nodes = checkpoint(ends.groupBy("node").agg(F.sum("weight").alias("out_weight")))
     size, dead_ends = nodes.agg(F.count("*"), F.count_if(F.col("out_weight") == 0)).first()
     even_share = 1 / max(size, 1)
-    ranks = nodes.withColumn("rank", F.lit(even_share))
-    unplaced = F.lit(dead_ends * even_share)
-
-    with repeated_lookup(edges, ranks, "source", then_group_by="target") as along_edges:
-        for _ in range(iterations):
-            senders = ranks.where(F.col("out_weight") > 0)
-            per_weight = senders.select(F.col("node").alias("source"), F.expr("rank / out_weight AS unit"))
-            received = along_edges(per_weight).select(F.col("target").alias("node"), F.expr("weight * unit AS flow"))
-            inflow = F.coalesce(F.sum("flow"), F.lit(0.0)).alias("inflow")
-            summed = (
-                received.unionByName(nodes, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(F.max("out_weight").alias("out_weight"), inflow)
-            )
-            rank = (1 - damping) * even_share + damping * (F.col("inflow") + unplaced * even_share)
-            ranks = checkpoint(summed.select("node", "out_weight", rank.alias("rank")))
-            unplaced = ranks.agg(F.sum(F.when(F.col("out_weight") == 0, F.col("rank")).otherwise(0.0))).scalar()
+    ranks, unplaced = nodes.withColumn("rank", F.lit(even_share)), dead_ends * even_share
+    # Every node also sends nothing to itself, which carries it and its weight into the next iteration.
+    links = edges.unionByName(nodes.selectExpr("node AS source", "node AS target", "0L AS weight", "out_weight"), True)
+    per_weight = F.coalesce(F.try_divide("rank", "out_weight"), F.lit(0.0)).alias("per_weight")
+    received = (F.max("out_weight").alias("out_weight"), F.sum(F.expr("weight * per_weight")).alias("inflow"))
+    in_dead_ends = F.sum(F.when(F.col("out_weight") == 0, F.col("rank"))).alias("unplaced")
+
+    with repeated_lookup(links, ranks, "source") as along_links:
+        for _ in range(iterations if size else 0):
+            senders = ranks.select(F.col("node").alias("source"), per_weight)
+            summed = along_links(senders).groupBy("target").agg(*received)
+            rank = (1 - damping + damping * unplaced) * even_share + damping * F.col("inflow")
+            totals = Observation()
+            ranks = summed.select("target", "out_weight", rank).toDF("node", "out_weight", "rank")
+            ranks = checkpoint(ranks.observe(totals, in_dead_ends))
+            unplaced = totals.get["unplaced"] or 0.0
     return ranks.select("node", "rank")
 
 

@@ -26,7 +26,7 @@ _PIECES_PER_PARTITION = 32
 def rows_if_few(table: DataFrame) -> list[Row] | None:
     """All rows of a word list that is short enough to travel with the tasks, otherwise None."""
     limit = settings.inline_entries(table.sparkSession)
-    rows = table.limit(limit + 1).collect()
+    rows = table.coalesce(1).limit(limit + 1).collect()
     return rows if len(rows) <= limit else None
 
 
@@ -54,19 +54,20 @@ def lookup(
 
 @contextmanager
 def repeated_lookup(
-    facts: DataFrame, like: DataFrame, on: str, then_group_by: str
+    facts: DataFrame, like: DataFrame, on: str, then_group_by: str | None = None
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Prepare ``facts`` for an inner ``lookup`` in every iteration, into tables the size of ``like``.
 
-    The facts are laid out once and cached: by the next grouping if the tables are broadcast, otherwise by
-    the salted key. Either way one shuffle of the facts is saved per iteration.
+    The facts are laid out once and cached, which saves one shuffle of them per iteration. The layout follows
+    the salted key, or, if the tables are broadcast, ``then_group_by``, a key whose groups are all small.
     """
     partitions = shuffle_partitions(facts)
     salting = None if fits_broadcast(like) else _Salting.measure(facts, on)
-    if salting is None:
+    laid_out = facts
+    if salting is not None:
+        laid_out = salting.scatter(facts).repartition(partitions, on, "_salt").sortWithinPartitions(on, "_salt")
+    elif then_group_by is not None:
         laid_out = facts.repartition(partitions, then_group_by).sortWithinPartitions(then_group_by)
-    else:
-        laid_out = salting.scatter(facts).repartition(partitions, on, "_salt")
 
     def join(table: DataFrame) -> DataFrame:
         if salting is None:

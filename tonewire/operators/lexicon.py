@@ -5,16 +5,20 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tonewire.functions.arrays import literal_array, once
+from tonewire.functions.arrays import once
 from tonewire.operators.joins import gather, rows_if_few
 from tonewire.operators.ordering import latest
 from tonewire.sources.files import read_word_list
 
 SIDES = ("positive", "negative")
 
+_LINES = StructType().add("line", "string")
+
 
 class Lexicon:
     """Mood words, held as ``entries``: rows of ``(side, word)`` that may repeat.
@@ -45,8 +49,8 @@ class Lexicon:
     @classmethod
     def from_words(cls, spark: SparkSession, positive: Iterable[str], negative: Iterable[str]) -> Lexicon:
         """From two Python lists."""
-        lists = (spark.tvf.explode(literal_array(words, "string")) for words in (positive, negative))
-        return cls.from_lines(*(words.toDF("line") for words in lists))
+        lists = (pa.table({"line": list(words)}) for words in (positive, negative))
+        return cls.from_lines(*(spark.createDataFrame(lines, _LINES) for lines in lists))
 
     @property
     def is_inline(self) -> bool:

@@ -94,24 +94,28 @@ class DocumentMatrix:
         """
         if self.rows.isEmpty():
             return np.zeros(k), np.zeros((self.width, k))
-        size = min(k + 8, self.width)
-        basis = images = np.zeros((self.width, 0))
+        size, used = min(k + 8, self.width), 0
+        basis, images = (np.empty((self.width, 5 * size), order="F") for _ in range(2))
         block = np.random.default_rng(0).standard_normal((self.width, size))
         for _ in range(max_passes):
-            block = _orthonormal(block, basis)
-            basis, images = np.hstack([basis, block]), np.hstack([images, self.back_project(block)])
-            squares, rotation = np.linalg.eigh(basis.T @ images)
-            squares, rotation = squares[::-1][: 3 * size], rotation[:, ::-1][:, : 3 * size].copy()
-            basis, images = basis @ rotation, images @ rotation
-            residuals = images[:, :size] - basis[:, :size] * squares[:size]
+            block = _orthonormal(block, basis[:, :used])
+            start, used = used, used + block.shape[1]
+            basis[:, start:used], images[:, start:used] = block, self.back_project(block)
+            squares, rotation = np.linalg.eigh(basis[:, :used].T @ images[:, :used])
+            squares, rotation = squares[::-1], rotation[:, ::-1][:, : 2 * size].copy()
+            directions, mapped = basis[:, :used] @ rotation, images[:, :used] @ rotation
+            residuals = mapped[:, :size] - directions[:, :size] * squares[:size]
             errors, noise = np.linalg.norm(residuals, axis=0), 1e-12 * squares[0]
             if np.all(errors[:k] <= np.maximum(tolerance * squares[:k], noise)):
                 break
             block = residuals[:, errors > noise] / errors[errors > noise]
+            if used + size > basis.shape[1]:
+                used = 2 * size
+                basis[:, :used], images[:, :used] = directions, mapped
         else:
             log.warning("Singular values had not converged after %d passes.", max_passes)
         rank = np.count_nonzero(squares[:k] > noise)
-        return np.pad(np.sqrt(squares[:rank]), (0, k - rank)), np.pad(basis[:, :rank], ((0, 0), (0, k - rank)))
+        return np.pad(np.sqrt(squares[:rank]), (0, k - rank)), np.pad(directions[:, :rank], ((0, 0), (0, k - rank)))
 
 
 def word_totals(products: DataFrame, scales: np.ndarray) -> DataFrame:

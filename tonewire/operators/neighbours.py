@@ -161,9 +161,11 @@ class NeighbourSearch:
 def nearest_dense(queries: DataFrame, items: DataFrame, width: int, k: int, page_size: int = 8192) -> DataFrame:
     """``(id, place, other_id, similarity)``: exactly the ``k`` items most similar to each query.
 
-    Both tables hold ``(id, vector)`` with dense non-zero vectors of ``width`` numbers. The queries are a
-    list, not a corpus: they are broadcast in pages of about ``page_size``, one pass over the items each.
+    Both tables hold ``(id, vector)`` with ``width`` numbers; a vector of zeros is similar to nothing. The
+    queries are a list, not a corpus: they are broadcast in pages of about ``page_size``, and each page takes
+    one pass over the items.
     """
+    queries, items = (table.where(F.exists("vector", lambda value: value != 0)) for table in (queries, items))
 
     def unit(vectors: pa.Array) -> np.ndarray:
         matrix = to_matrix(vectors, width)

@@ -60,14 +60,20 @@ def term_statistics(
     ``extra`` aggregates are computed over each term's matching documents.
     """
     matches = match_terms(docs, watchlist, whole_words, with_total=True)
-    counts = checkpoint(matches.groupBy("term").agg(F.count("*").alias("document_frequency"), *extra))
-    return describe_terms(counts, watchlist, total_documents(counts), exact)
+    # The list's own rows join the aggregation uncounted, which gives a term without a match its row.
+    pooled = matches.unionByName(watchlist.entries, allowMissingColumns=True)
+    counts = checkpoint(
+        pooled.groupBy("term").agg(
+            F.min("term_pos").alias("term_pos"), F.count_if(F.isnull("term_pos")).alias("document_frequency"), *extra
+        )
+    )
+    return _with_rarity(counts.where(F.col("term") != EVERY_DOCUMENT), total_documents(counts), exact)
 
 
 def total_documents(counts: DataFrame) -> Column:
     """The size of the corpus, taken from per-term counts that include ``EVERY_DOCUMENT``."""
     whole = counts.where(F.col("term") == EVERY_DOCUMENT)
-    return whole.agg(F.coalesce(F.sum("document_frequency"), F.lit(0))).scalar()
+    return F.coalesce(whole.select("document_frequency").scalar(), F.lit(0))
 
 
 def document_frequency(matches: DataFrame) -> DataFrame:
@@ -80,14 +86,7 @@ def describe_terms(counts: DataFrame, watchlist: Watchlist, total: Column, exact
 
     A term that is not in ``counts`` keeps its row, with a frequency of 0 and no ratio or IDF.
     """
-    size, matching = F.col("total_documents"), F.col("document_frequency")
-    return (
-        watchlist.terms()
-        .join(counts, "term", "left")
-        .fillna(0, ["document_frequency"])
-        .withColumn("total_documents", total.cast("bigint"))
-        .withColumns({"ratio": document_ratio(size, matching, exact), "idf": idf(size, matching, exact)})
-    )
+    return _with_rarity(watchlist.terms().join(counts, "term", "left").fillna(0, ["document_frequency"]), total, exact)
 
 
 def tf_idf(stored_postings: DataFrame, total: int, exact: bool = False) -> DataFrame:
@@ -148,3 +147,9 @@ def locate_terms(docs: DataFrame, watchlist: Watchlist) -> DataFrame:
 
     found = watchlist.find(docs, F.array_join("words", " "), whole_words=True)
     return found.withColumn("mentions", F.flatten(F.transform("terms", mentions_of))).drop("terms")
+
+
+def _with_rarity(counts: DataFrame, total: Column, exact: bool) -> DataFrame:
+    size, matching = F.col("total_documents"), F.col("document_frequency")
+    sized = counts.withColumn("total_documents", total.cast("bigint"))
+    return sized.withColumns({"ratio": document_ratio(size, matching, exact), "idf": idf(size, matching, exact)})

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewire.functions import text as T
-from tonewire.functions.arrays import bind, indices, once, span, tally
+from tonewire.functions.arrays import bind, indices, join_following, once, span, tally
 from tonewire.functions.scores import polarity
 from tonewire.operators.joins import lookup
 from tonewire.operators.lexicon import SIDES, Lexicon
@@ -101,20 +101,18 @@ def score_or_null() -> Column:
 def score_variants(posts: DataFrame, lexicon: Lexicon, variants: Mapping[str, Rules]) -> DataFrame:
     """Add one polarity column per named set of rules, consulting the lexicon once for all of them."""
     tokens = {f"_{name}_tokens": rules.tokens("text") for name, rules in variants.items()}
-    pooled = posts.withColumns(tokens).withColumn("_pooled", F.array_distinct(F.concat(*tokens)))
+    pooled = posts.withColumns(tokens).withColumn("_pooled", F.flatten(F.array_distinct(F.array(*tokens))))
 
     def matches(own: str, side: str) -> Column:
-        return F.filter(own, lambda token: F.array_contains(f"{side}_words", token))
+        return F.filter(own, lambda token: F.array_contains(f"_{side}", token))
 
     def label(own: str, rules: Rules) -> Column:
-        if rules.count == "distinct":
-            positive, negative = (F.size(F.array_intersect(own, f"{side}_words")) for side in SIDES)
-        else:
-            positive, negative = (F.size(matches(own, side)) for side in SIDES)
-        return polarity(positive - negative, own)
+        score = rules.size(matches(own, "positive")) - rules.size(matches(own, "negative"))
+        return bind(score, lambda value: polarity(value, own))
 
     labels = (label(own, rules).alias(name) for own, (name, rules) in zip(tokens, variants.items()))
-    return lexicon.match(pooled, "_pooled").select(*posts.columns, *labels)
+    found = once(**{f"_{side}": F.array_distinct(f"{side}_words") for side in SIDES})
+    return lexicon.match(pooled, "_pooled").select("*", found).select(*posts.columns, *labels)
 
 
 def score_with_negation(
@@ -151,11 +149,7 @@ def score_phrases(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
     per_word = len(lengths)
 
     def stretches(word: Column, at: Column) -> Column:
-        longer = (
-            F.when(at + length <= F.size("words"), F.array_join(span("words", at, at + length), " "))
-            for length in lengths[1:]
-        )
-        return F.array(word, *longer)
+        return F.array(*(join_following("words", word, at, length) for length in lengths))
 
     def longest_match(_word: Column, at: Column) -> Column:
         slots = (at * per_word + slot for slot in range(per_word))

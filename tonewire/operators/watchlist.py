@@ -27,7 +27,7 @@ def clean_term(term: Column | str) -> Column:
 
 
 class Watchlist:
-    """Search terms, given as rows of ``(term_pos, term)``. Null and blank terms are rejected.
+    """Search terms, given as rows of a non-null ``term_pos`` and a ``term``. Null and blank terms are rejected.
 
     The search suits the length of the list: a substring test per term for a handful, one Aho-Corasick
     pass per text up to ``spark.tonewire.inlineEntries`` terms, and an equi-join beyond that. None of them
@@ -35,8 +35,8 @@ class Watchlist:
     """
 
     def __init__(self, entries: DataFrame):
-        cleaned = entries.select("term_pos", clean_term("term").alias("term"))
-        self._entries = cleaned.where(F.col("term") != "")
+        cleaned = entries.select(F.col("term_pos").cast("bigint"), clean_term("term").alias("term"))
+        self.entries = cleaned.where(F.col("term") != "")
 
     @classmethod
     def from_terms(cls, spark: SparkSession, terms: Iterable[str]) -> Watchlist:
@@ -44,7 +44,8 @@ class Watchlist:
         terms = list(terms)
         if not all(term and term.strip(" ") for term in terms):
             raise ValueError(f"Search terms must not be blank: {terms!r}")
-        return cls(spark.tvf.posexplode(literal_array(terms, "string")).toDF("term_pos", "term"))
+        listed = {"term_pos": pa.array(range(len(terms)), pa.int64()), "term": pa.array(terms, pa.string())}
+        return cls(spark.createDataFrame(pa.table(listed)))
 
     @property
     def is_inline(self) -> bool:
@@ -53,7 +54,7 @@ class Watchlist:
 
     def terms(self) -> DataFrame:
         """One row per distinct term: ``(term, term_pos)``, with its first place in the list."""
-        return self._entries.groupBy("term").agg(F.min("term_pos").cast("bigint").alias("term_pos"))
+        return self.entries.groupBy("term").agg(F.min("term_pos").alias("term_pos"))
 
     def find(self, rows: DataFrame, clean: Column, whole_words: bool = False) -> DataFrame:
         """Add ``terms``: the distinct terms that the clean text contains. Null text contains none."""
@@ -71,7 +72,7 @@ class Watchlist:
 
     @cached_property
     def _inline_terms(self) -> list[str] | None:
-        entries = rows_if_few(self._entries.select("term"))
+        entries = rows_if_few(self.entries.select("term"))
         return None if entries is None else sorted({term for (term,) in entries})
 
     def _with_candidates(self, searched: DataFrame, whole_words: bool) -> DataFrame:

@@ -10,6 +10,7 @@ from tonewire.plans import (
     reports,
     score_store,
     scoring,
+    search,
     terms,
     trends,
     vocabulary,
@@ -26,6 +27,7 @@ __all__ = [
     "reports",
     "score_store",
     "scoring",
+    "search",
     "terms",
     "trends",
     "vocabulary",

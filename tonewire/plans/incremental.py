@@ -14,6 +14,7 @@ from tonewire.catalog import job
 from tonewire.functions.scores import idf, polarity, polarity_counts
 from tonewire.functions.time import utc_day
 from tonewire.operators.articles import ARTICLE_KEY, flatten_articles, with_clean_text
+from tonewire.operators.joins import lookup
 from tonewire.operators.lexicon import Lexicon
 from tonewire.operators.ordering import latest
 from tonewire.operators.relevance import EVERY_DOCUMENT, match_terms
@@ -25,12 +26,11 @@ from tonewire.sources.loads import (
     LoadLog,
     MergedTable,
     consecutive_loads,
-    hash_bucket,
     id_range,
     partition_values,
     replace_partitions,
 )
-from tonewire.sources.storage import output_folder, read_table
+from tonewire.sources.storage import checkpoint, output_folder, read_table
 
 
 class TweetTable:
@@ -94,34 +94,32 @@ class TweetTable:
 class ArticleTable:
     """``current_articles``: the latest fetched version of each article address, and its sightings.
 
-    Articles without an address are kept in ``articles_without_url``.
+    An address stays in the partition of the load that first brought it, its cohort. News is mostly repeated
+    soon after it appears, so a load rewrites few and recent cohorts. Articles without an address are kept
+    in ``articles_without_url``.
     """
 
     _FIELDS = ("source_name", "published_at", "title", "description", "content")
     _SIGHTINGS = """
         url string, source_name string, published_at timestamp, title string, description string,
-        content string, response_no bigint, pos int, first_fetched_at timestamp, last_fetched_at timestamp,
-        sightings bigint, bucket int
+        content string, response_no bigint, pos int, fetched_at timestamp
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = MergedTable(spark, folder, "current_articles", self._SIGHTINGS, self._merge, "bucket")
+        schema = f"{self._SIGHTINGS}, cohort bigint"
+        self._table = MergedTable(spark, folder, "current_articles", schema, self._merge, "cohort")
         self.set_aside = LoadLog(spark, f"{folder}/articles_without_url", self._SIGHTINGS)
 
     def load(self, load_id: int, responses: DataFrame) -> None:
         """Upsert rows of the ``news_responses`` table. Loads may come in any order."""
-        sightings = flatten_articles(responses).where(~F.col("is_null"))
-        sightings = sightings.withColumn("source_name", F.col("source.name")).select(
-            "url",
-            *self._FIELDS,
-            *ARTICLE_KEY,
-            F.col("fetched_at").alias("first_fetched_at"),
-            F.col("fetched_at").alias("last_fetched_at"),
-            F.lit(1).cast("bigint").alias("sightings"),
-            hash_bucket("url"),
-        )
+        articles = flatten_articles(responses).where(~F.col("is_null")).withColumn("source_name", F.col("source.name"))
+        sightings = articles.select("url", *self._FIELDS, *ARTICLE_KEY, "fetched_at")
         self.set_aside.append(load_id, sightings.where(F.col("url").isNull()))
-        self._table.apply(load_id, sightings.where(F.col("url").isNotNull()))
+
+        addressed = sightings.where(F.col("url").isNotNull())
+        cohorts = self._table.loads.read().groupBy("url").agg(F.min("cohort").alias("cohort"))
+        known = checkpoint(cohorts.join(addressed.select("url").distinct(), "url"))
+        self._table.apply(load_id, lookup(addressed, known, "url", "left").fillna(load_id, ["cohort"]))
 
     def read(self) -> DataFrame:
         """One row per ``url``."""
@@ -129,13 +127,9 @@ class ArticleTable:
 
     @staticmethod
     def _merge(sightings: DataFrame) -> DataFrame:
-        return latest(
-            sightings,
-            ["bucket", "url"],
-            ["last_fetched_at", *ARTICLE_KEY],
-            F.min("first_fetched_at").alias("first_fetched_at"),
-            F.sum("sightings").alias("sightings"),
-        )
+        history = (F.min("fetched_at").alias("first_fetched_at"), F.count("*").alias("sightings"))
+        current = latest(sightings, ["cohort", "url"], ["fetched_at", *ARTICLE_KEY], *history)
+        return current.withColumnRenamed("fetched_at", "last_fetched_at")
 
 
 class IdfHistory:

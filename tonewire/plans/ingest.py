@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewire.archive import Archive
 from tonewire.catalog import job
 from tonewire.functions.text import has_tokens
-from tonewire.operators.articles import ARTICLE_KEY, TEXT_FIELDS
+from tonewire.operators.articles import ARTICLE_KEY, TEXT_FIELDS, flatten_articles
 from tonewire.operators.lexicon import Lexicon
 from tonewire.operators.ordering import number_rows
 from tonewire.operators.sentiment import DEFAULT_RULES, is_usable
@@ -118,6 +120,21 @@ def validate_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def corpus_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the tweet records and the articles of each input before any filter, to reconcile reports with."""
+    archive = Archive(spark, data_dir)
+    responses = feeds.parse_lines(archive.table("news_lines"), feeds.NEWS_TEXT_SCHEMA).select("record.articles")
+    inputs = {
+        "tweets": archive.tweets(),
+        "tweet_lines": archive.table("tweet_lines"),
+        "news_responses": archive.articles("published_at"),
+        "news_lines": flatten_articles(responses),
+    }
+    size = F.count("*").alias("total_documents")
+    return reduce(DataFrame.union, (rows.select(F.lit(name).alias("input"), size) for name, rows in inputs.items()))
+
+
 def load_lexicon(spark: SparkSession, positive_path: str, negative_path: str, output_dir: str) -> DataFrame:
     """Read two word-list files into the table ``lexicon``, which shows conflicts and repeats.
 

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from tonewire.archive import Archive
 from tonewire.catalog import job
 from tonewire.functions.arrays import tally
-from tonewire.functions.scores import POLARITIES, polarity
+from tonewire.functions.scores import NEGATIVE, POLARITIES, POSITIVE
 from tonewire.functions.text import words
 from tonewire.operators.graphs import propagate
-from tonewire.operators.tweets import agreed_labels, current_scores, current_tweets
+from tonewire.operators.joins import lookup
+from tonewire.operators.lexicon import SIDES
+from tonewire.operators.sentiment import labelled_posts
+from tonewire.operators.tweets import agreed_labels, current_tweets
 from tonewire.sources.storage import checkpoint
 
 # Stands in for a token that every tweet holds, so that one pass also counts the tweets themselves.
@@ -24,10 +27,9 @@ def lexicon_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
 
     def uses(side: str, weight: int) -> Column:
-        is_decisive = (F.signum("score") != F.signum(F.col("score") - weight)).alias("is_decisive")
+        is_decisive = F.signum("score") != F.signum(F.col("score") - weight)
         return F.transform(
-            tally(f"{side}_words"),
-            lambda use: F.struct(F.lit(side).alias("side"), use["word"].alias("word"), use["n"].alias("n"), is_decisive),
+            tally(f"{side}_words"), lambda use: use.withField("side", F.lit(side)).withField("is_decisive", is_decisive)
         )
 
     matches = archive.labelled_tweets().select(F.inline(F.concat(uses("positive", 1), uses("negative", -1))))
@@ -62,10 +64,8 @@ def lexicon_candidates(spark: SparkSession, data_dir: str, min_tweets: int = 5)
 @job
 def lexicon_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of the lexicon's labels on the tweets whose raters agree."""
-    archive = Archive(spark, data_dir)
-    judged = archive.tweets().join(agreed_labels(archive.table("tweet_labels")), "tweet_id")
-    tweets = current_scores(judged, archive.lexicon(), "label").where(F.col("score").isNotNull())
-    confusion = tweets.groupBy(F.col("label").alias("truth"), polarity(F.col("score")).alias("guess")).count()
+    tweets = _judged_tweets(Archive(spark, data_dir))
+    confusion = tweets.groupBy(F.col("label").alias("truth"), F.col("polarity").alias("guess")).count()
 
     def tweets_where(condition: Column, name: str) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0)).alias(name)
@@ -89,6 +89,23 @@ def lexicon_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def lexicon_entry_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find entries on the wrong list: how often people's label of a tweet with the word agrees with its side.
+
+    Only Positive and Negative labels count. ``agreement`` is smoothed, so that a rare word stays near 0.5.
+    """
+    tweets = _judged_tweets(Archive(spark, data_dir)).where(F.col("label").isin(POSITIVE, NEGATIVE))
+    by_side = tweets.select("label", *(F.array_distinct(f"{side}_words").alias(side) for side in SIDES))
+    uses = by_side.unpivot("label", list(SIDES), "side", "words").withColumn("word", F.explode("words"))
+    agrees = F.lower("label") == F.col("side")
+    return uses.groupBy("side", "word").agg(
+        F.count_if(agrees).alias("agreeing"),
+        F.count_if(~agrees).alias("opposing"),
+        ((F.count_if(agrees) + 1) / (F.count("*") + 2)).alias("agreement"),
+    )
+
+
 @job
 def lexicon_propagation(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
     """Spread positivity, from 0 to 1, from the lexicon to all other words through the tweets they share."""
@@ -99,3 +116,10 @@ def lexicon_propagation(spark: SparkSession, data_dir: str, iterations: int = 10
     seeds = one_sided.select("word", F.col("is_positive").cast("double"))
     spread = propagate(holdings.toDF("group", "node"), seeds.toDF("node", "value"), 0.5, iterations)
     return spread.select("node", "is_seed", "groups", "value").toDF("word", "is_seed", "tweet_count", "positivity")
+
+
+def _judged_tweets(archive: Archive) -> DataFrame:
+    """The current tweets that have a token and a ``label`` on which their raters agree, scored."""
+    labels = checkpoint(agreed_labels(archive.table("tweet_labels")))
+    judged = lookup(archive.tweets().select("tweet_id", "row_no", "text"), labels, "tweet_id")
+    return labelled_posts(current_tweets(judged, "label", "text"), archive.lexicon())

@@ -9,5 +9,6 @@ FROM (
     FROM last_sightings JOIN report_terms ON contains(regexp_replace(lower(title), '[^a-z]+', ' ', 'g'), term)
     WHERE published_at IS NOT NULL
 ) h LEFT JOIN (SELECT term, created_at, score FROM labelled JOIN report_terms ON contains(clean, term)) t
-    ON t.term = h.term AND created_at >= published_at - INTERVAL 6 HOURS AND created_at < published_at + INTERVAL 6 HOURS
+    ON t.term = h.term
+    AND created_at >= published_at - INTERVAL 6 HOURS AND created_at < published_at + INTERVAL 6 HOURS
 GROUP BY url, h.term

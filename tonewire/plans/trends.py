@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tonewire.archive import Archive
 from tonewire.catalog import job
-from tonewire.functions.scores import POLARITY_COLUMNS, comparable, polarity, polarity_counts
+from tonewire.functions.scores import POLARITY_COLUMNS, comparable, polarity_counts
 from tonewire.functions.text import hashtags
 from tonewire.functions.time import HOUR, period_number, utc_day, utc_hour
 from tonewire.operators.ordering import count_changes, top_per_group, trailing_sums

@@ -60,23 +60,23 @@ class MergedTable:
     ):
         self._spark, self._folder, self._name = spark, folder, name
         self._merge, self._partition_by = merge, partition_by
-        self._log = LoadLog(spark, f"{folder}/{name}_loads", schema)
+        self.loads = LoadLog(spark, f"{folder}/{name}_loads", schema)
 
     def apply(self, load_id: int, rows: DataFrame) -> None:
         """Add a load and bring the table up to date."""
         column = self._partition_by
         if column is None:
-            self._log.append(load_id, rows)
-            write_table(self._merge(self._log.read()), self._folder, self._name)
+            self.loads.append(load_id, rows)
+            write_table(self._merge(self.loads.read()), self._folder, self._name)
             return
         # Sorted loads let Parquet statistics skip the partitions that a later load does not touch.
-        touched = partition_values(self._log.append(load_id, rows.sortWithinPartitions(column)), column)
-        merged = self._merge(self._log.read().where(F.col(column).isin(touched)))
+        touched = partition_values(self.loads.append(load_id, rows.sortWithinPartitions(column)), column)
+        merged = self._merge(self.loads.read().where(F.col(column).isin(touched)))
         replace_partitions(merged, self._folder, self._name, column, touched)
 
     def read(self) -> DataFrame:
         """The table as stored, without its partition column."""
-        schema = self._merge(self._log.read()).schema
+        schema = self._merge(self.loads.read()).schema
         stored = read_table(self._spark, f"{self._folder}/{self._name}", schema)
         return stored.select(*(name for name in schema.names if name != self._partition_by))
 
@@ -90,17 +90,13 @@ def partition_values(rows: DataFrame, column: str) -> list:
 
 
 def replace_partitions(rows: DataFrame, folder: str, name: str, column: str, values: Collection) -> None:
-    """Make the rows the whole content of the given partitions of a table, leaving the others untouched.
-
-    Rebalancing packs small partitions into few files and spreads a large one over many tasks.
-    """
+    """Make the rows the whole content of the given partitions of a table, leaving the others untouched."""
     if not values:
         return
     path = f"{folder}/{name}"
     written = Observation()
-    balanced = rows.hint("rebalance", column).observe(written, F.collect_set(column).alias("values"))
-    writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, partitionBy=column)
+    writer = rows.observe(written, F.collect_set(column).alias("values")).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path, partitionBy=column)
     # Dynamic overwrite skips a partition that has no rows left, which would keep its old ones.
     for emptied in set(values) - set(written.get["values"]):
         write_table(rows.drop(column).limit(0), path, f"{column}={emptied}")
@@ -111,11 +107,6 @@ def id_range(tweet_id: Column | str) -> Column:
     return F.shiftright(tweet_id, 48).cast("int").alias("id_range")
 
 
-def hash_bucket(key: Column | str, buckets: int = 8) -> Column:
-    """A partition for a key without any order. A bucket is written by as many tasks as its size needs."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias("bucket")
-
-
 def consecutive_loads(rows: DataFrame, arrival: str, loads: int) -> Iterator[tuple[int, DataFrame]]:
     """Cut a backfill into numbered loads, by equal ranges of the rows' arrival number. No row is left out."""
     first, last = rows.agg(F.min(arrival), F.max(arrival)).first()

@@ -17,10 +17,14 @@ from tonewire.operators.lexicon import Lexicon
 from tonewire.operators.tweets import labelled_links
 from tonewire.operators.watchlist import Watchlist
 from tonewire.plans.reports import REPORT_TERMS
-from tonewire.sources.loads import LoadLog
-from tonewire.sources.storage import output_folder
+from tonewire.sources.loads import LoadLog, partition_values
+from tonewire.sources.storage import checkpoint, output_folder
 from tonewire.streaming.live import LiveTable, for_each_batch, keep_aggregate
 
+_LINKS = "url string, period bigint, created_at timestamp, row_no bigint, polarity string"
+_PUBLICATIONS = "url string, period bigint, published_at timestamp"
+_REACTIONS = "url string, published_at timestamp, row_no bigint, polarity string"
+
 
 def live_idf(responses: DataFrame, watchlist: Watchlist, folder: str) -> LiveTable:
     """``term_idf``: the IDF report over all articles so far, refreshed after each batch."""
@@ -64,38 +68,42 @@ def live_article_reactions(
 
     Either side may arrive any time after the other, so both are remembered for good, in tables rather than
     in the state store, where all links to a viral article would share one task. Each batch appends its new
-    links matched with all publications, and the earlier links matched with its new publications.
+    links matched with all publications, and the earlier links matched with its new publications. Both are
+    filed by period, so a batch reads only the stored rows of the periods it touches.
     """
-    spark, name = tweets.sparkSession, "article_reactions"
-    links = LoadLog(spark, f"{folder}/{name}_links", "url string, created_at timestamp, row_no bigint, polarity string")
-    publications = LoadLog(spark, f"{folder}/{name}_publications", "url string, published_at timestamp")
-    reactions = LoadLog(spark, f"{folder}/{name}", "url string, published_at timestamp, row_no bigint, polarity string")
+    spark, name, window = tweets.sparkSession, "article_reactions", hours * HOUR
+    links = LoadLog(spark, f"{folder}/{name}_links", _LINKS)
+    publications = LoadLog(spark, f"{folder}/{name}_publications", _PUBLICATIONS)
+    reactions = LoadLog(spark, f"{folder}/{name}", _REACTIONS)
 
     def store(batch_id: int, arrivals: DataFrame) -> None:
-        linking = labelled_links(arrivals.select("row_no", "created_at", "text"), lexicon)
-        new_links = links.append(batch_id, linking.select("url", "created_at", "row_no", "polarity"))
-        sighted = arrivals.select("url", "published_at").dropna().distinct()
-        new_publications = publications.append(batch_id, sighted.subtract(publications.read(before=batch_id)))
-        prompt = _soon_after(new_links, publications.read(before=batch_id + 1), hours * HOUR)
-        belated = _soon_after(links.read(before=batch_id), new_publications, hours * HOUR)
-        reactions.append(batch_id, prompt.unionByName(belated))
-
-    posts = tweets.where(F.col("text").contains("http")).select("row_no", "created_at", "text").dropna()
-    articles = flatten_articles(responses).select("url", "published_at").dropna()
-    both = posts.unionByName(articles, allowMissingColumns=True)
+        arrivals = checkpoint(arrivals)
+        is_touched = F.col("period").isin(partition_values(arrivals, "period"))
+        old_links, old_publications = (log.read(before=batch_id).where(is_touched) for log in (links, publications))
+        linking = labelled_links(arrivals.drop("url"), lexicon).select(*old_links.columns)
+        sighted = arrivals.select(*old_publications.columns).dropna().distinct().subtract(old_publications)
+        new_links = links.append(batch_id, linking.sortWithinPartitions("period"))
+        new_publications = publications.append(batch_id, sighted.sortWithinPartitions("period"))
+        prompt = _soon_after(new_links, new_publications.union(old_publications), window)
+        reactions.append(batch_id, prompt.union(_soon_after(old_links, new_publications, window)))
+
+    posts = tweets.where(F.col("text").contains("http")).select(
+        "row_no", "created_at", "text", period_number("created_at", window).alias("period")
+    )
+    # A publication can be linked to in its own period and in the next.
+    period = period_number("published_at", window)
+    articles = flatten_articles(responses).select(
+        "url", "published_at", F.explode(F.array(period, period + 1)).alias("period")
+    )
+    both = posts.dropna().unionByName(articles.dropna(), allowMissingColumns=True)
     return LiveTable(for_each_batch(both, folder, name, store), reactions.read)
 
 
 def _soon_after(links: DataFrame, publications: DataFrame, window: int) -> DataFrame:
-    """Match links to publications of their address less than ``window`` microseconds earlier.
-
-    The join key includes the period, so a link never meets the publications of other days.
-    """
-    period = period_number("published_at", window)
-    reachable = publications.withColumn("period", F.explode(F.array(period, period + 1)))
-    placed = links.withColumn("period", period_number("created_at", window))
+    """Match links to the publications of their address and period less than ``window`` microseconds earlier."""
     key = F.struct("url", "period").alias("key")
-    pairs = lookup(placed.select(key, "created_at", "row_no", "polarity"), reachable.select(key, "published_at"), "key")
+    keyed_links = links.select(key, "created_at", "row_no", "polarity")
+    pairs = lookup(keyed_links, publications.select(key, "published_at"), "key")
     delay = F.unix_micros("created_at") - F.unix_micros("published_at")
     return pairs.where((delay >= 0) & (delay < window)).select("key.url", "published_at", "row_no", "polarity")
 

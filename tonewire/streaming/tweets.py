@@ -13,15 +13,15 @@ from tonewire.archive import Archive
 from tonewire.catalog import job
 from tonewire.functions.scores import POLARITIES, POLARITY_COLUMNS, polarity
 from tonewire.functions.text import hashtags
-from tonewire.functions.time import MINUTE, period_number, utc_day, utc_hour
+from tonewire.functions.time import DAY, MINUTE, period_number, utc_day, utc_hour
 from tonewire.operators.lexicon import Lexicon
 from tonewire.operators.ordering import latest
 from tonewire.operators.sentiment import labelled_posts, score_or_null, score_posts
 from tonewire.operators.tweets import labelled_mentions
 from tonewire.operators.watchlist import Watchlist
 from tonewire.sources import feeds
-from tonewire.sources.loads import LoadLog, hash_bucket, id_range
-from tonewire.sources.storage import output_folder
+from tonewire.sources.loads import LoadLog, MergedTable, id_range
+from tonewire.sources.storage import output_folder, read_table, write_table
 from tonewire.streaming.live import LiveTable, for_each_batch, keep_aggregate, keep_merged
 
 
@@ -103,37 +103,34 @@ def live_hashtag_bursts(tweets: DataFrame, lexicon: Lexicon, folder: str, gap_mi
 
     Tweets are first summed into slots as long as the gap, which can never hold a break. A hashtag thus has
     one row per slot however hot it is, and a late tweet that fills a slot joins the bursts on both sides.
+    Bursts are stored by day, so a batch rewrites only its own days. The few that lie near midnight are
+    joined across days in ``overnight_bursts``.
     """
-    gap = gap_minutes * MINUTE
-
-    def stretch(pieces: DataFrame, by: str) -> DataFrame:
-        return pieces.groupBy("bucket", "hashtag", by).agg(
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-            F.sum("tweet_count").alias("tweet_count"),
-            F.sum("score").alias("score"),
-        )
+    spark, name, gap = tweets.sparkSession, "hashtag_bursts", gap_minutes * MINUTE
+    schema = "hashtag string, first_at timestamp, last_at timestamp, tweet_count bigint, score bigint"
 
-    def prepare(rows: DataFrame) -> DataFrame:
-        tagged = labelled_posts(rows, lexicon).withColumn("hashtag", F.explode(hashtags("text")))
+    def within_days(slots: DataFrame) -> DataFrame:
+        start, end = (F.pmod(F.unix_micros(instant), F.lit(DAY)) for instant in ("first_at", "last_at"))
+        bursts = _chain(_stretch(slots, "day", "hashtag", "slot"), ["day", "hashtag"], gap)
+        return bursts.withColumn("near_midnight", (start < gap) | (end >= DAY - gap))
+
+    daily = MergedTable(spark, folder, name, f"{schema}, slot bigint, day date", within_days, "day")
+
+    def store(batch_id: int, rows: DataFrame) -> None:
         at = F.col("created_at")
-        single = {"slot": period_number(at, gap), "first_at": at, "last_at": at, "tweet_count": F.lit(1)}
-        return stretch(tagged.withColumns({**single, "bucket": hash_bucket("hashtag")}), "slot")
-
-    def merge(pieces: DataFrame) -> DataFrame:
-        in_time = Window.partitionBy("bucket", "hashtag").orderBy("slot")
-        silence = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(in_time))
-        slots = stretch(pieces, "slot").withColumn("after_break", silence > gap)
-        bursts = stretch(slots.withColumn("burst", F.count_if("after_break").over(in_time)), "burst")
-        mean_score = (F.col("score") / F.col("tweet_count")).alias("mean_score")
-        return bursts.select("hashtag", "first_at", "last_at", "tweet_count", mean_score, "bucket")
-
-    schema = """
-        bucket int, hashtag string, slot bigint, first_at timestamp, last_at timestamp, tweet_count bigint,
-        score bigint
-    """
-    tagged_tweets = _dated(tweets).where(F.col("text").contains("#"))
-    return keep_merged(tagged_tweets, folder, "hashtag_bursts", prepare, schema, merge, "bucket")
+        tagged = labelled_posts(rows, lexicon).withColumn("hashtag", F.explode(hashtags("text")))
+        singles = tagged.withColumns(
+            {"day": utc_day(at), "slot": period_number(at, gap), "first_at": at, "last_at": at, "tweet_count": F.lit(1)}
+        )
+        daily.apply(batch_id, _stretch(singles, "day", "hashtag", "slot"))
+        write_table(_chain(daily.read().where("near_midnight"), ["hashtag"], gap), folder, "overnight_bursts")
+
+    def read() -> DataFrame:
+        daytime = daily.read().where(~F.col("near_midnight")).drop("near_midnight")
+        bursts = daytime.unionByName(read_table(spark, f"{folder}/overnight_bursts", schema))
+        return bursts.withColumn("mean_score", F.col("score") / F.col("tweet_count")).drop("score")
+
+    return LiveTable(for_each_batch(_dated(tweets).where(F.col("text").contains("#")), folder, name, store), read)
 
 
 @job
@@ -175,3 +172,21 @@ def stream_hashtag_bursts(spark: SparkSession, data_dir: str, output_dir: str |
 def _dated(tweets: DataFrame, *columns: str) -> DataFrame:
     """Only what a batch needs. Filters and column pruning do not reach the source from inside a batch."""
     return tweets.where(F.col("created_at").isNotNull()).select("created_at", "text", *columns)
+
+
+def _stretch(pieces: DataFrame, *keys: str) -> DataFrame:
+    """Sum stretches of tweets into one per key."""
+    return pieces.groupBy(*keys).agg(
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.sum("tweet_count").alias("tweet_count"),
+        F.sum("score").alias("score"),
+    )
+
+
+def _chain(pieces: DataFrame, keys: list[str], gap: int) -> DataFrame:
+    """Join each key's non-overlapping stretches wherever at most ``gap`` microseconds lie between them."""
+    in_time = Window.partitionBy(*keys).orderBy("first_at")
+    silence = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(in_time))
+    marked = pieces.withColumn("after_break", silence > gap)
+    return _stretch(marked.withColumn("burst", F.count_if("after_break").over(in_time)), *keys, "burst").drop("burst")
