@@ -9,9 +9,9 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from tests.archives import at
+from tests.archives import at, write_archive
 from tests.support import rows
-from tonewire import Lexicon, Rules, score_posts
+from tonewire import JOBS, Lexicon, Rules, score_posts
 from tonewire.functions.text import has_tokens, words
 from tonewire.operators import sentiment
 from tonewire.plans.reports import sentiment_report
@@ -134,6 +134,17 @@ def test_an_edit_applies_from_its_own_instant_and_the_last_of_an_instant_wins(sp
     assert sorted(rows(counts)) == [(9, 1, 0), (10, 0, 0), (19, 0, 0), (20, 1, 0)]
 
 
+def test_a_one_letter_tweet_has_no_bag_but_can_be_relabelled(spark, tmp_path):
+    tweets = [{"row_no": 1, "tweet_id": 1, "text": "a"}, {"row_no": 2, "tweet_id": 2, "text": "a!"}]
+    edits = [{"edit_no": 1, "edited_at": at(0), "side": "positive", "word": "a", "added": True}]
+    folder = write_archive(tmp_path, tweets=tweets, lexicon_edits=edits)
+    assert rows(JOBS["tweet_bag_of_words"](spark, folder)) == [(2, "a", 1)]
+    assert sorted(rows(JOBS["rescore_after_lexicon_edits"](spark, folder))) == [
+        (1, 1, "Neutral", "Positive"),
+        (2, 2, "Neutral", "Positive"),
+    ]
+
+
 def test_filtering_on_the_label_does_not_tokenize_again(spark, lexicon):
     negative = score_posts(posts(spark, POSTS), lexicon).where(F.col("polarity") == "Negative").select("doc_id")
     assert negative._jdf.queryExecution().optimizedPlan().toString().count("filter(") == 2

@@ -186,20 +186,22 @@ class DailyPolarity:
 
     def __init__(self, spark: SparkSession, folder: str, lexicon: Lexicon):
         self._spark, self._folder, self._lexicon = spark, folder, lexicon
-        self._versions = LoadLog(spark, f"{folder}/{self._NAME}_loads", self._VERSIONS)
+        self._versions = LoadLog(spark, f"{folder}/{self._NAME}_loads", self._VERSIONS, "id_range")
 
     def load(self, load_id: int, deliveries: DataFrame) -> None:
         """Add rows of the ``tweets`` table. Loads may come in any order."""
         day = utc_day("created_at")
         is_late = (utc_day("collected_at") > day).alias("is_late")
         scored = current_scores(deliveries, self._lexicon, day.alias("tweet_day"), is_late, id_range("tweet_id"))
-        arrived = self._versions.append(load_id, scored.sortWithinPartitions("tweet_id"))
+        ranges = self._versions.append(load_id, scored.sortWithinPartitions("id_range", "tweet_day"))
 
-        versions = self._versions.read()
-        related = self._near(versions, arrived).join(arrived, "tweet_id", "semi")
+        arrived = self._versions.read(ranges, F.col("load_id") == load_id)
+        related = self._versions.read(ranges).join(arrived, "tweet_id", "semi")
         touched = partition_values(related.where(F.col("tweet_day").isNotNull()), "tweet_day")
         is_touched = F.col("tweet_day").isin(touched)
-        current = latest(self._near(versions, versions.where(is_touched)), ["tweet_id"], ["row_no"])
+        # Any version of a tweet on those days may supersede it, and all of them lie in its id range.
+        rivals = self._versions.read(partition_values(self._versions.read().where(is_touched), "id_range"))
+        current = latest(rivals, ["tweet_id"], ["row_no"])
         counts = (
             current.where(is_touched & F.col("score").isNotNull())
             .groupBy("tweet_day")
@@ -212,11 +214,6 @@ class DailyPolarity:
         stored = read_table(self._spark, f"{self._folder}/{self._NAME}", self._COUNTS)
         return stored.select("tweet_day", "positive", "negative", "neutral", "late_tweets")
 
-    @staticmethod
-    def _near(versions: DataFrame, tweets: DataFrame) -> DataFrame:
-        """The stored versions in the id ranges of the given tweets, which include all of theirs."""
-        return versions.where(F.col("id_range").isin(partition_values(tweets, "id_range")))
-
 
 @job
 def merge_tweet_dump(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

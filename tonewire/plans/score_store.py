@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tonewire.archive import Archive
 from tonewire.catalog import job
+from tonewire.functions.text import has_tokens
 from tonewire.operators.lexicon import SIDES, Lexicon
 from tonewire.operators.sentiment import DEFAULT_RULES, bag_of_words, is_usable, score_tokens
 from tonewire.sources.loads import partition_values, replace_partitions
@@ -29,8 +30,8 @@ class ScoreStore:
         self._spark, self._folder, self._rows_per_block = spark, folder, rows_per_block
 
     def build(self, deliveries: DataFrame, lexicon: Lexicon) -> None:
-        """Score every usable delivery, replacing what was stored."""
-        tokenized = deliveries.where(is_usable()).withColumn("tokens", DEFAULT_RULES.tokens("text"))
+        """Score the deliveries, replacing what was stored."""
+        tokenized = deliveries.withColumn("tokens", DEFAULT_RULES.tokens("text"))
         bags = tokenized.withColumns(
             {"bag": bag_of_words("tokens"), "block": F.floor(F.col("row_no") / self._rows_per_block)}
         )
@@ -76,11 +77,14 @@ def _stored_form(bags: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 @job
 def scored_tweets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score the whole archive into a table for later joins, and return a flat view of it."""
-    return _build_store(Archive(spark, data_dir), output_dir).scores().select(
+    """Score every usable delivery into a table for later joins, and return a flat view of it."""
+    archive, store = Archive(spark, data_dir), ScoreStore(spark, output_folder(spark, output_dir))
+    store.build(archive.tweets().where(is_usable()), archive.lexicon())
+    token_count = F.aggregate(F.map_values("bag"), F.lit(0).cast("bigint"), lambda total, n: total + n)
+    return store.scores().select(
         "row_no",
         "tweet_id",
-        F.aggregate(F.map_values("bag"), F.lit(0).cast("bigint"), lambda total, n: total + n).alias("token_count"),
+        token_count.alias("token_count"),
         F.size("bag").cast("bigint").alias("distinct_tokens"),
         *(F.array_join(f"{side}_words", " ").alias(f"{side}_words") for side in SIDES),
         "score",
@@ -90,12 +94,7 @@ def scored_tweets(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 @job
 def rescore_after_lexicon_edits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the scored archive, apply the edit log to it and list the deliveries whose label changes."""
-    archive = Archive(spark, data_dir)
-    return _build_store(archive, output_dir).apply_edits(archive.table("lexicon_edits"))
-
-
-def _build_store(archive: Archive, output_dir: str | None) -> ScoreStore:
-    store = ScoreStore(archive.spark, output_folder(archive.spark, output_dir))
-    store.build(archive.tweets(), archive.lexicon())
-    return store
+    """Store the labelled archive, apply the edit log to it and list the deliveries whose label changes."""
+    archive, store = Archive(spark, data_dir), ScoreStore(spark, output_folder(spark, output_dir))
+    store.build(archive.tweets().where(has_tokens("text")), archive.lexicon())
+    return store.apply_edits(archive.table("lexicon_edits"))

@@ -32,9 +32,9 @@ OPTIONS = {
 
 @job
 def tweet_bag_of_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each token within each tweet. The counting happens inside the row, without a shuffle."""
-    bags = Archive(spark, data_dir).tweets().select("row_no", F.inline(tally(DEFAULT_RULES.tokens("text"))))
-    return bags.withColumnRenamed("word", "token")
+    """Count each token within each usable tweet. The counting happens inside the row, without a shuffle."""
+    tweets = Archive(spark, data_dir).tweets().where(is_usable())
+    return tweets.select("row_no", F.inline(tally(DEFAULT_RULES.tokens("text"))).alias("token", "n"))
 
 
 @job

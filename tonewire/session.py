@@ -6,10 +6,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    # Clear checkpoints once no DataFrame needs them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": True,
+    # Recording the Python line behind every expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": False,
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, object] | None = None) -> SparkSession:
-    """Get or create a session in which Spark clears checkpoints once no DataFrame needs them."""
-    builder = SparkSession.builder.appName("tonewire").config(
-        map={"spark.cleaner.referenceTracking.cleanCheckpoints": True, **(settings or {})}
-    )
+    """Get or create a session with the given settings on top of the defaults."""
+    builder = SparkSession.builder.appName("tonewire").config(map={**_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tonewire.sources.storage import exists, read_table, write_table
+from tonewire.sources.storage import read_table, write_table
 
 MAX_PARTITIONS = 100_000
 
@@ -22,63 +22,60 @@ Step = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class LoadLog:
-    """An append-only table with one folder per load. A load id is stored at most once."""
+    """A table that grows by numbered loads. Appending a load again replaces its rows instead of adding them.
+
+    With ``partition_by``, each partition has a folder per load, so reading some partitions does not even
+    list the files of the others, however long the history is.
+    """
 
     spark: SparkSession
     path: str
     schema: str
+    partition_by: str | None = None
 
-    def append(self, load_id: int, rows: DataFrame) -> DataFrame:
-        """Record the rows, unless this load is recorded in full already, and return the stored load."""
-        name = f"load_id={load_id:d}"
-        if not exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-            write_table(rows, self.path, name)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{name}")
+    def append(self, load_id: int, rows: DataFrame) -> list:
+        """Record the rows, and return the partitions that they went to."""
+        if self.partition_by is None:
+            write_table(rows, self.path, f"load_id={load_id:d}")
+            return []
+        numbered = rows.withColumn("load_id", F.lit(load_id))
+        return _overwrite_partitions(numbered, self.path, self.partition_by, "load_id")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all loads, or of those with an id below ``before``."""
-        rows = read_table(self.spark, self.path, f"{self.schema}, load_id bigint")
-        return (rows if before is None else rows.where(F.col("load_id") < before)).drop("load_id")
+    def read(self, partitions: Collection | None = None, loads: Column | None = None) -> DataFrame:
+        """All rows, or those of some partitions, or of the loads that meet a condition on ``load_id``."""
+        folders = None if partitions is None else [f"{self.partition_by}={value}" for value in partitions]
+        rows = read_table(self.spark, self.path, f"{self.schema}, load_id bigint", folders)
+        return (rows if loads is None else rows.where(loads)).drop("load_id")
 
 
 class MergedTable:
-    """The table ``folder/name``, which holds ``merge`` of all loads so far.
+    """The table ``folder/name``, which holds ``merge`` of all ``loads`` so far.
 
     ``schema`` describes the rows of a load. With ``partition_by``, a column of both the loads and the
-    result, a load rewrites only the partitions it has rows for; ``merge`` must then never combine rows of
-    different partitions.
+    result, a load reads and rewrites only the partitions it has rows for; ``merge`` must then never combine
+    rows of different partitions.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        name: str,
-        schema: str,
-        merge: Step,
-        partition_by: str | None = None,
+        self, spark: SparkSession, folder: str, name: str, schema: str, merge: Step, partition_by: str | None = None
     ):
-        self._spark, self._folder, self._name = spark, folder, name
-        self._merge, self._partition_by = merge, partition_by
-        self.loads = LoadLog(spark, f"{folder}/{name}_loads", schema)
+        self._folder, self._name, self._merge = folder, name, merge
+        self.loads = LoadLog(spark, f"{folder}/{name}_loads", schema, partition_by)
 
     def apply(self, load_id: int, rows: DataFrame) -> None:
         """Add a load and bring the table up to date."""
-        column = self._partition_by
-        if column is None:
-            self.loads.append(load_id, rows)
+        touched = self.loads.append(load_id, rows)
+        if self.loads.partition_by is None:
             write_table(self._merge(self.loads.read()), self._folder, self._name)
-            return
-        # Sorted loads let Parquet statistics skip the partitions that a later load does not touch.
-        touched = partition_values(self.loads.append(load_id, rows.sortWithinPartitions(column)), column)
-        merged = self._merge(self.loads.read().where(F.col(column).isin(touched)))
-        replace_partitions(merged, self._folder, self._name, column, touched)
+        elif touched:
+            merged = self._merge(self.loads.read(touched))
+            replace_partitions(merged, self._folder, self._name, self.loads.partition_by, touched)
 
     def read(self) -> DataFrame:
         """The table as stored, without its partition column."""
-        schema = self._merge(self.loads.read()).schema
-        stored = read_table(self._spark, f"{self._folder}/{self._name}", schema)
-        return stored.select(*(name for name in schema.names if name != self._partition_by))
+        schema = self._merge(self.loads.read(partitions=[])).schema
+        stored = read_table(self.loads.spark, f"{self._folder}/{self._name}", schema)
+        return stored.select(*(name for name in schema.names if name != self.loads.partition_by))
 
 
 def partition_values(rows: DataFrame, column: str) -> list:
@@ -91,15 +88,10 @@ def partition_values(rows: DataFrame, column: str) -> list:
 
 def replace_partitions(rows: DataFrame, folder: str, name: str, column: str, values: Collection) -> None:
     """Make the rows the whole content of the given partitions of a table, leaving the others untouched."""
-    if not values:
-        return
-    path = f"{folder}/{name}"
-    written = Observation()
-    writer = rows.observe(written, F.collect_set(column).alias("values")).write.mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path, partitionBy=column)
+    written = _overwrite_partitions(rows, f"{folder}/{name}", column) if values else []
     # Dynamic overwrite skips a partition that has no rows left, which would keep its old ones.
-    for emptied in set(values) - set(written.get["values"]):
-        write_table(rows.drop(column).limit(0), path, f"{column}={emptied}")
+    for emptied in set(values) - set(written):
+        write_table(rows.drop(column).limit(0), f"{folder}/{name}", f"{column}={emptied}")
 
 
 def id_range(tweet_id: Column | str) -> Column:
@@ -115,3 +107,11 @@ def consecutive_loads(rows: DataFrame, arrival: str, loads: int) -> Iterator[tup
     width = (last - first) // loads + 1
     for load_id, start in enumerate(range(first, last + 1, width)):
         yield load_id, rows.where(F.col(arrival).between(start, min(start + width - 1, last)))
+
+
+def _overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> list:
+    """Replace the partitions that there are rows for, and return their values in the first column."""
+    written = Observation()
+    writer = rows.observe(written, F.collect_set(columns[0]).alias("values")).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
+    return written.get["values"]

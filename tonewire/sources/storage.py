@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -65,11 +66,15 @@ def write_table(rows: DataFrame, folder: str, name: str, partition_by: str | Non
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a Parquet table, which is empty if nothing has been written yet."""
-    if not exists(spark, path):
+def read_table(
+    spark: SparkSession, path: str, schema: StructType | str, partitions: Iterable[str] | None = None
+) -> DataFrame:
+    """Read a Parquet table, or only the named partition folders. What has not been written yet is empty."""
+    wanted = [path] if partitions is None else (f"{path}/{partition}" for partition in partitions)
+    present = [folder for folder in wanted if exists(spark, folder)]
+    if not present:
         return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).option("basePath", path).parquet(*present)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tonewire.sources.loads import MergedTable, Step
-from tonewire.sources.storage import checkpoint, read_table, write_table
+from tonewire.sources.storage import checkpoint, exists, read_table, write_table
 
 
 @dataclass(frozen=True)
@@ -89,7 +89,8 @@ def keep_aggregate(
         write_table(present(checkpoint(totals)), folder, name)
 
     def read() -> DataFrame:
-        spark = stream.sparkSession
-        return read_table(spark, f"{folder}/{name}", present(spark.createDataFrame([], schema)).schema)
+        spark, path = stream.sparkSession, f"{folder}/{name}"
+        before_any_batch = present(spark.createDataFrame([], schema))
+        return read_table(spark, path, before_any_batch.schema) if exists(spark, path) else before_any_batch
 
     return LiveTable(for_each_batch(combine(prepare(stream)), folder, name, store).outputMode("complete"), read)

@@ -17,12 +17,12 @@ from tonewire.operators.lexicon import Lexicon
 from tonewire.operators.tweets import labelled_links
 from tonewire.operators.watchlist import Watchlist
 from tonewire.plans.reports import REPORT_TERMS
-from tonewire.sources.loads import LoadLog, partition_values
+from tonewire.sources.loads import LoadLog
 from tonewire.sources.storage import checkpoint, output_folder
 from tonewire.streaming.live import LiveTable, for_each_batch, keep_aggregate
 
-_LINKS = "url string, period bigint, created_at timestamp, row_no bigint, polarity string"
-_PUBLICATIONS = "url string, period bigint, published_at timestamp"
+_LINKS = "url string, created_at timestamp, row_no bigint, polarity string, period bigint"
+_PUBLICATIONS = "url string, published_at timestamp, period bigint"
 _REACTIONS = "url string, published_at timestamp, row_no bigint, polarity string"
 
 
@@ -72,20 +72,20 @@ def live_article_reactions(
     filed by period, so a batch reads only the stored rows of the periods it touches.
     """
     spark, name, window = tweets.sparkSession, "article_reactions", hours * HOUR
-    links = LoadLog(spark, f"{folder}/{name}_links", _LINKS)
-    publications = LoadLog(spark, f"{folder}/{name}_publications", _PUBLICATIONS)
+    links = LoadLog(spark, f"{folder}/{name}_links", _LINKS, "period")
+    publications = LoadLog(spark, f"{folder}/{name}_publications", _PUBLICATIONS, "period")
     reactions = LoadLog(spark, f"{folder}/{name}", _REACTIONS)
 
     def store(batch_id: int, arrivals: DataFrame) -> None:
         arrivals = checkpoint(arrivals)
-        is_touched = F.col("period").isin(partition_values(arrivals, "period"))
-        old_links, old_publications = (log.read(before=batch_id).where(is_touched) for log in (links, publications))
-        linking = labelled_links(arrivals.drop("url"), lexicon).select(*old_links.columns)
-        sighted = arrivals.select(*old_publications.columns).dropna().distinct().subtract(old_publications)
-        new_links = links.append(batch_id, linking.sortWithinPartitions("period"))
-        new_publications = publications.append(batch_id, sighted.sortWithinPartitions("period"))
-        prompt = _soon_after(new_links, new_publications.union(old_publications), window)
-        reactions.append(batch_id, prompt.union(_soon_after(old_links, new_publications, window)))
+        linking = labelled_links(arrivals.drop("url"), lexicon)
+        linked = links.append(batch_id, linking.select("url", "created_at", "row_no", "polarity", "period"))
+        published = publications.append(batch_id, arrivals.select("url", "published_at", "period").dropna().distinct())
+
+        now, earlier = F.col("load_id") == batch_id, F.col("load_id") < batch_id
+        prompt = _soon_after(links.read(linked, now), publications.read(linked).distinct(), window)
+        unseen = publications.read(published, now).subtract(publications.read(published, earlier))
+        reactions.append(batch_id, prompt.union(_soon_after(links.read(published, earlier), unseen, window)))
 
     posts = tweets.where(F.col("text").contains("http")).select(
         "row_no", "created_at", "text", period_number("created_at", window).alias("period")
@@ -103,7 +103,7 @@ def _soon_after(links: DataFrame, publications: DataFrame, window: int) -> DataF
     """Match links to the publications of their address and period less than ``window`` microseconds earlier."""
     key = F.struct("url", "period").alias("key")
     keyed_links = links.select(key, "created_at", "row_no", "polarity")
-    pairs = lookup(keyed_links, publications.select(key, "published_at"), "key")
+    pairs = lookup(keyed_links, checkpoint(publications.select(key, "published_at")), "key")
     delay = F.unix_micros("created_at") - F.unix_micros("published_at")
     return pairs.where((delay >= 0) & (delay < window)).select("key.url", "published_at", "row_no", "polarity")
 
