@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.archives import awkward_tables, write_archive
-from tests.support import NOTHING_IS_SMALL, session_settings
+from tests.support import NOTHING_IS_SMALL
 from tonewire.session import build_session
+from tonewire.settings import session_settings
 
 
 @pytest.fixture(scope="session")

@@ -10,9 +10,10 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import rows, session_settings
+from tests.support import rows
 from tonewire import JOBS, cli
 from tonewire.plans import ingest, reports
+from tonewire.settings import session_settings
 from tonewire.sources import feeds
 from tonewire.sources.files import read_csv, read_lines, write_csv
 

@@ -11,12 +11,13 @@ import pytest
 
 from tests import guarantees
 from tests.archives import lines, write_archive
-from tests.support import data_dir, rows, session_settings
+from tests.support import data_dir, rows
 from tonewire import Archive
 from tonewire.models import clusters, concepts, sentiment, topics
 from tonewire.operators.articles import article_words
 from tonewire.operators.matrix import DocumentMatrix
 from tonewire.operators.neighbours import NeighbourSearch, nearest_dense
+from tonewire.settings import session_settings
 
 SUBJECTS = ("sea", "law", "art", "gym")
 ENDINGS = ["".join(letters) for letters in product("abcde", repeat=2)]

@@ -9,10 +9,11 @@ from itertools import accumulate, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOTHING_IS_SMALL, rows, session_settings
+from tests.support import NOTHING_IS_SMALL, rows
 from tonewire import settings
 from tonewire.operators import graphs, joins, ordering
 from tonewire.operators.count_min import CountMin
+from tonewire.settings import session_settings
 
 
 @pytest.fixture

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 # Patterns for word separators, retweet markers, links and hashtags. The "class" marker deletes from any
 # capital R or T to the end of its word; the "keyword" marker deletes only the word RT.
-# \P{Alpha} is Java's faster spelling of [^A-Za-z].
-NON_LETTERS = r"\P{Alpha}+"
+NON_LETTERS = "[^A-Za-z]+"
 RETWEET_MARKERS = {"class": r"[RT][^\s]+", "keyword": r"\bRT\b"}
 LINK = r"https?://\S+"
 HASHTAG = "#([A-Za-z0-9_]+)"
@@ -60,7 +59,7 @@ def split_words(clean: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The lower-cased runs of ASCII letters in raw text. Null text has none."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{Alpha}+"), 0)
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit("[a-z]+"), 0)
 
 
 def unicode_words(text: Column | str) -> Column:

@@ -14,7 +14,7 @@ from tonewire.archive import Archive
 from tonewire.catalog import job
 from tonewire.functions.arrays import literal_array
 from tonewire.operators.articles import article_words
-from tonewire.operators.joins import shuffle_partitions
+from tonewire.settings import shuffle_partitions
 from tonewire.sources.storage import checkpoint, output_folder, write_table
 
 _TOPIC_WORDS = "topic int, place int, word string, probability double"
@@ -48,7 +48,7 @@ def news_topics(
     folder = output_folder(spark, output_dir)
     texts = Archive(spark, data_dir).distinct_articles().select("url", article_words().alias("words"))
     # Training draws random numbers per partition, so a fixed layout makes reruns agree.
-    articles = checkpoint(texts.repartition(shuffle_partitions(texts), "url").sortWithinPartitions("url"))
+    articles = checkpoint(texts.repartition(shuffle_partitions(spark), "url").sortWithinPartitions("url"))
     size = articles.count()
     encoder = CountVectorizer(
         inputCol="words",

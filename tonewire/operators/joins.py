@@ -61,7 +61,7 @@ def repeated_lookup(
     The facts are laid out once and cached, which saves one shuffle of them per iteration. The layout follows
     the salted key, or, if the tables are broadcast, ``then_group_by``, a key whose groups are all small.
     """
-    partitions = shuffle_partitions(facts)
+    partitions = settings.shuffle_partitions(facts.sparkSession)
     salting = None if fits_broadcast(like) else _Salting.measure(facts, on)
     laid_out = facts
     if salting is not None:
@@ -93,11 +93,6 @@ def gather(rows: DataFrame, probes: Column, table: DataFrame, on: str, **aggrega
     return keyed.join(gathered, "_row", "left").drop("_row")
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 @dataclass(frozen=True)
 class _Salting:
     """Cuts each hot key of the facts into a number of ``salts`` that suits its share of the rows."""
@@ -110,7 +105,7 @@ class _Salting:
         """Estimate the shares of the commonest keys. The sample steers the layout only, never the result."""
         counts = facts.select(F.xxhash64(on).alias("key")).sample(_SAMPLE_FRACTION, seed=0).rollup("key").count()
         commonest = dict(counts.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS + 1).collect())
-        piece = commonest.pop(None, 0) / (shuffle_partitions(facts) * _PIECES_PER_PARTITION)
+        piece = commonest.pop(None, 0) / (settings.shuffle_partitions(facts.sparkSession) * _PIECES_PER_PARTITION)
         keys_by_salts = defaultdict(list)
         for key, count in commonest.items():
             if count >= 2 * piece:

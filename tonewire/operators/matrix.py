@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tonewire.functions.kernels import owners, sparse_product, to_lists
 from tonewire.operators.corpus import Corpus, vector_cells
+from tonewire.settings import shuffle_partitions
 from tonewire.sources.storage import stage
 
 log = logging.getLogger(__name__)
@@ -75,7 +76,9 @@ class DocumentMatrix:
             yield pa.record_batch([used, *sums[used].T], names=["column", *names])
 
         schema = ", ".join(["column bigint", *(f"{name} double" for name in names)])
-        partials = self.rows.select("columns", "values").mapInArrow(partial_sums, schema)
+        # Every task sends a full set of sums, so fewer and longer tasks shuffle less.
+        tasks = max(self._context.defaultParallelism, shuffle_partitions(self.rows.sparkSession) // 8)
+        partials = self.rows.select("columns", "values").coalesce(tasks).mapInArrow(partial_sums, schema)
         used, *sums = (column.to_numpy() for column in partials.groupBy("column").sum(*names).toArrow().columns)
         shared.destroy()
         result = np.zeros(model.shape)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -100,19 +100,21 @@ def score_or_null() -> Column:
 
 def score_variants(posts: DataFrame, lexicon: Lexicon, variants: Mapping[str, Rules]) -> DataFrame:
     """Add one polarity column per named set of rules, consulting the lexicon once for all of them."""
-    tokens = {f"_{name}_tokens": rules.tokens("text") for name, rules in variants.items()}
-    pooled = posts.withColumns(tokens).withColumn("_pooled", F.flatten(F.array_distinct(F.array(*tokens))))
+    tokenizers = list(dict.fromkeys(replace(rules, count="distinct") for rules in variants.values()))
+    tokenized = posts.select("*", once(_versions=F.array(*(rules.tokens("text") for rules in tokenizers))))
+    marked = lexicon.mark(tokenized.withColumn("_pooled", F.flatten("_versions")), "_pooled")
 
-    def matches(own: str, side: str) -> Column:
-        return F.filter(own, lambda token: F.array_contains(f"_{side}", token))
+    def label(rules: Rules) -> Column:
+        number = tokenizers.index(replace(rules, count="distinct"))
+        tokens = F.col("_versions")[number]
+        start = sum(F.size(F.col("_versions")[earlier]) for earlier in range(number))
 
-    def label(own: str, rules: Rules) -> Column:
-        score = rules.size(matches(own, "positive")) - rules.size(matches(own, "negative"))
-        return bind(score, lambda value: polarity(value, own))
+        def count(side: str) -> Column:
+            return rules.size(F.filter(tokens, lambda _token, at: F.col(f"{side}_marks")[at + start]))
 
-    labels = (label(own, rules).alias(name) for own, (name, rules) in zip(tokens, variants.items()))
-    found = once(**{f"_{side}": F.array_distinct(f"{side}_words") for side in SIDES})
-    return lexicon.match(pooled, "_pooled").select("*", found).select(*posts.columns, *labels)
+        return bind(count("positive") - count("negative"), lambda score: polarity(score, tokens))
+
+    return marked.select(*posts.columns, *(label(rules).alias(name) for name, rules in variants.items()))
 
 
 def score_with_negation(

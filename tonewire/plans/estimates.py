@@ -11,9 +11,9 @@ from tonewire.functions.scores import POLARITIES
 from tonewire.functions.text import words
 from tonewire.operators.articles import article_words, with_clean_text
 from tonewire.operators.count_min import CountMin
-from tonewire.operators.joins import shuffle_partitions
 from tonewire.operators.relevance import postings
 from tonewire.operators.tweets import labelled_mentions
+from tonewire.settings import shuffle_partitions
 from tonewire.sources.storage import output_folder, write_table
 
 _HASH_RANGE = 1 << 30
@@ -41,7 +41,7 @@ def approx_frequent_words(spark: SparkSession, data_dir: str, one_in: int = 500)
     # Summaries are merged in two steps, so that no task has to take in those of all other tasks.
     sketch = F.call_function("approx_top_k_accumulate", F.col("token"), F.lit(24 * one_in))
     shards = (
-        tokens.withColumn("shard", F.spark_partition_id() % shuffle_partitions(tokens))
+        tokens.withColumn("shard", F.spark_partition_id() % shuffle_partitions(spark))
         .groupBy("polarity", "shard")
         .agg(sketch.alias("sketch"), F.count("*").alias("tokens"))
     )

@@ -1,11 +1,15 @@
-"""Session settings that decide when a table is small enough to send to every executor."""
+"""The session settings that the library reads, among them its two limits on what goes to every executor."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 INLINE_ENTRIES = "spark.tonewire.inlineEntries"
 BROADCAST_BYTES = "spark.tonewire.broadcastBytes"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def inline_entries(spark: SparkSession) -> int:
@@ -16,3 +20,24 @@ def inline_entries(spark: SparkSession) -> int:
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured table that is broadcast. Larger ones take a salted shuffle join."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 << 20)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle makes."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

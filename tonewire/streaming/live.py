@@ -10,12 +10,16 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tonewire.settings import SHUFFLE_PARTITIONS, session_settings
 from tonewire.sources.loads import MergedTable, Step
 from tonewire.sources.storage import checkpoint, exists, read_table, write_table
 
+# Enough for a small aggregate, which each task has already reduced before the shuffle.
+_STATE_PARTITIONS = 8
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -24,18 +28,26 @@ class LiveTable:
     Progress is saved beside the table, so a stream that is started again resumes where it stopped.
     """
 
+    spark: SparkSession
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
+    state_partitions: int | None = None
 
     def follow(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep the table current until the returned query is stopped."""
-        return self.writer.trigger(processingTime=interval).start()
+        return self._start(processingTime=interval)
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived so far, then stop and return the table."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        self._start(availableNow=True).awaitTermination()
         return self.read()
 
+    def _start(self, **trigger) -> StreamingQuery:
+        # A query copies the session's settings as it starts, and opens one state store per shuffle partition.
+        overrides = {SHUFFLE_PARTITIONS: str(self.state_partitions)} if self.state_partitions else {}
+        with session_settings(self.spark, overrides):
+            return self.writer.trigger(**trigger).start()
+
 
 def for_each_batch(
     stream: DataFrame, folder: str, name: str, store: Callable[[int, DataFrame], object]
@@ -60,7 +72,7 @@ def keep_merged(
     """Keep a ``MergedTable`` current. ``prepare`` turns a batch into a load with the given schema."""
     table = MergedTable(stream.sparkSession, folder, name, schema, merge, partition_by)
     writer = for_each_batch(stream, folder, name, lambda batch_id, rows: table.apply(batch_id, prepare(rows)))
-    return LiveTable(writer, table.read)
+    return LiveTable(stream.sparkSession, writer, table.read)
 
 
 def keep_aggregate(
@@ -93,4 +105,5 @@ def keep_aggregate(
         before_any_batch = present(spark.createDataFrame([], schema))
         return read_table(spark, path, before_any_batch.schema) if exists(spark, path) else before_any_batch
 
-    return LiveTable(for_each_batch(combine(prepare(stream)), folder, name, store).outputMode("complete"), read)
+    writer = for_each_batch(combine(prepare(stream)), folder, name, store).outputMode("complete")
+    return LiveTable(stream.sparkSession, writer, read, _STATE_PARTITIONS)

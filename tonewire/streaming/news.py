@@ -96,7 +96,7 @@ def live_article_reactions(
         "url", "published_at", F.explode(F.array(period, period + 1)).alias("period")
     )
     both = posts.dropna().unionByName(articles.dropna(), allowMissingColumns=True)
-    return LiveTable(for_each_batch(both, folder, name, store), reactions.read)
+    return LiveTable(spark, for_each_batch(both, folder, name, store), reactions.read)
 
 
 def _soon_after(links: DataFrame, publications: DataFrame, window: int) -> DataFrame:

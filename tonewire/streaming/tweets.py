@@ -36,7 +36,8 @@ def live_labels(lines: DataFrame, lexicon: Lexicon, folder: str) -> LiveTable:
         )
         labels.append(batch_id, labelled_posts(posts, lexicon).select("line_no", "tweet_id", "score", "polarity"))
 
-    return LiveTable(for_each_batch(lines.select("line_no", "line"), folder, "tweet_sentiment", store), labels.read)
+    writer = for_each_batch(lines.select("line_no", "line"), folder, "tweet_sentiment", store)
+    return LiveTable(lines.sparkSession, writer, labels.read)
 
 
 def live_hourly_polarity(tweets: DataFrame, lexicon: Lexicon, folder: str) -> LiveTable:
@@ -130,7 +131,8 @@ def live_hashtag_bursts(tweets: DataFrame, lexicon: Lexicon, folder: str, gap_mi
         bursts = daytime.unionByName(read_table(spark, f"{folder}/overnight_bursts", schema))
         return bursts.withColumn("mean_score", F.col("score") / F.col("tweet_count")).drop("score")
 
-    return LiveTable(for_each_batch(_dated(tweets).where(F.col("text").contains("#")), folder, name, store), read)
+    with_a_tag = _dated(tweets).where(F.col("text").contains("#"))
+    return LiveTable(spark, for_each_batch(with_a_tag, folder, name, store), read)
 
 
 @job
