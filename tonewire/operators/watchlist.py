@@ -11,14 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewire.functions.arrays import literal_array, once
-from tonewire.functions.text import fence_words
-from tonewire.operators.joins import gather, rows_if_few
+from tonewire.functions.text import fence_words, split_words
+from tonewire.operators.joins import gather, lookup, rows_if_few
+from tonewire.sources.storage import checkpoint
 
 # Up to this many terms, searching for each in turn inside the JVM beats a trip through Arrow.
 _FEW_TERMS = 32
 
-# A list too long to send to the tasks is joined on this many leading characters of its terms.
-_ANCHOR_LENGTH = 8
+# A list too long to send to the tasks is joined on word pieces of at most this length.
+_PIECE_BYTES = 8
 
 
 def clean_term(term: Column | str) -> Column:
@@ -76,19 +77,31 @@ class Watchlist:
         return None if entries is None else sorted({term for (term,) in entries})
 
     def _with_candidates(self, searched: DataFrame, whole_words: bool) -> DataFrame:
-        """Add ``_candidates``: the terms whose first characters occur in the text."""
-        needle = fence_words("term") if whole_words else F.col("term")
-        anchored = self.terms().select("term", F.left(needle, F.lit(_ANCHOR_LENGTH)).alias("_anchor"))
-        anchored = anchored.withColumn("_anchor", F.col("_anchor").cast("binary"))
-        (lengths,) = anchored.agg(F.collect_set(F.length("_anchor"))).first()
-        # Bytes can be cut at any offset in constant time, which characters cannot.
-        searched = searched.withColumn("_bytes", F.col("_text").cast("binary"))
-        starts = F.sequence(F.lit(1), F.length("_bytes"))
-        pieces = F.transform(
-            literal_array(lengths, "int"),
-            lambda length: F.transform(starts, lambda start: F.substr("_bytes", start, length)),
-        )
-        return gather(searched, F.flatten(pieces), anchored, "_anchor", _candidates=F.collect_list("term"))
+        """Add ``_candidates``: the terms whose longest word is in, or is, one of the text's words."""
+        words = split_words("_text")
+        by_length = F.transform(F.split("term", " "), lambda part: F.struct(F.length(part), part.alias("part")))
+        anchors = self.terms().select("term", F.array_max(by_length)["part"].alias("anchor"))
+        if not whole_words:
+            anchors = _words_containing(searched.select(F.explode(words).alias("word")).distinct(), anchors)
+        return gather(searched, words, checkpoint(anchors), "anchor", _candidates=F.collect_set("term"))
+
+
+def _words_containing(vocabulary: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Replace each term's ``anchor`` by every word that contains it.
+
+    Words are cut into pieces and joined to the anchors' beginnings, once per distinct word and not per text.
+    """
+    starts = anchors.withColumn("piece", F.substring(F.col("anchor").cast("binary"), 1, _PIECE_BYTES))
+    (lengths,) = starts.agg(F.collect_set(F.length("piece"))).first()
+    pieces = (
+        checkpoint(vocabulary)
+        .withColumn("length", F.explode(literal_array(lengths, "int")))
+        .withColumn("at", F.explode(F.sequence(F.lit(1), F.octet_length("word"))))
+        .where(F.col("at") + F.col("length") - 1 <= F.octet_length("word"))
+        .select("word", F.substr(F.col("word").cast("binary"), "at", "length").alias("piece"))
+    )
+    found = lookup(pieces, starts, "piece").where(F.contains("word", "anchor"))
+    return found.select("term", F.col("word").alias("anchor")).distinct()
 
 
 def _contained(terms: Column, whole_words: bool) -> Column:
