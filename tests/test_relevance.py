@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -115,3 +116,13 @@ def test_every_search_strategy_agrees_with_a_regular_expression(spark, either_ro
     docs = spark.createDataFrame([(text, text) for text in [*texts, "", None]], "text string, clean string")
     found = relevance.postings(docs, Watchlist.from_terms(spark, terms), whole_words)
     assert sorted(rows(found.select("text", "term", "frequency"))) == sorted(row for row in expected if row[2])
+
+
+def test_a_very_long_text_is_searched_to_its_end(spark, either_route):
+    filler = " ".join(map("".join, product("abcdefgh", repeat=5)))
+    docs = spark.createDataFrame([(f"{filler} last ferryboat",)], "clean string")
+    found = relevance.postings(docs, Watchlist.from_terms(spark, ["st ferry", "boat", "absent"]))
+    assert sorted(rows(found.select("term", "frequency", "total_words"))) == [
+        ("boat", 1, 8**5 + 2),
+        ("st ferry", 1, 8**5 + 2),
+    ]

@@ -64,19 +64,22 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     ends = edges.select("source", "weight").union(edges.select("target", F.lit(0))).toDF("node", "weight")
     nodes = checkpoint(ends.groupBy("node").agg(F.sum("weight").alias("out_weight")))
     size, dead_ends = nodes.agg(F.count("*"), F.count_if(F.col("out_weight") == 0)).first()
-    even_share = 1 / max(size, 1)
-    ranks, unplaced = nodes.withColumn("rank", F.lit(even_share)), dead_ends * even_share
-    # Every node also sends nothing to itself, which carries it and its weight into the next iteration.
-    links = edges.unionByName(nodes.selectExpr("node AS source", "node AS target", "0L AS weight", "out_weight"), True)
+    if size == 0:
+        return nodes.select("node", F.lit(0.0).alias("rank"))
+    ranks, unplaced = nodes.withColumn("rank", F.lit(1 / size)), dead_ends / size
+
+    # A weightless loop on every node carries the node and its total weight into the next iteration.
+    loops = nodes.selectExpr("node AS source", "node AS target", "0L AS weight", "out_weight")
+    links = edges.unionByName(loops, allowMissingColumns=True)
     per_weight = F.coalesce(F.try_divide("rank", "out_weight"), F.lit(0.0)).alias("per_weight")
     received = (F.max("out_weight").alias("out_weight"), F.sum(F.expr("weight * per_weight")).alias("inflow"))
     in_dead_ends = F.sum(F.when(F.col("out_weight") == 0, F.col("rank"))).alias("unplaced")
 
     with repeated_lookup(links, ranks, "source") as along_links:
-        for _ in range(iterations if size else 0):
+        for _ in range(iterations):
             senders = ranks.select(F.col("node").alias("source"), per_weight)
             summed = along_links(senders).groupBy("target").agg(*received)
-            rank = (1 - damping + damping * unplaced) * even_share + damping * F.col("inflow")
+            rank = (1 - damping + damping * unplaced) / size + damping * F.col("inflow")
             totals = Observation()
             ranks = summed.select("target", "out_weight", rank).toDF("node", "out_weight", "rank")
             ranks = checkpoint(ranks.observe(totals, in_dead_ends))

@@ -86,7 +86,8 @@ def describe_terms(counts: DataFrame, watchlist: Watchlist, total: Column, exact
 
     A term that is not in ``counts`` keeps its row, with a frequency of 0 and no ratio or IDF.
     """
-    return _with_rarity(watchlist.terms().join(counts, "term", "left").fillna(0, ["document_frequency"]), total, exact)
+    all_terms = watchlist.terms().join(counts, "term", "left").fillna(0, ["document_frequency"])
+    return _with_rarity(all_terms, total, exact)
 
 
 def tf_idf(stored_postings: DataFrame, total: int, exact: bool = False) -> DataFrame:
@@ -122,9 +123,9 @@ def nest_postings(numbered: DataFrame, statistics: DataFrame, page_size: int = 1
     return headers.join(pages, ["term", "page"], "left").withColumn("postings", F.coalesce("postings", F.array()))
 
 
-def top_documents(postings: DataFrame, key: Sequence[str], k: int = 1, by: str = "density") -> DataFrame:
+def top_documents(matches: DataFrame, key: Sequence[str], k: int = 1, by: str = "density") -> DataFrame:
     """Each term's ``k`` postings that are highest in ``by``. The first in ``key`` order wins a tie."""
-    return top_per_group(postings, ["term"], [F.desc(by), *key], k)
+    return top_per_group(matches, ["term"], [F.desc(by), *key], k)
 
 
 def locate_terms(docs: DataFrame, watchlist: Watchlist) -> DataFrame:

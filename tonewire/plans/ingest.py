@@ -60,14 +60,15 @@ def ingest_news_files(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     lines = Archive(spark, data_dir).table("news_lines").orderBy("line_no")
     has_no_list = F.col("record.articles").isNull()
-    elements = feeds.parse_lines(lines, feeds.NEWS_SCHEMA).select(
+    responses = feeds.parse_lines(lines, feeds.NEWS_SCHEMA).select(
         "file_name",
         "line_no",
         F.when(has_no_list, F.col("line")).alias("line"),
         feeds.unreadable_reason().when(has_no_list, "no_list").alias("reason"),
         "record.articles",
-    ).select("*", F.posexplode_outer("articles").alias("pos", "article"))
-    numbered = number_rows(elements.drop("articles"), "doc_id", start=0, where=F.col("pos").isNotNull())
+    )
+    elements = responses.select("*", F.posexplode_outer("articles").alias("pos", "article")).drop("articles")
+    numbered = number_rows(elements, "doc_id", start=0, where=F.col("pos").isNotNull())
 
     folder = output_folder(spark, output_dir)
     set_aside = numbered.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
