@@ -8,13 +8,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tonewire.settings import session_settings
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back to a temporary one."""
@@ -50,12 +55,22 @@ def stage(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the table can be read column by column and tells the optimizer its true size.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "stage")
-    rows.write.parquet(path)
-    file_system, made_here = _resolve(spark, path)
+    path = new_folder(rows.sparkSession, "stage")
+    staged = _write_and_read(rows, path)
+    file_system, made_here = _resolve(rows.sparkSession, path)
     file_system.deleteOnExit(made_here)
-    return spark.read.schema(rows.schema).parquet(path)
+    return staged
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``stage`` function for the working tables of one job, which are removed when the block ends."""
+    folder = new_folder(spark, "scratch")
+    try:
+        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        file_system, made_here = _resolve(spark, folder)
+        file_system.delete(made_here, True)
 
 
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:
@@ -101,6 +116,13 @@ def is_smaller_than(spark: SparkSession, path: str, files: int, size: int) -> bo
     return files > 0 and size > 0
 
 
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    """Write a new table. It replaces the lineage of the rows, so their shuffle files are freed at once."""
+    with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _resolve(spark: SparkSession, path: str):
     """The Hadoop file system and path object for a path on any store that Spark can read."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
