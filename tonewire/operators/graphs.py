@@ -47,14 +47,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not remaining.isEmpty():
         roots = find_roots(remaining.groupBy("high").agg(F.min("low")).toDF("node", "parent")).drop("depth")
         hooks = hooks.union(roots)
-        small = fits_broadcast(roots)
-        for end in ("high", "low"):
-            moved = lookup(remaining, roots.toDF(end, "root"), end, "left", small)
-            remaining = moved.withColumn(end, F.coalesce("root", end)).drop("root")
-        remaining = _oriented(remaining)
+        remaining = _oriented(contract_edges(remaining, roots))
     return find_roots(hooks).select("node", F.col("root").alias("component"))
 
 
+def contract_edges(edges: DataFrame, roots: DataFrame) -> DataFrame:
+    """Move both ends of distinct ``(high, low)`` edges to their ``(node, root)``, where they have one.
+
+    The old ends stay until both joins are done. They keep the rows distinct, which salting relies on.
+    """
+    small = fits_broadcast(roots)
+    for end in ("high", "low"):
+        edges = lookup(edges, roots.toDF(end, f"{end}_root"), end, "left", small)
+    return edges.select(*(F.coalesce(f"{end}_root", end).alias(end) for end in ("high", "low")))
+
+
 def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """``(node, rank)`` after a fixed number of iterations over weighted ``(source, target, weight)`` edges.
 
