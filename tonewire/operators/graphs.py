@@ -30,7 +30,7 @@ def find_roots(parents: DataFrame) -> DataFrame:
             F.coalesce("next_done", F.lit(True)).alias("done"),
         )
         progress = Observation()
-        advanced = jumped.unionByName(paths.where("done")).hint("rebalance")
+        advanced = jumped.unionByName(paths.where("done"))
         paths = stage(advanced.observe(progress, F.count_if(~F.col("done")).alias("unfinished")))
         unfinished = progress.get["unfinished"] > 0
     return paths.drop("done")
