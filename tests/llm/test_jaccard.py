@@ -44,13 +44,14 @@ def test_every_linked_pair_meets_in_a_list(similarity):
         sets += [set(draws.sample(pool, draws.randint(max(size * 3 // 4, 1), len(pool)))) for _ in range(25)]
     threshold, sizes = Threshold(similarity), np.array([len(tokens) for tokens in sets])
     tokens = [np.sort(arrays.mix(np.array(list(tokens)) + 1)).tobytes() for tokens in sets]
-    table = pa.table({"node": range(len(sets)), "size": sizes, "slack": threshold.slack(sizes, sizes), "tokens": tokens})
+    ids, slack = range(len(sets)), threshold.slack(sizes, sizes)
+    table = pa.table({"bundle": ids, "group": ids, "size": sizes, "slack": slack, "tokens": tokens})
     signatures = Signatures(table, threshold)
     keys, weights = signatures.weighted_keys()
     _, places = arrays.distinct(keys)
     entries = signatures.entries(np.stack([np.bincount(places, column)[places] for column in weights.T], axis=1))
     met = entries.filter(entries["probes"]).join(entries.filter(entries["indexed"]), "list", right_suffix="2")
-    pairs = met.filter(np.asarray(met["slack"]) >= np.asarray(met["slack2"])).select(["node", "node2"]).to_pylist()
+    pairs = met.filter(np.asarray(met["slack"]) >= np.asarray(met["slack2"])).select(["bundle", "bundle2"]).to_pylist()
     assert set() < links(sets, similarity) <= {tuple(sorted(pair.values())) for pair in pairs}
 
 
@@ -73,16 +74,17 @@ def test_a_large_group_of_near_copies_costs_few_comparisons(spark, monkeypatch):
     draws, compared, verify = random.Random(3), [], jaccard._verified
     original, template = prose(draws, 200), prose(draws, 160)
     texts = [edited(draws, original, 1) for _ in range(500)] + [f"{template} {prose(draws, 45)}" for _ in range(500)]
-    monkeypatch.setattr(jaccard, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verify(pairs, *rest))
+    monkeypatch.setattr(jaccard, "_verified", lambda *given: compared.append(given[0].count()) or verify(*given))
     found = dict(rows(similarity_groups(documents(spark, list(enumerate(texts)))).drop("n_shingles")))
     assert found == {number: 0 if number < 500 else number for number in range(1000)}
     assert sum(compared) < 20 * 500
 
 
 def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark):
-    docs = [(3, "a b c d e f g h"), (2, "a b c d e f g"), (2, "a b c d e f g"), (5, "a b c d e f"), (6, None), (7, None)]
+    docs = [(3, "a b c d e f g h"), (2, "a b c d e f g"), (2, "a b c d e f g"), (5, "a b c d e f")]
+    docs += [(6, None), (7, None)]
     kept = drop_near_duplicates(with_clashing_columns(documents(spark, docs)))
-    assert sorted(rows(kept.select("doc_id", "key", "`a.b`"))) == [(number, "extra", "extra") for number in (2, 5, 6, 7)]
+    assert sorted(rows(kept.select("doc_id", "key", "`a.b`"))) == [(n, "extra", "extra") for n in (2, 5, 6, 7)]
 
 
 def test_an_empty_table(spark):

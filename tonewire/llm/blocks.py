@@ -70,23 +70,24 @@ def with_totals(
     weighted_keys: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]],
     finish: Finish,
     schema: StructType | str,
+    key_type: type = np.uint32,
 ) -> DataFrame:
     """Run ``finish`` on each ``block`` of the rows, knowing the corpus-wide totals of the block's keys.
 
     ``weighted_keys`` gives a block's keys and a row of weights for each. Totals stop at 2**32 - 1. Inside a
-    range a key is known by 32 bits, so about one key in some thousands also gets the weights of another:
-    a total is never too low, and all who hold a key get the same one.
+    range a key is sent as ``key_type``. With 32 bits, one key in some thousands also gets the weights of
+    another: a total is never too low, and all who hold a key get the same one.
     """
 
     def report(block: tuple, table: pa.Table) -> pa.Table:
         keys, weights = weighted_keys(table)
         keys, places = arrays.distinct(keys)
-        return _by_range(block, keys, blocks, keys=keys.astype(np.uint32), weights=_sums(places, weights))
+        return _by_range(block, keys, blocks, keys=keys.astype(key_type), weights=_sums(places, weights))
 
     def add_up(table: pa.Table) -> pa.Table:
-        keys, offsets = arrays.unpack(table["keys"], np.uint32)
+        keys, offsets = arrays.unpack(table["keys"], key_type)
         weights = arrays.unpack(table["weights"], np.uint32)[0].reshape(len(keys), -1)
-        _, places = arrays.distinct(keys.astype(np.uint64) << 32)
+        _, places = arrays.distinct(keys * arrays.GOLDEN)
         return _replies(table, _sums(places, weights)[places], offsets)
 
     reports = rows.groupBy("block").applyInArrow(report, f"{_REQUEST}, weights binary")

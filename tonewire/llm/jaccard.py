@@ -2,8 +2,9 @@
 
 1. Equal texts become one node. Shingles are counted, and a node with too many of its own can link to nothing.
 2. The other nodes are filed in the inverted lists of ``pigeonhole``, in which every linked pair meets.
-3. Each node is compared with the leaders of its lists, which joins a group of near copies in linear work.
-4. The pairs of a list that are still in different groups are compared. Pairs inside a group would add nothing.
+3. Each node is compared with two leaders of its lists, which joins a group of near copies in linear work.
+4. The groups are cut into bundles of bounded size and filed again, now avoiding only other groups. Bundles of
+   different groups that meet in a list are compared. Pairs inside a group would add nothing.
 """
 
 from __future__ import annotations
@@ -14,24 +15,26 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonewire.llm import arrays
 from tonewire.llm.blocks import Answers, block_count, block_of, with_totals
-from tonewire.llm.pigeonhole import Signatures, Threshold
+from tonewire.llm.pigeonhole import Signatures, Threshold, any_link
 from tonewire.llm.words import Words, distinct_per_text, shingles
 from tonewire.operators.graphs import connected_components
 from tonewire.operators.joins import lookup
-from tonewire.operators.ordering import top_per_group
 from tonewire.sources.storage import scratch, stage
 
 # A node's id holds its block in the high half and its place in the block in the low half.
 _NODES = "node bigint, digest binary, size bigint, slack bigint, tokens binary"
-_ENTRIES = "list bigint, node bigint, slack bigint, probes boolean, indexed boolean"
+_ENTRIES = """
+    list bigint, part bigint, group bigint, bundle bigint, sets bigint, slack bigint, least_slack bigint,
+    probes boolean, indexed boolean
+"""
 
-# How many of its leaders a node tries in one pass. Whatever these passes miss is left to the exhaustive step.
-_LEADERS_PER_PASS = 2
+# A bundle holds about this many tokens, where even a small set counts as the second number.
+_BUNDLE_TOKENS, _LEAST_SET_TOKENS = 1 << 16, 1 << 8
 
 
 def similarity_groups(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.75) -> DataFrame:
@@ -73,11 +76,10 @@ def _grouped(docs: DataFrame, shingle_words: int, similarity: float) -> DataFram
         groups = _connect(nodes.where(F.col("tokens").isNotNull()).drop("digest"), blocks, threshold, keep)
 
         members = keep(docs.select("doc_id", _digest()))
-        firsts = members.groupBy("digest").agg(F.min("doc_id").alias("first"))
-        texts = nodes.select("node", "digest", "size").join(firsts, "digest").join(groups, "node", "left")
-        texts = keep(texts.select("digest", "size", "first", _group()))
-        named = lookup(texts, texts.groupBy("group").agg(F.min("first").alias("head")), "group", small=False)
-        found = lookup(members, named.select("digest", "size", "head"), "digest", "left", small=False)
+        texts = keep(_with_group(nodes.select("node", "digest", "size"), groups))
+        members = keep(lookup(members, texts.drop("node"), "digest", "left"))
+        heads = keep(members.groupBy("group").agg(F.min("doc_id").alias("head")))
+        found = lookup(members, heads, "group", "left")
         size = F.coalesce("size", F.lit(0))
         head = F.when(size > 0, F.col("head")).otherwise(F.col("doc_id"))
         return stage(found.select("doc_id", "digest", size.alias("n_shingles"), head.alias("component_id")))
@@ -87,12 +89,8 @@ def _digest() -> Column:
     return F.unhex(F.sha2(F.col("text").cast("string"), 256)).alias("digest")
 
 
-def _group() -> Column:
-    return F.coalesce("component", "node").alias("group")
-
-
-def _block_of_node(node: str) -> Column:
-    return F.shiftright(node, 32).alias("block")
+def _with_group(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    return lookup(nodes, groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
 
 
 def _nodes(docs: DataFrame, blocks: int, shingle_words: int, threshold: Threshold) -> DataFrame:
@@ -144,38 +142,46 @@ def _connect(sets: DataFrame, blocks: int, threshold: Threshold, keep: Callable[
         signatures = Signatures(table, threshold)
         return signatures.entries(totals(signatures.weighted_keys()[0]))
 
-    sets = sets.select("*", _block_of_node("node"))
-    ungrouped = {"group": F.col("node"), "largest": F.lit(None).cast("bigint")}
-    entries = keep(with_totals(sets, blocks, weigh, file, _ENTRIES)).withColumns(ungrouped)
-    affordable, groups = entries.count(), entries.select("node", "group").toDF("node", "component").limit(0)
-
-    def links_among(pairs: DataFrame) -> DataFrame:
-        return keep(_verified(keep(pairs), sets, threshold))
+    def filed(bundled: DataFrame) -> DataFrame:
+        in_blocks = bundled.select("*", block_of(blocks, "bundle"))
+        return keep(with_totals(in_blocks, blocks, weigh, file, _ENTRIES, np.uint64))
 
-    while not (links := links_among(_leader_pairs(entries))).isEmpty():
+    bundled = sets.withColumns({"group": F.col("node"), "bundle": F.col("node")})
+    entries = filed(bundled)
+    affordable, lists = entries.count(), _open_lists(entries)
+    groups = bundled.select("node", F.col("group").alias("component")).limit(0)
+    while not (links := keep(_verified(keep(_leader_pairs(entries)), bundled, blocks, threshold))).isEmpty():
         groups = connected_components(links.union(groups))
-        entries = lookup(entries.drop("group"), groups, "node", "left").select("*", _group()).drop("component")
+        bundled = _in_bundles(_with_group(sets, groups), keep)
+        entries = filed(bundled)
         lists = keep(_open_lists(entries))
-        entries = keep(lookup(entries.drop("largest"), lists.drop("pairs"), "list"))
         (pairs,) = lists.agg(F.sum("pairs")).first()
         if pairs is None:
             return groups
         if pairs <= affordable:
             break
-    links = links_among(_pairs_across_groups(entries))
+    remaining = keep(_pairs_across_groups(keep(lookup(entries, lists.drop("pairs"), "list"))))
+    links = keep(_verified(remaining, bundled, blocks, threshold))
     return groups if links.isEmpty() else connected_components(links.union(groups))
 
 
+def _in_bundles(grouped: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    tokens = F.sum(F.greatest("size", F.lit(_LEAST_SET_TOKENS)))
+    large = keep(grouped.groupBy("group").agg(F.ceil(tokens / _BUNDLE_TOKENS).alias("bundles")).where("bundles > 1"))
+    bundle = F.xxhash64("group", F.pmod(F.xxhash64("node"), F.col("bundles")))
+    return lookup(grouped, large, "group", "left").withColumn("bundle", bundle).drop("bundles")
+
+
 def _leader_pairs(entries: DataFrame) -> DataFrame:
-    """Pair each node with the leaders from other groups that it meets in the most lists.
+    """Pair each bundle with two leaders from other groups: the one it meets most often, and the one with most slack.
 
-    A list's leader is its prober with the most slack, and so with the best chance to link.
+    Each part of a list is led by its prober with the most slack, which has the best chance to link.
     """
-    best = (F.max_by(column, "slack").alias(name) for column, name in (("node", "prober"), ("group", "leading")))
-    leaders = entries.where("probes").groupBy("list").agg(*best)
-    members = lookup(entries.where("indexed").select("list", "node", "group"), leaders, "list", small=False)
-    meetings = members.where(F.col("group") != F.col("leading")).groupBy("prober", "node").count()
-    return top_per_group(meetings, ["node"], [F.desc("count"), "prober"], _LEADERS_PER_PASS).select("prober", "node")
+    prober = F.when(F.col("probes"), F.struct("slack", "bundle", "group"))
+    led = entries.withColumn("leader", F.max(prober).over(Window.partitionBy("list", "part")))
+    chosen = F.array_distinct(F.array(F.mode("leader.bundle"), F.max_by("leader.bundle", "leader.slack")))
+    choices = led.where("indexed AND leader.group != group").groupBy("bundle").agg(chosen.alias("chosen"))
+    return choices.select(F.explode("chosen").alias("visitor"), F.col("bundle").alias("host"))
 
 
 def _open_lists(entries: DataFrame) -> DataFrame:
@@ -188,39 +194,41 @@ def _open_lists(entries: DataFrame) -> DataFrame:
 
 
 def _pairs_across_groups(entries: DataFrame) -> DataFrame:
-    """Every pair of a prober and a member of its list that lie in different groups.
+    """Every pair of a prober and a member of its list that lie in different groups. The smaller one is to travel.
 
     The largest group of a list meets only the outsiders, so its own pairs are never formed.
     """
-    entries = entries.withColumn("inside", F.col("group").eqNullSafe(F.col("largest")))
-    members = entries.where("indexed").select("list", "node", "slack", "group", "inside")
-    probers = entries.where("probes").select("list", F.struct("node", "slack", "group", "inside").alias("prober"))
+    inside = (F.col("group") == F.col("largest")).alias("inside")
+    entry = F.struct("sets", "bundle", "group", "slack", "least_slack", inside)
+    members = entries.where("indexed").select("list", entry.alias("member"))
+    probers = entries.where("probes").select("list", entry.alias("prober"))
+
+    from_outside = lookup(members, probers.where("NOT prober.inside"), "list")
+    from_inside = lookup(probers.where("prober.inside"), members.where("NOT member.inside"), "list")
+    met = from_outside.unionByName(from_inside).where("prober.group != member.group")
+    met = met.where("prober.slack >= member.least_slack AND prober.slack + member.slack >= 0")
+    return met.selectExpr("least(prober, member).bundle visitor", "greatest(prober, member).bundle host").distinct()
 
-    from_outside = lookup(members, probers.where("NOT prober.inside"), "list", small=False)
-    from_inside = lookup(probers.where("prober.inside"), members.where("NOT inside"), "list", small=False)
-    met = from_outside.unionByName(from_inside).where("prober.group != group AND prober.slack >= abs(slack)")
-    return met.select(F.col("prober.node").alias("prober"), "node").distinct()
 
+def _verified(pairs: DataFrame, bundled: DataFrame, blocks: int, threshold: Threshold) -> DataFrame:
+    """The groups that ``(visitor, host)`` bundles link. A visitor goes once to each block that holds its hosts."""
 
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """The ``(prober, node)`` pairs that link. A prober's set goes once to each block that holds its partners."""
+    def by_bundle(sets: pa.Table) -> dict[int, pa.Table]:
+        sets = sets.sort_by("bundle")
+        bounds = arrays.run_offsets(sets["bundle"].to_numpy()).tolist()
+        return {sets["bundle"][start].as_py(): sets[start:end] for start, end in zip(bounds, bounds[1:])}
 
     def compare(residents: pa.Table, visitors: pa.Table) -> pa.Table:
-        ours, our_offsets = arrays.unpack(residents["tokens"], np.uint64)
-        theirs, their_offsets = arrays.unpack(visitors["tokens"], np.uint64)
-        partners = arrays.whole(visitors["partners"])
-        visitor = partners.value_parent_indices().to_numpy()
-        resident = arrays.index_in(partners.flatten(), residents["node"].to_numpy())
-        differences = np.diff(our_offsets)[resident] + np.diff(their_offsets)[visitor]
-        for pair, (here, there) in enumerate(zip(resident, visitor)):
-            one = ours[our_offsets[here] : our_offsets[here + 1]]
-            other = theirs[their_offsets[there] : their_offsets[there + 1]]
-            differences[pair] -= 2 * np.count_nonzero(other.take(other.searchsorted(one), mode="clip") == one)
-        slack = residents["slack"].to_numpy()[resident] + visitors["slack"].to_numpy()[visitor]
-        compared = pa.table({"prober": visitors["prober"].take(visitor), "node": partners.flatten()})
-        return compared.filter(threshold.cost * differences <= slack)
-
-    visits = pairs.groupBy("prober", _block_of_node("node")).agg(F.collect_list("node").alias("partners"))
-    visitors = lookup(visits, sets.select(F.col("node").alias("prober"), "slack", "tokens"), "prober", small=False)
-    residents = sets.toDF(*sets.columns).groupBy("block")
-    return residents.cogroup(visitors.groupBy("block")).applyInArrow(compare, "prober bigint, node bigint")
+        hosts, links = by_bundle(residents), set()
+        for visitor in by_bundle(visitors).values():
+            for host in map(hosts.get, visitor["hosts"][0].as_py()):
+                link = visitor["group"][0].as_py(), host["group"][0].as_py()
+                if link not in links and any_link(visitor, host, threshold):
+                    links.add(link)
+        return pa.table(list(np.array(sorted(links), np.int64).reshape(-1, 2).T), ["one", "other"])
+
+    sets = bundled.select("bundle", "group", "slack", "tokens")
+    visits = pairs.groupBy(F.col("visitor").alias("bundle"), block_of(blocks, "host"))
+    visitors = lookup(visits.agg(F.collect_list("host").alias("hosts")), sets, "bundle", small=False)
+    residents = sets.toDF(*sets.columns).select("*", block_of(blocks, "bundle")).groupBy("block")
+    return residents.cogroup(visitors.groupBy("block")).applyInArrow(compare, "one bigint, other bigint")

@@ -3,7 +3,7 @@
 The universe of tokens is hashed into segments. If two sets differ in at most ``h`` tokens, and one of them spends
 ``h + 1`` units on its segments, then they are equal in a segment that got one unit, or differ by at most one
 token in a segment that got two. Every set is indexed by its subset in each segment and by those subsets with one
-token deleted, so both cases are lookups, and a set spends its units where the lists are shortest.
+token deleted, so both cases are lookups, and a set spends its units where they meet the fewest strangers.
 """
 
 from __future__ import annotations
@@ -16,6 +16,9 @@ import pyarrow as pa
 
 from tonewire.llm import arrays
 
+# A longer list is dealt to parts of about this size.
+_PART_ENTRIES = 1024
+
 
 @dataclass(frozen=True)
 class Threshold:
@@ -54,7 +57,7 @@ class Threshold:
 
 
 class Signatures:
-    """The segment subsets and one-deletion neighbourhoods of ``(node, size, slack, tokens)`` rows.
+    """The segment subsets and one-deletion neighbourhoods of ``(group, bundle, size, slack, tokens)`` rows.
 
     Sizes are banded by powers of two, and each band has its own segments. A pair is found in the band of its
     smaller set, so a set is a member of every band from that of its smallest possible partner to its own.
@@ -80,28 +83,32 @@ class Signatures:
         self.subsets, self.deletions = arrays.mix(sums), arrays.mix(sums[self.segment_of_token] - tokens)
 
     def weighted_keys(self) -> tuple[np.ndarray, np.ndarray]:
-        """All signatures, each counting 1 either as a subset or as a deletion."""
-        keys = np.concatenate([self.subsets, self.deletions])
-        is_subset = np.arange(len(keys)) < len(self.subsets)
-        return keys, np.stack([is_subset, ~is_subset], axis=1)
+        """All signatures, and then the same within the set's group, each counting 1 as a subset or as a deletion."""
+        groups = arrays.mix(~self.sets["group"].to_numpy())[self.set_of_member][arrays.owners(self.member_offsets)]
+        kinds = self.subsets, self.deletions, self.subsets + groups, self.deletions + groups[self.segment_of_token]
+        is_subset = np.repeat([True, False, True, False], [len(keys) for keys in kinds])
+        return np.concatenate(kinds), np.stack([is_subset, ~is_subset], axis=1)
 
     def entries(self, totals: np.ndarray) -> pa.Table:
-        """``(list, node, slack, probes, indexed)``, given the corpus-wide totals of the weighted keys.
+        """Which bundle ``probes`` or is ``indexed`` in which ``list``, given the totals of the weighted keys.
 
         A signature names two lists: the sets that have it as a subset, and those that have it as a deletion.
-        Entries that the totals show can meet no other set are left out.
+        Only sets of other groups count as the cost of a list, and entries that can meet none are left out. The
+        ``sets`` of a bundle, which are all in one group, share one entry in a list, with their largest and least slack.
         """
-        (equal, larger), (smaller, _) = (part.T for part in np.split(totals.reshape(-1, 2), [len(self.subsets)]))
-        units = self._allocate(equal - 1, larger + arrays.list_sums(smaller, self.segment_offsets))
-        segments, of_token = np.arange(len(units)), self.segment_of_token
-        return pa.concat_tables(
-            [
-                self._rows(self.subsets, segments, equal + larger > 1, (units > 0) & (equal > 1), indexed=True),
-                self._rows(~self.deletions, of_token, smaller > 0, False, indexed=True),
-                self._rows(self.deletions, of_token, (smaller > 0) & (units[of_token] == 2), True, indexed=False),
-                self._rows(~self.subsets, segments, (larger > 0) & (units == 2), True, indexed=False),
-            ]
+        overall, own = totals.reshape(2, -1, 2)
+        (equal, larger), (smaller, _) = (part.T for part in np.split(overall - own, [len(self.subsets)]))
+        units = self._allocate(equal, larger + arrays.list_sums(smaller, self.segment_offsets))
+        segments, of_token, is_deep = np.arange(len(units)), self.segment_of_token, units == 2
+        subset_uses, deletion_uses = np.split(overall.sum(axis=1), [len(self.subsets)])
+        roles = (
+            (self.subsets, segments, subset_uses, equal + larger > 0, (units > 0) & (equal > 0)),
+            (~self.deletions, of_token, deletion_uses, smaller > 0, False),
+            (self.deletions, of_token, deletion_uses, False, (smaller > 0) & is_deep[of_token]),
+            (~self.subsets, segments, subset_uses, False, (larger > 0) & is_deep),
         )
+        wanted = ([column[role[3] | role[4]] for column in np.broadcast_arrays(*role)] for role in roles)
+        return self._by_bundle(*map(np.concatenate, zip(*wanted)))
 
     def _allocate(self, first_costs: np.ndarray, second_costs: np.ndarray) -> np.ndarray:
         """Give each segment 0, 1 or 2 units, always buying the cheapest next unit of a member."""
@@ -111,20 +118,43 @@ class Signatures:
         bought = cheapest_first[arrays.ranges(2 * self.member_offsets[:-1], needed)]
         return np.bincount(bought // 2, minlength=len(first_costs))
 
-    def _rows(
-        self, lists: np.ndarray, segments: np.ndarray, wanted: np.ndarray, probes: np.ndarray | bool, indexed: bool
+    def _by_bundle(
+        self, lists: np.ndarray, segments: np.ndarray, uses: np.ndarray, indexed: np.ndarray, probes: np.ndarray
     ) -> pa.Table:
-        holders = self.set_of_member[arrays.owner_at(self.member_offsets, segments[wanted])]
+        bundles, slack = self.sets["bundle"].to_numpy(), self.sets["slack"].to_numpy()
+        _, places, bundle_sizes = np.unique(bundles, return_inverse=True, return_counts=True)
+        holders = self.set_of_member[arrays.owners(self.member_offsets)[segments]]
+        draws = arrays.mix(lists + arrays.mix(bundles)[holders])
+        order = arrays.hash_order(draws)
+        starts = arrays.run_offsets(draws[order])[:-1]
+        firsts = order[starts]
         return pa.table(
             {
-                "list": lists[wanted].view(np.int64),
-                "node": self.sets["node"].take(holders),
-                "slack": self.sets["slack"].take(holders),
-                "probes": np.broadcast_to(probes, len(wanted))[wanted],
-                "indexed": np.full(len(holders), indexed),
+                "list": lists[firsts].view(np.int64),
+                "part": arrays.hash_range(draws[firsts], uses[firsts] // _PART_ENTRIES + 1),
+                "group": self.sets["group"].take(holders[firsts]),
+                "bundle": bundles[holders[firsts]],
+                "sets": bundle_sizes[places[holders[firsts]]],
+                "slack": np.maximum.reduceat(slack[holders[order]], starts),
+                "least_slack": np.minimum.reduceat(slack[holders[order]], starts),
+                "probes": np.logical_or.reduceat(probes[order], starts),
+                "indexed": np.logical_or.reduceat(indexed[order], starts),
             }
         )
 
 
+def any_link(ours: pa.Table, theirs: pa.Table, threshold: Threshold) -> bool:
+    """Whether some ``(slack, tokens)`` row of one table links to some row of the other, by their exact overlaps."""
+    sides = [arrays.unpack(side["tokens"], np.uint64) for side in (ours, theirs)]
+    common = np.intersect1d(*(arrays.distinct(tokens)[0] for tokens, _ in sides), assume_unique=True)
+    holds, surplus = [], []
+    for side, (tokens, offsets) in zip((ours, theirs), sides):
+        marks = np.zeros((len(side), len(common) + 1))
+        marks[arrays.owners(offsets), arrays.index_in(tokens, common)] = 1
+        holds.append(marks[:, :-1])
+        surplus.append(side["slack"].to_numpy() - threshold.cost * np.diff(offsets))
+    return bool((np.add.outer(*surplus) + 2 * threshold.cost * (holds[0] @ holds[1].T) >= 0).any())
+
+
 def _band(sizes: np.ndarray) -> np.ndarray:
     return np.frexp(sizes)[1].astype(np.int64) - 1
