@@ -49,8 +49,8 @@ def test_junk_is_told_from_prose_and_odd_rows_get_a_score(spark):
     table = with_clashing_columns(documents(spark, docs + 2 * [(None, text) for text in ODD_TEXTS]), "score", "quality")
     classifier = QualityClassifier.train(table, labels)
     found = rows(classifier.score(table).select("doc_id", "score", "predicted", "quality"))
-    assert len(found) == table.count()
-    assert all(0 <= score <= 1 and predicted == (score >= 0.3) and other == "extra" for _, score, predicted, other in found)
+    assert [row[-1] for row in found] == ["extra"] * table.count()
+    assert all(0 <= score <= 1 and predicted == (score >= 0.3) for _, score, predicted, _ in found)
     assert np.mean([row[2] == (spoil[row[0] % 7] is str) for row in found if (row[0] or 0) >= 280]) > 0.98
     assert classifier.score(table.limit(0)).collect() == []
 
@@ -66,7 +66,7 @@ def test_examples_settle_odd_labels_and_respect_their_bound(spark):
     docs = documents(spark, [(1, "a"), (1, "b"), (2, None), (3, "c"), (4, "d"), (None, "e")])
     given = [(1, 0), (1, 1), (2, 0), (2, 0), (2, 1), (3, None), (4, 2), (None, 1), (9, 1)]
     labels = spark.createDataFrame(given, LABELS)
-    assert set(rows(labelled_examples(docs, labels, "quality", 2).drop("fold"))) == {("b", 1), (None, 0)}
+    assert set(rows(labelled_examples(docs, labels, "quality", 2).drop("fold"))) == {(1, "b", 1), (2, None, 0)}
     assert labelled_examples(docs, labels, "quality", 1).count() == 1
 
 

@@ -16,6 +16,7 @@ from tonewire.llm.queries import toxicity_scores
 from tonewire.llm.toxicity import Calibration, ToxicityModel, maximal_segments
 
 INSULTS = ["blargh", "snërk", "fwump", "grolt", "zibble"]
+BYSTANDERS = "harmless words of a toxic text that has many near copies"
 LABELS = "doc_id bigint, toxic int"
 
 
@@ -25,7 +26,8 @@ def best_segments(scores, start, end):
     loss, length, first = min(spans, default=(0, 0, 0))
     if loss >= 0:
         return []
-    return [*best_segments(scores, start, first), (first, first + length - 1), *best_segments(scores, first + length, end)]
+    after = first + length
+    return [*best_segments(scores, start, first), (first, after - 1), *best_segments(scores, after, end)]
 
 
 @settings(deadline=None, database=None, max_examples=300)
@@ -49,7 +51,8 @@ def model(spark):
     draws = random.Random(0)
     insults = [draws.sample(INSULTS, 3 if number % 5 == 0 else int(number % 17 == 0)) for number in range(400)]
     docs = [(number, " ".join([prose(draws, 80), *own, prose(draws, 20)])) for number, own in enumerate(insults)]
-    labels = [(number, int(number % 5 == 0)) for number in range(400)] + [(None, 1), (1, None), (2, 7), (999, 1), (5, 1)]
+    docs += [(number, f"{docs[0][1]} {BYSTANDERS} {number}") for number in range(400, 600, 5)]
+    labels = [(number, int(number % 5 == 0)) for number, _ in docs] + [(None, 1), (1, None), (2, 7), (999, 1), (5, 1)]
     return ToxicityModel.train(
         with_clashing_columns(documents(spark, [*docs, docs[0], (3, None)]), "toxic"),
         with_clashing_columns(spark.createDataFrame(labels, LABELS), "text"),
@@ -67,7 +70,7 @@ def test_every_toxic_passage_of_a_long_text_is_found(spark, model):
 
 
 def test_odd_and_long_clean_texts_are_not_toxic(spark, model):
-    docs = [*enumerate([*ODD_TEXTS, prose(random.Random(2), 30_000) + " grolt"]), (None, None), (None, None)]
+    docs = [*enumerate([*ODD_TEXTS, BYSTANDERS, prose(random.Random(2), 30_000) + " grolt"]), *[(None, None)] * 2]
     table = with_clashing_columns(documents(spark, docs), "score", "passages")
     found = rows(model.score(table).select("score", "predicted", "passages", "`a.b`"))
     assert len(found) == len(docs) and all(0 <= row[0] < 0.2 and row[1:] == (0, [], "extra") for row in found)

@@ -13,7 +13,7 @@ FOLDS = 5
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
-    """``(text, label, fold)`` for at most ``max_examples`` documents whose column ``label`` in ``labels`` is 0 or 1.
+    """``(doc_id, text, label, fold)`` for at most ``max_examples`` documents that ``labels`` marks 0 or 1.
 
     The sample is drawn by a hash of ``doc_id``. Other labels and null ids are ignored. A document with several
     labels takes the commoner one, 1 in a tie, and an id with several texts counts once, with the greatest. Equal
@@ -25,7 +25,7 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, max_exampl
     chosen = stage(present.orderBy(F.xxhash64("doc_id")).limit(max_examples))
     texts = lookup(docs.select("doc_id", F.col("text").cast("string")), chosen, "doc_id")
     examples = texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-    return examples.select("text", "label", F.pmod(F.hash("text"), F.lit(FOLDS)).alias("fold"))
+    return examples.select("doc_id", "text", "label", F.pmod(F.hash("text"), F.lit(FOLDS)).alias("fold"))
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:

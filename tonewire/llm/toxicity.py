@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from tonewire.llm import arrays
 from tonewire.llm.examples import FOLDS, labelled_examples, sigmoid
 from tonewire.llm.tasks import Columns, measure_texts, share, text_batches, with_fields
-from tonewire.llm.words import BY_PUNCTUATION, Words, distinct_per_text
+from tonewire.llm.words import BY_PUNCTUATION, Words, distinct_per_text, shingles
+from tonewire.operators.ordering import latest
 from tonewire.sources.storage import scratch
 
 _SCORED = """
@@ -33,6 +34,9 @@ _LEAST_LOG_ODDS = 2.0
 _LEAST_G = 15.1
 _MAX_SCORED_WORDS = 4_000_000
 
+# Examples of at least this many words count once if they are near copies. Shorter ones are alike by chance.
+_LEAST_COPIED_WORDS = 32
+
 # A passage is significant if a clean text of the same length has one as strong with less than this probability.
 _SIGNIFICANCE = 0.05
 
@@ -154,7 +158,7 @@ class ToxicityModel:
         and every text gets the same score: the smoothed share of toxic examples.
         """
         with scratch(docs.sparkSession) as keep:
-            examples = keep(labelled_examples(docs, labels, label, max_examples))
+            examples = keep(_without_near_copies(labelled_examples(docs, labels, label, max_examples)))
             partial = examples.mapInArrow(_count_words, "word bigint, fold int, label int, count bigint")
             *by_fold, word_scores = _word_scores(keep(partial), prior)
             without_fold = share(docs.sparkSession, by_fold)
@@ -199,6 +203,19 @@ class ToxicityModel:
         return with_fields(docs, measure_texts(scored, _SCORED), _SCORED)
 
 
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """Keep one example for each label and min-hash. Copies of a toxic text would make all its rare words toxic."""
+
+    def min_hashes(texts: pa.Array) -> Columns:
+        words = Words.of(texts, BY_PUNCTUATION)
+        hashes, offsets = shingles(words.hashes(), words.offsets, 5)
+        smallest = np.minimum.reduceat(np.append(hashes, ~np.uint64(0)), offsets[:-1])
+        return {"min_hash": pa.array(smallest.view(np.int64), mask=words.counts < _LEAST_COPIED_WORDS)}
+
+    family = F.coalesce(measure_texts(min_hashes, "min_hash bigint")["min_hash"], F.xxhash64("doc_id"))
+    return latest(examples.withColumn("family", family), ["label", "family"], ["doc_id"])
+
+
 def _by_fold_and_label(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.Array]]:
     for batch in batches:
         cells = 2 * batch["fold"].to_numpy() + batch["label"].to_numpy()
