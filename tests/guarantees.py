@@ -1,6 +1,6 @@
 """Brute-force checks of the jobs whose results are estimates or learned, and so have no SQL definition.
 
-Each check runs one job on an archive folder and asserts the bounds that the job promises.
+Each check runs one job on an archive folder, asserts the bounds that the job promises, and returns its row count.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ def unit_vectors(folder: str) -> tuple[dict[str, int], dict[str, int], np.ndarra
     return urls, words, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def approx_term_audience(spark: SparkSession, folder: str) -> None:
+def approx_term_audience(spark: SparkSession, folder: str) -> int:
     statement = """
         SELECT term, polarity, count(*), count(DISTINCT user_id)
         FROM labelled JOIN terms ON contains(clean, term) WHERE user_id IS NOT NULL GROUP BY ALL
@@ -45,9 +45,10 @@ def approx_term_audience(spark: SparkSession, folder: str) -> None:
     assert found.keys() == truth.keys()
     assert all(abs(found[key] - n) <= max(2, 0.2 * n) for key, n in truth.items())
     assert sum(abs(found[key] - n) <= max(2, 0.05 * n) for key, n in truth.items()) >= 0.95 * len(truth)
+    return len(found)
 
 
-def approx_frequent_words(spark: SparkSession, folder: str) -> None:
+def approx_frequent_words(spark: SparkSession, folder: str) -> int:
     statement = """
         SELECT polarity, token, count(*), sum(count(*)) OVER (PARTITION BY polarity)
         FROM (SELECT polarity, unnest(tokens) AS token FROM labelled) GROUP BY polarity, token
@@ -58,9 +59,10 @@ def approx_frequent_words(spark: SparkSession, folder: str) -> None:
     for key, (estimate, total) in found.items():
         n, true_total = truth[key]
         assert total == true_total and n >= total / 1000 and abs(estimate - n) <= total / 1000
+    return len(found)
 
 
-def approx_density_quantiles(spark: SparkSession, folder: str) -> None:
+def approx_density_quantiles(spark: SparkSession, folder: str) -> int:
     truth = dict(exact(folder, "term_hits", "SELECT term, list(density ORDER BY density) FROM term_hits GROUP BY 1"))
     found = rows(JOBS["approx_density_quantiles"](spark, folder))
     assert {term: n for term, n, *_ in found} == {term: len(densities) for term, densities in truth.items()}
@@ -68,9 +70,10 @@ def approx_density_quantiles(spark: SparkSession, folder: str) -> None:
         assert estimates == sorted(estimates)
         for q, estimate in zip((0.5, 0.9, 0.99), estimates):
             assert estimate in truth[term][max(math.floor((q - 0.005) * n) - 1, 0) : math.ceil((q + 0.005) * n)]
+    return len(found)
 
 
-def approx_document_frequency(spark: SparkSession, folder: str) -> None:
+def approx_document_frequency(spark: SparkSession, folder: str) -> int:
     held = exact(folder, "sightings", "SELECT unnest(list_distinct(words)) FROM sightings")
     truth = Counter(word for (word,) in held)
     asked = exact(folder, "terms", "SELECT DISTINCT unnest(regexp_extract_all(term, '[a-z]+')) FROM terms")
@@ -78,9 +81,10 @@ def approx_document_frequency(spark: SparkSession, folder: str) -> None:
     assert sorted(row[:1] for row in found) == sorted(asked)
     assert all(total == truth.total() and estimate >= truth[word] for word, estimate, total in found)
     assert sum(estimate - truth[word] <= total / 50_000 for word, estimate, total in found) >= 0.99 * len(found)
+    return len(found)
 
 
-def sampled_polarity_shares(spark: SparkSession, folder: str) -> None:
+def sampled_polarity_shares(spark: SparkSession, folder: str) -> int:
     truth = Counter(dict(exact(folder, "labelled", "SELECT polarity, count(*) FROM labelled GROUP BY 1")))
     found = rows(JOBS["sampled_polarity_shares"](spark, folder))
     size = sum(sampled for _, sampled, _ in found)
@@ -89,10 +93,41 @@ def sampled_polarity_shares(spark: SparkSession, folder: str) -> None:
     for label, sampled, share in found:
         assert share == (sampled / size if size else None)
         assert not size or abs(share - truth[label] / truth.total()) <= 2.5 / math.sqrt(size)
-
-
-def related_articles(spark: SparkSession, folder: str) -> None:
-    assert neighbour_recall(rows(JOBS["related_articles"](spark, folder)), folder) >= 0.9
+    return len(found)
+
+
+def related_articles(spark: SparkSession, folder: str) -> int:
+    found = rows(JOBS["related_articles"](spark, folder))
+    assert neighbour_recall(found, folder) >= 0.9
+    return len(found)
+
+
+def match_tweets_to_news(spark: SparkSession, folder: str) -> int:
+    urls, words, matrix = unit_vectors(folder)
+    published = dict(exact(folder, "last_sightings", "SELECT url, epoch_us(published_at) FROM last_sightings"))
+    rarity = {
+        word: math.log10(len(published) / holders)
+        for word, holders in exact(folder, "word_weights", "SELECT word, count(*) FROM word_weights GROUP BY word")
+    }
+    times = np.array([published[url] for url in urls], float)
+    statement = r"""
+        SELECT tweet_id, epoch_us(created_at),
+            regexp_extract_all(lower(regexp_replace(text, 'https?://[^\x20\x09-\x0D]+', ' ', 'g')), '[a-z]+')
+        FROM last_deliveries WHERE text IS NOT NULL AND created_at IS NOT NULL
+    """
+    found = rows(JOBS["match_tweets_to_news"](spark, folder))
+    answers, is_best = {tweet_id: match for tweet_id, *match in found}, []
+    assert len(answers) == len(found)
+    for tweet_id, created, used in exact(folder, "last_deliveries", statement):
+        vector = {words[word]: n * rarity[word] for word, n in Counter(used).items() if word in words}
+        cosines = matrix[:, list(vector)] @ list(vector.values()) / (math.hypot(*vector.values()) or 1)
+        cosines *= (times <= created) & (times >= created - 48 * 3600e6)
+        if cosines.max(initial=0) >= 0.1:
+            url, similarity = answers.pop(tweet_id, (None, 0))
+            assert url is None or similarity >= 0.1 and math.isclose(similarity, cosines[urls[url]], abs_tol=1e-9)
+            is_best.append(similarity >= cosines.max() - 1e-9)
+    assert not answers and sum(is_best) >= 0.9 * len(is_best)
+    return len(found)
 
 
 def neighbour_recall(found: list[tuple], folder: str) -> float:
@@ -114,7 +149,7 @@ def neighbour_recall(found: list[tuple], folder: str) -> float:
     return hits / wanted if wanted else 1.0
 
 
-def article_clusters(spark: SparkSession, folder: str) -> None:
+def article_clusters(spark: SparkSession, folder: str) -> int:
     urls, _, matrix = unit_vectors(folder)
     found = sorted(rows(JOBS["article_clusters"](spark, folder)))
     assert [url for url, *_ in found] == list(urls)
@@ -130,18 +165,20 @@ def article_clusters(spark: SparkSession, folder: str) -> None:
         within = (lengths @ lengths - n) / (sizes @ sizes - n)
         between = (np.sum(sums.sum(axis=0) ** 2) - lengths @ lengths) / (n * n - sizes @ sizes)
         assert np.count_nonzero(sizes) >= 8 and sizes.max() <= n / 2 and within >= 2 * between
+    return len(found)
 
 
-def latent_concepts(spark: SparkSession, folder: str) -> None:
+def latent_concepts(spark: SparkSession, folder: str) -> int:
     _, _, matrix = unit_vectors(folder)
     squares = np.linalg.eigvalsh(matrix @ matrix.T)[::-1][: min(10, *matrix.shape)].clip(0)
     found = sorted(rows(JOBS["latent_concepts"](spark, folder)))
     assert [concept for concept, *_ in found] == list(range(1, len(squares) + 1))
     np.testing.assert_allclose([value for _, value, _ in found], np.sqrt(squares), rtol=0.01, atol=1e-6)
     np.testing.assert_allclose([share * len(matrix) for *_, share in found], squares, rtol=0.025, atol=1e-9)
+    return len(found)
 
 
-def concept_search(spark: SparkSession, folder: str) -> None:
+def concept_search(spark: SparkSession, folder: str) -> int:
     urls, _, matrix = unit_vectors(folder)
     output = new_folder(spark, "output")
     found = sorted(rows(JOBS["concept_search"](spark, folder, output)))
@@ -161,9 +198,10 @@ def concept_search(spark: SparkSession, folder: str) -> None:
         cosines = articles @ query / np.linalg.norm(query) / np.linalg.norm(articles, axis=1).clip(1e-300)
         returned = [cosines[urls[url]] for asked, _, url, _ in found if asked == topic]
         np.testing.assert_allclose(returned, np.sort(cosines)[:-21:-1], atol=0.02)
+    return len(found)
 
 
-def trained_sentiment_classifier(spark: SparkSession, folder: str) -> None:
+def trained_sentiment_classifier(spark: SparkSession, folder: str) -> int:
     statement = """
         SELECT tweet_id, text, label, coalesce(polarity, 'Neutral')
         FROM last_deliveries LEFT JOIN agreed USING (tweet_id)
@@ -178,46 +216,50 @@ def trained_sentiment_classifier(spark: SparkSession, folder: str) -> None:
     gains = [(guess[2] == row[2]) - (row[3] == row[2]) for row, guess in zip(truth, found) if guess[1] == "test"]
     if len(gains) >= 100:
         assert np.mean(gains) >= (0.02 if len(gains) >= 1000 else -0.05)
+    return len(found)
 
 
-def learned_word_weights(spark: SparkSession, folder: str, tolerance: float = 0.005, **options) -> None:
+def learned_word_weights(spark: SparkSession, folder: str) -> int:
     statement = """
         SELECT list_distinct(words), label = 'Positive' FROM last_deliveries JOIN agreed USING (tweet_id)
         WHERE label IN ('Positive', 'Negative')
     """
     examples = exact(folder, "last_deliveries, agreed", statement)
     counts = Counter(word for words, _ in examples for word in words)
-    found = sorted(rows(JOBS["learned_word_weights"](spark, folder, **options)))
+    found = sorted(rows(JOBS["learned_word_weights"](spark, folder)))
     assert [row[:2] for row in found] == sorted(item for item in counts.items() if item[1] >= 5)
     if len({is_positive for _, is_positive in examples}) < 2:
         assert all(weight is None for *_, weight in found)
-        return
+        return len(found)
     x = np.array([[word in held for word, *_ in found] + [1] for held in (set(words) for words, _ in examples)], float)
     y = np.array([is_positive for _, is_positive in examples], float)
-    ridge, weights = np.array([2 * options.get("penalty", 0.0005)] * len(found) + [0]), np.zeros(len(found) + 1)
+    ridge, weights = np.array([2 * 0.0005] * len(found) + [0]), np.zeros(len(found) + 1)
     for _ in range(12):
         chance = 1 / (1 + np.exp(-x @ weights))
         curvature = (x.T * (chance * (1 - chance))) @ x / len(y) + np.diag(ridge)
         weights -= np.linalg.solve(curvature, x.T @ (chance - y) / len(y) + ridge * weights)
-    np.testing.assert_allclose([weight for *_, weight in found], weights[:-1], atol=tolerance)
+    np.testing.assert_allclose([weight for *_, weight in found], weights[:-1], atol=0.005)
+    return len(found)
 
 
-def news_topics(spark: SparkSession, folder: str) -> None:
-    shares = defaultdict(list)
-    for url, _, share, _ in rows(JOBS["news_topics"](spark, folder)):
+def news_topics(spark: SparkSession, folder: str) -> int:
+    found, shares = rows(JOBS["news_topics"](spark, folder)), defaultdict(list)
+    for url, _, share, _ in found:
         shares[url].append(share)
     assert shares.keys() == {url for (url,) in exact(folder, "last_sightings", "SELECT url FROM last_sightings")}
     assert all(len(mixture) == 12 and math.isclose(sum(mixture), 1) for mixture in shares.values())
+    return len(found)
 
 
-def similar_words(spark: SparkSession, folder: str) -> None:
+def similar_words(spark: SparkSession, folder: str) -> int:
     listed = exact(folder, "entries, terms", "SELECT side, word FROM entries UNION SELECT 'watchlist', term FROM terms")
-    suggestions = defaultdict(list)
-    for kind, entry, place, word, similarity in sorted(rows(JOBS["similar_words"](spark, folder))):
+    found, suggestions = sorted(rows(JOBS["similar_words"](spark, folder))), defaultdict(list)
+    for kind, entry, place, word, similarity in found:
         assert word != entry and abs(similarity) <= 1 + 1e-9 and place == len(suggestions[kind, entry]) + 1 <= 5
         suggestions[kind, entry].append(similarity)
     assert suggestions.keys() <= set(listed)
     assert all(similarities == sorted(similarities, reverse=True) for similarities in suggestions.values())
+    return len(found)
 
 
 CHECKS = [
@@ -227,6 +269,7 @@ CHECKS = [
     approx_document_frequency,
     sampled_polarity_shares,
     related_articles,
+    match_tweets_to_news,
     article_clusters,
     latent_concepts,
     concept_search,

@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import guarantees
 from tests.archives import lines, write_archive
-from tests.support import data_dir, rows
+from tests.support import rows
 from tonewire import Archive
 from tonewire.models import clusters, concepts, sentiment, topics
+from tonewire.models.linear import fit_logistic
 from tonewire.operators.articles import article_words
-from tonewire.operators.matrix import DocumentMatrix
+from tonewire.operators.matrix import WordMatrix, leading_directions
 from tonewire.operators.neighbours import NeighbourSearch, nearest_dense
 from tonewire.settings import session_settings
 
@@ -23,6 +27,10 @@ SUBJECTS = ("sea", "law", "art", "gym")
 ENDINGS = ["".join(letters) for letters in product("abcde", repeat=2)]
 
 
+def unused_words() -> Iterator[str]:
+    return ("x" + "".join(letters) for letters in product(ascii_lowercase, repeat=4))
+
+
 def news(texts: list[str | None]) -> list[dict]:
     return [{"response_no": n, "articles": [{"url": f"u{n:04d}", "content": text}]} for n, text in enumerate(texts)]
 
@@ -91,32 +99,89 @@ def test_concepts_of_matrices_with_low_rank_or_equal_values(spark, tmp_path, tex
     guarantees.latent_concepts(spark, write_archive(tmp_path, news_responses=news(texts)))
 
 
-def test_singular_values_hold_when_most_words_share_columns(spark):
-    _, words, dense = guarantees.unit_vectors(data_dir("sf0.01"))
-    matrix = DocumentMatrix(Archive(spark, data_dir("sf0.01")).news_corpus(), own_columns=4000, shared_columns=4000)
-    assert matrix.width < len(words)
-    expected = np.sqrt(np.linalg.eigvalsh(dense @ dense.T)[:-11:-1])
-    np.testing.assert_allclose(matrix.leading_directions(10)[0], expected, rtol=0.01)
+def test_every_one_of_a_quarter_million_words_has_its_own_column(spark, tmp_path):
+    rng, rare = random.Random(2), unused_words()
+    shared = [[SUBJECTS[n % 4] + ending for ending in rng.choices(ENDINGS, k=900)] for n in range(250)]
+    texts = [" ".join([*common, *(next(rare) for _ in range(1000))]) for common in shared]
+    terms = [{"term_pos": 0, "term": texts[-1].split()[-1], "topic": "the rarest word of a text on law"}]
+    folder = write_archive(tmp_path, news_responses=news(texts), search_terms=terms)
 
+    counts = np.array([[text.count(subject + end) for subject in SUBJECTS for end in ENDINGS] for text in shared])
+    weights = counts * np.log10(250 / np.count_nonzero(counts, axis=0))
+    gram = weights @ weights.T + 1000 * np.log10(250) ** 2 * np.eye(250)
+    expected = np.sqrt(np.linalg.eigvalsh(gram / np.sqrt(np.outer(gram.diagonal(), gram.diagonal())))[:-7:-1])
+    found = sorted(rows(concepts.latent_concepts(spark, folder, folder, concepts=6)))
+    np.testing.assert_allclose([value for _, value, _ in found], expected, rtol=0.01)
+    assert spark.read.parquet(f"{folder}/word_loadings").where("loadings[0] != 0").count() == 250_100
+    assert purity(rows(clusters.article_clusters(spark, folder).drop("similarity"))) > 0.7
+    assert {int(url[1:]) % 4 for _, _, url, _ in rows(concepts.concept_search(spark, folder, concepts=4))} == {1}
+    on_law = set(" ".join(texts[1::4]).split())
+    assert [row[3] in on_law for row in rows(concepts.similar_words(spark, folder, dimensions=4))] == [True] * 5
 
-def test_the_search_widens_until_it_finds_neighbours_among_near_copies(spark, tmp_path, caplog):
+
+def test_singular_values_that_have_not_converged_are_an_error(spark, planted):
+    with WordMatrix(Archive(spark, planted).news_corpus().unit_vectors(), "url") as matrix:
+        with pytest.raises(RuntimeError, match="not converged"):
+            leading_directions(matrix, 4, max_sweeps=1)
+
+
+def test_two_subjects_that_each_fill_half_of_the_news_get_different_topics(spark, tmp_path):
+    texts = [" ".join(SUBJECTS[n % 2] + ending for ending in ENDINGS[:8] * (1 + n % 3)) for n in range(40)]
+    shares = sorted(rows(topics.news_topics(spark, write_archive(tmp_path, news_responses=news(texts)), sweeps=5)))
+    mixtures = np.array([share for _, _, share, _ in shares]).reshape(40, 12)
+    assert not set(mixtures[0::2].argmax(axis=1)) & set(mixtures[1::2].argmax(axis=1))
+    assert np.minimum(mixtures[0], mixtures[1]).sum() < 0.3
+
+
+def near_copies_and_others(size: int) -> list[dict]:
+    """A third each of distinct near copies, short texts and exact copies."""
     rng = random.Random(1)
-    near_copies = [" ".join(["storm"] * 9 + rng.sample(ENDINGS, 12)) for _ in range(120)]
-    unrelated = [" ".join(rng.sample(ENDINGS, 4)) for _ in range(120)]
-    folder = write_archive(tmp_path, news_responses=news([*near_copies, *unrelated, *["one exact copy"] * 120]))
+    near_copies = [" ".join(["storm"] * 9 + rng.sample(ENDINGS, 12)) for _ in range(size)]
+    unrelated = [" ".join(rng.sample(ENDINGS, 4)) for _ in range(size)]
+    return news([*near_copies, *unrelated, *["one exact copy"] * size])
+
+
+def test_the_search_widens_until_it_finds_neighbours_among_near_copies(spark, tmp_path, caplog):
+    folder = write_archive(tmp_path, news_responses=near_copies_and_others(120))
     vectors = Archive(spark, folder).news_corpus().unit_vectors()
     with caplog.at_level("INFO", "tonewire"):
-        found = rows(NeighbourSearch(block_size=4, min_heavy_words=1).run(vectors, "url"))
+        found = rows(NeighbourSearch(block_size=4, heavy_words=1).run(vectors, "url"))
     assert "still missing" in caplog.text
     assert guarantees.neighbour_recall(found, folder) >= 0.95
 
 
-def test_dense_neighbours_are_exact_over_several_pages(spark):
+def test_a_pass_over_twice_the_near_copies_compares_about_twice_the_pairs(spark, tmp_path, monkeypatch):
+    compared, make_tiles = [], NeighbourSearch._tiles
+
+    def count_pairs(search, *sides):
+        left, right = (dict(rows(side.groupBy("tile").count())) for side in make_tiles(search, *sides))
+        compared.append(sum(size * right[tile] for tile, size in left.items()))
+        return make_tiles(search, *sides)
+
+    monkeypatch.setattr(NeighbourSearch, "_tiles", count_pairs)
+    for size in (600, 1200):
+        folder = write_archive(tmp_path / str(size), news_responses=near_copies_and_others(size))
+        NeighbourSearch(block_size=32, recall=0).run(Archive(spark, folder).news_corpus().unit_vectors(), "url")
+    assert compared[1] < 2.4 * compared[0]
+
+
+def test_neighbours_too_rare_for_the_probes_are_found_by_their_light_words(spark, tmp_path):
+    rare = unused_words()
+    texts = [" ".join(next(rare) for _ in range(14)) for _ in range(300)]
+    for number in range(0, 10, 2):
+        common = " ".join(next(rare) for _ in range(12))
+        texts[number : number + 2] = [f"{text} {common}" for text in texts[number : number + 2]]
+    folder = write_archive(tmp_path, news_responses=news(texts))
+    found = rows(NeighbourSearch(probes=3).run(Archive(spark, folder).news_corpus().unit_vectors(), "url"))
+    assert len(found) == 10 and guarantees.neighbour_recall(found, folder) == 1
+
+
+def test_dense_neighbours_are_exact_over_several_tiles(spark):
     vectors = np.random.default_rng(0).normal(size=(60, 5))
     listed = [(str(n), vector.tolist()) for n, vector in enumerate(vectors)]
     table = spark.createDataFrame(listed, "id string, vector array<double>")
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    found = dict(rows(nearest_dense(table, table, width=5, k=1, page_size=25).select("id", "other_id")))
+    found = dict(rows(nearest_dense(table, table, k=1, tile_rows=25).select("id", "other_id")))
     assert found == {str(n): str(best) for n, best in enumerate(np.argsort(unit @ unit.T, axis=1)[:, -2])}
 
 
@@ -135,8 +200,12 @@ def test_held_out_labels_do_not_reach_the_classifier(spark, tmp_path):
     assert (accuracy, false_accuracy) == (1.0, pytest.approx(1 / 3))
 
 
-def test_words_beyond_the_joint_fit_still_get_their_weights(spark):
-    guarantees.learned_word_weights(spark, data_dir("sf0.01"), joint_words=100, penalty=0.05)
+def test_every_feature_gets_a_weight_however_many_and_rare_they_are(spark):
+    own_features = F.transform(F.sequence(F.lit(1), F.lit(1000)), lambda number: F.concat_ws("-", "id", number))
+    examples = spark.range(300).withColumns({"label": (F.col("id") % 2).cast("string"), "features": own_features})
+    weights = fit_logistic(examples, penalty=1.0, tolerance=1e-2).weights
+    is_odd = F.substring_index("feature", "-", 1).cast("int") % 2 == 1
+    assert weights.where(F.when(is_odd, 1).otherwise(-1) * F.col("weights")[1] > 0).count() == 300_000
 
 
 def test_weights_are_null_when_only_one_label_occurs(spark, tmp_path):

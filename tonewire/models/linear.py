@@ -6,16 +6,14 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tonewire.functions.arrays import bind, once
-from tonewire.functions.kernels import to_lists
-from tonewire.operators.joins import lookup, repeated_lookup
+from tonewire.functions.arrays import bind, once, tally
+from tonewire.models.logistic import minimise_log_loss
+from tonewire.operators.joins import lookup
+from tonewire.operators.matrix import WordMatrix
 from tonewire.sources.storage import checkpoint, write_table
 
 MAX_CLASSES = 100
@@ -26,7 +24,7 @@ _CLASSES = "label string, intercept double"
 # Labels whose probabilities differ by less than this are tied.
 _TIE = 1e-9
 
-# The intercept is trained as the weight of this feature, which every example holds.
+# The intercept is trained as the weight of this feature, which every example holds and which sorts first.
 _INTERCEPT = ""
 
 
@@ -90,71 +88,29 @@ def fit_naive_bayes(examples: DataFrame) -> LinearModel:
     return LinearModel(_log_priors(classes), counts.select("feature", F.array(*chances).alias("weights")))
 
 
-def fit_logistic(
-    examples: DataFrame, penalty: float, min_examples: int, max_features: int, tolerance: float = 1e-7
-) -> LinearModel:
-    """Logistic regression from stored rows of ``(label, features)``, with MLlib.
+def fit_logistic(examples: DataFrame, penalty: float, tolerance: float) -> LinearModel:
+    """Logistic regression from stored rows of ``(id, label, features)``, with a weight for every feature.
 
-    It minimises the mean log-loss plus ``penalty`` times the sum of squared weights. Features that fewer
-    than ``min_examples`` rows hold get no weight. MLlib broadcasts the weights, so ``max_features``, the
-    most frequent ones, bounds their number. Of two labels, the first has all weights 0.
+    It minimises the mean log-loss plus ``penalty`` times the sum of squared weights, until the gradient is no
+    longer than ``tolerance``. The weights are then within about ``tolerance / (2 * penalty)`` of the minimum.
+    Of two labels, the first has all weights 0.
     """
-    spark, classes = examples.sparkSession, _classes(examples)
+    classes = _classes(examples)
     if len(classes) < 2:
-        return _without_features(spark, classes)
-    vectorizer = CountVectorizer(inputCol="features", outputCol="x", minDF=min_examples, vocabSize=max_features)
-    encoder = vectorizer.fit(examples)
-    features, labels = encoder.vocabulary, [row.label for row in classes]
-    if not features:
-        return _without_features(spark, classes)
-
-    encoded = encoder.transform(examples).withColumn("y", F.array_position(F.lit(labels), F.col("label")) - 1)
-    fitted = LogisticRegression(
-        featuresCol="x", labelCol="y", regParam=2 * penalty, standardization=False, tol=tolerance, maxIter=300
-    ).fit(encoded)
-    weights, intercepts = fitted.coefficientMatrix.toArray().T, fitted.interceptVector.toArray()
-    if len(labels) == 2:
-        weights, intercepts = np.pad(weights, ((0, 0), (1, 0))), np.pad(intercepts, (1, 0))
-    table = spark.createDataFrame(pa.table({"feature": features, "weights": to_lists(weights)}), _WEIGHTS)
-    return LinearModel(dict(zip(labels, intercepts.tolist())), table)
-
-
-def complete_logistic(
-    model: LinearModel, examples: DataFrame, features: DataFrame, penalty: float, tolerance: float = 2e-4
-) -> LinearModel:
-    """Extend a two-label ``fit_logistic`` model to all ``features``, however many there are.
-
-    All weights move at once by parallel coordinate descent, as joins and aggregations. Each step is damped
-    by the number of features that share an example, so they cannot overshoot together. Features too rare
-    for the first fit have small weights, and few steps are needed. A row must not repeat a feature.
-    """
-    (first, _), (second, intercept) = model.intercepts.items()
-    numbered = checkpoint(examples.withColumn("row", F.monotonically_increasing_id()))
-    ridge = F.when(F.col("feature") == _INTERCEPT, 0.0).otherwise(2 * penalty * numbered.count())
-    cells = numbered.select(
-        "row",
-        (F.col("label") == second).cast("double").alias("outcome"),
-        F.explode(F.array_append("features", _INTERCEPT)).alias("feature"),
+        return _without_features(examples.sparkSession, classes)
+    labels = [row.label for row in classes]
+    bags = examples.select("id", "label", tally(F.array_append("features", _INTERCEPT)).alias("bag"))
+    rows = bags.select(
+        "id",
+        (F.array_position(F.lit(labels), F.col("label")) - 1).alias("outcome"),
+        F.col("bag.word").alias("words"),
+        F.col("bag.n").cast("array<double>").alias("weights"),
     )
-    start = features.join(model.weights, "feature", "left").select("feature", F.get("weights", 1).alias("weight"))
-    constant = examples.sparkSession.range(1).select(F.lit(_INTERCEPT), F.lit(intercept))
-    weights = checkpoint(start.fillna(0.0).union(constant))
-
-    example, chance, weight = Window.partitionBy("row"), F.col("chance"), F.col("weight")
-    per_example = {"chance": 1 / (1 + F.exp(-F.sum(weight).over(example))), "sharers": F.count("*").over(example)}
-    slope = F.sum(F.col("outcome") - chance) - ridge * weight
-    step = slope / (F.sum(chance * (1 - chance) * F.col("sharers")) + ridge)
-    with repeated_lookup(cells, weights, "feature", then_group_by="row") as with_weights:
-        largest_step = math.inf
-        while largest_step > tolerance:
-            scored = with_weights(weights).withColumns(per_example)
-            steps = checkpoint(scored.groupBy("feature", "weight").agg(step.alias("step")))
-            weights = steps.select("feature", (weight + F.col("step")).alias("weight"))
-            (largest_step,) = steps.agg(F.max(F.abs("step"))).first()
-    (intercept,) = weights.where(F.col("feature") == _INTERCEPT).select("weight").first()
-    per_label = F.array(F.lit(0.0), weight).alias("weights")
-    table = weights.where(F.col("feature") != _INTERCEPT).select("feature", per_label)
-    return LinearModel({first: 0.0, second: intercept}, table)
+    with WordMatrix(checkpoint(rows), "id") as matrix:
+        fitted = matrix.word_vectors(*minimise_log_loss(matrix, len(labels), penalty, tolerance))
+    table = checkpoint(fitted.toDF("feature", "weights"))
+    (intercepts,) = table.where(F.col("feature") == _INTERCEPT).select("weights").first()
+    return LinearModel(dict(zip(labels, intercepts)), table.where(F.col("feature") != _INTERCEPT))
 
 
 def _classes(examples: DataFrame) -> list[Row]:

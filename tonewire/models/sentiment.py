@@ -11,7 +11,8 @@ from tonewire.archive import Archive
 from tonewire.catalog import job
 from tonewire.functions.scores import NEGATIVE, POSITIVE, polarity
 from tonewire.functions.text import words
-from tonewire.models.linear import LinearModel, complete_logistic, fit_logistic, fit_naive_bayes
+from tonewire.models.linear import LinearModel, fit_logistic, fit_naive_bayes
+from tonewire.operators.joins import lookup
 from tonewire.operators.lexicon import Lexicon
 from tonewire.operators.sentiment import score_posts, score_with_negation
 from tonewire.operators.tweets import agreed_labels, current_tweets, is_held_out
@@ -64,9 +65,9 @@ def trained_sentiment_classifier(spark: SparkSession, data_dir: str, output_dir:
     subset = F.when(F.col("label").isNull(), "unlabelled").when(is_held_out(), "test").otherwise("train")
     described = classifier_features(_tweets_with_labels(archive), archive.lexicon())
     tweets = checkpoint(described.withColumn("subset", subset).drop("text"))
-    examples = checkpoint(tweets.where(F.col("subset") == "train").select("label", "features"))
+    examples = checkpoint(tweets.where(F.col("subset") == "train").selectExpr("tweet_id AS id", "label", "features"))
     penalty = 5 / max(examples.count(), 1)
-    fit_logistic(examples, penalty, min_examples=5, max_features=1 << 18, tolerance=1e-4).save(folder, "classifier")
+    fit_logistic(examples, penalty, tolerance=2e-3).save(folder, "classifier")
 
     model = LinearModel.load(spark, folder, "classifier")
     predictions = checkpoint(model.predict(tweets, ["tweet_id", "subset", "label", "lexicon_polarity"]))
@@ -86,22 +87,21 @@ def learned_word_weights(
     output_dir: str | None = None,
     min_tweets: int = 5,
     penalty: float = 0.0005,
-    joint_words: int = 1 << 20,
+    precision: float = 0.015,
 ) -> DataFrame:
     """Learn a weighted lexicon: each word's effect on the log-odds that a tweet is Positive, not Negative.
 
     The table ``word_weights`` also holds the intercept, in the row whose word is null. Weights are null
-    unless both labels occur. MLlib fits the ``joint_words`` most common words; if there are more, the fit
-    is completed with the weights kept as a table.
+    unless both labels occur. Every word that ``min_tweets`` tweets hold is fitted to within ``precision``.
     """
     labelled = _tweets_with_labels(Archive(spark, data_dir)).where(F.col("label").isin(POSITIVE, NEGATIVE))
-    examples = checkpoint(labelled.select("label", F.array_distinct(words("text")).alias("features")))
-    counts = examples.select(F.explode("features").alias("feature")).groupBy("feature").count()
-    held = checkpoint(counts.where(F.col("count") >= min_tweets))
-    model = fit_logistic(examples, penalty, min_tweets, joint_words)
+    distinct_words = F.explode_outer(F.array_distinct(words("text"))).alias("feature")
+    cells = checkpoint(labelled.select(F.col("tweet_id").alias("id"), "label", distinct_words))
+    held = checkpoint(cells.dropna().groupBy("feature").count().where(F.col("count") >= min_tweets))
+    features = F.collect_list(F.when(F.col("count").isNotNull(), F.col("feature"))).alias("features")
+    examples = checkpoint(lookup(cells, held, "feature", "left").groupBy("id", "label").agg(features))
+    model = fit_logistic(examples, penalty, tolerance=2 * penalty * precision)
     has_both_labels = len(model.intercepts) == 2
-    if has_both_labels and held.count() > joint_words:
-        model = complete_logistic(model, examples, held, penalty)
 
     weights = held.join(model.weights, "feature", "left").select("feature", "count", F.get("weights", 1))
     intercept = F.lit(model.intercepts[POSITIVE] if has_both_labels else None)

@@ -1,91 +1,92 @@
-"""A topic model of the news, by latent Dirichlet allocation in MLlib."""
+"""A topic model of the news: latent Dirichlet allocation, fitted by expectation-maximisation over a word table."""
 
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewire.archive import Archive
 from tonewire.catalog import job
 from tonewire.functions.arrays import literal_array
-from tonewire.operators.articles import article_words
-from tonewire.settings import shuffle_partitions
+from tonewire.functions.kernels import SparseRows
+from tonewire.operators.corpus import Corpus
+from tonewire.operators.joins import lookup
+from tonewire.operators.matrix import Send, WordMatrix
+from tonewire.operators.ordering import top_per_group
 from tonewire.sources.storage import checkpoint, output_folder, write_table
 
-_TOPIC_WORDS = "topic int, place int, word string, probability double"
-_MIXTURES = "url string, topic int, share double, leading_words string"
+# The Dirichlet pseudo-counts of a topic in an article and of a word in a topic.
+_TOPIC_PRIOR, _WORD_PRIOR = 0.1, 0.01
 
-# Words in fewer articles than this, or in a larger share of them, say nothing about a topic.
-_MIN_ARTICLES = 3
-_MAX_ARTICLE_SHARE = 0.3
-
-# One step of online training sees about this many articles, or all if there are fewer.
-_ARTICLES_PER_STEP = 1_000_000
+# How often an article's mixture is refined in each sweep.
+_MIXTURE_STEPS = 12
 
 
 @job
 def news_topics(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    topics: int = 12,
-    steps: int = 15,
-    vocabulary_size: int = 1 << 16,
-    seed: int = 0,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, topics: int = 12, sweeps: int = 12
 ) -> DataFrame:
     """Learn the topics of the news, and give every distinct article's share of each, which sum to 1.
 
-    Each row names its topic by ``leading_words``. The rows are written to ``article_topics``, and the
-    leading words with their probabilities to ``topic_words``. The model holds ``topics`` numbers for each
-    of at most ``vocabulary_size`` words, whatever the size of the corpus. A corpus too small to have any
-    telling word gives no rows.
+    Each row names its topic by ``leading_words``. The rows are written to ``article_topics``, and the leading
+    words with their probabilities to ``topic_words``. Every word of every article takes part in every sweep;
+    common words only weigh less. An article without words has equal shares.
     """
-    folder = output_folder(spark, output_dir)
-    texts = Archive(spark, data_dir).distinct_articles().select("url", article_words().alias("words"))
-    # Training draws random numbers per partition, so a fixed layout makes reruns agree.
-    articles = checkpoint(texts.repartition(shuffle_partitions(spark), "url").sortWithinPartitions("url"))
-    size = articles.count()
-    encoder = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        minDF=_MIN_ARTICLES,
-        maxDF=max(_MAX_ARTICLE_SHARE * size, _MIN_ARTICLES),
-        vocabSize=vocabulary_size,
-    ).fit(articles)
-    vocabulary = encoder.vocabulary
-    if not vocabulary:
-        write_table(spark.createDataFrame([], _TOPIC_WORDS), folder, "topic_words")
-        return write_table(spark.createDataFrame([], _MIXTURES), folder, "article_topics")
-
-    counts = encoder.transform(articles).drop("words")
-    rate = min(1.0, _ARTICLES_PER_STEP / size)
-    model = LDA(k=topics, maxIter=steps, subsamplingRate=rate, learningOffset=0.5, seed=seed).fit(counts)
-    probabilities = model.topicsMatrix().toArray()
-    probabilities = probabilities / probabilities.sum(axis=0)
-    leading = _leading_words(probabilities)
-    leaders = [
-        {"topic": topic, "place": place, "word": vocabulary[word], "probability": probabilities[word, topic]}
-        for topic, words in enumerate(leading)
-        for place, word in enumerate(words, start=1)
-    ]
-    write_table(spark.createDataFrame(pa.Table.from_pylist(leaders), _TOPIC_WORDS), folder, "topic_words")
-
-    names = literal_array((" ".join(vocabulary[word] for word in words) for words in leading), "string")
-    # An article without a telling word has nothing to tip the balance between topics.
-    inferred = vector_to_array(F.col("topicDistribution"))
-    mixture = F.when(F.array_max(inferred) > 0, inferred).otherwise(F.array_repeat(F.lit(1 / topics), topics))
-    shares = F.posexplode(mixture).alias("topic", "share")
-    mixtures = model.transform(counts).select("url", shares).withColumn("leading_words", names[F.col("topic")])
-    return write_table(mixtures, folder, "article_topics")
-
-
-def _leading_words(probabilities: np.ndarray, count: int = 10) -> np.ndarray:
+    corpus, folder = Archive(spark, data_dir).news_corpus(), output_folder(spark, output_dir)
+    with WordMatrix(checkpoint(_weighted_words(corpus)), "url") as matrix:
+        words, articles = _fit(matrix, topics, sweeps)
+
+    leaders = write_table(_leading_words(words, topics), folder, "topic_words").orderBy("place").collect()
+    names = (" ".join(leader.word for leader in leaders if leader.topic == topic) for topic in range(topics))
+    mixture = F.coalesce("vector", F.array_repeat(F.lit(1 / topics), topics))
+    every_article = corpus.keys().join(articles.select("url", "vector"), "url", "left")
+    shares = every_article.select("url", F.posexplode(mixture).alias("topic", "share"))
+    named = shares.withColumn("leading_words", literal_array(names, "string")[F.col("topic")])
+    return write_table(named, folder, "article_topics")
+
+
+def _weighted_words(corpus: Corpus) -> DataFrame:
+    """Each article's occurrences times a rarity that is small, but not 0, for a word that all articles have."""
+    rarity = F.log((corpus.size + 1) / F.col("document_frequency"))
+    cells = F.sort_array(F.collect_list(F.struct("word", (F.col("n") * rarity).alias("weight"))))
+    articles = lookup(corpus.counts(), corpus.vocabulary, "word").groupBy("url").agg(cells.alias("cells"))
+    return articles.select("url", F.col("cells.word").alias("words"), F.col("cells.weight").alias("weights"))
+
+
+def _fit(matrix: WordMatrix, topics: int, sweeps: int) -> tuple[DataFrame, DataFrame]:
+    """The ``vector`` of each word's probability in every topic, and that of each article's shares."""
+
+    def explain(texts: SparseRows, chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The articles' mixtures, and each cell's weight divided by its probability under them."""
+        mixtures, by_cell = np.full((texts.height, topics), 1 / topics), chances[texts.columns]
+        for _ in range(_MIXTURE_STEPS):
+            ratios = texts.weights / np.einsum("ij,ij->i", mixtures[texts.rows], by_cell)
+            mixtures = mixtures * texts.times(chances, ratios) + _TOPIC_PRIOR
+            mixtures /= mixtures.sum(axis=1, keepdims=True)
+        return mixtures, texts.weights / np.einsum("ij,ij->i", mixtures[texts.rows], by_cell)
+
+    def respond(texts: SparseRows, chances: np.ndarray) -> tuple[np.ndarray, float]:
+        return chances * texts.transposed_times(*explain(texts, chances)), 0.0
+
+    def update(_state: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return counts + _WORD_PRIOR, (counts + _WORD_PRIOR).sum(axis=0)
+
+    def as_shares_of(totals: np.ndarray) -> Send:
+        return lambda counts: counts / totals
+
+    model, chances = matrix.random_model(topics), np.exp
+    for _ in range(sweeps if matrix.width else 0):
+        model, _, totals = matrix.sweep(model, chances, respond, update)
+        chances = as_shares_of(totals)
+    articles = matrix.describe_rows(model, chances, lambda texts, vectors: explain(texts, vectors)[0])
+    return matrix.word_vectors(model, chances), articles
+
+
+def _leading_words(words: DataFrame, topics: int, count: int = 10) -> DataFrame:
     """For each topic, the words that are likely in it and less so in the others (Blei and Lafferty, 2009)."""
-    logs = np.log(probabilities)
-    scores = probabilities * (logs - logs.mean(axis=1, keepdims=True))
-    return np.argsort(-scores, axis=0)[:count].T
+    mean_log = F.aggregate("vector", F.lit(0.0), lambda total, chance: total + F.log(chance)) / topics
+    cells = words.withColumn("mean_log", mean_log).select("*", F.posexplode("vector").alias("topic", "probability"))
+    score = F.col("probability") * (F.log("probability") - F.col("mean_log"))
+    leading = top_per_group(cells, ["topic"], [score.desc(), "word"], count)
+    return leading.select("topic", "place", "word", "probability")

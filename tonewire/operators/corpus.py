@@ -45,8 +45,7 @@ class Corpus:
 
     def weights(self) -> DataFrame:
         """``counts`` with ``weight``, the occurrences times the word's IDF."""
-        cells = lookup(self.counts(), self.vocabulary.select("word", "idf"), "word", small=self._is_small)
-        return cells.withColumn("weight", F.col("n") * F.col("idf")).drop("idf")
+        return self._weighted(self.counts())
 
     def keywords(self, score: Column, top: int) -> DataFrame:
         """Each document's ``top`` rows of ``weights`` by ``score``, with ``place``. Ties go alphabetically."""
@@ -57,12 +56,15 @@ class Corpus:
 
         Words of weight 0 are left out, and so are documents that have no others.
         """
-        cells = F.sort_array(F.collect_list(F.struct("weight", "word")), asc=False)
-        raw = self.weights().where(F.col("weight") > 0).groupBy(self.key).agg(cells.alias("cells"))
-        # Summing in a fixed order gives equal documents the same vector to the last bit.
-        norm = F.sqrt(F.aggregate("cells.weight", F.lit(0.0), lambda total, weight: total + weight * weight))
-        scaled = bind(norm, lambda length: F.transform("cells.weight", lambda weight: weight / length))
-        return raw.select(self.key, F.col("cells.word").alias("words"), scaled.alias("weights"))
+        return _unit_vectors(self.weights(), self.key)
+
+    def unit_vectors_of(self, texts: DataFrame, *keys: str) -> DataFrame:
+        """The same for other texts with an array ``words``, by this corpus's IDF. Unknown words are ignored."""
+        return _unit_vectors(self._weighted(texts.select(*keys, F.inline(tally("words")))), *keys)
+
+    def _weighted(self, counts: DataFrame) -> DataFrame:
+        cells = lookup(counts, self.vocabulary.select("word", "idf"), "word", small=self._is_small)
+        return cells.withColumn("weight", F.col("n") * F.col("idf")).drop("idf")
 
     @cached_property
     def _is_small(self) -> bool:
@@ -72,3 +74,12 @@ class Corpus:
 def vector_cells() -> Column:
     """Expand a unit vector into one row per ``(word, weight)``."""
     return F.inline(F.arrays_zip("words", "weights")).alias("word", "weight")
+
+
+def _unit_vectors(weighted: DataFrame, *keys: str) -> DataFrame:
+    cells = F.sort_array(F.collect_list(F.struct("weight", "word")), asc=False)
+    raw = weighted.where(F.col("weight") > 0).groupBy(*keys).agg(cells.alias("cells"))
+    # Summing in a fixed order gives equal documents the same vector to the last bit.
+    norm = F.sqrt(F.aggregate("cells.weight", F.lit(0.0), lambda total, weight: total + weight * weight))
+    scaled = bind(norm, lambda length: F.transform("cells.weight", lambda weight: weight / length))
+    return raw.select(*keys, F.col("cells.word").alias("words"), scaled.alias("weights"))

@@ -1,140 +1,241 @@
-"""The TF-IDF matrix of a corpus, its products with narrow dense matrices, and its leading directions."""
+"""A sparse matrix of texts by words, and iterative models with one row of numbers for each of its words.
+
+Both are tables, so nothing limits the vocabulary. Texts and words are dealt to blocks by hash. In a sweep, each
+block of words sends its numbers to the blocks of texts that hold those words, and gets their sums back. A word
+that is in every text travels once for each block. Only a small summary of each sweep is collected.
+"""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tonewire.functions.kernels import owners, sparse_product, to_lists
-from tonewire.operators.corpus import Corpus, vector_cells
+from tonewire.functions.kernels import SparseRows, flat, split_by, to_lists
 from tonewire.settings import shuffle_partitions
-from tonewire.sources.storage import stage
+from tonewire.sources.storage import checkpoint
+
+# The numbers that a block of words keeps are its state, a matrix with one row per word.
+Send = Callable[[np.ndarray], np.ndarray]
+Respond = Callable[[SparseRows, np.ndarray], tuple[np.ndarray, float]]
+Update = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+
+_BLOCK_CELLS, _LEAST_BLOCK_CELLS, _BLOCK_WORDS = 500_000, 20_000, 4096
 
-log = logging.getLogger(__name__)
+# A block of words, the blocks of texts that read it, and the places of each reader's words in it.
+_LINKS = "block bigint, readers array<bigint>, places array<array<int>>"
+_MODEL = f"{_LINKS}, size bigint, state binary"
+_MESSAGES = "receiver bigint, sender bigint, numbers array<double>"
+_MESSAGE_NAMES = ["receiver", "sender", "numbers"]
+_BY_HOME = [("_homes", "ascending"), ("words", "ascending")]
 
 
-class DocumentMatrix:
-    """The unit vectors of a corpus as the rows of a distributed matrix of bounded ``width``.
+class WordMatrix(AbstractContextManager):
+    """Stored rows of distinct ``words``, their ``weights`` and any other columns, laid out for many sweeps.
 
-    The ``own_columns`` most common words have a column each. All further words share ``shared_columns``
-    by a signed hash, which keeps dot products unbiased (Weinberger et al., 2009). No word is dropped, and
-    a model with one row per column has a fixed largest size, so it can be broadcast for any corpus. One
-    pass over the matrix then shuffles only sums per column, never documents.
+    ``key`` names a unique column. The layout is cached until the ``with`` block ends, and can be recomputed.
     """
 
-    def __init__(self, corpus: Corpus, own_columns: int = 1 << 17, shared_columns: int = 1 << 16):
-        common = corpus.vocabulary.orderBy(F.desc("document_frequency"), "word").limit(own_columns + 1)
-        hashes = common.select(F.xxhash64("word")).toArrow().column(0).combine_chunks()
-        self.width = len(hashes) if len(hashes) <= own_columns else own_columns + shared_columns
-        self._context = corpus.vocabulary.sparkSession.sparkContext
-        known = self._context.broadcast(hashes[:own_columns])
-
-        @F.arrow_udf("struct<columns: array<int>, values: array<double>>")
-        def encode(word_hashes: pa.Array, weights: pa.Array) -> pa.Array:
-            flat = word_hashes.flatten().to_numpy()
-            own = pc.index_in(flat, known.value).fill_null(-1).to_numpy()
-            columns = np.where(own >= 0, own, own_columns + flat % shared_columns).astype(np.int32)
-            values = weights.flatten().to_numpy() * np.where((own < 0) & (flat < 0), -1, 1)
-            offsets = pc.subtract(weights.offsets, weights.offsets[0])
-            parts = [pa.ListArray.from_arrays(offsets, part) for part in (columns, values)]
-            return pa.StructArray.from_arrays(parts, ["columns", "values"])
-
-        vectors = corpus.unit_vectors()
-        encoded = vectors.withColumn("row", encode(F.transform("words", lambda word: F.xxhash64(word)), "weights"))
-        self.rows = stage(encoded.select(*vectors.columns, "row.*"))
-
-    def times(self, model: np.ndarray) -> DataFrame:
-        """The unit vectors with ``product``, each row times a ``width`` by k matrix."""
-        shared = self._context.broadcast(np.asfortranarray(model))
-
-        @F.arrow_udf("array<double>")
-        def multiply(columns: pa.Array, values: pa.Array) -> pa.Array:
-            cells = owners(columns), columns.flatten().to_numpy(), values.flatten().to_numpy()
-            return to_lists(sparse_product(*cells, shared.value, len(columns)))
-
-        return self.rows.withColumn("product", multiply("columns", "values")).drop("columns", "values")
-
-    def back_project(self, model: np.ndarray, respond: Callable[[np.ndarray], np.ndarray] | None = None) -> np.ndarray:
-        """In one pass, the transposed matrix times ``respond(matrix times model)``, shaped like the model."""
-        shared = self._context.broadcast(np.asfortranarray(model))
-        width, names = self.width, [f"sum_{number}" for number in range(model.shape[1])]
-
-        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(shared.value.shape)
-            for batch in batches:
-                rows, columns = owners(batch["columns"]), batch["columns"].flatten().to_numpy().astype(np.intp)
-                values = batch["values"].flatten().to_numpy()
-                product = sparse_product(rows, columns, values, shared.value, len(batch))
-                sums += sparse_product(columns, rows, values, respond(product) if respond else product, width)
-            used = np.flatnonzero(sums.any(axis=1))
-            yield pa.record_batch([used, *sums[used].T], names=["column", *names])
-
-        schema = ", ".join(["column bigint", *(f"{name} double" for name in names)])
-        # Every task sends a full set of sums, so fewer and longer tasks shuffle less.
-        tasks = max(self._context.defaultParallelism, shuffle_partitions(self.rows.sparkSession) // 8)
-        partials = self.rows.select("columns", "values").coalesce(tasks).mapInArrow(partial_sums, schema)
-        used, *sums = (column.to_numpy() for column in partials.groupBy("column").sum(*names).toArrow().columns)
-        shared.destroy()
-        result = np.zeros(model.shape)
-        result[used] = np.stack(sums, axis=1)
-        return result
-
-    def leading_directions(
-        self, k: int, tolerance: float = 0.02, max_passes: int = 40
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` largest singular values and their directions, as the columns of a model.
-
-        A restarted block Lanczos iteration: each pass over the data refines a whole block of directions,
-        so it needs under ten passes where a solver that takes one vector at a time needs a hundred. It
-        stops when every residual is within ``tolerance`` of its squared singular value. Places beyond the
-        rank of the matrix hold zeros.
+    def __init__(self, rows: DataFrame, key: str):
+        spark, self.source = rows.sparkSession, rows
+        each_word = rows.select(F.posexplode("words"))
+        self.height, cells, words = each_word.agg(
+            F.count_if(F.col("pos") == 0), F.count("*"), F.approx_count_distinct("col")
+        ).first()
+        spread = min(spark.sparkContext.defaultParallelism, cells // _LEAST_BLOCK_CELLS)
+        text_blocks = max(math.ceil(cells / _BLOCK_CELLS), spread, 1)
+        word_blocks = max(math.ceil(words / _BLOCK_WORDS), text_blocks)
+
+        def in_blocks(value: Column | str, blocks: int) -> Column:
+            return F.pmod(F.xxhash64(value), F.lit(blocks))
+
+        def vocabulary(texts: pa.Table) -> pa.Table:
+            listed = pa.table({name: pc.list_flatten(texts[name]) for name in ("_homes", "words")})
+            return listed.group_by(["_homes", "words"], use_threads=False).aggregate([]).sort_by(_BY_HOME)
+
+        def number_words(texts: pa.Table) -> pa.Table:
+            words = texts["words"].combine_chunks()
+            columns = pc.index_in(words.flatten(), vocabulary(texts)["words"])
+            return texts.append_column("_columns", pa.ListArray.from_arrays(words.offsets, columns))
+
+        def subscribe(block: tuple, texts: pa.Table) -> pa.Table:
+            listed = vocabulary(texts)
+            homes, lists = split_by(listed["_homes"].to_numpy(), listed["words"].combine_chunks())
+            return pa.table({"block": homes, "reader": pa.repeat(block[0], len(homes)), "words": lists})
+
+        def link(block: tuple, wanted: pa.Table) -> pa.Table:
+            wanted = wanted.sort_by("reader")
+            lists = wanted["words"].combine_chunks()
+            held = pc.unique(lists.flatten()).sort()
+            places = pa.ListArray.from_arrays(lists.offsets, pc.index_in(lists.flatten(), held))
+            fields = {"readers": wanted["reader"].combine_chunks(), "places": places, "words": held}
+            one_row = {name: pa.ListArray.from_arrays([0, len(items)], items) for name, items in fields.items()}
+            return pa.table({"block": [block[0]], **one_row})
+
+        homes = F.transform("words", lambda word: in_blocks(word, word_blocks))
+        placed = rows.where(F.size("words") > 0).withColumns({"_block": in_blocks(key, text_blocks), "_homes": homes})
+        numbered = placed.groupBy("_block").applyInArrow(number_words, _with(placed.schema, "_columns array<int>"))
+        partitions = min(4 * text_blocks - 3, shuffle_partitions(spark))
+        self._rows = numbered.repartition(partitions, "_block").sortWithinPartitions("_block").persist()
+        wanted = placed.groupBy("_block").applyInArrow(subscribe, "block bigint, reader bigint, words array<string>")
+        self._links = checkpoint(wanted.groupBy("block").applyInArrow(link, f"{_LINKS}, words array<string>"))
+        self.width = self._links.agg(F.sum(F.size("words"))).first()[0] or 0
+
+    def __exit__(self, *_error: object) -> None:
+        self._rows.unpersist()
+
+    def random_model(self, numbers: int) -> DataFrame:
+        """A model that gives each word so many standard normal numbers, the same in every run."""
+
+        @F.arrow_udf("binary")
+        def drawn(blocks: pa.Array, sizes: pa.Array) -> pa.Array:
+            draws = map(np.random.default_rng, blocks.to_pylist())
+            return pa.array([rng.normal(size=size * numbers).tobytes() for rng, size in zip(draws, sizes.to_pylist())])
+
+        sized = self._links.withColumn("size", F.size("words").cast("bigint")).drop("words")
+        return sized.withColumn("state", drawn("block", "size"))
+
+    def sweep(
+        self, model: DataFrame, send: Send, respond: Respond, update: Update
+    ) -> tuple[DataFrame, float, np.ndarray]:
+        """One pass over the texts. Returns the next model, the total loss and the total summary, flattened.
+
+        ``send(state)`` gives the vectors of a block of words. ``respond(texts, vectors)`` gives a row of sums for
+        each word of a block of texts, and its loss. ``update(state, sums)`` gives the next state and a summary.
         """
-        if self.rows.isEmpty():
-            return np.zeros(k), np.zeros((self.width, k))
-        size, used = min(k + 8, self.width), 0
-        basis, images = (np.empty((self.width, 5 * size), order="F") for _ in range(2))
-        block = np.random.default_rng(0).standard_normal((self.width, size))
-        for _ in range(max_passes):
-            block = _orthonormal(block, basis[:, :used])
-            start, used = used, used + block.shape[1]
-            basis[:, start:used], images[:, start:used] = block, self.back_project(block)
-            squares, rotation = np.linalg.eigh(basis[:, :used].T @ images[:, :used])
-            squares, rotation = squares[::-1], rotation[:, ::-1][:, : 2 * size].copy()
-            directions, mapped = basis[:, :used] @ rotation, images[:, :used] @ rotation
-            residuals = mapped[:, :size] - directions[:, :size] * squares[:size]
-            errors, noise = np.linalg.norm(residuals, axis=0), 1e-12 * squares[0]
-            if np.all(errors[:k] <= np.maximum(tolerance * squares[:k], noise)):
-                break
-            block = residuals[:, errors > noise] / errors[errors > noise]
-            if used + size > basis.shape[1]:
-                used = 2 * size
-                basis[:, :used], images[:, :used] = directions, mapped
-        else:
-            log.warning("Singular values had not converged after %d passes.", max_passes)
-        rank = np.count_nonzero(squares[:k] > noise)
-        return np.pad(np.sqrt(squares[:rank]), (0, k - rank)), np.pad(directions[:, :rank], ((0, 0), (0, k - rank)))
-
-
-def word_totals(products: DataFrame, scales: np.ndarray) -> DataFrame:
-    """``(word, vector)``: the ``product`` of the word's documents, summed by its weights and scaled.
-
-    Words that shared a column get vectors of their own again here.
+        model_columns = model.columns
+
+        def answer(texts: pa.Table, received: pa.Table) -> pa.Table:
+            received, rows = received.sort_by("sender"), SparseRows(texts)
+            vectors = flat(received["numbers"]).reshape(rows.width, -1)
+            sums, loss = respond(rows, vectors)
+            counts = pc.list_value_length(received["numbers"]).to_numpy() // vectors.shape[1] * sums.shape[1]
+            numbers = pa.ListArray.from_arrays(np.append(0, counts.cumsum()), sums.ravel())
+            columns = [received["sender"], received["receiver"], numbers, np.full(len(counts), loss / len(counts))]
+            return pa.table(columns, [*_MESSAGE_NAMES, "loss"])
+
+        def advance(both: pa.Table) -> pa.Table:
+            block = both.filter(both["state"].is_valid()).select(model_columns)
+            replies = both.filter(both["state"].is_null())
+            size, places = block["size"][0].as_py(), flat(pc.list_flatten(block["places"]))
+            parts = flat(replies.sort_by("sender")["numbers"]).reshape(len(places), -1)
+            sums = np.stack([np.bincount(places, column, size) for column in parts.T], axis=1)
+            state, summary = update(np.frombuffer(block["state"][0].as_buffer()).reshape(size, -1), sums)
+            totals = np.append(replies["loss"].to_numpy().sum(), summary)
+            block = block.drop_columns("state").append_column("state", pa.array([state.tobytes()]))
+            return block.append_column("totals", to_lists(totals[None]))
+
+        replies = self._beside_rows(model, send).applyInArrow(answer, f"{_MESSAGES}, loss double")
+        # A join here would square the optimizer's size estimate in every sweep, until computing it takes hours.
+        both = model.unionByName(replies.withColumnRenamed("receiver", "block"), allowMissingColumns=True)
+        advanced = checkpoint(both.groupBy("block").applyInArrow(advance, f"{_MODEL}, totals array<double>"))
+        totals = advanced.select(F.posexplode("totals")).groupBy("pos").sum("col").toArrow().sort_by("pos")
+        loss, *summary = totals.column(1).to_numpy()
+        return advanced.drop("totals"), loss, np.array(summary)
+
+    def describe_rows(
+        self, model: DataFrame, send: Send, describe: Callable[[SparseRows, np.ndarray], np.ndarray]
+    ) -> DataFrame:
+        """The rows with a ``vector`` each, which ``describe(texts, vectors)`` gives for a block of them."""
+        names = self.source.columns
+
+        def answer(texts: pa.Table, received: pa.Table) -> pa.Table:
+            rows = SparseRows(texts)
+            vectors = flat(received.sort_by("sender")["numbers"]).reshape(rows.width, -1)
+            return texts.select(names).append_column("vector", to_lists(describe(rows, vectors)))
+
+        schema = _with(self._rows.select(*names).schema, "vector array<double>")
+        return checkpoint(self._beside_rows(model, send, *names).applyInArrow(answer, schema))
+
+    def word_vectors(self, model: DataFrame, send: Send) -> DataFrame:
+        """``(word, vector)`` for every word."""
+
+        def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for words, state in zip(batch["words"], batch["state"]):
+                    vectors = send(np.frombuffer(state.as_buffer()).reshape(len(words), -1))
+                    yield pa.record_batch({"word": words.values, "vector": to_lists(vectors)})
+
+        named = model.select("block", "state").join(self._links.select("block", "words"), "block")
+        return named.mapInArrow(listed, "word string, vector array<double>")
+
+    def _beside_rows(self, model: DataFrame, send: Send, *needed: str):
+        """Each block of texts, grouped with the vectors of its words."""
+
+        def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in (row for batch in batches for row in batch.to_struct_array()):
+                vectors = send(np.frombuffer(block["state"].as_buffer()).reshape(block["size"].as_py(), -1))
+                readers, places = block["readers"].values, block["places"].values
+                offsets = np.append(0, pc.list_value_length(places).to_numpy().cumsum()) * vectors.shape[1]
+                numbers = pa.ListArray.from_arrays(offsets, vectors[flat(places)].ravel())
+                yield pa.record_batch([readers, pa.repeat(block["block"], len(readers)), numbers], _MESSAGE_NAMES)
+
+        texts = self._rows.drop("_homes", *({"words"} - set(needed)))
+        return texts.groupBy("_block").cogroup(model.mapInArrow(post, _MESSAGES).groupBy("receiver"))
+
+
+def leading_directions(
+    matrix: WordMatrix, k: int, tolerance: float = 0.02, max_sweeps: int = 100
+) -> tuple[np.ndarray, DataFrame, Send]:
+    """The ``k`` largest singular values, and a model with the way to read their directions from it.
+
+    This is LOBPCG (Knyazev, 2001). A word's state is its row of a small basis and of that basis's image under
+    the matrix's Gram operator; the next basis follows from their inner products alone. It stops when every
+    residual is within ``tolerance`` of its squared singular value, and raises if that does not happen. Places
+    beyond the rank of the matrix hold zeros.
     """
-    sums = ", ".join(f"sum(weight * product[{at}]) * {float(scale)!r}D" for at, scale in enumerate(scales))
-    return products.select("product", vector_cells()).groupBy("word").agg(F.expr(f"array({sums})").alias("vector"))
-
-
-def _orthonormal(block: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """An orthonormal basis of what the block adds to ``basis``. The second sweep removes rounding errors."""
-    for _ in range(2):
-        block = block - basis @ (basis.T @ block)
-        squares, rotation = np.linalg.eigh(block.T @ block)
-        independent = squares > 1e-10 * squares[-1]
-        block = block @ (rotation[:, independent] / np.sqrt(squares[independent]))
-    return block
+    size = k + 8
+    model, kept, fresh = matrix.random_model(size), np.zeros((size, 0)), np.eye(size)
+    if matrix.width == 0:
+        return np.zeros(k), model, lambda state: state[:, :k]
+    for _ in range(max_sweeps):
+        model, gram = _extend_basis(matrix, model, kept, fresh)
+        basis, image = np.split(np.eye(len(gram)), 2, axis=1)
+        orthonormal = _orthonormalising(basis.T @ gram @ basis)
+        squares, rotation = np.linalg.eigh(orthonormal.T @ (basis.T @ gram @ image) @ orthonormal)
+        squares, best = squares[::-1][:size], (orthonormal @ rotation[:, ::-1])[:, :size]
+        residuals = image @ best - basis @ best * squares
+        errors, noise = np.sqrt(np.abs((residuals * (gram @ residuals)).sum(axis=0))), 1e-6 * squares[0]
+        if np.all(errors[:k] <= np.maximum(tolerance * squares[:k], noise)):
+            rank = np.count_nonzero(squares[:k] > 1e-10 * squares[0])
+            directions = np.pad(basis @ best[:, :rank], ((0, 0), (0, k - rank)))
+            return np.pad(np.sqrt(squares[:rank]), (0, k - rank)), model, lambda state: state @ directions
+        # The directions before this sweep stay in the basis, which makes the iteration conjugate.
+        carried = np.hstack([best, np.eye(len(best))[:, : min(size, kept.shape[1] // 2)]])
+        kept, fresh = np.hstack([basis @ carried, image @ carried]), (residuals / errors.clip(noise))[:, errors > noise]
+    raise RuntimeError(f"The singular values had not converged after {max_sweeps} sweeps.")
+
+
+def _extend_basis(
+    matrix: WordMatrix, model: DataFrame, kept: np.ndarray, fresh: np.ndarray
+) -> tuple[DataFrame, np.ndarray]:
+    """Keep some combinations of the state, add fresh ones with their images, and take all inner products."""
+
+    def update(state: np.ndarray, images: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        kept_basis, kept_images = np.split(state @ kept, 2, axis=1)
+        extended = np.hstack([kept_basis, state @ fresh, kept_images, images])
+        return extended, extended.T @ extended
+
+    def respond(texts: SparseRows, vectors: np.ndarray) -> tuple[np.ndarray, float]:
+        return texts.transposed_times(texts.times(vectors)), 0.0
+
+    model, _, products = matrix.sweep(model, lambda state: state @ fresh, respond, update)
+    return model, products.reshape(math.isqrt(len(products)), -1)
+
+
+def _orthonormalising(gram: np.ndarray) -> np.ndarray:
+    """Combinations of vectors with these inner products that are orthonormal and span the same space."""
+    squares, rotation = np.linalg.eigh(gram)
+    independent = squares > 1e-9 * squares[-1]
+    return rotation[:, independent] / np.sqrt(squares[independent])
+
+
+def _with(schema: StructType, columns: str) -> StructType:
+    return StructType([*schema, *StructType.fromDDL(columns)])

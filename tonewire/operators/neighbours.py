@@ -3,144 +3,141 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tonewire.functions.kernels import best_matches, cosines, to_matrix
+from tonewire.functions.kernels import best_matches, cosines, flat
 from tonewire.operators.joins import lookup
-from tonewire.operators.ordering import number_rows, top_per_group
+from tonewire.operators.ordering import top_per_group
 from tonewire.sources.storage import checkpoint
 
 log = logging.getLogger(__name__)
 
 _MATCHES = "id string, other_id string, similarity double"
+_NO_MATCHES = pa.schema({"id": pa.string(), "other_id": pa.string(), "similarity": pa.float64()}).empty_table()
 
 # Rows of a large table that one matrix product takes on.
-_CHUNK_ROWS = 1024
+_CHUNK_ROWS = 512
+
+# With fewer true matches than this, the probes cannot vouch for a search that leaves out any word.
+_LEAST_EVIDENCE = 50
+_ALL_WORDS = (1 << 31) - 16
 
 
 @dataclass(frozen=True)
 class NeighbourSearch:
     """Finds each sparse unit vector's ``k`` most similar others, of similarity ``minimum`` or more.
 
-    Equal vectors are searched once. Each distinct vector is filed under its heaviest words, the files are
-    sorted and cut into blocks of ``block_size``, and a task multiplies two blocks and keeps only each
-    vector's best matches. Every similarity is exact, but a neighbour can be missed.
+    A vector is filed under its ``heavy_words``, and under half as many bands: sets of a few of its words, drawn
+    by weighted min-hashing. Each file is compared with its ``block_size`` heaviest members. That covers a small
+    file in full, and the bands split what a common word's file is too large for. So a pass compares a number of
+    pairs in proportion to the vectors. Every similarity is exact, but a neighbour can be missed.
 
-    How far the search goes is measured, not fixed. One pass finds the true neighbours of ``probes`` random
-    vectors, which shows how many heavy words it takes to reach ``recall``. Where a word's file spans many
-    blocks, ever more distant blocks are compared until the probes reach it too, at worst all of them.
+    One pass finds the true neighbours of ``probes`` random queries. Words and bands double until the search
+    finds the share ``recall`` of these; if ``max_passes`` are not enough, it raises. Where neighbours are too
+    rare for the probes to tell, every word of every vector is filed from the start.
     """
 
     k: int = 5
     minimum: float = 0.3
-    recall: float = 0.97
-    probes: int = 200
+    recall: float = 0.95
+    probes: int = 400
     block_size: int = 256
-    min_heavy_words: int = 4
+    heavy_words: int = 12
+    max_passes: int = 9
 
     def run(self, vectors: DataFrame, key: str) -> DataFrame:
-        """``(key, neighbour, similarity)`` for rows of ``(key, words, weights)``, heaviest word first."""
+        """``(key, neighbour, similarity)`` for rows of ``(key, words, weights)``, heaviest word first.
+
+        Equal vectors are searched once.
+        """
         fingerprint = F.concat_ws(":", F.xxhash64("words", "weights"), F.xxhash64("weights", "words"))
         documents = checkpoint(vectors.withColumn("id", fingerprint))
-        distinct = checkpoint(documents.drop(key).dropDuplicates(["id"]))
-        return self._share_among_copies(self._search(distinct), documents.select(key, "id"), key)
-
-    def _search(self, vectors: DataFrame) -> DataFrame:
-        truth = self._probe(vectors)
-        filed = self._file(vectors, self._heavy_words_needed(truth))
-        (widest,) = filed.agg(F.max(F.col("last_block") - F.col("first_block"))).first()
-        reach = 1
-        found = checkpoint(self._best(self._compare(vectors, filed, 0, reach)))
-        while reach < (widest or 0) and self._recall(found, truth) < self.recall:
-            log.info("Neighbours are still missing; comparing blocks up to %d apart.", 4 * reach)
-            found = checkpoint(self._best(found.union(self._compare(vectors, filed, reach + 1, 4 * reach))))
-            reach *= 4
-        return found
-
-    def _probe(self, vectors: DataFrame) -> list[Row]:
-        """The true matches of the probes, at most ``probes * k`` rows.
-
-        ``depth`` is the number of heavy words at which the two vectors are first filed together.
-        """
-        sample = vectors.orderBy(F.xxhash64("id")).limit(self.probes).toArrow().combine_chunks().to_batches()
-        if not sample:
-            return []
-        shared, k, minimum = vectors.sparkSession.sparkContext.broadcast(sample[0]), self.k, self.minimum
-
-        def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for start in range(0, len(batch), _CHUNK_ROWS):
-                    chunk = batch.slice(start, _CHUNK_ROWS)
-                    best = best_matches(cosines(shared.value, chunk), shared.value["id"], chunk["id"], k, minimum)
-                    for ids, side in (("id", shared.value), ("other_id", chunk)):
-                        places = pc.index_in(best[ids], side["id"])
-                        best = best.append_column(f"{ids}_words", side["words"].take(places))
-                    yield best
-
-        matches = vectors.mapInArrow(match, f"{_MATCHES}, id_words array<string>, other_id_words array<string>")
-        depths = F.transform(
-            F.array_intersect("id_words", "other_id_words"),
-            lambda word: F.greatest(F.array_position("id_words", word), F.array_position("other_id_words", word)),
-        )
-        best = top_per_group(matches, ["id"], [F.desc("similarity"), "other_id"], k)
-        return best.select("id", "similarity", F.array_min(depths).alias("depth")).collect()
+        distinct = _prepared(documents.dropDuplicates(["id"]).withColumn("time", F.lit(0)))
+        return self._share_among_copies(self._search(distinct, distinct, 0), documents.select(key, "id"), key)
 
-    def _heavy_words_needed(self, truth: list[Row]) -> int:
-        depths = [match.depth for match in truth] or [0]
-        return max(self.min_heavy_words, int(np.quantile(depths, self.recall, method="higher")))
+    def among_recent(self, queries: DataFrame, items: DataFrame, max_age: int) -> DataFrame:
+        """``(id, other_id, similarity)``: each query's matches among the items from ``max_age`` before it up to it.
 
-    def _file(self, vectors: DataFrame, heavy_words: int) -> DataFrame:
-        """``(id, block, first_block, last_block)``: where each entry lies, and where its word's file does.
-
-        Within a file, entries are sorted by all their heavy words, which puts similar vectors close together.
+        Both tables hold ``(id, time, words, weights)``, with string ids that the other table does not use.
         """
-        signed = vectors.select("id", F.slice("words", 1, heavy_words).alias("heavy"))
-        entries = signed.withColumn("word", F.explode("heavy")).orderBy("word", "heavy", "id").drop("heavy")
-        placed = number_rows(entries, "at", start=0).withColumn("block", F.floor(F.col("at") / self.block_size))
-        files = placed.groupBy("word").agg(
-            F.min("block").alias("first_block"), F.max("block").alias("last_block"), F.count("*").alias("size")
+        return self._search(_prepared(queries), _prepared(items), max_age)
+
+    def _search(self, queries: DataFrame, items: DataFrame, max_age: int) -> DataFrame:
+        match = _matcher(self.k, self.minimum, max_age)
+        truth = self._probe(queries, items, match)
+        found = queries.sparkSession.createDataFrame([], _MATCHES)
+        for depth in (self.heavy_words << doublings for doublings in range(self.max_passes)):
+            words = depth if len(truth) >= _LEAST_EVIDENCE else _ALL_WORDS
+            asking = checkpoint(_filed(queries, words, depth // 2, max_age, periods=1))
+            offered = asking if items is queries else checkpoint(_filed(items, words, depth // 2, max_age, periods=2))
+            left, right = (
+                side.join(vectors, "id").groupBy("tile")
+                for side, vectors in zip(self._tiles(asking, offered), (queries, items.toDF(*items.columns)))
+            )
+            found = checkpoint(self._best(found.union(left.cogroup(right).applyInArrow(match, _MATCHES))))
+            if self._misses(found, truth) <= (1 - self.recall) * len(truth):
+                return found
+            log.info("Neighbours are still missing after filing under %d words.", depth)
+        raise RuntimeError(f"The search had not reached a recall of {self.recall} after {self.max_passes} passes.")
+
+    def _probe(self, queries: DataFrame, items: DataFrame, match: Callable) -> list[Row]:
+        """The true matches of the probes, at most ``probes * k`` rows."""
+        sample = queries.orderBy(F.xxhash64("id")).limit(self.probes).toArrow()
+        shared = queries.sparkSession.sparkContext.broadcast(sample)
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from match(shared.value, pa.table(batch)).to_batches()
+
+        truth = self._best(items.mapInArrow(scan, _MATCHES)).collect()
+        shared.destroy()
+        return truth
+
+    def _tiles(self, asking: DataFrame, offered: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """``(tile, id)`` of the queries and of the items. A large file's queries fill many tiles, small files share."""
+        sides = asking.withColumn("asks", F.lit(True)).union(offered.withColumn("asks", F.lit(False)))
+        sized = sides.groupBy("file").agg(
+            F.count_if("asks").alias("queries"),
+            F.least(F.count_if(~F.col("asks")), F.lit(self.block_size)).alias("items"),
+            (F.min(F.xxhash64("id")) < F.max(F.xxhash64("id"))).alias("has_two"),
         )
-        return lookup(placed, checkpoint(files.where(F.col("size") > 1)), "word").drop("word", "at", "size")
-
-    def _compare(self, vectors: DataFrame, filed: DataFrame, nearest: int, farthest: int) -> DataFrame:
-        """The best matches between the blocks of a file that lie ``nearest`` to ``farthest`` blocks apart."""
-        block, other = F.col("block"), F.col("other")
-        within_reach = F.sequence(F.greatest(block - farthest, "first_block"), F.least(block + farthest, "last_block"))
-        tiles = (
-            filed.withColumn("other", F.explode(within_reach))
-            .where(F.abs(other - block) >= nearest)
-            .select("id", F.least(block, other).alias("low"), F.greatest(block, other).alias("high"))
-            .distinct()
+        files = sized.where("has_two AND queries > 0 AND items > 0")
+        files = checkpoint(files.withColumn("blocks", F.ceil(F.col("queries") / self.block_size)))
+        (entries,) = files.agg(F.sum(F.expr("queries + blocks * items"))).first()
+        tiles = math.ceil((entries or 1) / (2 * max(self.block_size, 64)))
+
+        def tile(block: Column) -> Column:
+            return F.pmod(F.xxhash64("file", block), F.lit(tiles)).alias("tile")
+
+        queries = lookup(asking, files.select("file", "blocks"), "file")
+        heaviest = top_per_group(offered, ["file"], [F.desc("weight"), F.xxhash64("file", "id")], self.block_size)
+        blocks = files.select("file", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+        items = lookup(blocks, heaviest.select("file", "id"), "file", small=False)
+        return (
+            queries.select(tile(F.pmod(F.xxhash64("id"), F.col("blocks"))), "id").distinct(),
+            items.select(tile(F.col("block")), "id").distinct(),
         )
-        k, minimum = self.k, self.minimum
-
-        def match(tile: pa.Table) -> pa.Table:
-            (members,) = tile.sort_by("id").combine_chunks().to_batches()
-            return pa.table(best_matches(cosines(members, members), members["id"], members["id"], k, minimum))
-
-        return tiles.join(vectors, "id").groupBy("low", "high").applyInArrow(match, _MATCHES)
 
     def _best(self, matches: DataFrame) -> DataFrame:
         once_each = matches.groupBy("id", "other_id").agg(F.max("similarity").alias("similarity"))
         return top_per_group(once_each, ["id"], [F.desc("similarity"), "other_id"], self.k).drop("place")
 
     @staticmethod
-    def _recall(found: DataFrame, truth: list[Row]) -> float:
-        """The share of the probes' true matches that were found, or replaced by equally similar ones."""
+    def _misses(found: DataFrame, truth: list[Row]) -> int:
+        """How many of the probes' true matches were neither found nor replaced by equally similar ones."""
         wanted = defaultdict(list)
         for match in truth:
             wanted[match.id].append(match.similarity)
         got = found.where(F.col("id").isin(list(wanted))).collect()
-        return sum(match.similarity >= min(wanted[match.id]) - 1e-9 for match in got) / len(truth) if truth else 1.0
+        return len(truth) - sum(match.similarity >= min(wanted[match.id]) - 1e-9 for match in got)
 
     def _share_among_copies(self, matches: DataFrame, documents: DataFrame, key: str) -> DataFrame:
         """Turn matches of vectors into matches of documents; copies of one vector are each other's best.
@@ -158,34 +155,73 @@ class NeighbourSearch:
         return shared.select(key, "neighbour", "similarity")
 
 
-def nearest_dense(queries: DataFrame, items: DataFrame, width: int, k: int, page_size: int = 8192) -> DataFrame:
+def nearest_dense(queries: DataFrame, items: DataFrame, k: int, tile_rows: int = 8192) -> DataFrame:
     """``(id, place, other_id, similarity)``: exactly the ``k`` items most similar to each query.
 
-    Both tables hold ``(id, vector)`` with ``width`` numbers; a vector of zeros is similar to nothing. The
-    queries are a list, not a corpus: they are broadcast in pages of about ``page_size``, and each page takes
-    one pass over the items.
+    Both tables hold ``(id, vector)``; a vector of zeros is similar to nothing. The queries are a list, not a
+    corpus. Each block of about ``tile_rows`` of them meets each block of items in a task, which keeps its best.
     """
     queries, items = (table.where(F.exists("vector", lambda value: value != 0)) for table in (queries, items))
+    blocks = {"row": queries.count() // tile_rows + 1, "column": items.count() // tile_rows + 1}
+
+    def in_tiles(table: DataFrame, along: str, across: str):
+        dealt = table.select("id", "vector", F.pmod(F.hash("id"), F.lit(blocks[along]))).toDF("id", "vector", along)
+        copies = dealt.withColumn(across, F.explode(F.sequence(F.lit(0), F.lit(blocks[across] - 1))))
+        return copies.groupBy("row", "column")
 
-    def unit(vectors: pa.Array) -> np.ndarray:
-        matrix = to_matrix(vectors, width)
+    def unit(table: pa.Table) -> np.ndarray:
+        matrix = flat(table["vector"]).reshape(len(table), -1)
         return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
-    def search(page: pa.Table) -> DataFrame:
-        ids, vectors = (page[column].combine_chunks() for column in ("id", "vector"))
-        shared = items.sparkSession.sparkContext.broadcast((ids, unit(vectors)))
+    def match(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        found = [_NO_MATCHES]
+        if len(offered):
+            ids, directions = offered["id"].combine_chunks(), unit(offered).T
+            for chunk in asking.to_batches(_CHUNK_ROWS):
+                found.append(pa.table(best_matches(unit(chunk) @ directions, chunk["id"], ids, k, -2.0)))
+        return pa.concat_tables(found)
 
-        def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            query_ids, directions = shared.value
-            for batch in batches:
-                for start in range(0, len(batch), _CHUNK_ROWS):
-                    chunk = batch.slice(start, _CHUNK_ROWS)
-                    yield best_matches(directions @ unit(chunk["vector"]).T, query_ids, chunk["id"], k, -2.0)
+    tiles = in_tiles(queries, "row", "column").cogroup(in_tiles(items, "column", "row"))
+    best = top_per_group(tiles.applyInArrow(match, _MATCHES), ["id"], [F.desc("similarity"), "other_id"], k)
+    return best.select("id", "place", "other_id", "similarity")
 
-        return items.mapInArrow(match, _MATCHES)
 
-    pages = queries.count() // page_size + 1
-    page_of = F.pmod(F.xxhash64("id"), F.lit(pages))
-    matches = reduce(DataFrame.union, (search(queries.where(page_of == page).toArrow()) for page in range(pages)))
-    best = top_per_group(matches, ["id"], [F.desc("similarity"), "other_id"], k)
-    return best.select("id", "place", "other_id", "similarity")
+def _prepared(vectors: DataFrame) -> DataFrame:
+    hashes = F.transform("words", lambda word: F.xxhash64(word)).alias("words")
+    return checkpoint(vectors.select("id", F.col("time").cast("bigint"), hashes, "weights"))
+
+
+def _filed(vectors: DataFrame, words: int, bands: int, max_age: int, periods: int) -> DataFrame:
+    """``(id, file, weight)``. Files are kept apart by periods of ``max_age``, from the vector's own on."""
+    cells = F.arrays_zip("words", "weights")
+
+    def band(number: Column) -> Column:
+        """The two to five words that win a race in which heavier words run faster."""
+
+        def finish(cell: Column) -> Column:
+            chance = (F.pmod(F.xxhash64(cell["words"], number, F.lit(bands)), F.lit(1 << 40)) + 1) / (1 << 40)
+            return F.struct((-F.log(chance) / cell["weights"] ** 2).alias("time"), cell.alias("cell"))
+
+        winners = F.slice(F.sort_array(F.transform(cells, finish)), 1, number % 4 + 2)["cell"]
+        return F.struct(F.xxhash64(F.sort_array(winners["words"])), F.array_min(winners["weights"]))
+
+    drawn = F.transform(F.sequence(F.lit(0), F.lit(max(bands - 1, 0))), band)
+    keys = F.concat(F.slice(cells, 1, words), drawn.cast("array<struct<words: bigint, weights: double>>"))
+    first = F.floor(F.col("time") / (max_age + 1))
+    dated = vectors.withColumn("period", F.explode(F.sequence(first, first + periods - 1)))
+    entries = dated.select("id", "period", F.inline(keys).alias("key", "weight"))
+    return entries.select("id", F.xxhash64("key", "period").alias("file"), "weight")
+
+
+def _matcher(k: int, minimum: float, max_age: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A function that gives the best matches of some queries among some items."""
+
+    def match(queries: pa.Table, items: pa.Table) -> pa.Table:
+        if not len(queries) or not len(items):
+            return _NO_MATCHES
+        (left,), (right,) = (side.sort_by("id").combine_chunks().to_batches() for side in (queries, items))
+        ages = left["time"].to_numpy()[:, None] - right["time"].to_numpy()
+        scores = np.where((ages >= 0) & (ages <= max_age), cosines(left, right), -np.inf)
+        return pa.table(best_matches(scores, left["id"], right["id"], k, minimum))
+
+    return match
