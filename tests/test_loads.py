@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from contextlib import suppress
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,9 +11,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.archives import at, lines, write_archive
+from tests.archives import at, awkward_tables, lines, write_archive
 from tests.support import assert_matches_sql, rows
-from tonewire import Archive
+from tonewire import JOBS, Archive
 from tonewire.archive import ARTICLE_FIELDS
 from tonewire.plans import incremental, score_store
 from tonewire.sources import loads, storage
@@ -75,12 +76,65 @@ def test_an_edit_empties_its_old_day_and_leaves_other_days_alone(spark, tmp_path
     assert untouched and untouched <= files_under(tmp_path / "daily_polarity")
 
 
+def test_a_small_load_neither_reads_nor_changes_unrelated_loads(spark, tmp_path):
+    def tweet(row_no: int, day: int, text: str) -> dict:
+        tweet_id = 10**12 + 1000 * day + row_no % 50
+        return {"row_no": row_no, "tweet_id": tweet_id, "created_at": at(1440 * day), "text": text}
+
+    deliveries = [tweet(n, n // 50, "good") for n in range(200)] + [tweet(200, 0, "plain"), tweet(201, 4, "good")]
+    archive = Archive(spark, write_archive(tmp_path / "in", tweets=deliveries, positive_lexicon=lines(["good"])))
+    table = incremental.DailyPolarity(spark, str(tmp_path), archive.lexicon())
+    for load_id in range(4):
+        table.load(load_id, archive.tweets().where(f"row_no div 50 = {load_id}"))
+    patterns = ("tweet_versions/load_id=[123]", "daily_polarity*/tweet_day=2024-03-0[234]")
+    unrelated = {file: file.read_bytes() for glob in patterns for file in tmp_path.glob(f"{glob}/**/*.parquet")}
+    for file in unrelated:
+        file.write_bytes(b"damaged on purpose, so that reading fails")
+    table.load(4, archive.tweets().where("row_no >= 200"))
+    for file, content in unrelated.items():
+        assert file.read_bytes().startswith(b"damaged")
+        file.write_bytes(content)
+    assert len(unrelated) >= 9
+    assert [row[1:4] for row in sorted(rows(table.read()))] == [(49, 0, 1), *[(50, 0, 0)] * 3, (1, 0, 0)]
+
+
+def test_a_keyed_table_renews_its_snapshot_ever_more_rarely_and_survives_stops(spark, tmp_path, monkeypatch):
+    def add_up(counts):
+        return counts.groupBy("key").agg(F.sum("n").alias("n"))
+
+    def load(number: int, n: int = 1):
+        keys = spark.range(1000 * number, 1000 * number + 1100)
+        table.apply(number, keys.select(F.sha2(F.col("id").cast("string"), 256).alias("key"), F.lit(n).alias("n")))
+
+    table, notes = loads.KeyedTable(spark, str(tmp_path), "key string, n bigint", add_up), set()
+    for number in range(12):
+        with monkeypatch.context() as patch, suppress(Stopped):
+            patch.setattr(loads, "write_note", stop)
+            load(number)
+        load(number)
+        notes.add(storage.read_note(spark, f"{tmp_path}/_snapshot"))
+    assert 3 <= len(notes) <= 4
+    assert table.read().agg(F.count("*"), F.sum("n")).first() == (12_100, 13_200)
+    load(0, n=3)
+    assert table.read().agg(F.count("*"), F.sum("n")).first() == (12_100, 15_400)
+
+
+@pytest.mark.parametrize("name", ["upsert_articles", "incremental_idf", "refresh_daily_polarity", "merge_tweet_dump"])
+def test_a_backfill_of_a_grown_archive_into_the_same_folder_equals_a_fresh_one(spark, tmp_path, name):
+    tables, feeds = awkward_tables(size=200), {"tweets": "row_no", "news_responses": "response_no"}
+    early = {feed: [row for row in tables[feed] if row[key] < 0] for feed, key in feeds.items()}
+    options = {} if name == "merge_tweet_dump" else {"loads": 3}
+    JOBS[name](spark, write_archive(tmp_path / "early", **tables | early), f"{tmp_path}/out", **options)
+    grown = write_archive(tmp_path / "grown", **tables)
+    assert assert_matches_sql(JOBS[name](spark, grown, f"{tmp_path}/out"), name, grown) > 0
+
+
 def test_a_merge_that_stops_midway_is_finished_by_running_it_again(spark, awkward, tmp_path, monkeypatch):
     archive = Archive(spark, awkward)
     table = incremental.TweetTable(spark, str(tmp_path), archive.lexicon())
     table.load_archive(0, archive.tweets())
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(loads, "replace_partitions", stop)
+        patch.setattr(loads, "write_table", lambda *table: stop(storage.write_table(table[0].limit(3), *table[1:])))
         table.load_dump(1, archive.table("tweet_lines"))
     table.load_dump(1, archive.table("tweet_lines"))
     table.load_dump(2, archive.table("tweet_lines"))
@@ -100,15 +154,17 @@ def test_a_deleted_tweet_does_not_return_with_a_later_dump(spark, awkward, tmp_p
 def test_relabelling_equals_scoring_afresh_even_after_a_stop(spark, awkward, tmp_path, monkeypatch):
     archive = Archive(spark, awkward)
     edits = archive.table("lexicon_edits")
-    store, fresh = (score_store.ScoreStore(spark, f"{tmp_path}/{name}", 1 << 35) for name in ("edited", "fresh"))
+    store, fresh = (score_store.ScoreStore(spark, f"{tmp_path}/{name}") for name in ("edited", "fresh"))
     store.build(archive.tweets(), archive.lexicon())
+    bags = files_under(tmp_path / "edited" / "scored_tweets")
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(score_store, "write_table", stop)
+        patch.setattr(score_store, "write_note", stop)
         store.apply_edits(edits)
     assert_matches_sql(store.apply_edits(edits), "rescore_after_lexicon_edits", awkward)
     fresh.build(archive.tweets(), archive.lexicon().edited(edits))
     assert sorted(rows(store.scores())) == sorted(rows(fresh.scores()))
     assert store.apply_edits(edits).isEmpty()
+    assert bags == files_under(tmp_path / "edited" / "scored_tweets")
 
 
 def test_a_cluster_must_name_its_shared_folder():

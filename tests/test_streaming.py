@@ -10,8 +10,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from tests.archives import add_file, at, awkward_tables, lines, write_archive
-from tests.support import assert_matches_sql, rows
+from tests.support import NOTHING_IS_SMALL, assert_matches_sql, rows
 from tonewire import JOBS, Archive
+from tonewire.settings import session_settings
 from tonewire.streaming import tweets
 
 FEEDS = ("tweets", "tweet_lines", "news_responses")
@@ -40,6 +41,16 @@ def test_a_stream_that_dies_after_writing_resumes_without_loss_or_doubles(spark,
     assert assert_matches_sql(JOBS[name](spark, folder, f"{tmp_path}/out"), name, folder) > 0
 
 
+def test_totals_carry_over_when_the_lexicon_outgrows_the_inline_limit(spark, tmp_path):
+    tables = awkward_tables(size=100)
+    folder = write_archive(tmp_path / "in", **tables | {"tweets": tables["tweets"][:50]})
+    tweets.stream_hourly_polarity(spark, folder, f"{tmp_path}/out")
+    add_file(folder, "tweets", tables["tweets"][50:])
+    with session_settings(spark, NOTHING_IS_SMALL):
+        totals = tweets.stream_hourly_polarity(spark, folder, f"{tmp_path}/out")
+    assert assert_matches_sql(totals, "stream_hourly_polarity", folder) > 0
+
+
 def test_a_late_tweet_joins_two_bursts(spark, tmp_path):
     def tagged(*minutes):
         return [{"row_no": int(m), "tweet_id": 1, "created_at": at(m), "text": "#Ferry"} for m in minutes]

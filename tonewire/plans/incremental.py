@@ -1,20 +1,23 @@
 """Stored tables that are kept current load by load.
 
 Each class is one table with a ``load`` step that a scheduler calls as data arrives; a load that stopped is
-simply run again under the same id. The jobs at the end backfill these tables from a whole archive.
+simply run again under the same id. The jobs at the end backfill these tables from a whole archive, which
+replaces whatever earlier loads brought.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tonewire.archive import ARTICLE_FIELDS, Archive
 from tonewire.catalog import job
-from tonewire.functions.scores import idf, polarity, polarity_counts
+from tonewire.functions.scores import POLARITIES, idf, polarity
 from tonewire.functions.time import utc_day
 from tonewire.operators.articles import ARTICLE_KEY, flatten_articles, with_clean_text
-from tonewire.operators.joins import lookup
 from tonewire.operators.lexicon import Lexicon
 from tonewire.operators.ordering import latest
 from tonewire.operators.relevance import EVERY_DOCUMENT, match_terms
@@ -22,15 +25,11 @@ from tonewire.operators.sentiment import score_or_null, score_posts
 from tonewire.operators.tweets import current_scores
 from tonewire.operators.watchlist import Watchlist
 from tonewire.sources import feeds
-from tonewire.sources.loads import (
-    LoadLog,
-    MergedTable,
-    consecutive_loads,
-    id_range,
-    partition_values,
-    replace_partitions,
-)
-from tonewire.sources.storage import checkpoint, output_folder, read_table
+from tonewire.sources.loads import KeyedTable, LoadLog, MergedTable, backfill_loads
+from tonewire.sources.storage import output_folder
+
+# A load's ids are described by at most about this many spans, which tell the earlier loads that it can touch.
+_SPANS_PER_LOAD = 32
 
 
 class TweetTable:
@@ -41,13 +40,14 @@ class TweetTable:
     """
 
     _CHANGES = """
-        tweet_id bigint, from_dump boolean, sequence bigint, deleted boolean, retweet_count bigint,
-        score bigint, id_range int
+        tweet_id bigint, from_dump boolean, sequence bigint, retweet_count bigint, score bigint,
+        deleted boolean, dump_only boolean
     """
 
     def __init__(self, spark: SparkSession, folder: str, lexicon: Lexicon):
         self._lexicon = lexicon
-        self._table = MergedTable(spark, folder, "merged_tweets", self._CHANGES, self._merge, "id_range")
+        self._table = KeyedTable(spark, f"{folder}/merged_tweets", self._CHANGES, self._combine)
+        self.loads = self._table.loads
 
     def load_archive(self, load_id: int, deliveries: DataFrame) -> None:
         """Add rows of the ``tweets`` table."""
@@ -69,34 +69,26 @@ class TweetTable:
 
     def read(self) -> DataFrame:
         """``(tweet_id, origin, retweet_count, polarity)``; origin is ``archive``, ``dump`` or ``both``."""
-        return self._table.read()
+        origin = F.when(F.col("dump_only"), "dump").when(F.col("from_dump"), "both").otherwise("archive")
+        label = polarity(F.col("score")).alias("polarity")
+        remaining = self._table.read().where(~F.col("deleted"))
+        return remaining.select("tweet_id", origin.alias("origin"), "retweet_count", label)
 
     def _apply(self, load_id: int, changes: DataFrame, from_dump: bool) -> None:
         scored = score_posts(changes, self._lexicon).withColumn("from_dump", F.lit(from_dump))
-        kept = ("tweet_id", "from_dump", "sequence", "deleted", "retweet_count")
-        self._table.apply(load_id, scored.select(*kept, score_or_null(), id_range("tweet_id")))
+        kept = scored.select("tweet_id", "from_dump", "sequence", "retweet_count", score_or_null(), "deleted")
+        self._table.apply(load_id, kept.withColumn("dump_only", F.col("from_dump")))
 
     @staticmethod
-    def _merge(changes: DataFrame) -> DataFrame:
-        tweets = latest(
-            changes,
-            ["id_range", "tweet_id"],
-            ["from_dump", "sequence"],
-            F.bool_or("deleted").alias("deleted"),
-            F.bool_and("from_dump").alias("dump_only"),
-        )
-        origin = F.when(F.col("dump_only"), "dump").when(F.col("from_dump"), "both").otherwise("archive")
-        label = polarity(F.col("score")).alias("polarity")
-        remaining = tweets.where(~F.col("deleted"))
-        return remaining.select("tweet_id", origin.alias("origin"), "retweet_count", label, "id_range")
+    def _combine(changes: DataFrame) -> DataFrame:
+        flags = F.bool_or("deleted").alias("deleted"), F.bool_and("dump_only").alias("dump_only")
+        return latest(changes, ["tweet_id"], ["from_dump", "sequence"], *flags)
 
 
 class ArticleTable:
     """``current_articles``: the latest fetched version of each article address, and its sightings.
 
-    An address stays in the partition of the load that first brought it, its cohort. News is mostly repeated
-    soon after it appears, so a load rewrites few and recent cohorts. Articles without an address are kept
-    in ``articles_without_url``.
+    Articles without an address are kept in ``articles_without_url``.
     """
 
     _FIELDS = ("source_name", "published_at", "title", "description", "content")
@@ -106,30 +98,28 @@ class ArticleTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = f"{self._SIGHTINGS}, cohort bigint"
-        self._table = MergedTable(spark, folder, "current_articles", schema, self._merge, "cohort")
+        schema = f"{self._SIGHTINGS}, first_fetched_at timestamp, sightings bigint"
+        self._table = KeyedTable(spark, f"{folder}/current_articles", schema, self._combine)
+        self.loads = self._table.loads
         self.set_aside = LoadLog(spark, f"{folder}/articles_without_url", self._SIGHTINGS)
 
     def load(self, load_id: int, responses: DataFrame) -> None:
-        """Upsert rows of the ``news_responses`` table. Loads may come in any order."""
+        """Upsert rows of the ``news_responses`` table. Loads may come in any order, but share no response."""
         articles = flatten_articles(responses).where(~F.col("is_null")).withColumn("source_name", F.col("source.name"))
         sightings = articles.select("url", *self._FIELDS, *ARTICLE_KEY, "fetched_at")
         self.set_aside.append(load_id, sightings.where(F.col("url").isNull()))
-
-        addressed = sightings.where(F.col("url").isNotNull())
-        cohorts = self._table.loads.read().groupBy("url").agg(F.min("cohort").alias("cohort"))
-        known = checkpoint(cohorts.join(addressed.select("url").distinct(), "url"))
-        self._table.apply(load_id, lookup(addressed, known, "url", "left").fillna(load_id, ["cohort"]))
+        history = {"first_fetched_at": F.col("fetched_at"), "sightings": F.lit(1)}
+        self._table.apply(load_id, sightings.where(F.col("url").isNotNull()).withColumns(history))
 
     def read(self) -> DataFrame:
         """One row per ``url``."""
-        return self._table.read().select("url", *self._FIELDS, "first_fetched_at", "last_fetched_at", "sightings")
+        history = ("first_fetched_at", F.col("fetched_at").alias("last_fetched_at"), "sightings")
+        return self._table.read().select("url", *self._FIELDS, *history)
 
     @staticmethod
-    def _merge(sightings: DataFrame) -> DataFrame:
-        history = (F.min("fetched_at").alias("first_fetched_at"), F.count("*").alias("sightings"))
-        current = latest(sightings, ["cohort", "url"], ["fetched_at", *ARTICLE_KEY], *history)
-        return current.withColumnRenamed("fetched_at", "last_fetched_at")
+    def _combine(sightings: DataFrame) -> DataFrame:
+        history = F.min("first_fetched_at").alias("first_fetched_at"), F.sum("sightings").alias("sightings")
+        return latest(sightings, ["url"], ["fetched_at", *ARTICLE_KEY], *history)
 
 
 class IdfHistory:
@@ -142,7 +132,8 @@ class IdfHistory:
 
     def __init__(self, spark: SparkSession, folder: str, watchlist: Watchlist):
         self._watchlist = watchlist
-        self._table = MergedTable(spark, folder, "idf_history", self._COUNTS, self._accumulate)
+        self._table = KeyedTable(spark, f"{folder}/idf_history", self._COUNTS, self._combine)
+        self.loads = self._table.loads
 
     def load(self, load_id: int, responses: DataFrame) -> None:
         """Count rows of the ``news_responses`` table. Those without a fetch time are left out."""
@@ -151,15 +142,14 @@ class IdfHistory:
         # Sizes come from the responses, so that a day with only empty responses still enters the history.
         sizes = dated.select("load_day", F.lit(EVERY_DOCUMENT), F.coalesce(F.array_size("articles"), F.lit(0)))
         counted = matches.select("load_day", "term", F.lit(1).alias("documents")).union(sizes)
-        self._table.apply(load_id, counted.groupBy("load_day", "term").agg(F.sum("documents").alias("documents")))
+        self._table.apply(load_id, counted)
 
     def read(self) -> DataFrame:
-        """``(load_day, term, total_documents, document_frequency, idf)``, counted up to each day."""
-        return self._table.read()
+        """``(load_day, term, total_documents, document_frequency, idf)``, counted up to each day.
 
-    def _accumulate(self, counts: DataFrame) -> DataFrame:
-        """Every term gets a row for every day. The calendar and each term's window hold one entry per day."""
-        daily = counts.groupBy("load_day", "term").agg(F.sum("documents").alias("documents"))
+        Every term gets a row for every day. The calendar and each term's window hold one entry per day.
+        """
+        daily = self._table.read()
         day_size = F.struct("load_day", F.col("documents").alias("fetched"))
         calendar = daily.where(F.col("term") == EVERY_DOCUMENT).agg(F.collect_list(day_size)).scalar()
         term_days = self._watchlist.terms().withColumn("days", calendar).select("term", F.inline("days"))
@@ -172,47 +162,72 @@ class IdfHistory:
         )
         return history.withColumn("idf", idf(F.col("total_documents"), F.col("document_frequency")))
 
+    @staticmethod
+    def _combine(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("load_day", "term").agg(F.sum("documents").alias("documents"))
+
 
 class DailyPolarity:
     """``daily_polarity``: polarity counts of each day's current tweets, partitioned by day.
 
-    An edit can move a tweet to another day, so a load touches the days of all versions of its tweets.
-    Only those days are counted again, from stored scores, and only they are replaced.
+    A load adds its tweets to their days and takes the versions that they replace out of theirs. Only those days
+    are rewritten, and the old versions are looked for only in the earlier loads whose ids overlap with its own.
     """
 
-    _NAME = "daily_polarity"
-    _VERSIONS = "tweet_id bigint, row_no bigint, score bigint, tweet_day date, is_late boolean, id_range int"
-    _COUNTS = "tweet_day date, positive bigint, negative bigint, neutral bigint, late_tweets bigint"
+    _VERSIONS = "tweet_id bigint, row_no bigint, score bigint, tweet_day date, is_late boolean"
+    _COUNTS = ("positive", "negative", "neutral", "late_tweets")
 
     def __init__(self, spark: SparkSession, folder: str, lexicon: Lexicon):
-        self._spark, self._folder, self._lexicon = spark, folder, lexicon
-        self._versions = LoadLog(spark, f"{folder}/{self._NAME}_loads", self._VERSIONS, "id_range")
+        self._lexicon, self.loads = lexicon, LoadLog(spark, f"{folder}/tweet_versions", self._VERSIONS)
+        spans = "load bigint, first bigint, last bigint"
+        self._spans = KeyedTable(spark, f"{folder}/tweet_version_spans", spans, lambda rows: rows.coalesce(1))
+        changes = ", ".join([*(f"{name} bigint" for name in self._COUNTS), "tweet_day date"])
+        self._table = MergedTable(spark, folder, "daily_polarity", changes, self._add_up, "tweet_day")
 
     def load(self, load_id: int, deliveries: DataFrame) -> None:
-        """Add rows of the ``tweets`` table. Loads may come in any order."""
+        """Add rows of the ``tweets`` table. A load that comes out of order also counts the later ones again."""
         day = utc_day("created_at")
         is_late = (utc_day("collected_at") > day).alias("is_late")
-        scored = current_scores(deliveries, self._lexicon, day.alias("tweet_day"), is_late, id_range("tweet_id"))
-        ranges = self._versions.append(load_id, scored.sortWithinPartitions("id_range", "tweet_day"))
-
-        arrived = self._versions.read(ranges, F.col("load_id") == load_id)
-        related = self._versions.read(ranges).join(arrived, "tweet_id", "semi")
-        touched = partition_values(related.where(F.col("tweet_day").isNotNull()), "tweet_day")
-        is_touched = F.col("tweet_day").isin(touched)
-        # Any version of a tweet on those days may supersede it, and all of them lie in its id range.
-        rivals = self._versions.read(partition_values(self._versions.read().where(is_touched), "id_range"))
-        current = latest(rivals, ["tweet_id"], ["row_no"])
-        counts = (
-            current.where(is_touched & F.col("score").isNotNull())
-            .groupBy("tweet_day")
-            .agg(*polarity_counts(), F.count_if("is_late").alias("late_tweets"))
-        )
-        replace_partitions(counts, self._folder, self._NAME, "tweet_day", touched)
+        scored = current_scores(deliveries, self._lexicon, day.alias("tweet_day"), is_late)
+        self.loads.append(load_id, scored.sortWithinPartitions("tweet_id"))
+        self._spans.apply(load_id, _id_spans(self.loads.read_loads([load_id])).selectExpr(f"{load_id:d}L AS load", "*"))
+        for later in self.loads.load_ids():
+            if later >= load_id:
+                self._table.apply(later, self._changes(later))
 
     def read(self) -> DataFrame:
         """One row per day. ``late_tweets`` counts those collected on a later day than they were written."""
-        stored = read_table(self._spark, f"{self._folder}/{self._NAME}", self._COUNTS)
-        return stored.select("tweet_day", "positive", "negative", "neutral", "late_tweets")
+        return self._table.read()
+
+    def _changes(self, load_id: int) -> DataFrame:
+        """By how much a load changes each day's counts, compared with the loads that have smaller ids."""
+        spans = self._spans.read()
+        own = spans.where(F.col("load") == load_id).collect()
+
+        def overlaps(low: str, high: str) -> Column:
+            return reduce(or_, ((F.col(low) <= span.last) & (F.col(high) >= span.first) for span in own), F.lit(False))
+
+        related = spans.where((F.col("load") < load_id) & overlaps("first", "last")).select("load").distinct()
+        earlier = self.loads.read_loads(load for (load,) in related.collect()).where(overlaps("tweet_id", "tweet_id"))
+        arrived = self.loads.read_loads([load_id])
+        before = latest(earlier.join(arrived, "tweet_id", "semi"), ["tweet_id"], ["row_no"])
+        after = latest(before.unionByName(arrived), ["tweet_id"], ["row_no"])
+        signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
+        flags = (*(polarity(F.col("score")) == label for label in POLARITIES), F.col("is_late"))
+        sums = (F.sum(F.when(flag, F.col("sign")).otherwise(0)).alias(name) for flag, name in zip(flags, self._COUNTS))
+        return signed.dropna(subset=["tweet_day", "score"]).groupBy("tweet_day").agg(*sums)
+
+    def _add_up(self, changes: DataFrame) -> DataFrame:
+        totals = changes.groupBy("tweet_day").agg(*(F.sum(name).alias(name) for name in self._COUNTS))
+        return totals.where("positive + negative + neutral > 0")
+
+
+def _id_spans(versions: DataFrame) -> DataFrame:
+    """A few tight ``(first, last)`` spans that cover the ids, whatever their scale. A stray id gets its own."""
+    ends = F.min("tweet_id").alias("first"), F.max("tweet_id").alias("last")
+    first, last = versions.agg(*ends).first()
+    shift = 0 if first is None else ((last - first) // _SPANS_PER_LOAD).bit_length()
+    return versions.groupBy(F.shiftright("tweet_id", shift)).agg(*ends).select("first", "last")
 
 
 @job
@@ -232,7 +247,7 @@ def upsert_articles(
     """Backfill the table of one current row per article address, in several loads."""
     table = ArticleTable(spark, output_folder(spark, output_dir))
     responses = Archive(spark, data_dir).responses(*ARTICLE_FIELDS)
-    for load_id, load in consecutive_loads(responses, "response_no", loads):
+    for load_id, load in backfill_loads(responses, "response_no", loads, table.loads):
         table.load(load_id, load)
     return table.read()
 
@@ -244,7 +259,7 @@ def incremental_idf(
     """Backfill the daily history of the watch list's document frequencies and IDF, in several loads."""
     archive = Archive(spark, data_dir)
     history = IdfHistory(spark, output_folder(spark, output_dir), archive.watchlist())
-    for load_id, load in consecutive_loads(archive.responses(), "response_no", loads):
+    for load_id, load in backfill_loads(archive.responses(), "response_no", loads, history.loads):
         history.load(load_id, load)
     return history.read()
 
@@ -256,6 +271,6 @@ def refresh_daily_polarity(
     """Backfill daily polarity counts in several loads, correcting earlier days for late and edited tweets."""
     archive = Archive(spark, data_dir)
     table = DailyPolarity(spark, output_folder(spark, output_dir), archive.lexicon())
-    for load_id, load in consecutive_loads(archive.tweets(), "row_no", loads):
+    for load_id, load in backfill_loads(archive.tweets(), "row_no", loads, table.loads):
         table.load(load_id, load)
     return table.read()

@@ -9,70 +9,78 @@ from tonewire.archive import Archive
 from tonewire.catalog import job
 from tonewire.functions.text import has_tokens
 from tonewire.operators.lexicon import SIDES, Lexicon
+from tonewire.operators.ordering import latest
 from tonewire.operators.sentiment import DEFAULT_RULES, bag_of_words, is_usable, score_tokens
-from tonewire.sources.loads import partition_values, replace_partitions
-from tonewire.sources.storage import checkpoint, output_folder, read_table, write_table
+from tonewire.sources.loads import LoadLog
+from tonewire.sources.storage import output_folder, read_note, read_table, write_note, write_table
 
-_SCORES = """
-    row_no bigint, tweet_id bigint, bag map<string, bigint>, positive_words array<string>,
-    negative_words array<string>, score bigint, polarity string, block bigint
-"""
+_LABEL = "positive_words array<string>, negative_words array<string>, score bigint, polarity string"
+_LABEL_COLUMNS = ("positive_words", "negative_words", "score", "polarity")
+_SCORES = f"row_no bigint, tweet_id bigint, bag map<string, bigint>, {_LABEL}"
+_NEW_LABELS = f"row_no bigint, tweet_id bigint, old_polarity string, edition int, {_LABEL}"
 
 
 class ScoreStore:
     """``scored_tweets``, which keeps each delivery's bag of words and matches, and the lexicon behind it.
 
-    The bags make relabelling cheap: no text is read or tokenized again. The table is partitioned into
-    blocks of ``rows_per_block`` archive positions, and an edit rewrites only the blocks it affects.
+    The bags make relabelling cheap: no text is read or tokenized again. That table is never rewritten. Each
+    edition of the lexicon stores only the labels that it changes, in ``relabelled``, and ``scores`` applies them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rows_per_block: int = 1 << 32):
-        self._spark, self._folder, self._rows_per_block = spark, folder, rows_per_block
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder, self._note = spark, folder, f"{folder}/scoring_lexicon/_edition"
+        self._lexicons = LoadLog(spark, f"{folder}/scoring_lexicon", "side string, word string")
+        self._new_labels = LoadLog(spark, f"{folder}/relabelled", _NEW_LABELS)
 
     def build(self, deliveries: DataFrame, lexicon: Lexicon) -> None:
         """Score the deliveries, replacing what was stored."""
         tokenized = deliveries.withColumn("tokens", DEFAULT_RULES.tokens("text"))
-        bags = tokenized.withColumns(
-            {"bag": bag_of_words("tokens"), "block": F.floor(F.col("row_no") / self._rows_per_block)}
-        )
-        write_table(_stored_form(bags, lexicon), self._folder, "scored_tweets", "block")
-        write_table(lexicon.entries, self._folder, "scoring_lexicon")
+        bags = tokenized.select("row_no", "tweet_id", bag_of_words("tokens").alias("bag"), "tokens")
+        write_note(self._spark, self._note, "0")
+        write_table(_labelled(bags, lexicon), self._folder, "scored_tweets")
+        self._lexicons.append(0, lexicon.entries)
 
     def scores(self) -> DataFrame:
-        """The stored table."""
-        return read_table(self._spark, f"{self._folder}/scored_tweets", _SCORES)
+        """The stored bags with their current labels."""
+        built, edition = read_table(self._spark, f"{self._folder}/scored_tweets", _SCORES), self._edition()
+        if edition == 0:
+            return built
+        changed = latest(self._new_labels.read_loads(range(1, edition + 1)), ["row_no"], ["edition"])
+        both = built.join(changed.select("row_no", F.struct(*_LABEL_COLUMNS).alias("new")), "row_no", "left")
+        return both.withColumns({name: F.coalesce(f"new.{name}", name) for name in _LABEL_COLUMNS}).drop("new")
 
     def lexicon(self) -> Lexicon:
-        """The lexicon that the stored labels follow."""
-        return Lexicon(self._spark.read.parquet(f"{self._folder}/scoring_lexicon"))
+        """The lexicon that the current labels follow."""
+        return Lexicon(self._lexicons.read_loads([self._edition()]))
 
     def apply_edits(self, edits: DataFrame) -> DataFrame:
         """Edit the lexicon, relabel, and return ``(row_no, tweet_id, old_polarity, new_polarity)``.
 
-        Changes are found by comparing the two lexicons rather than the stored labels, and the lexicon is
-        stored last. A run that stopped after relabelling therefore gives the same answer when repeated.
+        The new edition takes effect only once all of it is stored, so a run that stopped is simply repeated.
         """
-        old = Lexicon(checkpoint(self.lexicon().entries))
-        new = Lexicon(checkpoint(old.edited(edits).entries))
-        bags = self.scores().select("row_no", "tweet_id", "bag", "block", F.map_keys("bag").alias("tokens"))
-
+        old, edition = self.lexicon(), self._edition() + 1
+        self._lexicons.append(edition, old.edited(edits).entries)
+        new = Lexicon(self._lexicons.read_loads([edition]))
+        bags = self.scores().selectExpr(
+            "row_no", "tweet_id", "polarity AS old_polarity", f"{edition} AS edition", "map_keys(bag) AS tokens"
+        )
         moved = Lexicon(old.entries.subtract(new.entries).union(new.entries.subtract(old.entries)))
         holds_moved_word = F.size("positive_words") + F.size("negative_words") > 0
         affected = moved.match(bags, "tokens").where(holds_moved_word).select(*bags.columns)
-        for name, lexicon in (("old_polarity", old), ("new_polarity", new)):
-            affected = score_tokens(affected, lexicon).select(*affected.columns, F.col("polarity").alias(name))
-        affected = checkpoint(affected.drop("bag", "tokens"))
+        self._new_labels.append(edition, _labelled(affected, new))
+        write_note(self._spark, self._note, str(edition))
+
+        changed = self._new_labels.read_loads([edition]).where(F.col("old_polarity") != F.col("polarity"))
+        return changed.select("row_no", "tweet_id", "old_polarity", F.col("polarity").alias("new_polarity"))
 
-        blocks = partition_values(affected, "block")
-        rescored = _stored_form(bags.where(F.col("block").isin(blocks)), new)
-        replace_partitions(rescored, self._folder, "scored_tweets", "block", blocks)
-        write_table(new.entries, self._folder, "scoring_lexicon")
-        return affected.where(F.col("old_polarity") != F.col("new_polarity")).drop("block")
+    def _edition(self) -> int:
+        return int(read_note(self._spark, self._note) or max(self._lexicons.load_ids(), default=0))
 
 
-def _stored_form(bags: DataFrame, lexicon: Lexicon) -> DataFrame:
+def _labelled(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Replace the column ``tokens`` by the columns of a label."""
     matches = (F.sort_array(F.array_distinct(f"{side}_words")).alias(f"{side}_words") for side in SIDES)
-    return score_tokens(bags, lexicon).select("row_no", "tweet_id", "bag", *matches, "score", "polarity", "block")
+    return score_tokens(rows, lexicon).select(*rows.drop("tokens").columns, *matches, "score", "polarity")
 
 
 @job

@@ -1,21 +1,18 @@
 """Parquet tables that are kept current load by load, and that survive stopped and repeated loads.
 
-A load's rows are first recorded under its id. The published table is always recomputed from the recorded
-loads, never from its own earlier state, so running a load again repairs whatever a stop left behind and
-counts nothing twice. One process writes to a table at a time.
+A load's rows are recorded under its id, and everything else can be recomputed from the recorded loads. So running
+a load again repairs whatever a stop left behind and counts nothing twice. One process writes to a table at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tonewire.sources.storage import read_table, write_table
-
-MAX_PARTITIONS = 100_000
+from tonewire.sources.storage import matching_paths, read_note, read_table, stored_bytes, write_note, write_table
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -33,13 +30,30 @@ class LoadLog:
     schema: str
     partition_by: str | None = None
 
-    def append(self, load_id: int, rows: DataFrame) -> list:
-        """Record the rows, and return the partitions that they went to."""
+    def append(self, load_id: int, rows: DataFrame) -> list[str]:
+        """Record the rows, and return the partitions that this or an earlier run of the load had rows for."""
         if self.partition_by is None:
             write_table(rows, self.path, f"load_id={load_id:d}")
             return []
         numbered = rows.withColumn("load_id", F.lit(load_id))
-        return _overwrite_partitions(numbered, self.path, self.partition_by, "load_id")
+        written = _overwrite_partitions(numbered, self.path, self.partition_by, "load_id")
+        folders = matching_paths(self.spark, f"{self.path}/{self.partition_by}=*/load_id={load_id:d}")
+        touched = {folder.split("/")[-2].partition("=")[2] for folder in folders}
+        for stale in touched - written:
+            nothing = rows.drop(self.partition_by).limit(0)
+            write_table(nothing, f"{self.path}/{self.partition_by}={stale}", f"load_id={load_id:d}")
+        return sorted(touched)
+
+    def load_ids(self) -> list[int]:
+        """The ids recorded so far, in rising order."""
+        partitions = f"/{self.partition_by}=*" if self.partition_by else ""
+        folders = matching_paths(self.spark, f"{self.path}{partitions}/load_id=*")
+        return sorted({int(folder.rpartition("=")[2]) for folder in folders})
+
+    def read_loads(self, load_ids: Iterable[int]) -> DataFrame:
+        """The rows of some loads of a log without partitions. The files of other loads are not even listed."""
+        folders = [f"load_id={load_id:d}" for load_id in load_ids]
+        return read_table(self.spark, self.path, f"{self.schema}, load_id bigint", folders).drop("load_id")
 
     def read(self, partitions: Collection | None = None, loads: Column | None = None) -> DataFrame:
         """All rows, or those of some partitions, or of the loads that meet a condition on ``load_id``."""
@@ -49,69 +63,99 @@ class LoadLog:
 
 
 class MergedTable:
-    """The table ``folder/name``, which holds ``merge`` of all ``loads`` so far.
+    """The table ``folder/name``, which holds ``merge`` of all ``loads`` so far, for results that fall into periods.
 
-    ``schema`` describes the rows of a load. With ``partition_by``, a column of both the loads and the
-    result, a load reads and rewrites only the partitions it has rows for; ``merge`` must then never combine
-    rows of different partitions.
+    ``schema`` describes the rows of a load. ``partition_by`` is a column of both the loads and the result, and a
+    load reads and rewrites only the partitions it has rows for. ``merge`` must never combine different ones.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, name: str, schema: str, merge: Step, partition_by: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, folder: str, name: str, schema: str, merge: Step, partition_by: str):
         self._folder, self._name, self._merge = folder, name, merge
         self.loads = LoadLog(spark, f"{folder}/{name}_loads", schema, partition_by)
 
     def apply(self, load_id: int, rows: DataFrame) -> None:
         """Add a load and bring the table up to date."""
         touched = self.loads.append(load_id, rows)
-        if self.loads.partition_by is None:
-            write_table(self._merge(self.loads.read()), self._folder, self._name)
-        elif touched:
-            merged = self._merge(self.loads.read(touched))
-            replace_partitions(merged, self._folder, self._name, self.loads.partition_by, touched)
+        merged = self._merge(self.loads.read(touched))
+        replace_partitions(merged, self._folder, self._name, self.loads.partition_by, touched)
 
     def read(self) -> DataFrame:
-        """The table as stored, without its partition column."""
+        """The table as stored."""
         schema = self._merge(self.loads.read(partitions=[])).schema
-        stored = read_table(self.loads.spark, f"{self._folder}/{self._name}", schema)
-        return stored.select(*(name for name in schema.names if name != self.loads.partition_by))
+        return read_table(self.loads.spark, f"{self._folder}/{self._name}", schema).select(*schema.names)
+
 
+class KeyedTable:
+    """One row per key, kept under ``path`` as a snapshot and the ``loads`` since, which reading combines.
+
+    ``combine`` turns rows of ``schema`` into one row of it per key, however they were grouped before. A load
+    writes only its own rows. The snapshot is renewed once the loads since take as much room as it does, so all
+    renewals together cost in proportion to the loads. Two snapshots take turns, and a note names the valid one.
+    """
 
-def partition_values(rows: DataFrame, column: str) -> list:
-    """The distinct values of a partition column, of which a table may have only so many."""
-    values = rows.select(column).distinct().limit(MAX_PARTITIONS + 1).collect()
-    if len(values) > MAX_PARTITIONS:
-        raise ValueError(f"{column} has over {MAX_PARTITIONS} values, too many to partition a table by.")
-    return [value for (value,) in values]
+    def __init__(self, spark: SparkSession, path: str, schema: str, combine: Step):
+        self._spark, self._path, self._combine = spark, path, combine
+        self.loads = LoadLog(spark, f"{path}/loads", schema)
+
+    def apply(self, load_id: int, rows: DataFrame) -> None:
+        """Add a load. One that is older than the snapshot makes it void, until a later load renews it."""
+        snapshot, last_id, pending = self._state()
+        # The newest load stays out of the snapshot, since it is the one that is repeated after a stop.
+        earlier = [other for other in pending if other < load_id]
+        if snapshot and load_id <= last_id:
+            write_note(self._spark, f"{self._path}/_snapshot", "")
+        elif len(earlier) > 1 and self._bytes(f"loads/load_id={n}" for n in earlier) >= self._bytes([snapshot]):
+            renewed = "snapshot_b" if snapshot == "snapshot_a" else "snapshot_a"
+            write_table(self._combined(snapshot, earlier), self._path, renewed)
+            write_note(self._spark, f"{self._path}/_snapshot", f"{renewed} {earlier[-1]}")
+        self.loads.append(load_id, self._combine(rows))
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        snapshot, _, pending = self._state()
+        return self._combined(snapshot, pending)
+
+    def _state(self) -> tuple[str, int, list[int]]:
+        """The name of the valid snapshot, if there is one, the last load in it, and the loads that it lacks."""
+        snapshot, _, last_id = read_note(self._spark, f"{self._path}/_snapshot").partition(" ")
+        pending = [load_id for load_id in self.loads.load_ids() if not snapshot or load_id > int(last_id)]
+        return snapshot, int(last_id or 0), pending
+
+    def _combined(self, snapshot: str, load_ids: list[int]) -> DataFrame:
+        rows = self.loads.read_loads(load_ids)
+        if snapshot:
+            rows = rows.unionByName(read_table(self._spark, f"{self._path}/{snapshot}", self.loads.schema))
+        return self._combine(rows) if snapshot or len(load_ids) > 1 else rows
+
+    def _bytes(self, folders: Iterable[str]) -> int:
+        return sum(stored_bytes(self._spark, f"{self._path}/{folder}") for folder in folders if folder)
 
 
 def replace_partitions(rows: DataFrame, folder: str, name: str, column: str, values: Collection) -> None:
     """Make the rows the whole content of the given partitions of a table, leaving the others untouched."""
-    written = _overwrite_partitions(rows, f"{folder}/{name}", column) if values else []
+    written = _overwrite_partitions(rows, f"{folder}/{name}", column) if values else set()
     # Dynamic overwrite skips a partition that has no rows left, which would keep its old ones.
-    for emptied in set(values) - set(written):
+    for emptied in set(map(str, values)) - written:
         write_table(rows.drop(column).limit(0), f"{folder}/{name}", f"{column}={emptied}")
 
 
-def id_range(tweet_id: Column | str) -> Column:
-    """A partition for a tweet id. Ids rise with time, so a load of recent tweets touches few ranges."""
-    return F.shiftright(tweet_id, 48).cast("int").alias("id_range")
-
+def backfill_loads(rows: DataFrame, arrival: str, loads: int, log: LoadLog) -> Iterator[tuple[int, DataFrame]]:
+    """Cut a whole archive into loads numbered from 0, by equal ranges of the rows' arrival number.
 
-def consecutive_loads(rows: DataFrame, arrival: str, loads: int) -> Iterator[tuple[int, DataFrame]]:
-    """Cut a backfill into numbered loads, by equal ranges of the rows' arrival number. No row is left out."""
+    These replace all that the log holds: any other load that it has recorded comes back without rows.
+    """
     first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-    if first is None:
-        return
-    width = (last - first) // loads + 1
-    for load_id, start in enumerate(range(first, last + 1, width)):
-        yield load_id, rows.where(F.col(arrival).between(start, min(start + width - 1, last)))
+    starts = range(0) if first is None else range(first, last + 1, (last - first) // loads + 1)
+    for load_id in reversed(log.load_ids()):
+        if load_id not in range(len(starts)):
+            yield load_id, rows.limit(0)
+    for load_id, start in enumerate(starts):
+        yield load_id, rows.where(F.col(arrival).between(start, min(start + starts.step - 1, last)))
 
 
-def _overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> list:
+def _overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> set[str]:
     """Replace the partitions that there are rows for, and return their values in the first column."""
     written = Observation()
     writer = rows.observe(written, F.collect_set(columns[0]).alias("values")).write.mode("overwrite")
     writer.option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
-    return written.get["values"]
+    return set(map(str, written.get["values"]))

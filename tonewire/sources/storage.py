@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -99,6 +99,34 @@ def exists(spark: SparkSession, path: str) -> bool:
     return found is not None and len(found) > 0
 
 
+def matching_paths(spark: SparkSession, glob: str) -> list[str]:
+    """The files and folders that a glob names."""
+    file_system, location = _resolve(spark, glob)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under a path that exists."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a file of one line, replacing an earlier one."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, True)) as file:
+        file.write(f"{text}\n".encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """What ``write_note`` wrote, or nothing if the file is missing or was cut off."""
+    if not exists(spark, path):
+        return ""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as file:
+        return bytes(file.readAllBytes()).decode().rpartition("\n")[0]
+
+
 def require_inputs(spark: SparkSession, **paths: str) -> None:
     """Fail before any work is done if an input is missing, naming every missing one."""
     missing = [f"{name} ({path})" for name, path in paths.items() if not exists(spark, path)]

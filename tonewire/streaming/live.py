@@ -1,8 +1,7 @@
 """Stored tables that a Structured Streaming query keeps current.
 
-No row is ever dropped for being late, so there is no watermark to clear Spark's state store. The state
-store therefore holds only aggregates whose size does not follow the volume of the stream. State that does,
-such as one entry per tweet, lives in Parquet tables, to which each batch is added as a numbered load.
+No row is ever dropped for being late, so there is no watermark to clear Spark's state store. All state therefore
+lives in Parquet tables, to which each batch is added as a numbered load.
 """
 
 from __future__ import annotations
@@ -10,15 +9,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tonewire.settings import SHUFFLE_PARTITIONS, session_settings
-from tonewire.sources.loads import MergedTable, Step
-from tonewire.sources.storage import checkpoint, exists, read_table, write_table
-
-# Enough for a small aggregate, which each task has already reduced before the shuffle.
-_STATE_PARTITIONS = 8
+from tonewire.sources.loads import KeyedTable, MergedTable, Step
 
 
 @dataclass(frozen=True)
@@ -28,26 +22,18 @@ class LiveTable:
     Progress is saved beside the table, so a stream that is started again resumes where it stopped.
     """
 
-    spark: SparkSession
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
-    state_partitions: int | None = None
 
     def follow(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep the table current until the returned query is stopped."""
-        return self._start(processingTime=interval)
+        return self.writer.trigger(processingTime=interval).start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived so far, then stop and return the table."""
-        self._start(availableNow=True).awaitTermination()
+        self.writer.trigger(availableNow=True).start().awaitTermination()
         return self.read()
 
-    def _start(self, **trigger) -> StreamingQuery:
-        # A query copies the session's settings as it starts, and opens one state store per shuffle partition.
-        overrides = {SHUFFLE_PARTITIONS: str(self.state_partitions)} if self.state_partitions else {}
-        with session_settings(self.spark, overrides):
-            return self.writer.trigger(**trigger).start()
-
 
 def for_each_batch(
     stream: DataFrame, folder: str, name: str, store: Callable[[int, DataFrame], object]
@@ -60,50 +46,23 @@ def for_each_batch(
     return stream.writeStream.option("checkpointLocation", f"{folder}/{name}_progress").foreachBatch(handle)
 
 
-def keep_merged(
-    stream: DataFrame,
-    folder: str,
-    name: str,
-    prepare: Step,
-    schema: str,
-    merge: Step,
-    partition_by: str | None = None,
-) -> LiveTable:
-    """Keep a ``MergedTable`` current. ``prepare`` turns a batch into a load with the given schema."""
-    table = MergedTable(stream.sparkSession, folder, name, schema, merge, partition_by)
+def keep_by_day(stream: DataFrame, folder: str, name: str, prepare: Step, schema: str, merge: Step) -> LiveTable:
+    """Keep a ``MergedTable`` current. ``prepare`` turns a batch into a load whose schema ends in ``day``."""
+    table = MergedTable(stream.sparkSession, folder, name, schema, merge, "day")
     writer = for_each_batch(stream, folder, name, lambda batch_id, rows: table.apply(batch_id, prepare(rows)))
-    return LiveTable(stream.sparkSession, writer, table.read)
+    return LiveTable(writer, lambda: table.read().drop("day"))
 
 
-def keep_aggregate(
+def keep_by_key(
     stream: DataFrame,
     folder: str,
     name: str,
     prepare: Step,
     schema: str,
     combine: Step,
-    present: Step = lambda totals: totals,
-    row_by_row: bool = True,
+    present: Step = lambda rows: rows,
 ) -> LiveTable:
-    """Keep ``present(combine(prepare(stream)))`` stored, where the combined table is small.
-
-    ``combine`` aggregates rows of ``schema`` into fewer rows of the same schema, and runs as a streaming
-    aggregation. That needs a ``prepare`` that works ``row_by_row``. One that does not, because it joins a
-    very long word list, runs on each batch instead, and the batches' totals are merged from a table.
-    """
-    if not row_by_row:
-        return keep_merged(
-            stream, folder, name, lambda rows: combine(prepare(rows)), schema, lambda rows: present(combine(rows))
-        )
-
-    def store(_batch_id: int, totals: DataFrame) -> None:
-        # The state must be advanced exactly once per batch, however often ``present`` reads it.
-        write_table(present(checkpoint(totals)), folder, name)
-
-    def read() -> DataFrame:
-        spark, path = stream.sparkSession, f"{folder}/{name}"
-        before_any_batch = present(spark.createDataFrame([], schema))
-        return read_table(spark, path, before_any_batch.schema) if exists(spark, path) else before_any_batch
-
-    writer = for_each_batch(combine(prepare(stream)), folder, name, store).outputMode("complete")
-    return LiveTable(stream.sparkSession, writer, read, _STATE_PARTITIONS)
+    """Keep a ``KeyedTable`` current. ``prepare`` turns a batch into a load, and ``present`` shapes what is read."""
+    table = KeyedTable(stream.sparkSession, f"{folder}/{name}", schema, combine)
+    writer = for_each_batch(stream, folder, name, lambda batch_id, rows: table.apply(batch_id, prepare(rows)))
+    return LiveTable(writer, lambda: present(table.read()))

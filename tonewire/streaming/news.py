@@ -17,9 +17,9 @@ from tonewire.operators.lexicon import Lexicon
 from tonewire.operators.tweets import labelled_links
 from tonewire.operators.watchlist import Watchlist
 from tonewire.plans.reports import REPORT_TERMS
-from tonewire.sources.loads import LoadLog
-from tonewire.sources.storage import checkpoint, output_folder
-from tonewire.streaming.live import LiveTable, for_each_batch, keep_aggregate
+from tonewire.sources.loads import KeyedTable, LoadLog
+from tonewire.sources.storage import checkpoint, output_folder, write_table
+from tonewire.streaming.live import LiveTable, for_each_batch, keep_by_key
 
 _LINKS = "url string, created_at timestamp, row_no bigint, polarity string, period bigint"
 _PUBLICATIONS = "url string, published_at timestamp, period bigint"
@@ -29,19 +29,23 @@ _REACTIONS = "url string, published_at timestamp, row_no bigint, polarity string
 def live_idf(responses: DataFrame, watchlist: Watchlist, folder: str) -> LiveTable:
     """``term_idf``: the IDF report over all articles so far, refreshed after each batch."""
 
-    def prepare(rows: DataFrame) -> DataFrame:
-        matches = relevance.match_terms(with_clean_text(flatten_articles(rows)), watchlist, with_total=True)
-        return matches.select("term", F.lit(1).alias("document_frequency"))
-
     def combine(counts: DataFrame) -> DataFrame:
         return counts.groupBy("term").agg(F.sum("document_frequency").alias("document_frequency"))
 
-    def present(counts: DataFrame) -> DataFrame:
+    schema = "term string, document_frequency bigint"
+    totals = KeyedTable(responses.sparkSession, f"{folder}/term_idf_counts", schema, combine)
+
+    def report() -> DataFrame:
+        counts = totals.read()
         statistics = relevance.describe_terms(counts, watchlist, relevance.total_documents(counts))
         return statistics.select("term", "total_documents", "document_frequency", "idf")
 
-    schema = "term string, document_frequency bigint"
-    return keep_aggregate(responses, folder, "term_idf", prepare, schema, combine, present, watchlist.is_inline)
+    def store(batch_id: int, rows: DataFrame) -> None:
+        matches = relevance.match_terms(with_clean_text(flatten_articles(rows)), watchlist, with_total=True)
+        totals.apply(batch_id, matches.select("term", F.lit(1).alias("document_frequency")))
+        write_table(report(), folder, "term_idf")
+
+    return LiveTable(for_each_batch(responses, folder, "term_idf", store), report)
 
 
 def live_top_articles(responses: DataFrame, watchlist: Watchlist, folder: str) -> LiveTable:
@@ -56,9 +60,7 @@ def live_top_articles(responses: DataFrame, watchlist: Watchlist, folder: str) -
         return entrants.groupBy("term").agg(best.alias("best")).select("term", "best.*")
 
     schema = "term string, response_no bigint, pos int, density double, title string"
-    return keep_aggregate(
-        responses, folder, "top_articles", prepare, schema, combine, row_by_row=watchlist.is_inline
-    )
+    return keep_by_key(responses, folder, "top_articles", prepare, schema, combine)
 
 
 def live_article_reactions(
@@ -96,7 +98,7 @@ def live_article_reactions(
         "url", "published_at", F.explode(F.array(period, period + 1)).alias("period")
     )
     both = posts.dropna().unionByName(articles.dropna(), allowMissingColumns=True)
-    return LiveTable(spark, for_each_batch(both, folder, name, store), reactions.read)
+    return LiveTable(for_each_batch(both, folder, name, store), reactions.read)
 
 
 def _soon_after(links: DataFrame, publications: DataFrame, window: int) -> DataFrame:

@@ -20,9 +20,9 @@ from tonewire.operators.sentiment import labelled_posts, score_or_null, score_po
 from tonewire.operators.tweets import labelled_mentions
 from tonewire.operators.watchlist import Watchlist
 from tonewire.sources import feeds
-from tonewire.sources.loads import LoadLog, MergedTable, id_range
-from tonewire.sources.storage import output_folder, read_table, write_table
-from tonewire.streaming.live import LiveTable, for_each_batch, keep_aggregate, keep_merged
+from tonewire.sources.loads import LoadLog, MergedTable
+from tonewire.sources.storage import output_folder
+from tonewire.streaming.live import LiveTable, for_each_batch, keep_by_day, keep_by_key
 
 
 def live_labels(lines: DataFrame, lexicon: Lexicon, folder: str) -> LiveTable:
@@ -37,23 +37,22 @@ def live_labels(lines: DataFrame, lexicon: Lexicon, folder: str) -> LiveTable:
         labels.append(batch_id, labelled_posts(posts, lexicon).select("line_no", "tweet_id", "score", "polarity"))
 
     writer = for_each_batch(lines.select("line_no", "line"), folder, "tweet_sentiment", store)
-    return LiveTable(lines.sparkSession, writer, labels.read)
+    return LiveTable(writer, labels.read)
 
 
 def live_hourly_polarity(tweets: DataFrame, lexicon: Lexicon, folder: str) -> LiveTable:
-    """``hourly_polarity``: polarity counts per hour of writing and language."""
+    """``hourly_polarity``: polarity counts per hour of writing and language. A batch rewrites only its days."""
 
     def prepare(rows: DataFrame) -> DataFrame:
         flags = ((F.col("polarity") == label).cast("bigint").alias(label.lower()) for label in POLARITIES)
-        return labelled_posts(rows, lexicon).select(utc_hour("created_at").alias("hour_start"), "lang", *flags)
+        periods = utc_hour("created_at").alias("hour_start"), utc_day("created_at").alias("day")
+        return combine(labelled_posts(rows, lexicon).select(*periods, "lang", *flags))
 
     def combine(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("hour_start", "lang").agg(*(F.sum(name).alias(name) for name in POLARITY_COLUMNS))
+        return counts.groupBy("hour_start", "lang", "day").agg(*(F.sum(name).alias(name) for name in POLARITY_COLUMNS))
 
-    schema = "hour_start timestamp, lang string, positive bigint, negative bigint, neutral bigint"
-    return keep_aggregate(
-        _dated(tweets, "lang"), folder, "hourly_polarity", prepare, schema, combine, row_by_row=lexicon.is_inline
-    )
+    schema = "hour_start timestamp, lang string, positive bigint, negative bigint, neutral bigint, day date"
+    return keep_by_day(_dated(tweets, "lang"), folder, "hourly_polarity", prepare, schema, combine)
 
 
 def live_current_tweets(tweets: DataFrame, lexicon: Lexicon, folder: str) -> LiveTable:
@@ -61,14 +60,16 @@ def live_current_tweets(tweets: DataFrame, lexicon: Lexicon, folder: str) -> Liv
     columns = ("tweet_id", "row_no", "retweet_count")
 
     def prepare(rows: DataFrame) -> DataFrame:
-        return score_posts(rows, lexicon).select(*columns, score_or_null(), id_range("tweet_id"))
+        return score_posts(rows, lexicon).select(*columns, score_or_null(), F.lit(1).alias("deliveries"))
+
+    def combine(versions: DataFrame) -> DataFrame:
+        return latest(versions, ["tweet_id"], ["row_no"], F.sum("deliveries").alias("deliveries"))
 
-    def merge(deliveries: DataFrame) -> DataFrame:
-        current = latest(deliveries, ["id_range", "tweet_id"], ["row_no"], F.count("*").alias("deliveries"))
-        return current.select(*columns, polarity(F.col("score")).alias("polarity"), "deliveries", "id_range")
+    def present(current: DataFrame) -> DataFrame:
+        return current.select(*columns, polarity(F.col("score")).alias("polarity"), "deliveries")
 
-    schema = "tweet_id bigint, row_no bigint, retweet_count bigint, score bigint, id_range int"
-    return keep_merged(tweets.select(*columns, "text"), folder, "current_tweets", prepare, schema, merge, "id_range")
+    schema = "tweet_id bigint, row_no bigint, retweet_count bigint, score bigint, deliveries bigint"
+    return keep_by_key(tweets.select(*columns, "text"), folder, "current_tweets", prepare, schema, combine, present)
 
 
 def live_term_alerts(
@@ -96,7 +97,7 @@ def live_term_alerts(
         return totals(counts, "window_start", "day").where((size >= min_tweets) & (2 * F.col("negative") > size))
 
     schema = "term string, window_start timestamp, tweet_count bigint, negative bigint, day date"
-    return keep_merged(_dated(tweets), folder, "term_alerts", prepare, schema, merge, "day")
+    return keep_by_day(_dated(tweets), folder, "term_alerts", prepare, schema, merge)
 
 
 def live_hashtag_bursts(tweets: DataFrame, lexicon: Lexicon, folder: str, gap_minutes: int = 30) -> LiveTable:
@@ -105,7 +106,7 @@ def live_hashtag_bursts(tweets: DataFrame, lexicon: Lexicon, folder: str, gap_mi
     Tweets are first summed into slots as long as the gap, which can never hold a break. A hashtag thus has
     one row per slot however hot it is, and a late tweet that fills a slot joins the bursts on both sides.
     Bursts are stored by day, so a batch rewrites only its own days. The few that lie near midnight are
-    joined across days in ``overnight_bursts``.
+    joined across days when the table is read.
     """
     spark, name, gap = tweets.sparkSession, "hashtag_bursts", gap_minutes * MINUTE
     schema = "hashtag string, first_at timestamp, last_at timestamp, tweet_count bigint, score bigint"
@@ -124,15 +125,14 @@ def live_hashtag_bursts(tweets: DataFrame, lexicon: Lexicon, folder: str, gap_mi
             {"day": utc_day(at), "slot": period_number(at, gap), "first_at": at, "last_at": at, "tweet_count": F.lit(1)}
         )
         daily.apply(batch_id, _stretch(singles, "day", "hashtag", "slot"))
-        write_table(_chain(daily.read().where("near_midnight"), ["hashtag"], gap), folder, "overnight_bursts")
 
     def read() -> DataFrame:
-        daytime = daily.read().where(~F.col("near_midnight")).drop("near_midnight")
-        bursts = daytime.unionByName(read_table(spark, f"{folder}/overnight_bursts", schema))
+        daytime = daily.read().where(~F.col("near_midnight")).drop("day", "near_midnight")
+        bursts = daytime.unionByName(_chain(daily.read().where("near_midnight"), ["hashtag"], gap))
         return bursts.withColumn("mean_score", F.col("score") / F.col("tweet_count")).drop("score")
 
     with_a_tag = _dated(tweets).where(F.col("text").contains("#"))
-    return LiveTable(spark, for_each_batch(with_a_tag, folder, name, store), read)
+    return LiveTable(for_each_batch(with_a_tag, folder, name, store), read)
 
 
 @job
