@@ -54,7 +54,7 @@ def test_all_reports_replace_a_stopped_run_and_nothing_else(spark, inputs, tmp_p
         listed = reports.write_all_reports(spark, *inputs.values(), str(output))
 
     assert rows(listed.select("report", "row_count")) == list(zip(reports.REPORTS, [3, 5, 2, 1]))
-    assert "Read 5 tweet records" in caplog.text
+    assert "Read 4 tweet records" in caplog.text
     assert (output / "notes.txt").read_text() == "mine"
     assert records(output / "sentiment_report") == [
         ["tweetNumber", "tweet", "positiveWords", "negativeWords", "polarity"],
@@ -75,11 +75,64 @@ def test_all_reports_replace_a_stopped_run_and_nothing_else(spark, inputs, tmp_p
 
 
 @pytest.mark.parametrize(
-    ("term", "summary"), [("CANADA", (4, 2, 3 / 7, 2, WINNER["title"])), ("Toronto", (4, 0, None, None, None))]
+    ("term", "summary"),
+    [("CANADA", (4, 2, 3 / 7, 2, WINNER["content"], None, WINNER["title"])), ("Toronto", (4, 0, *[None] * 5))],
 )
 def test_the_news_summary_names_the_top_article_if_there_is_one(spark, inputs, tmp_path, term, summary):
     assert rows(reports.write_news_reports(spark, inputs["news"], str(tmp_path), focus_term=term)) == [summary]
     assert len(records(tmp_path / "top_article_report")) == 1 + (summary[1] > 0)
+    assert len(records(tmp_path / "idf_report")) == 1 + len(reports.REPORT_TERMS)
+
+
+def test_the_news_job_parses_each_line_once(spark, inputs, tmp_path, monkeypatch):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            parsed.add(len(batch))
+            yield batch
+
+    def read_and_count(*arguments):
+        lines = read_lines(*arguments)
+        return lines.mapInArrow(count, lines.schema)
+
+    monkeypatch.setattr(feeds, "read_lines", read_and_count)
+    reports.write_news_reports(spark, inputs["news"], str(tmp_path)).collect()
+    assert parsed.value == 3
+
+
+def test_the_command_line_runs_either_job_alone_and_shows_its_summary(spark, inputs, tmp_path, capsys):
+    def run(job: str, *names: str) -> str:
+        paths = (f"--{name}={inputs[name]}" for name in names)
+        assert cli.main(["reports", f"--job={job}", *paths, f"--output={tmp_path}/out"]) == 0
+        return " ".join(capsys.readouterr().out.split())
+
+    assert "records_read | 4" in run("tweets", "tweets", "positive", "negative")
+    tweet_report = set((tmp_path / "out").glob("*/*.csv"))
+    assert {file.parent.name for file in tweet_report} == {"sentiment_report"}
+    shown = run("news", "news")
+    assert f"max_density | {3 / 7} article_number | 2" in shown and WINNER["title"] in shown
+    assert tweet_report < set((tmp_path / "out").glob("*/*.csv"))
+    with pytest.raises(SystemExit):
+        run("both", "news")
+
+
+def test_raw_files_become_tables_and_a_rerun_takes_in_new_files(spark, inputs, tmp_path):
+    feed, output = tmp_path / "feed", f"{tmp_path}/out"
+    feed.mkdir()
+    (feed / "b+é 1%.json").write_text('{"id": 7, "text": "é"}\n\n{"limit": {}}\n', encoding="utf-8")
+    assert cli.main(["ingest", f"--tweets={feed}", f"--news={inputs['news']}", f"--output={output}"]) == 0
+    (feed / "a.json").write_text('{"id": 8\n')
+    account = sorted(rows(ingest.ingest_raw_folders(spark, str(feed), inputs["news"], output)))
+    assert [row[-2:] for row in account[:3]] == [("loaded", 2), ("no_record", 0), ("loaded", 2)]
+    assert [row[1:] for row in account[3:]] == [
+        ("a.json", 1, 1, 8, "malformed", 0),
+        ("b+é 1%.json", 1, 2, 22, "loaded", 1),
+        ("b+é 1%.json", 2, 3, 0, "blank", 0),
+        ("b+é 1%.json", 3, 4, 13, "no_record", 0),
+    ]
+    assert rows(spark.read.parquet(f"{output}/ingested_tweets/outcome=kept").select("tweet_id", "text")) == [(7, "é")]
+    assert spark.read.parquet(f"{output}/line_verdicts").groupBy().sum("line_count").first()[0] == 7
 
 
 def test_word_lists_are_trimmed_and_checked(spark, inputs, tmp_path):

@@ -1,4 +1,4 @@
-"""The command line: write the four CSV reports from files, or run any job on an archive."""
+"""The command line: write the CSV reports from raw files, load such files, or run any job on an archive."""
 
 from __future__ import annotations
 
@@ -12,33 +12,55 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tonewire.catalog import JOBS
 from tonewire.operators.sentiment import CONVENTIONAL_RULES, DEFAULT_RULES
-from tonewire.plans.reports import FOCUS_TERM, REPORT_TERMS, write_all_reports
+from tonewire.plans.ingest import ingest_raw_folders
+from tonewire.plans.reports import FOCUS_TERM, REPORT_TERMS, run_report_jobs
 from tonewire.session import build_session
-from tonewire.sources.storage import write_table
+from tonewire.sources.storage import checkpoint, write_table
+
+# The inputs that each report job needs.
+_INPUTS = {"tweets": ("tweets", "positive", "negative"), "news": ("news",)}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
-    options = _parser().parse_args(arguments)
-    if options.command == "list":
-        for name, function in sorted(JOBS.items()):
-            print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
-        return 0
-
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tonewire").setLevel(logging.INFO)
     try:
-        options.run(build_session(options.master), options).show(truncate=100)
+        run_command(arguments)
     except FileNotFoundError as error:
         print(error, file=sys.stderr)
         return 1
     return 0
 
 
+def run_command(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> DataFrame | None:
+    """Run one command, in the given session or a new one, show its result and return it."""
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.command == "list":
+        for name, function in sorted(JOBS.items()):
+            print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
+        return None
+    if options.command == "reports":
+        needed = (name for job, names in _INPUTS.items() if options.job in (job, "both") for name in names)
+        if missing := [f"--{name}" for name in needed if not getattr(options, name)]:
+            parser.error(f"--job {options.job} needs {', '.join(missing)}")
+    result = options.run(spark or build_session(options.master), options)
+    result.show(**({"truncate": False, "vertical": True} if options.command == "reports" else {"truncate": 100}))
+    return result
+
+
 def _write_reports(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     rules = CONVENTIONAL_RULES if options.conventional else DEFAULT_RULES
-    inputs = (options.tweets, options.news, options.positive, options.negative)
-    return write_all_reports(spark, *inputs, options.output, rules, options.terms, options.focus)
+    tweet_inputs = None if options.job == "news" else (options.tweets, options.positive, options.negative)
+    news_path = None if options.job == "tweets" else options.news
+    summary = run_report_jobs(spark, options.output, tweet_inputs, news_path, rules, options.terms, options.focus)
+    return checkpoint(summary)
+
+
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    lines = ingest_raw_folders(spark, options.tweets, options.news, options.output)
+    return lines.groupBy("feed", "outcome").count().orderBy("feed", "outcome")
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -60,17 +82,24 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
 
-    reports = commands.add_parser("reports", help="write the four CSV reports from raw files")
-    reports.add_argument("--tweets", required=True, help="JSON-lines tweets: a file, folder or glob")
-    reports.add_argument("--news", required=True, help="JSON-lines news responses: a file, folder or glob")
-    reports.add_argument("--positive", required=True, help="positive words, one per line")
-    reports.add_argument("--negative", required=True, help="negative words, one per line")
+    reports = commands.add_parser("reports", help="write the CSV reports from raw files")
+    reports.add_argument("--job", choices=[*_INPUTS, "both"], default="both", help="the job to run")
+    reports.add_argument("--tweets", help="JSON-lines tweets: a file, folder or glob")
+    reports.add_argument("--news", help="JSON-lines news responses: a file, folder or glob")
+    reports.add_argument("--positive", help="positive words, one per line")
+    reports.add_argument("--negative", help="negative words, one per line")
     reports.add_argument("--output", required=True, help="folder in which each report gets a folder")
     reports.add_argument("--terms", nargs="+", type=_term, default=REPORT_TERMS, help="terms of the IDF report")
     reports.add_argument("--focus", type=_term, default=FOCUS_TERM, help="term of the other two news reports")
     reports.add_argument("--conventional", action="store_true", help="drop links, fold case and count repeats")
     reports.set_defaults(run=_write_reports)
 
+    ingest = commands.add_parser("ingest", help="load raw files into numbered lines and typed tables")
+    ingest.add_argument("--tweets", required=True, help="JSON-lines tweets: a file, folder or glob")
+    ingest.add_argument("--news", required=True, help="JSON-lines news responses: a file, folder or glob")
+    ingest.add_argument("--output", required=True, help="folder for the tables")
+    ingest.set_defaults(run=_ingest)
+
     run = commands.add_parser("run", help="run a job on an archive of Parquet tables")
     run.add_argument("job", choices=sorted(JOBS), metavar="job", help="a name from 'tonewire list'")
     run.add_argument("--data", required=True, help="the archive folder")

@@ -59,7 +59,11 @@ def term_statistics(
 
     ``extra`` aggregates are computed over each term's matching documents.
     """
-    matches = match_terms(docs, watchlist, whole_words, with_total=True)
+    return match_statistics(match_terms(docs, watchlist, whole_words, with_total=True), watchlist, *extra, exact=exact)
+
+
+def match_statistics(matches: DataFrame, watchlist: Watchlist, *extra: Column, exact: bool = False) -> DataFrame:
+    """``term_statistics`` from the rows of ``match_terms`` with their total. Other terms' rows are ignored."""
     # The list's own rows join the aggregation uncounted, which gives a term without a match its row.
     pooled = matches.unionByName(watchlist.entries, allowMissingColumns=True)
     counts = checkpoint(
@@ -67,7 +71,7 @@ def term_statistics(
             F.min("term_pos").alias("term_pos"), F.count_if(F.isnull("term_pos")).alias("document_frequency"), *extra
         )
     )
-    return _with_rarity(counts.where(F.col("term") != EVERY_DOCUMENT), total_documents(counts), exact)
+    return _with_rarity(counts.where(F.col("term_pos").isNotNull()), total_documents(counts), exact)
 
 
 def total_documents(counts: DataFrame) -> Column:

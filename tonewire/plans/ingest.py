@@ -9,14 +9,60 @@ from pyspark.sql import functions as F
 
 from tonewire.archive import Archive
 from tonewire.catalog import job
-from tonewire.functions.text import has_tokens
+from tonewire.functions.text import has_tokens, is_blank
 from tonewire.operators.articles import ARTICLE_KEY, TEXT_FIELDS, flatten_articles
+from tonewire.operators.joins import lookup
 from tonewire.operators.lexicon import Lexicon
 from tonewire.operators.ordering import number_rows
 from tonewire.operators.sentiment import DEFAULT_RULES, is_usable
 from tonewire.sources import feeds
-from tonewire.sources.files import read_csv, write_csv
-from tonewire.sources.storage import output_folder, require_inputs, write_table
+from tonewire.sources.files import read_csv, read_lines, write_csv
+from tonewire.sources.storage import output_folder, require_inputs, stage, write_table
+
+
+def ingest_raw_folders(spark: SparkSession, tweets_path: str, news_path: str, output_dir: str) -> DataFrame:
+    """The whole intake of two folders of JSON-lines files, with an account of what became of every line.
+
+    ``output_dir`` gets the archive tables ``tweet_lines`` and ``news_lines``, the ``line_verdicts`` of
+    ``validate_input_files``, and the tables of ``ingest_tweet_files`` and ``ingest_news_files``. A rerun replaces
+    them all. Each line is returned with its numbers in its file and feed, its length, its ``outcome`` (blank,
+    malformed, no_record or loaded) and its ``stored_rows``, both taken from the tables as written.
+    """
+    require_inputs(spark, tweets=tweets_path, news=news_path)
+    lines = [
+        write_table(numbered_lines(spark, path), output_dir, f"{table}.parquet").withColumn("feed", F.lit(feed))
+        for feed, table, path in (("tweets", "tweet_lines", tweets_path), ("news", "news_lines", news_path))
+    ]
+    write_table(validate_input_files(spark, output_dir), output_dir, "line_verdicts")
+    loaded = [ingest(spark, output_dir, output_dir) for ingest in (ingest_tweet_files, ingest_news_files)]
+
+    def account(numbered: DataFrame, stored: DataFrame, set_aside: str) -> DataFrame:
+        reasons = spark.read.schema("line_no bigint, reason string").parquet(f"{output_dir}/{set_aside}")
+        fates = reasons.select("line_no", "reason").dropna().unionByName(stored.groupBy("line_no").count(), True)
+        reason = F.col("reason")
+        outcome = F.when(reason.isNull(), "loaded").when(reason.isin("blank", "malformed"), reason)
+        measured = numbered.withColumn("line_length", F.length("line").cast("bigint"))
+        return measured.join(fates, "line_no", "left").select(
+            "feed",
+            "file_name",
+            "file_line",
+            F.col("line_no").alias("feed_line"),
+            "line_length",
+            outcome.otherwise("no_record").alias("outcome"),
+            F.coalesce("count", F.lit(0)).alias("stored_rows"),
+        )
+
+    return reduce(DataFrame.union, map(account, lines, loaded, ("ingested_tweets", "set_aside_news")))
+
+
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(line_no, file_name, line, file_line)`` of text files. Both numbers count from 1, in file name order."""
+    # The reader gives the path as a URI, in which a plus sign stands for itself.
+    name = F.url_decode(F.replace(F.substring_index("position.file", "/", -1), F.lit("+"), F.lit("%2B")))
+    lines = stage(read_lines(spark, path).withColumn("file_name", name)).orderBy("file_name", "position")
+    numbered = number_rows(lines.select("position.file", "file_name", "line"), "line_no")
+    firsts = stage(numbered.groupBy("file").agg(F.min("line_no").alias("first")))
+    return lookup(numbered, firsts, "file").selectExpr("line_no", "file_name", "line", "line_no - first + 1 file_line")
 
 
 @job
@@ -123,12 +169,15 @@ def validate_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def corpus_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the tweet records and the articles of each input before any filter, to reconcile reports with."""
+    """Count the tweet records and the articles of each input before any filter, to reconcile reports with.
+
+    A damaged line is a record, but a blank one is not.
+    """
     archive = Archive(spark, data_dir)
     responses = feeds.parse_lines(archive.table("news_lines"), feeds.NEWS_TEXT_SCHEMA).select("record.articles")
     inputs = {
         "tweets": archive.tweets(),
-        "tweet_lines": archive.table("tweet_lines"),
+        "tweet_lines": archive.table("tweet_lines").where(~is_blank("line")),
         "news_responses": archive.articles("published_at"),
         "news_lines": flatten_articles(responses),
     }

@@ -10,19 +10,23 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonewire.functions.text import word_count
 from tonewire.operators.articles import TEXT_FIELDS, flatten_articles, with_clean_text
+from tonewire.operators.joins import lookup
 from tonewire.operators.lexicon import Lexicon
 from tonewire.operators.ordering import number_rows
-from tonewire.operators.relevance import postings, term_statistics
+from tonewire.operators.relevance import match_statistics, match_terms, postings, term_frequency
 from tonewire.operators.sentiment import DEFAULT_RULES, Rules, is_usable, score_posts
-from tonewire.operators.watchlist import Watchlist
+from tonewire.operators.watchlist import Watchlist, clean_term
 from tonewire.sources.feeds import read_news, read_posts
 from tonewire.sources.files import in_one_file, read_csv, write_csv
-from tonewire.sources.storage import checkpoint, require_inputs, stage
+from tonewire.sources.storage import checkpoint, exists, require_inputs, stage
 
 log = logging.getLogger(__name__)
 
@@ -33,40 +37,58 @@ FOCUS_TERM = "Canada"
 REPORTS = ("sentiment_report", "idf_report", "frequency_report", "top_article_report")
 SENTIMENT, IDF, FREQUENCY, TOP_ARTICLE = REPORTS
 
+# What to add to the counts of each file block, and how many such rows may be broadcast.
+_SHIFTS = pa.schema({"block": pa.struct({"file": pa.string(), "block": pa.int64()}), "shift": pa.int64()})
+_FEW_BLOCKS = 100_000
+
 
 @dataclass(frozen=True)
 class SentimentReport:
-    """The report's rows, and the number of input records before any was filtered out."""
+    """The report's rows, and the number of input records, damaged ones too, before any was filtered out."""
 
     rows: DataFrame
     records_read: int
 
 
-def sentiment_report(
-    posts: DataFrame, lexicon: Lexicon, rules: Rules = DEFAULT_RULES, order_by: str = "position"
-) -> SentimentReport:
-    """List the usable posts in input order, with their words, their mood words and their polarity.
+def sentiment_report(posts: DataFrame, lexicon: Lexicon, rules: Rules = DEFAULT_RULES) -> SentimentReport:
+    """List the usable rows of ``read_posts`` in input order, with their words, mood words and polarity.
 
-    A post without tokens stays as a row of nulls and takes no number.
+    A post without tokens stays as a row of nulls and takes no number. Posts are counted as each block of a file
+    is read, so one collected row per block turns those counts into numbers.
     """
+    # The id advances only when it is evaluated, that is, for the posts that take a number.
+    counter = F.when(is_usable() & F.col("polarity").isNotNull(), F.monotonically_increasing_id())
     scored = stage(
         score_posts(posts, lexicon, rules).select(
-            order_by,
+            F.struct("position.file", "position.block").alias("block"),
+            "position.row",
             is_usable().alias("usable"),
+            counter.alias("counter"),
             _word_set("tokens", " ").alias("tweet"),
             F.concat(F.lit("["), _word_set("positive_words", ", "), F.lit("]")).alias("positiveWords"),
             F.concat(F.lit("["), _word_set("negative_words", ", "), F.lit("]")).alias("negativeWords"),
             "polarity",
         )
     )
-    ordered = scored.where("usable").orderBy(order_by).drop(order_by, "usable")
-    numbered = number_rows(ordered, "tweetNumber", where=F.col("polarity").isNotNull())
-    return SentimentReport(numbered.select("tweetNumber", *ordered.columns), scored.count())
-
-
-def idf_report(articles: DataFrame, watchlist: Watchlist) -> DataFrame:
-    """Document frequency and IDF of each term, in the order of the list and in one partition."""
-    statistics = term_statistics(with_clean_text(articles), watchlist)
+    sizes = F.count("*").alias("records"), F.count("counter").alias("numbered"), F.min("counter").alias("first")
+    blocks = sorted(scored.groupBy("block").agg(*sizes).collect())
+    starts = accumulate((block.numbered for block in blocks), initial=1)
+    shifts = {
+        "block": [block.block.asDict() for block in blocks],
+        "shift": [start - (block.first or 0) for start, block in zip(starts, blocks)],
+    }
+    shifts = posts.sparkSession.createDataFrame(pa.table(shifts, _SHIFTS))
+    ordered = lookup(scored.where("usable"), shifts, "block", small=len(blocks) <= _FEW_BLOCKS).orderBy("block", "row")
+    rows = ordered.selectExpr("counter + shift AS tweetNumber", "tweet", "positiveWords", "negativeWords", "polarity")
+    return SentimentReport(rows, sum(block.records for block in blocks))
+
+
+def idf_report(matches: DataFrame, watchlist: Watchlist) -> DataFrame:
+    """Document frequency and IDF of each term, in the order of the list and in one partition.
+
+    ``matches`` are the rows of ``match_terms`` with their total.
+    """
+    statistics = match_statistics(matches, watchlist)
     return in_one_file(statistics, ["term_pos"]).select(
         F.col("total_documents").alias("totalDocuments"),
         F.col("term").alias("searchQuery"),
@@ -115,7 +137,8 @@ def write_idf_report(
     spark: SparkSession, news_path: str, output_dir: str, terms: Sequence[str] = REPORT_TERMS
 ) -> DataFrame:
     """Measure the terms in JSON-lines news files and write the IDF report as one file."""
-    rows = idf_report(_read_articles(spark, news_path), Watchlist.from_terms(spark, terms))
+    articles, watchlist = with_clean_text(_read_articles(spark, news_path)), Watchlist.from_terms(spark, terms)
+    rows = idf_report(match_terms(articles, watchlist, with_total=True), watchlist)
     return read_csv(spark, write_csv(rows, output_dir, IDF), rows.schema)
 
 
@@ -148,10 +171,19 @@ def write_news_reports(
     """The news job: write the IDF, frequency and top-article reports and return a one-row summary.
 
     The summary has ``total_documents`` and ``matching_documents``, and of the top article its
-    ``max_density``, its ``article_number`` in the frequency report and its ``title``.
+    ``max_density``, its ``article_number`` in the frequency report and its text fields. The files are
+    parsed once, into a table of matches from which all three reports are made.
     """
-    statistics = write_idf_report(spark, news_path, output_dir, terms)
-    matches = stage(articles_naming(_read_articles(spark, news_path), focus_term))
+    articles, watchlist = with_clean_text(_read_articles(spark, news_path)), Watchlist.from_terms(spark, terms)
+    is_focus = F.col("term") == clean_term(F.lit(focus_term))
+    counts = term_frequency().alias("frequency"), word_count("clean").alias("total_words")
+    details = F.when(is_focus, F.struct("position", "pos", *counts, *TEXT_FIELDS)).alias("article")
+    found = match_terms(articles, Watchlist.from_terms(spark, [*terms, focus_term]), with_total=True)
+    found = stage(found.select("term", details))
+
+    statistics = idf_report(found.select("term"), watchlist)
+    write_csv(statistics, output_dir, IDF)
+    matches = found.where(is_focus).select("article.*").withColumn("density", F.try_divide("frequency", "total_words"))
     write_csv(frequency_report(matches), output_dir, FREQUENCY)
     top = densest_article(matches)
     write_csv(top.select(*TEXT_FIELDS), output_dir, TOP_ARTICLE)
@@ -166,8 +198,8 @@ def write_news_reports(
     return summary.select(
         statistics.agg(F.max("totalDocuments")).scalar().alias("total_documents"),
         *summary.columns,
-        top.select("title").scalar().alias("title"),
-    )
+        top.select(F.struct(*TEXT_FIELDS)).scalar().alias("top"),
+    ).select("total_documents", *summary.columns, "top.*")
 
 
 def write_all_reports(
@@ -190,6 +222,40 @@ def write_all_reports(
     return reduce(DataFrame.unionByName, (_describe(spark, output_dir, report) for report in REPORTS))
 
 
+def run_report_jobs(
+    spark: SparkSession,
+    output_dir: str,
+    tweet_inputs: tuple[str, str, str] | None = None,
+    news_path: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    terms: Sequence[str] = REPORT_TERMS,
+    focus_term: str = FOCUS_TERM,
+) -> DataFrame:
+    """Run the tweet job, the news job or both, as inputs are given, and return a row that sums up each run.
+
+    ``tweet_inputs`` are the paths of the tweets, the positive words and the negative words. A row has ``job``,
+    ``reports_written`` and ``records_read``, and for the news the top article's density, number and text fields.
+    """
+    paths = dict(zip(("tweets", "positive_words", "negative_words"), tweet_inputs or ()))
+    if not paths and not news_path:
+        raise ValueError("Give the inputs of at least one job.")
+    require_inputs(spark, **({"news": news_path} if news_path else {}), **paths)
+
+    def heading(job: str, reports: Sequence[str], records: Column) -> tuple[Column, ...]:
+        written = F.lit(sum(exists(spark, f"{output_dir}/{report}") for report in reports))
+        return F.lit(job).alias("job"), written.alias("reports_written"), records.cast("bigint").alias("records_read")
+
+    summaries = []
+    if tweet_inputs:
+        report = write_sentiment_report(spark, *tweet_inputs, output_dir, rules)
+        summaries.append(spark.range(1).select(*heading("tweets", [SENTIMENT], F.lit(report.records_read))))
+    if news_path:
+        summary = write_news_reports(spark, news_path, output_dir, terms, focus_term)
+        news = heading("news", [IDF, FREQUENCY, TOP_ARTICLE], F.col("total_documents"))
+        summaries.append(summary.select(*news, "max_density", "article_number", *TEXT_FIELDS))
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), summaries)
+
+
 def _read_articles(spark: SparkSession, news_path: str) -> DataFrame:
     require_inputs(spark, news=news_path)
     return flatten_articles(read_news(spark, news_path))

@@ -63,8 +63,9 @@ def news_time(text: Column | str) -> Column:
 
 
 def read_posts(spark: SparkSession, path: str) -> DataFrame:
-    """Read tweet files as ``(position, text)``, one row per line. An unreadable line has null text."""
-    return parse_lines(read_lines(spark, path), "text: string").select("position", "record.text")
+    """Read tweet files as ``(position, text)``, one row per line that is not blank. A damaged one has null text."""
+    records = read_lines(spark, path).where(~is_blank("line"))
+    return parse_lines(records, "text: string").select("position", "record.text")
 
 
 def read_news(spark: SparkSession, path: str) -> DataFrame:
