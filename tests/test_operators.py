@@ -14,6 +14,7 @@ from tonewire import settings
 from tonewire.operators import graphs, joins, ordering
 from tonewire.operators.count_min import CountMin
 from tonewire.settings import session_settings
+from tonewire.sources.storage import checkpoint
 
 
 @pytest.fixture
@@ -94,6 +95,25 @@ def test_components_of_paths_in_random_order(spark):
     assert found == {node: min(path) for path in paths for node in path if node != min(path)}
 
 
+def test_both_joins_of_a_contraction_spread_the_edges_of_a_star(spark, many_partitions, monkeypatch):
+    largest = []
+
+    def measured_lookup(*arguments):
+        joined = joins.lookup(*arguments)
+        largest.append(max(Counter(rows(joined.select(F.spark_partition_id()))).values()))
+        return joined
+
+    monkeypatch.setattr(graphs, "lookup", measured_lookup)
+    star = checkpoint(spark.range(1, 30_001).selectExpr("id AS high", "0L AS low"))
+    graphs.contract_edges(star, star.toDF("node", "root"))
+    assert len(largest) == 2 and max(largest) < 30_000 / 4
+
+
+def test_a_short_list_with_a_huge_entry_is_not_sent_to_the_tasks(spark):
+    assert joins.rows_if_few(spark.range(2)) == [(0,), (1,)]
+    assert joins.rows_if_few(spark.range(2).select(F.repeat(F.lit("x"), 20_000).alias("word"))) is None
+
+
 def test_merged_sketches_equal_one_sketch_and_never_undercount(spark):
     sketch = CountMin(width=64, depth=3)
     items = spark.range(3000).select("id", F.expr("string(id % 500)").alias("item"))

@@ -24,16 +24,19 @@ _PIECES_PER_PARTITION = 32
 
 
 def rows_if_few(table: DataFrame) -> list[Row] | None:
-    """All rows of a word list that is short enough to travel with the tasks, otherwise None."""
+    """All rows of a word list that is short enough to travel with the tasks, otherwise None.
+
+    The list may have only so many rows, and each only its share of the broadcast limit.
+    """
     limit = settings.inline_entries(table.sparkSession)
-    rows = table.coalesce(1).limit(limit + 1).collect()
-    return rows if len(rows) <= limit else None
+    is_short = _row_size(table) * limit <= settings.broadcast_bytes(table.sparkSession)
+    rows = [row for (row,) in table.coalesce(1).limit(limit + 1).select(F.when(is_short, F.struct("*"))).collect()]
+    return rows if len(rows) <= limit and None not in rows else None
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether the table is within the broadcast limit."""
-    row_size = sum((_size(F.col(field.name), field.dataType) for field in table.schema), F.lit(16))
-    (size,) = table.agg(F.sum(row_size)).first()
+    (size,) = table.agg(F.sum(_row_size(table))).first()
     return (size or 0) <= settings.broadcast_bytes(table.sparkSession)
 
 
@@ -44,7 +47,8 @@ def lookup(
 
     A table that measures small is broadcast; otherwise the hot keys are salted. Both checks read their
     input, so pass a stored or checkpointed table, and ``small`` if its size has been measured before.
-    ``how`` is an inner, left, semi or anti join.
+    ``how`` is an inner, left, semi or anti join. Equal rows get the same salt, so keep a column in ``facts``
+    that tells the rows of a key apart.
     """
     if fits_broadcast(table) if small is None else small:
         return facts.join(F.broadcast(table), on, how)
@@ -124,6 +128,10 @@ class _Salting:
         return scattered.join(copies.hint("merge"), [self.on, "_salt"], how).drop("_salt")
 
 
+def _row_size(table: DataFrame) -> Column:
+    return sum((_size(F.col(field.name), field.dataType) for field in table.schema), F.lit(16))
+
+
 def _size(value: Column, data_type: DataType) -> Column:
     """About how many bytes a value takes in a row."""
     slot = F.lit(8).cast("bigint")

@@ -181,12 +181,16 @@ def score_phrases(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
 def score_as_of(rows: DataFrame, lexicon: Lexicon, edits: DataFrame, key: str, at: str) -> DataFrame:
     """Count each row's distinct ``tokens`` by the lexicon as it stood at the row's time ``at``.
 
-    Returns ``(key, positive_count, negative_count)``. A row's matches are summed again in the task that
-    split them, so only the key and two counts are shuffled.
+    Returns ``(key, positive_count, negative_count)``. A token meets one row with all periods of its word, so the
+    join adds no rows, and the matches are summed again in the task that split them.
     """
     tokens = rows.select(key, at, F.explode_outer(F.array_distinct("tokens")).alias("word"))
-    periods = lookup(tokens, checkpoint(lexicon.validity(edits)), "word", "left")
-    has_begun = F.col("valid_from").isNull() | (F.col("valid_from") <= F.col(at))
-    has_ended = F.col("valid_until").isNotNull() & (F.col("valid_until") <= F.col(at))
-    counts = (F.count_if((F.col("side") == s) & has_begun & ~has_ended).alias(f"{s}_count") for s in SIDES)
-    return periods.groupBy(key).agg(*counts)
+    periods = F.collect_list(F.struct("side", "valid_from", "valid_until")).alias("periods")
+    histories = checkpoint(lexicon.validity(edits).groupBy("word").agg(periods))
+
+    def is_current(period: Column) -> Column:
+        has_begun = period["valid_from"].isNull() | (period["valid_from"] <= F.col(at))
+        return has_begun & (period["valid_until"].isNull() | (F.col(at) < period["valid_until"]))
+
+    matched = lookup(tokens, histories, "word", "left").withColumn("sides", F.filter("periods", is_current)["side"])
+    return matched.groupBy(key).agg(*(F.count_if(F.array_contains("sides", s)).alias(f"{s}_count") for s in SIDES))
