@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tonewire.archive import Archive
 from tonewire.catalog import job
 from tonewire.functions.arrays import span
-from tonewire.functions.scores import POLARITY_COLUMNS, polarity_counts
+from tonewire.functions.scores import POLARITY_COLUMNS, comparable, polarity_counts
 from tonewire.functions.text import normalize_text
-from tonewire.functions.time import HOUR, utc_day
+from tonewire.functions.time import HOUR, period_number, utc_day
 from tonewire.operators.articles import TEXT_FIELDS, article_words, current_articles, with_clean_text
 from tonewire.operators.joins import lookup
 from tonewire.operators.lexicon import SIDES
@@ -103,6 +103,52 @@ def term_news_vs_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumns(shares).where(F.col("term") != EVERY_DOCUMENT)
 
 
+@job
+def news_tweet_lead_lag(spark: SparkSession, data_dir: str, max_lag: int = 24) -> DataFrame:
+    """Whether the news leads the tweets on each watched term: the correlation of their hourly counts at each lag.
+
+    At a positive lag the tweets come later. Every hour from the first to the last of both feeds counts, but an
+    hour without a mention adds nothing to any sum and needs no row. A constant side has no correlation.
+    """
+    archive = Archive(spark, data_dir)
+    articles = with_clean_text(archive.articles("published_at", *TEXT_FIELDS))
+    news = articles.select(F.lit(1), period_number("published_at", HOUR), "clean")
+    tweets = archive.tweets().select(F.lit(-1), period_number("created_at", HOUR), normalize_text("text"))
+    texts = news.union(tweets).toDF("side", "hour", "clean").dropna(subset=["hour"])
+    by_hour = match_terms(texts, archive.watchlist(), with_total=True).groupBy("term", "side", "hour")
+    hourly = checkpoint(by_hour.agg(F.count("*").cast("decimal(14, 0)").alias("n")))
+    first, last = (hour or 0 for hour in hourly.agg(F.min("hour"), F.max("hour")).first())
+    hourly = hourly.where(F.col("term") != EVERY_DOCUMENT)
+
+    # An hour's partner lies side * lag later, so only its nearness to the ends of the span decides if it counts.
+    hour, lag, n = F.col("hour"), F.col("lag_hours"), F.col("n")
+    room = F.greatest(first - hour, F.lit(-max_lag)).alias("back"), F.least(last - hour, F.lit(max_lag)).alias("on")
+    pooled = hourly.groupBy("term", "side", *room).agg(F.sum(n).alias("sum"), F.sum(n * n).alias("squares"))
+    is_paired = (F.col("side") * lag).between(F.col("back"), F.col("on")).cast("int")
+    moments = (
+        F.sum(F.when(F.col("side") == side, is_paired * F.col(moment))).alias(f"{feed}_{moment}")
+        for feed, side in (("news", 1), ("tweet", -1))
+        for moment in ("sum", "squares")
+    )
+    lags = F.explode(F.sequence(F.lit(-max_lag), F.lit(max_lag)))
+    sums = pooled.withColumn("lag_hours", lags).groupBy("term", "lag_hours").agg(*moments).dropna()
+
+    # Partners lie in the same or a neighbouring block of hours.
+    block = F.floor(hour / (max_lag + 1))
+    leading = hourly.where("side = 1").withColumn("block", F.explode(F.sequence(block - 1, block + 1)))
+    following = hourly.where("side = -1").select("term", block.alias("block"), hour.alias("later"), n.alias("m"))
+    pairs = leading.join(following, ["term", "block"]).withColumn("lag_hours", (F.col("later") - hour).cast("int"))
+    products = pairs.where(F.abs(lag) <= max_lag).groupBy("term", "lag_hours").agg(F.expr("sum(n * m) AS products"))
+
+    hours = last - first + 1 - F.abs(lag)
+    covariance = hours * F.coalesce("products", F.lit(0)) - F.expr("news_sum * tweet_sum")
+    news_spread, tweet_spread = (
+        F.sqrt(hours * F.col(f"{feed}_squares") - F.expr(f"{feed}_sum * {feed}_sum")) for feed in ("news", "tweet")
+    )
+    correlation = comparable(F.try_divide(covariance.cast("double"), news_spread * tweet_spread))
+    return sums.join(products, ["term", "lag_hours"], "left").select("term", lag, correlation.alias("correlation"))
+
+
 @job
 def linked_article_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How readers react to each article: the polarity of the tweets that link to it."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tonewire.archive import Archive
@@ -10,6 +10,7 @@ from tonewire.catalog import job
 from tonewire.functions.scores import POLARITY_COLUMNS, comparable, polarity_counts
 from tonewire.functions.text import hashtags
 from tonewire.functions.time import HOUR, period_number, utc_day, utc_hour
+from tonewire.operators.joins import lookup
 from tonewire.operators.ordering import count_changes, top_per_group, trailing_sums
 from tonewire.operators.sentiment import score_posts
 from tonewire.operators.tweets import current_tweets
@@ -31,6 +32,35 @@ def daily_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def sentiment_shift_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each day's change in mean score by the ``contribution`` of every word that is on just one list.
+
+    A word contributes its sign times the change in the share of tweets that hold it, so a day's contributions
+    add up to its change. A day is explained only if it and the day before have labelled tweets.
+    """
+
+    def signed(held: Column, sign: int) -> Column:
+        return F.transform(held, lambda word: F.struct(word.alias("word"), F.lit(sign).alias("word_sign")))
+
+    # Every tweet also holds an empty word without a sign, which counts the tweets in the same pass.
+    held = F.concat(
+        signed(F.array_except("positive_words", "negative_words"), 1),
+        signed(F.array_except("negative_words", "positive_words"), -1),
+        signed(F.array(F.lit("")), 0),
+    )
+    uses = _dated(Archive(spark, data_dir)).select("tweet_day", F.inline(held))
+    daily = uses.groupBy(*uses.columns).count().withColumn("days_on", F.explode(F.lit([0, 1])))
+    today, before = (F.sum(F.when(F.col("days_on") == days, F.col("count")).otherwise(0)) for days in (0, 1))
+    by_day = daily.groupBy(F.date_add("tweet_day", "days_on").alias("tweet_day"), "word", "word_sign")
+    paired = checkpoint(by_day.agg(today.alias("tweet_count"), before.alias("previous_count")))
+
+    days = paired.where("word_sign = 0 AND tweet_count > 0 AND previous_count > 0")
+    sizes = days.selectExpr("tweet_day", "tweet_count AS size", "previous_count AS previous_size")
+    contribution = F.expr("word_sign * (tweet_count / size - previous_count / previous_size)").alias("contribution")
+    return lookup(paired.where("word_sign != 0"), sizes, "tweet_day").select(*paired.columns, contribution)
+
+
 @job
 def negative_spikes(
     spark: SparkSession, data_dir: str, baseline_hours: int = 168, deviations: float = 3.0
