@@ -51,12 +51,13 @@ def test_every_linked_pair_meets_in_a_list(similarity):
     _, places = arrays.distinct(keys)
     entries = signatures.entries(np.stack([np.bincount(places, column)[places] for column in weights.T], axis=1))
     met = entries.filter(entries["probes"]).join(entries.filter(entries["indexed"]), "list", right_suffix="2")
-    pairs = met.filter(np.asarray(met["slack"]) >= np.asarray(met["slack2"])).select(["bundle", "bundle2"]).to_pylist()
+    pairs = met.filter(np.asarray(met["spare"]) >= -np.asarray(met["slack2"])).select(["bundle", "bundle2"]).to_pylist()
     assert set() < links(sets, similarity) <= {tuple(sorted(pair.values())) for pair in pairs}
 
 
-@pytest.mark.parametrize("size, similarity", [(5, 0.75), (1, 0.8)])
-def test_groups_equal_those_of_all_pairs(spark, size, similarity):
+@pytest.mark.parametrize("size, similarity, bundle_tokens", [(5, 0.75, 1 << 16), (1, 0.8, 20)])
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, size, similarity, bundle_tokens):
+    monkeypatch.setattr(jaccard, "_BUNDLE_TOKENS", bundle_tokens)
     draws, texts = random.Random(size), []
     for words in (3, 6, 9, 20, 36, 70, 130, 400):
         original = chained = prose(draws, words)

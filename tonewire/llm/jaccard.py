@@ -20,22 +20,27 @@ from pyspark.sql import functions as F
 
 from tonewire.llm import arrays
 from tonewire.llm.blocks import Answers, block_count, block_of, with_totals
-from tonewire.llm.pigeonhole import Signatures, Threshold, any_link
+from tonewire.llm.pigeonhole import Bundle, Signatures, Threshold
 from tonewire.llm.words import Words, distinct_per_text, shingles
 from tonewire.operators.graphs import connected_components
 from tonewire.operators.joins import lookup
 from tonewire.sources.storage import scratch, stage
 
-# A node's id holds its block in the high half and its place in the block in the low half.
 _NODES = "node bigint, digest binary, size bigint, slack bigint, tokens binary"
 _ENTRIES = """
-    list bigint, part bigint, group bigint, bundle bigint, sets bigint, slack bigint, least_slack bigint,
+    list bigint, part bigint, group bigint, bundle bigint, sets bigint, slack bigint, spare bigint,
     probes boolean, indexed boolean
 """
 
 # A bundle holds about this many tokens, where even a small set counts as the second number.
 _BUNDLE_TOKENS, _LEAST_SET_TOKENS = 1 << 16, 1 << 8
 
+# A node's id ends in its place in its block. A bundle's id ends in its seat in a crate of bundles of one group.
+_PLACE_BITS, _SEATS = 28, 64
+
+# A bundle with more visitors than this is copied to further tasks.
+_VISITORS_PER_TASK = 256
+
 
 def similarity_groups(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.75) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``(doc_id, text)`` documents.
@@ -119,7 +124,7 @@ def _nodes(docs: DataFrame, blocks: int, shingle_words: int, threshold: Threshol
         places = np.arange(len(texts))
         return pa.table(
             {
-                "node": table["block"][0].as_py() << 32 | places,
+                "node": table["block"][0].as_py() << _PLACE_BITS | places,
                 "digest": [hashlib.sha256(text).digest() for text in texts.to_pylist()],
                 "size": sizes,
                 "slack": threshold.slack(sizes, shared),
@@ -146,7 +151,7 @@ def _connect(sets: DataFrame, blocks: int, threshold: Threshold, keep: Callable[
         in_blocks = bundled.select("*", block_of(blocks, "bundle"))
         return keep(with_totals(in_blocks, blocks, weigh, file, _ENTRIES, np.uint64))
 
-    bundled = sets.withColumns({"group": F.col("node"), "bundle": F.col("node")})
+    bundled = sets.withColumns({"group": F.col("node"), "bundle": F.col("node") * _SEATS})
     entries = filed(bundled)
     affordable, lists = entries.count(), _open_lists(entries)
     groups = bundled.select("node", F.col("group").alias("component")).limit(0)
@@ -160,7 +165,7 @@ def _connect(sets: DataFrame, blocks: int, threshold: Threshold, keep: Callable[
             return groups
         if pairs <= affordable:
             break
-    remaining = keep(_pairs_across_groups(keep(lookup(entries, lists.drop("pairs"), "list"))))
+    remaining = keep(_pairs_across_groups(lookup(entries, lists.select("list"), "list", "left_semi"), keep))
     links = keep(_verified(remaining, bundled, blocks, threshold))
     return groups if links.isEmpty() else connected_components(links.union(groups))
 
@@ -168,7 +173,9 @@ def _connect(sets: DataFrame, blocks: int, threshold: Threshold, keep: Callable[
 def _in_bundles(grouped: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     tokens = F.sum(F.greatest("size", F.lit(_LEAST_SET_TOKENS)))
     large = keep(grouped.groupBy("group").agg(F.ceil(tokens / _BUNDLE_TOKENS).alias("bundles")).where("bundles > 1"))
-    bundle = F.xxhash64("group", F.pmod(F.xxhash64("node"), F.col("bundles")))
+    number = F.pmod(F.xxhash64("node"), F.coalesce("bundles", F.lit(1)))
+    further_crate = -1 - F.shiftrightunsigned(F.xxhash64("group", F.floor(number / _SEATS)), 7)
+    bundle = F.when(number < _SEATS, F.col("group")).otherwise(further_crate) * _SEATS + number % _SEATS
     return lookup(grouped, large, "group", "left").withColumn("bundle", bundle).drop("bundles")
 
 
@@ -185,50 +192,62 @@ def _leader_pairs(entries: DataFrame) -> DataFrame:
 
 
 def _open_lists(entries: DataFrame) -> DataFrame:
-    """The lists that pair different groups: how many ``pairs``, and the ``largest`` group among their probers."""
+    """The lists that pair different groups, and how many ``pairs`` of bundles they make."""
     probers, members = (F.count_if(role).cast("decimal(18, 0)") for role in ("probes", "indexed"))
     by_group = entries.groupBy("list", "group").agg(probers.alias("probers"), members.alias("members"))
     pairs = F.sum("probers") * F.sum("members") - F.sum(F.col("probers") * F.col("members"))
-    lists = by_group.groupBy("list").agg(pairs.alias("pairs"), F.max_by("group", "probers").alias("largest"))
-    return lists.where(F.col("pairs") > 0)
+    return by_group.groupBy("list").agg(pairs.alias("pairs")).where(F.col("pairs") > 0)
 
 
-def _pairs_across_groups(entries: DataFrame) -> DataFrame:
-    """Every pair of a prober and a member of its list that lie in different groups. The smaller one is to travel.
+def _pairs_across_groups(entries: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The bundles of different groups that meet in a list with slack to spare. The smaller one is to travel.
 
-    The largest group of a list meets only the outsiders, so its own pairs are never formed.
+    The bundles of a large group are in nearly the same lists. So lists are joined by crates, with a bit for each
+    seat that is present, and the bits become bundles only after all lists of two crates have been merged.
     """
-    inside = (F.col("group") == F.col("largest")).alias("inside")
-    entry = F.struct("sets", "bundle", "group", "slack", "least_slack", inside)
-    members = entries.where("indexed").select("list", entry.alias("member"))
-    probers = entries.where("probes").select("list", entry.alias("prober"))
+    seat = F.expr(f"shiftleft(1L, int(pmod(bundle, {_SEATS})))")
+    crates = keep(
+        entries.groupBy("list", "group", F.col("bundle").bitwiseAND(-_SEATS).alias("crate")).agg(
+            *(F.max(name).alias(name) for name in ("sets", "slack", "spare")),
+            *(F.bit_or(F.when(F.col(role), seat)).alias(role) for role in ("probes", "indexed")),
+        )
+    )
 
-    from_outside = lookup(members, probers.where("NOT prober.inside"), "list")
-    from_inside = lookup(probers.where("prober.inside"), members.where("NOT member.inside"), "list")
-    met = from_outside.unionByName(from_inside).where("prober.group != member.group")
-    met = met.where("prober.slack >= member.least_slack AND prober.slack + member.slack >= 0")
-    return met.selectExpr("least(prober, member).bundle visitor", "greatest(prober, member).bundle host").distinct()
+    def side(name: str, role: str, slack: str) -> DataFrame:
+        entry = F.struct("group", "crate", "sets", F.col(role).alias("seats"), F.col(slack).alias("slack"))
+        return crates.where(F.col(role).isNotNull()).select("list", entry.alias(name))
+
+    met = lookup(side("member", "indexed", "slack"), side("prober", "probes", "spare"), "list")
+    met = met.where("prober.group != member.group AND prober.slack + member.slack >= 0")
+    merge = "named_struct('sets', max({0}.sets), 'crate', {0}.crate, 'seats', bit_or({0}.seats)) AS {0}"
+    both = (F.expr(merge.format(name)) for name in ("prober", "member"))
+    merged = met.groupBy("prober.crate", "member.crate").agg(*both)
+    pairs = merged.select(F.least("prober", "member").alias("visitor"), F.greatest("prober", "member").alias("host"))
+    for name in pairs.columns:
+        seats = f"filter(sequence(0, {_SEATS - 1}), seat -> getbit({name}.seats, seat) = 1)"
+        pairs = pairs.withColumn(name, F.explode(F.expr(f"transform({seats}, seat -> {name}.crate + seat)")))
+    return pairs
 
 
 def _verified(pairs: DataFrame, bundled: DataFrame, blocks: int, threshold: Threshold) -> DataFrame:
-    """The groups that ``(visitor, host)`` bundles link. A visitor goes once to each block that holds its hosts."""
+    """The groups that ``(visitor, host)`` bundles link. A bundle goes once to each block that needs it."""
 
-    def by_bundle(sets: pa.Table) -> dict[int, pa.Table]:
-        sets = sets.sort_by("bundle")
+    def compare(sets: pa.Table) -> pa.Table:
+        sets, links = sets.sort_by("bundle"), set()
         bounds = arrays.run_offsets(sets["bundle"].to_numpy()).tolist()
-        return {sets["bundle"][start].as_py(): sets[start:end] for start, end in zip(bounds, bounds[1:])}
-
-    def compare(residents: pa.Table, visitors: pa.Table) -> pa.Table:
-        hosts, links = by_bundle(residents), set()
-        for visitor in by_bundle(visitors).values():
-            for host in map(hosts.get, visitor["hosts"][0].as_py()):
+        bundles = {sets["bundle"][start].as_py(): sets[start:end] for start, end in zip(bounds, bounds[1:])}
+        for host in (rows for rows in bundles.values() if len(rows["visitors"][0])):
+            bundle = Bundle(host, threshold)
+            for visitor in map(bundles.get, host["visitors"][0].as_py()):
                 link = visitor["group"][0].as_py(), host["group"][0].as_py()
-                if link not in links and any_link(visitor, host, threshold):
+                if link not in links and bundle.links_to(visitor):
                     links.add(link)
         return pa.table(list(np.array(sorted(links), np.int64).reshape(-1, 2).T), ["one", "other"])
 
-    sets = bundled.select("bundle", "group", "slack", "tokens")
-    visits = pairs.groupBy(F.col("visitor").alias("bundle"), block_of(blocks, "host"))
-    visitors = lookup(visits.agg(F.collect_list("host").alias("hosts")), sets, "bundle", small=False)
-    residents = sets.toDF(*sets.columns).select("*", block_of(blocks, "bundle")).groupBy("block")
-    return residents.cogroup(visitors.groupBy("block")).applyInArrow(compare, "one bigint, other bigint")
+    copies = pairs.groupBy("host").agg(F.ceil(F.count("*") / _VISITORS_PER_TASK).alias("copies")).where("copies > 1")
+    block = block_of(blocks, "host", F.pmod(F.xxhash64("visitor"), F.col("copies")))
+    both_ends = F.stack(F.lit(2), "host", "visitor", "visitor", F.lit(None)).alias("bundle", "guest")
+    needs = lookup(pairs, copies, "host", "left").select(block, both_ends)
+    wanted = needs.groupBy("block", "bundle").agg(F.collect_set("guest").alias("visitors"))
+    shipped = lookup(wanted, bundled.select("bundle", "group", "slack", "tokens"), "bundle", small=False)
+    return shipped.groupBy("block").applyInArrow(compare, "one bigint, other bigint")

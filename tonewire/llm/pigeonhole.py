@@ -19,6 +19,9 @@ from tonewire.llm import arrays
 # A longer list is dealt to parts of about this size.
 _PART_ENTRIES = 1024
 
+# The spare slack of a unit that is not bought.
+_UNSPENT = -(1 << 62)
+
 
 @dataclass(frozen=True)
 class Threshold:
@@ -94,32 +97,34 @@ class Signatures:
 
         A signature names two lists: the sets that have it as a subset, and those that have it as a deletion.
         Only sets of other groups count as the cost of a list, and entries that can meet none are left out. The
-        ``sets`` of a bundle, which are all in one group, share one entry in a list, with their largest and least slack.
+        ``sets`` of a bundle, which are all in one group, share one entry in a list, with their largest ``slack``.
+        ``spare`` is the slack left after a prober's cheaper units have each found a difference.
         """
         overall, own = totals.reshape(2, -1, 2)
         (equal, larger), (smaller, _) = (part.T for part in np.split(overall - own, [len(self.subsets)]))
-        units = self._allocate(equal, larger + arrays.list_sums(smaller, self.segment_offsets))
-        segments, of_token, is_deep = np.arange(len(units)), self.segment_of_token, units == 2
+        first, second = self._allocate(equal, larger + arrays.list_sums(smaller, self.segment_offsets)).T
+        segments, of_token = np.arange(len(first)), self.segment_of_token
         subset_uses, deletion_uses = np.split(overall.sum(axis=1), [len(self.subsets)])
         roles = (
-            (self.subsets, segments, subset_uses, equal + larger > 0, (units > 0) & (equal > 0)),
-            (~self.deletions, of_token, deletion_uses, smaller > 0, False),
-            (self.deletions, of_token, deletion_uses, False, (smaller > 0) & is_deep[of_token]),
-            (~self.subsets, segments, subset_uses, False, (larger > 0) & is_deep),
+            (self.subsets, segments, subset_uses, equal + larger > 0, np.where(equal > 0, first, _UNSPENT)),
+            (~self.deletions, of_token, deletion_uses, smaller > 0, _UNSPENT),
+            (self.deletions, of_token, deletion_uses, False, np.where(smaller > 0, second[of_token], _UNSPENT)),
+            (~self.subsets, segments, subset_uses, False, np.where(larger > 0, second, _UNSPENT)),
         )
-        wanted = ([column[role[3] | role[4]] for column in np.broadcast_arrays(*role)] for role in roles)
+        wanted = ([column[role[3] | (role[4] > _UNSPENT)] for column in np.broadcast_arrays(*role)] for role in roles)
         return self._by_bundle(*map(np.concatenate, zip(*wanted)))
 
     def _allocate(self, first_costs: np.ndarray, second_costs: np.ndarray) -> np.ndarray:
-        """Give each segment 0, 1 or 2 units, always buying the cheapest next unit of a member."""
+        """Let each member buy its cheapest units; give the spare slack at each segment's first and second unit."""
         costs = np.stack([first_costs, np.maximum(first_costs, second_costs)], axis=1).ravel()
-        cheapest_first = np.lexsort([costs, arrays.owners(2 * self.member_offsets)])
-        needed = self.threshold.units(self.sets["slack"].to_numpy()[self.set_of_member])
-        bought = cheapest_first[arrays.ranges(2 * self.member_offsets[:-1], needed)]
-        return np.bincount(bought // 2, minlength=len(first_costs))
+        members, ranks = arrays.owners(2 * self.member_offsets), np.empty_like(costs)
+        ranks[np.lexsort([costs, members])] = arrays.ranges(0, 2 * np.diff(self.member_offsets))
+        slack = self.sets["slack"].to_numpy()[self.set_of_member[members]]
+        spare = np.where(ranks < self.threshold.units(slack), slack - self.threshold.cost * ranks, _UNSPENT)
+        return spare.reshape(-1, 2)
 
     def _by_bundle(
-        self, lists: np.ndarray, segments: np.ndarray, uses: np.ndarray, indexed: np.ndarray, probes: np.ndarray
+        self, lists: np.ndarray, segments: np.ndarray, uses: np.ndarray, indexed: np.ndarray, spare: np.ndarray
     ) -> pa.Table:
         bundles, slack = self.sets["bundle"].to_numpy(), self.sets["slack"].to_numpy()
         _, places, bundle_sizes = np.unique(bundles, return_inverse=True, return_counts=True)
@@ -127,7 +132,7 @@ class Signatures:
         draws = arrays.mix(lists + arrays.mix(bundles)[holders])
         order = arrays.hash_order(draws)
         starts = arrays.run_offsets(draws[order])[:-1]
-        firsts = order[starts]
+        firsts, spare = order[starts], np.maximum.reduceat(spare[order], starts)
         return pa.table(
             {
                 "list": lists[firsts].view(np.int64),
@@ -136,24 +141,31 @@ class Signatures:
                 "bundle": bundles[holders[firsts]],
                 "sets": bundle_sizes[places[holders[firsts]]],
                 "slack": np.maximum.reduceat(slack[holders[order]], starts),
-                "least_slack": np.minimum.reduceat(slack[holders[order]], starts),
-                "probes": np.logical_or.reduceat(probes[order], starts),
+                "spare": spare,
+                "probes": spare > _UNSPENT,
                 "indexed": np.logical_or.reduceat(indexed[order], starts),
             }
         )
 
 
-def any_link(ours: pa.Table, theirs: pa.Table, threshold: Threshold) -> bool:
-    """Whether some ``(slack, tokens)`` row of one table links to some row of the other, by their exact overlaps."""
-    sides = [arrays.unpack(side["tokens"], np.uint64) for side in (ours, theirs)]
-    common = np.intersect1d(*(arrays.distinct(tokens)[0] for tokens, _ in sides), assume_unique=True)
-    holds, surplus = [], []
-    for side, (tokens, offsets) in zip((ours, theirs), sides):
-        marks = np.zeros((len(side), len(common) + 1))
-        marks[arrays.owners(offsets), arrays.index_in(tokens, common)] = 1
-        holds.append(marks[:, :-1])
-        surplus.append(side["slack"].to_numpy() - threshold.cost * np.diff(offsets))
-    return bool((np.add.outer(*surplus) + 2 * threshold.cost * (holds[0] @ holds[1].T) >= 0).any())
+class Bundle:
+    """Rows of ``(slack, tokens)`` as a matrix of which set holds which token, for exact comparisons."""
+
+    def __init__(self, sets: pa.Table, threshold: Threshold) -> None:
+        tokens, offsets = arrays.unpack(sets["tokens"], np.uint64)
+        self.tokens, places = arrays.distinct(tokens)
+        self.holds = np.zeros((len(self.tokens) + 1, len(sets)), np.uint8)
+        self.holds[places, arrays.owners(offsets)] = 1
+        self.cost, self.balance = threshold.cost, sets["slack"].to_numpy() - threshold.cost * np.diff(offsets)
+
+    def links_to(self, others: pa.Table) -> bool:
+        """Whether one of its sets links to one of the others."""
+        tokens, offsets = arrays.unpack(others["tokens"], np.uint64)
+        places = np.searchsorted(self.tokens, tokens)
+        places[self.tokens.take(places, mode="clip") != tokens] = len(self.tokens)
+        overlaps = np.add.reduceat(self.holds[places], offsets[:-1], dtype=np.int32).astype(np.int64)
+        balance = others["slack"].to_numpy() - self.cost * np.diff(offsets)
+        return bool((np.add.outer(balance, self.balance) + 2 * self.cost * overlaps >= 0).any())
 
 
 def _band(sizes: np.ndarray) -> np.ndarray:
