@@ -6,7 +6,9 @@ import random
 import struct
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -25,6 +27,10 @@ def reference_for(ranks):
     return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
+def ids_of(encoder, text):
+    return encoder.encode(pa.array(regex.findall(SPLIT_PATTERN, text), pa.string()))[0].tolist()
+
+
 def packed(ids):
     return struct.pack(f"<{len(ids)}I", *ids)
 
@@ -42,7 +48,7 @@ def reference(ranks):
 
 @pytest.fixture(scope="module")
 def encoder(ranks):
-    return PrefixEncoder(ranks, SPLIT_PATTERN)
+    return PrefixEncoder(ranks)
 
 
 @pytest.fixture(scope="module")
@@ -51,28 +57,26 @@ def tokenizer(spark):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.one_of(st.text(st.characters(exclude_categories=["Cn", "Cs"])), st.lists(st.sampled_from(FRAGMENTS)).map("".join)))
+@given(st.text(st.characters(exclude_categories=["Cn", "Cs"])) | st.lists(st.sampled_from(FRAGMENTS)).map("".join))
 def test_any_text_is_encoded_as_tiktoken_does(encoder, reference, text):
-    assert encoder.encode(text) == packed(reference(text))
+    assert ids_of(encoder, text) == reference(text)
 
 
 @pytest.mark.parametrize("seed", range(5))
 def test_ranks_in_any_order_and_full_caches(monkeypatch, seed):
-    for cache in ("_CACHED_PIECES", "_CACHED_PAIRS", "_CACHED_STATES"):
-        monkeypatch.setattr(prefix_encoder, cache, 5)
+    monkeypatch.setattr(prefix_encoder, "_REMEMBERED", 50)
     draws = random.Random(seed)
     merged = dict.fromkeys(bytes(draws.choices(b"ab", k=draws.randint(2, 6))) for _ in range(40))
     ranks = {token: rank for rank, token in enumerate([*(bytes([byte]) for byte in range(256)), *merged])}
-    text = " ".join("".join(draws.choices("ab", k=draws.randint(1, 40))) + "," for _ in range(200)).replace(", a", ",a")
-    assert PrefixEncoder(ranks, SPLIT_PATTERN).encode(text) == packed(reference_for(ranks)(text))
+    text = " ".join("".join(draws.choices("ab", k=draws.randint(1, 70))) + "," for _ in range(200)).replace(", a", ",a")
+    assert ids_of(PrefixEncoder(ranks), text) == reference_for(ranks)(text)
 
 
 def test_a_table_holds_every_prefix_and_takes_appends(encoder, reference):
     word = "internationalisationesses"
-    table = encoder.extend(encoder.extend([], word[:9].encode()), word[9:].encode())
-    for end in range(len(word) + 1):
-        assert encoder.read(table[: end + 1]) == packed(reference(word[:end]))
-    assert encoder.read(encoder.extend(table[:6], b"est")) == packed(reference("interest"))
+    table = encoder.extend(encoder.extend([encoder.start], word[:9].encode()), word.encode())
+    assert table[1:] == [reference(word[: end + 1])[-1] for end in range(len(word))]
+    assert encoder.extend(table[:6], b"interest") == encoder.extend([encoder.start], b"interest")
 
 
 def test_odd_rows_survive_a_round_trip(spark, tokenizer, reference):
@@ -97,7 +101,9 @@ def test_edits_and_appends_equal_a_fresh_encoding(spark, tokenizer, reference):
         edits.append((text, *sorted(draws.choices(range(len(text) + 2), k=2)), new))
     table = spark.createDataFrame(edits, "text string, start int, end int, new string")
     changes = tokenizer.edit("token_ids", "start", "end", "new"), tokenizer.append("token_ids", "new")
-    for text, start, end, new, changed, longer in rows(encode_documents(table, tokenizer).select(*table.columns, *changes)):
+    encoded = encode_documents(table, tokenizer).drop("n_tokens")
+    for text, start, end, new, ids, changed, longer in rows(encoded.select("*", *changes)):
+        assert ids == reference(text)
         assert changed == reference(text[:start] + new + text[end:])
         assert longer == reference(text + new)
 

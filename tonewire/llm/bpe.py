@@ -11,12 +11,13 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewire.llm import arrays
-from tonewire.llm.prefix_encoder import PrefixEncoder
+from tonewire.llm.prefix_encoder import ID_BITS, PrefixEncoder
 from tonewire.llm.tasks import share, text_batches, with_fields
 
 # The published split pattern of the GPT-2 family of vocabularies.
@@ -25,10 +26,14 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Under that pattern a piece always ends where white space follows anything else, whatever else the text holds.
 _FIXED_CUT = r"(?<=\S)(?=\s)"
 
+# A piece also always starts at a space that no white space follows. These bytes can start white space in UTF-8.
+_MAY_START_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
+
+_PIECES = pa.list_(pa.string())
 _ENCODED = "token_ids array<int>, n_tokens bigint"
 _CHECKSUMS = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
-_MAX_VOCABULARY = 1 << 20
-_DECODED_AT_ONCE = 1 << 19
+_MAX_VOCABULARY = 1 << ID_BITS
+_ENCODED_AT_ONCE, _DECODED_AT_ONCE = 1 << 22, 1 << 19
 
 
 class Tokenizer:
@@ -58,7 +63,7 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def encoded(texts: pa.Array) -> pa.Array:
-            return _id_lists([vocabulary.value.encode(batch) for batch in text_batches(texts)])
+            return _id_lists([vocabulary.value.encode(batch) for batch in text_batches(texts, _ENCODED_AT_ONCE)])
 
         return encoded(F.concat_ws("", text).cast("binary"))
 
@@ -83,8 +88,9 @@ class Tokenizer:
         @F.arrow_udf("array<int>")
         def edited(lists: pa.Array, starts: pa.Array, ends: pa.Array, replacements: pa.Array) -> pa.Array:
             edits = zip(lists.fill_null([]), starts.to_pylist(), ends.to_pylist(), replacements.to_pylist())
-            packed = [vocabulary.value.edit(old.values, *change) for old, *change in edits]
-            return _id_lists([pa.array(packed, pa.binary())])
+            parts = zip(*(vocabulary.value.cut_around(old.values, *change) for old, *change in edits))
+            before, changed, after = (pa.array(part, pa.binary()) for part in parts)
+            return _id_lists([pc.binary_join_element_wise(before, vocabulary.value.encode(changed), after, b"")])
 
         return edited(ids, start, end, replacement)
 
@@ -129,7 +135,7 @@ class _Vocabulary:
 
     @cached_property
     def encoder(self) -> PrefixEncoder:
-        return PrefixEncoder(self.ranks, SPLIT_PATTERN)
+        return PrefixEncoder(self.ranks)
 
     @cached_property
     def tokens(self) -> pa.Array:
@@ -138,13 +144,26 @@ class _Vocabulary:
         return pa.array([by_id.get(rank, "�".encode()) for rank in range(max(by_id) + 2)], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        return pa.array([self.encoder.encode(text.decode(errors="replace")) for text in texts.to_pylist()], pa.binary())
+        """The packed ids of each text. Each distinct word, with its leading space, is split and encoded once."""
+        data, bounds = arrays.unpack(texts)
+        spaces, is_cut = np.flatnonzero(data[:-1] == ord(" ")), np.zeros(len(data) + 1, bool)
+        is_cut[spaces] = ~_MAY_START_SPACE[data[spaces + 1]]
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        words = arrays.pack(data, cuts).dictionary_encode()
+        split = regex.compile(SPLIT_PATTERN).findall
+        pieces = pa.array([split(word.decode(errors="replace")) for word in words.dictionary.to_pylist()], _PIECES)
+        ids, offsets = self.encoder.encode(pieces.flatten())
+        encoded = arrays.pack(ids, offsets[pieces.offsets])
+        ids, offsets = arrays.unpack(encoded.take(words.indices))
+        return arrays.pack(ids, offsets[np.searchsorted(cuts, bounds)])
 
     def decode(self, lists: pa.Array) -> pa.Array:
         data, offsets = self._spell(lists.flatten())
         return arrays.pack(data, offsets[arrays.offsets_of(lists.value_lengths().to_numpy())])
 
-    def edit(self, ids: pa.Array, start: int | None, end: int | None, replacement: str | None) -> bytes:
+    def cut_around(self, ids: pa.Array, start: int | None, end: int | None, new: str | None) -> tuple[bytes, ...]:
+        """The packed ids that stay before an edit, the edited words, and the packed ids that stay after them."""
         data, offsets = self._spell(ids)
         text = data.tobytes().decode(errors="replace")
         start, end = (len(text) if place is None else min(max(place, 0), len(text)) for place in (start, end))
@@ -154,8 +173,7 @@ class _Vocabulary:
         left, right = before.start() if before else 0, after.start() if after else len(text)
         first, last = np.searchsorted(offsets, [len(text[:cut].encode()) for cut in (left, right)])
         old = ids.fill_null(-1).to_numpy().astype("<i4")
-        middle = self.encoder.encode(text[left:start] + (replacement or "") + text[end:right])
-        return old[:first].tobytes() + middle + old[last:].tobytes()
+        return old[:first].tobytes(), f"{text[left:start]}{new or ''}{text[end:right]}".encode(), old[last:].tobytes()
 
     def _spell(self, ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         unknown = len(self.tokens) - 1

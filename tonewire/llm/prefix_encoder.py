@@ -7,108 +7,132 @@ prefix before it. One more byte adds one entry to this table, and the encoding i
 
 from __future__ import annotations
 
-import struct
-from collections.abc import Callable
-from itertools import accumulate
-from operator import getitem
+from collections.abc import Callable, Mapping
 
-import regex
+import numpy as np
+import pyarrow as pa
 
-# The most entries in each cache of a Python worker. A full cache starts afresh, which changes no result.
-_CACHED_PIECES = 400_000
-_CACHED_PAIRS = 300_000
-_CACHED_STATES = 150_000
+from tonewire.llm import arrays
 
+# Ids have at most this many bits, so two of them make one key.
+ID_BITS = 20
 
-class PrefixEncoder:
-    """Encodes each match of ``pattern`` on its own, by the ``ranks`` of a vocabulary that holds every byte."""
-
-    def __init__(self, ranks: dict[bytes, int], pattern: str) -> None:
-        self.ranks, self.pattern = ranks, regex.compile(pattern)
-        self._packed = {token: struct.pack("<I", rank) for token, rank in ranks.items()}
-        self._tokens = {token: token for token in ranks}
-        self._unfinished = {token[:end] for token in ranks for end in range(len(token))}
-        self._pieces = _Cache(lambda piece: self._encode_piece(piece.encode()), _CACHED_PIECES)
-        self._may_follow = _Cache(self._is_own_encoding, _CACHED_PAIRS)
-        self._states: dict[tuple[bytes, ...], _Prefix] = {}
-        self._empty = _Prefix(self, (b"",))
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian 32-bit integers."""
-        return b"".join(map(self._pieces.__getitem__, self.pattern.findall(text)))
-
-    def extend(self, table: list[_Prefix], data: bytes) -> list[_Prefix]:
-        """Append bytes to the table of a piece, or to any leading part of it, with exactly one step for each."""
-        return [*table[:-1], *accumulate(data, getitem, initial=table[-1] if table else self._empty)]
-
-    def read(self, table: list[_Prefix]) -> bytes:
-        """The packed ids of the longest prefix in a table."""
-        ids, end = [], len(table) - 1
-        while end:
-            prefix = table[end]
-            ids.append(prefix.packed_id)
-            end -= prefix.token_bytes
-        ids.reverse()
-        return b"".join(ids)
-
-    def _encode_piece(self, piece: bytes) -> bytes:
-        """A piece that is a token itself is that token, even if no merges lead to it."""
-        return self._packed.get(piece) or self.read(self.extend([], piece))
-
-    def _step(self, lasts: tuple[bytes, ...], byte: int) -> _Prefix:
-        """Find the last token after one more byte, trying the longest first."""
-        tail = bytes([*(token[-1] for token in lasts[1:]), byte])
-        for start, before in enumerate(lasts):
-            token = self._tokens.get(tail[start:])
-            if token and self._may_follow[before, token]:
-                break
-        reach = next(start for start in range(len(tail) + 1) if tail[start:] in self._unfinished)
-        lasts = (*lasts[reach:], token)
-        if lasts not in self._states:
-            if len(self._states) >= _CACHED_STATES:
-                for state in (self._empty, *self._states.values()):
-                    state.clear()
-                self._states.clear()
-            self._states[lasts] = _Prefix(self, lasts)
-        return self._states[lasts]
-
-    def _is_own_encoding(self, pair: tuple[bytes, bytes]) -> bool:
-        """Whether merging the bytes of two tokens, lowest rank first, gives those tokens. The first may be empty."""
-        parts = [bytes([byte]) for byte in b"".join(pair)]
-        while True:
-            merges = (self.ranks.get(left + right) for left, right in zip(parts, parts[1:]))
-            _, place = min(((rank, at) for at, rank in enumerate(merges) if rank is not None), default=(0, None))
-            if place is None:
-                return parts == [token for token in pair if token]
-            parts[place : place + 2] = [parts[place] + parts[place + 1]]
+# The tables of pieces up to this length grow together, one byte of all pieces at a time.
+_SHORT_PIECE_BYTES = 48
+
+# The most answers that a Python worker remembers. A full memory starts afresh, which changes no result.
+_REMEMBERED = 1 << 20
 
 
-class _Prefix(dict):
-    """An entry of the table, which maps a next byte to the next entry and works that out on first use.
+class PrefixEncoder:
+    """Encodes pieces of text by the ``ranks`` of a vocabulary that holds every byte.
 
-    ``lasts`` holds the last token of this prefix and of those before it, as far back as a token that is still
-    unfinished could start. Later entries depend on nothing else, so prefixes that agree in it share one entry.
+    ``start`` is the last token of the empty prefix. The tokens that end at a byte are found from its tail: the
+    longest stretch up to it that begins some token.
     """
 
-    __slots__ = ("encoder", "lasts", "packed_id", "token_bytes")
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.ranks, self.start = ranks, max(ranks.values()) + 1
+        by_id = {rank: token for token, rank in ranks.items()}
+        self._tokens = [by_id.get(rank, b"") for rank in range(self.start + 1)]
+        self._spellings = pa.array(self._tokens)
+        self._tails = sorted({token[:end] for token in ranks for end in range(len(token) + 1)})
+        self._tail_ids = {tail: number for number, tail in enumerate(self._tails)}
+        self._sizes = np.array([len(token) for token in self._tokens])
+        self._longest_token = np.array([_longest_ending(tail, ranks) for tail in self._tails])
+        self._shorter_token = np.array([_longest_ending(token[1:], ranks) for token in self._tokens])
+        self._next_tail, self._may_follow = _Memo(self._advance), _Memo(self._is_own_encoding)
+
+    def encode(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of non-empty pieces, end to end, and their offsets. A piece that is a token is that token."""
+        data, bounds = arrays.unpack(pieces)
+        lasts, is_end = self._tables(data, bounds), np.zeros(len(data), bool)
+        whole = arrays.index_in(pieces.cast(pa.binary()), self._spellings)
+        lasts[bounds[1:][whole >= 0] - 1] = whole[whole >= 0]
+        starts, ends = bounds[:-1], bounds[1:] - 1
+        while len(ends):
+            is_end[ends] = True
+            ends = ends - self._sizes[lasts[ends]]
+            starts, ends = starts[ends >= starts], ends[ends >= starts]
+        ends = np.flatnonzero(is_end)
+        return lasts[ends].astype(np.int32), np.searchsorted(ends, bounds)
+
+    def extend(self, table: list[int], piece: bytes) -> list[int]:
+        """Complete a table in which entry ``n`` is the last token of ``piece[:n]``.
+
+        An entry depends only on the bytes before it. So a table stays valid when bytes are appended to its piece,
+        and up to the place of any other edit.
+        """
+        known = len(table) - 1
+        tail = _longest_ending(piece[:known][-self._sizes.max() :], self._tail_ids)
+        for byte in piece[known:]:
+            tail = self._next_tail[tail << 8 | byte]
+            token = self._longest_token.item(tail)
+            while not self._may_follow[table[-len(self._tokens[token])] << ID_BITS | token]:
+                token = self._shorter_token.item(token)
+            table.append(token)
+        return table
+
+    def _tables(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each byte, the last token of the prefix of its piece that ends with it."""
+        lasts, lengths = np.empty(len(data), np.int64), np.diff(bounds)
+        for piece in np.flatnonzero(lengths > _SHORT_PIECE_BYTES):
+            own = slice(bounds[piece], bounds[piece + 1])
+            lasts[own] = self.extend([self.start], data[own].tobytes())[1:]
+
+        places, ends = bounds[:-1][lengths <= _SHORT_PIECE_BYTES], bounds[1:][lengths <= _SHORT_PIECE_BYTES]
+        tails, length = np.zeros_like(places), 1
+        while len(places):
+            tails = self._next_tail.of_all(tails << 8 | data[places])
+            unsettled, tokens = places, self._longest_token[tails]
+            while len(unsettled):
+                lasts[unsettled], sizes = tokens, self._sizes[tokens]
+                before = np.where(sizes < length, lasts[unsettled - sizes], self.start)
+                wrong = np.flatnonzero(self._may_follow.of_all(before << ID_BITS | tokens) == 0)
+                unsettled, tokens = unsettled[wrong], self._shorter_token[tokens[wrong]]
+            onward = np.flatnonzero(places + 1 < ends)
+            places, ends, tails, length = places[onward] + 1, ends[onward], tails[onward], length + 1
+        return lasts
+
+    def _advance(self, tail_and_byte: int) -> int:
+        tail, byte = divmod(tail_and_byte, 256)
+        return _longest_ending(self._tails[tail] + bytes([byte]), self._tail_ids)
+
+    def _is_own_encoding(self, pair: int) -> bool:
+        """Whether merging the bytes of two tokens, lowest rank first, gives those tokens."""
+        tokens = [self._tokens[token] for token in divmod(pair, 1 << ID_BITS) if token != self.start]
+        parts = [bytes([byte]) for byte in b"".join(tokens)]
+        while True:
+            merges = map(self.ranks.get, map(bytes.__add__, parts, parts[1:]))
+            possible = [(rank, place) for place, rank in enumerate(merges) if rank is not None]
+            if not possible:
+                return parts == tokens
+            _, place = min(possible)
+            parts[place : place + 2] = [parts[place] + parts[place + 1]]
+
 
-    def __init__(self, encoder: PrefixEncoder, lasts: tuple[bytes, ...]) -> None:
-        self.encoder, self.lasts = encoder, lasts
-        self.packed_id, self.token_bytes = encoder._packed.get(lasts[-1]), len(lasts[-1])
+def _longest_ending(data: bytes, known: Mapping[bytes, int]) -> int:
+    for start in range(len(data)):
+        if data[start:] in known:
+            return known[data[start:]]
+    return 0
 
-    def __missing__(self, byte: int) -> _Prefix:
-        following = self[byte] = self.encoder._step(self.lasts, byte)
-        return following
 
+class _Memo(dict):
+    """A function of whole numbers that remembers its answers. The latest also lie in arrays, for ``of_all``."""
 
-class _Cache(dict):
-    def __init__(self, compute: Callable, size: int) -> None:
-        self.compute, self.size = compute, size
+    def __init__(self, compute: Callable[[int], int]) -> None:
+        self._compute, self._keys, self._answers = compute, np.full(_REMEMBERED, -1), np.zeros(_REMEMBERED, np.int32)
 
-    def __missing__(self, key: object) -> object:
-        if len(self) >= self.size:
+    def __missing__(self, key: int) -> int:
+        if len(self) >= _REMEMBERED:
             self.clear()
-        value = self.compute(key)
-        if len(key) <= 64:
-            self[key] = value
-        return value
+        answer = self[key] = self._compute(key)
+        return answer
+
+    def of_all(self, keys: np.ndarray) -> np.ndarray:
+        slots = arrays.hash_range(keys.view(np.uint64) * arrays.GOLDEN, len(self._keys))
+        answers, missed = self._answers[slots].astype(np.int64), np.flatnonzero(self._keys[slots] != keys)
+        answers[missed] = list(map(self.__getitem__, keys[missed].tolist()))
+        self._keys[slots[missed]], self._answers[slots[missed]] = keys[missed], answers[missed]
+        return answers
