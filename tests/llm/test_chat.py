@@ -42,7 +42,8 @@ def test_only_maximal_conversations_stay(spark, either_route):
 def test_nulls_repeats_ties_and_other_columns(spark):
     long = "ha" * 100_000
     turns = [(1, None, "user", "last"), (1, 0, None, None), (1, 0, None, None), (1, 1, "assistant", long)]
-    turns += [(None, 0, "user", "lost"), (2, 0, "user", "a"), (2, 0, "user", "b"), (3, 5, "user", "b"), (3, 5, "user", "a")]
+    turns += [(None, 0, "user", "lost"), (2, 0, "user", "a"), (2, 0, "user", "b")]
+    turns += [(3, 5, "user", "b"), (3, 5, "user", "a")]
     table = with_clashing_columns(spark.createDataFrame(turns, TURNS), "n_turns")
     first, tied = sorted(rows(format_chats(table, PLAIN)))
     assert first[:5] == (1, 0, 3, 1, f"<unknown>|<assistant>{long}|<user>last|")

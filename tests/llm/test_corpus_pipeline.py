@@ -56,6 +56,6 @@ def test_a_stage_takes_odd_rows_and_no_rows(spark, corpus, name, apply_stage):
 
 def test_cut_documents_are_measured_again_or_dropped(spark):
     shared = "é" * 30
-    docs = spark.createDataFrame([(n, text, "fr", "a", 0) for n, text in enumerate([shared, shared, shared + "è!"])], DOCUMENTS)
-    found = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    docs = [(n, text, "fr", "a", 0) for n, text in enumerate([shared, shared, shared + "è!"])]
+    found = corpus_pipeline.cut_repeated_passages(spark, spark.createDataFrame(docs, DOCUMENTS), "")
     assert sorted(rows(found)) == [(0, shared, "fr", "a", 0), (2, "!", "fr", "a", 1)]

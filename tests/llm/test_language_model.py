@@ -58,8 +58,8 @@ def test_counts_and_base_scores_on_odd_rows(spark, model, training):
 
 
 def test_the_skip_feature_is_learned(spark, model):
-    docs = [(0, triples(random.Random(1))), (1, triples(random.Random(1), matching=False))]
-    (_, base, matching), (_, _, broken) = sorted(rows(model.score(documents(spark, docs))["doc_id", "base_score", "score"]))
+    docs = documents(spark, [(0, triples(random.Random(1))), (1, triples(random.Random(1), matching=False))])
+    (_, base, matching), (_, _, broken) = sorted(rows(model.score(docs)["doc_id", "base_score", "score"]))
     assert matching > base + 50 and matching > broken + 20
 
 
@@ -93,7 +93,7 @@ def test_the_query_beats_the_unigram_model_on_held_out_texts(spark):
     held_out = [zlib.crc32(str(doc_id).encode()) % 10 == 0 for doc_id, _ in docs]
     training = [text for (_, text), held in zip(docs, held_out) if not held]
     size, scores = sum(len(tokens(text)) for text in training), unigram_scores(training, [text for _, text in docs])
-    expected = [(doc[0], held, count, known, size, base) for doc, held, (count, known, base) in zip(docs, held_out, scores)]
+    expected = [(doc[0], held, *counts, size, base) for doc, held, (*counts, base) in zip(docs, held_out, scores)]
     found = rows(language_model_scores(spark, data_dir("sf0.01")))
     assert_same_rows([row[:-1] for row in found], expected)
     assert np.mean([row[6] > row[5] for row in found if row[1]]) > 0.9

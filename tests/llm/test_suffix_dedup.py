@@ -34,7 +34,7 @@ def brute_force(docs, length):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from([b"\x00", b"a", b"\xff", b"ab" * 12]), max_size=40), st.integers(1, 90), st.integers(1, 30))
+@given(st.lists(st.sampled_from([b"\x00", b"a", b"\xff", b"ab" * 12])), st.integers(1, 90), st.integers(1, 30))
 def test_suffixes_are_sorted_and_equal_ones_grouped(parts, depth, shallow_depth):
     text = b"".join(parts)
     starts, data = np.arange(len(text)), np.frombuffer(text + b"\x07" * 8, np.uint8)
@@ -52,7 +52,7 @@ def test_removals_equal_a_brute_force_search(spark, length, hot_pieces):
     texts = [" ".join(draws.choice([*passages, prose(draws, 20, 6)]) for _ in range(4)) for _ in range(60)]
     texts += [edited(draws, passages[-1], 3) for _ in range(20)] + [passages[3]] * 40 + 2 * ODD_TEXTS
     texts += [copy for text in (prose(draws, 100) for _ in range(20)) for copy in (text, edited(draws, text, 2))]
-    docs = [*zip(draws.sample(range(-50, 1000), len(texts)), texts), (None, texts[3]), (None, "z" * 70), (None, "z" * 70)]
+    docs = [*zip(draws.sample(range(-50, 1000), len(texts)), texts), (None, texts[3]), *[(None, "z" * 70)] * 2]
     docs += [docs[0], (docs[1][0], texts[2]), (2000, "\x00" * 60), (2001, "\x00" * 49)]
     with session_settings(spark, MANY_BLOCKS):
         found = rows(remove_repeats(documents(spark, docs), length, hot_pieces=hot_pieces).drop("text"))
