@@ -7,8 +7,9 @@ maximum-entropy choice. Each step adds up one row of a fixed weight table for ea
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ FEATURES = ((1,), (1, 2), (2,))
 
 _START, _END = 1, 2
 _BATCH_TOKENS = 2048
-_LARGEST_LOGIT = 30.0
+_LARGEST_LOGIT = 25.0
 
 # A row learns more slowly as it is used: as if it had been used this often before training.
 _HEAD_START = 30.0
@@ -78,27 +79,45 @@ class MaxEnt:
     def log10_probabilities(self, tokens: Tokens, counts: np.ndarray) -> np.ndarray:
         """For each token with a count above 0, its probability among the known tokens, given its history."""
         slots, found = self.slots(tokens), []
-        for _, targets, probabilities in self._predictions(tokens, slots):
-            steps = probabilities.ravel()[targets].astype(np.float64).reshape(2, -1)
-            found.append(steps[0] * steps[1])
-        in_slot = counts / np.maximum(self.slot_counts[slots], 1)
-        return np.log10(np.where(counts > 0, np.concatenate(found) * in_slot, 1.0))
+        for _, targets, odds, totals in self._predictions(tokens, slots, self._multiplied_factors):
+            in_class, in_slot = np.split(odds.take(targets).astype(np.float64) / totals, 2)
+            found.append(in_class * in_slot)
+        own_share = counts / np.maximum(self.slot_counts, 1)[slots]
+        return np.log10(np.where(counts > 0, np.concatenate(found) * own_share, 1.0))
 
     def learn(self, tokens: Tokens, learning_rate: float) -> None:
         """Take a gradient step on each batch of tokens. A row that a batch uses often takes smaller steps."""
-        # Read as complex numbers, the weights are scattered in half as many additions.
-        pairs, in_row = self.weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)
-        for rows, targets, errors in self._predictions(tokens, self.slots(tokens)):
-            errors.ravel()[targets] -= 1
-            before = self.uses[rows]
-            np.add.at(self.uses, rows.ravel(), 1.0)
-            after = self.uses[rows]
-            rates = -1 / (np.sqrt(after + _HEAD_START) / learning_rate + (after - before) / 2)
-            steps = rates.astype(np.float32)[:, :, None] * errors
-            np.add.at(pairs, (rows.reshape(-1, 1) * len(in_row) + in_row).ravel(), steps.view(np.complex64).ravel())
-
-    def _predictions(self, tokens: Tokens, slots: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each batch: the weight rows, the true outcomes and the softmax of all class steps, then slot steps.
+        # Read as complex numbers, two columns of weights are scattered at the price of one.
+        column_pairs = self.weights.view(np.complex64).T
+        for rows, targets, odds, totals in self._predictions(tokens, self.slots(tokens), self._summed_weights):
+            odds.ravel()[targets] -= totals
+            errors = odds.view(np.complex64).T.copy().view(np.float32)
+            for feature_rows in rows:
+                before = self.uses.take(feature_rows)
+                np.add.at(self.uses, feature_rows, 1.0)
+                after = self.uses.take(feature_rows)
+                inertia = (np.sqrt(after + _HEAD_START) / learning_rate + (after - before) / 2).astype(np.float32)
+                steps = errors * np.repeat(-1 / (inertia * totals), 2)
+                for pair, step in zip(column_pairs, steps.view(np.complex64)):
+                    np.add.at(pair, feature_rows, step)
+
+    def _summed_weights(self, rows: np.ndarray) -> np.ndarray:
+        """The exponential of the sum of each step's rows."""
+        logits = _combine_rows(np.add, self.weights, rows)
+        if max(logits.max(), -logits.min()) > _LARGEST_LOGIT:
+            logits = logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT)
+        return np.exp(logits, out=logits)
+
+    def _multiplied_factors(self, rows: np.ndarray) -> np.ndarray:
+        """The same for weights that no longer change, without an exponential for every token."""
+        return _combine_rows(np.multiply, self._factors, rows)
+
+    @cached_property
+    def _factors(self) -> np.ndarray:
+        return np.exp(self.weights.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT))
+
+    def _predictions(self, tokens: Tokens, slots: np.ndarray, tilt: Callable) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each batch: the weight rows, true outcomes, odds and their totals, of its class and then slot steps.
 
         The weights tilt the shares that the outcomes have in the training tokens, so zero weights give the
         unigram model, and an outcome that never occurs has no probability.
@@ -107,15 +126,20 @@ class MaxEnt:
         counts = np.vstack([by_class.sum(axis=1), by_class])
         counts[counts.sum(axis=1) == 0] = 1
         shares = (counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
-        histories = tokens.histories()
+        histories, (classes, members) = tokens.histories(), np.divmod(slots, WIDTH)
         for start in range(0, len(slots), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
-            classes, members = np.divmod(slots[batch], WIDTH)
-            steps = np.concatenate([np.zeros_like(classes), classes + 1])
+            steps = np.concatenate([np.zeros_like(classes[batch]), classes[batch] + 1])
             features = np.tile(histories[:, batch], 2) + steps.view(np.uint64) * arrays.GOLDEN
             rows = arrays.hash_range(features, len(self.weights))
-            scores = self.weights.take(rows, axis=0).sum(axis=0)
-            np.exp(scores.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=scores), out=scores)
-            scores *= shares.take(steps, axis=0)
-            scores /= np.einsum("ij->i", scores)[:, None]
-            yield rows, np.arange(len(steps)) * WIDTH + np.concatenate([classes, members]), scores
+            odds = tilt(rows)
+            odds *= shares.take(steps, axis=0)
+            targets = np.arange(0, odds.size, WIDTH) + np.concatenate([classes[batch], members[batch]])
+            yield rows, targets, odds, np.einsum("ij->i", odds)
+
+
+def _combine_rows(combine: np.ufunc, table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    combined = table.take(rows[0], axis=0)
+    for feature_rows in rows[1:]:
+        combine(combined, table.take(feature_rows, axis=0), out=combined)
+    return combined
