@@ -63,6 +63,12 @@ def test_the_skip_feature_is_learned(spark, model):
     assert matching > base + 50 and matching > broken + 20
 
 
+def test_gibberish_scores_below_known_words_in_any_order(spark, model):
+    docs = documents(spark, [(0, "close1 close2 7w open3"), (1, "qq ww ee rr")])
+    (_, known), (_, gibberish) = sorted(rows(model.score(docs)["doc_id", "score"]))
+    assert gibberish < known
+
+
 @pytest.mark.parametrize("history", ["", "open3 7w", "never seen"])
 def test_probabilities_sum_to_one(model, training, history):
     counts = Counter(token for text in training for token in tokens(text))

@@ -41,7 +41,6 @@ class LanguageModel:
     vocabulary: DataFrame
     train_tokens: int
     distinct_tokens: int
-    tokens_seen_once: int
     maxent: MaxEnt
 
     @classmethod
@@ -61,8 +60,8 @@ class LanguageModel:
         partial = docs.select("text").mapInArrow(_count_tokens, "token bigint, slot bigint, count bigint")
         counts = stage(partial.groupBy("token").agg(F.min("slot").alias("slot"), F.sum("count").alias("count")))
 
-        by_slot = counts.groupBy("slot").agg(F.sum("count"), F.count("*"), F.count_if(F.col("count") == 1))
-        slots, tokens, distinct, once = np.array(by_slot.collect(), np.int64).reshape(-1, 4).T
+        by_slot = counts.groupBy("slot").agg(F.sum("count"), F.count("*"))
+        slots, tokens, distinct = np.array(by_slot.collect(), np.int64).reshape(-1, 3).T
         commonest = counts.orderBy(F.desc("count"), "token").limit(WIDTH * WIDTH - SHARED_SLOTS)
         common, former_slots, common_counts = np.array(commonest.collect(), np.int64).reshape(-1, 3).T
         slot_counts = np.zeros(WIDTH * WIDTH, np.int64)
@@ -76,20 +75,20 @@ class LanguageModel:
         workers = max(math.ceil(step_bytes / _WORKER_BYTES), spread, 1)
         for step in range(steps):
             maxent = _train_step(maxent, docs.where(F.pmod("draw", F.lit(steps)) == step), workers, learning_rate)
-        return cls(counts.select("token", "count"), int(tokens.sum()), int(distinct.sum()), int(once.sum()), maxent)
+        return cls(counts.select("token", "count"), int(tokens.sum()), int(distinct.sum()), maxent)
 
     def score(self, docs: DataFrame, smoothing: float = 0.1) -> DataFrame:
         """Add or replace ``n_tokens``, ``n_known``, ``base_score`` and ``score`` for every ``(doc_id, text)`` row.
 
-        ``score`` is the log10 probability of the whole text under the model. All unknown words are one outcome,
-        as likely as it was to meet a word seen once. ``base_score`` is the same under a unigram model that adds
-        ``smoothing`` to each count. Null text is empty, and so just an end token. A model trained on no rows
-        knows only the unknown outcome, and gives every text 0.
+        ``score`` is the log10 probability of the whole text under the model, and ``base_score`` that under a
+        unigram model that adds ``smoothing`` to each count. In both, all unknown words are one equally unlikely
+        outcome, so gibberish scores low and the two differ by what context explains. Null text is empty, and so
+        just an end token. A model trained on no rows knows only the unknown outcome, and gives every text 0.
         """
         maxent = share(docs.sparkSession, self.maxent)
-        unknown = (self.tokens_seen_once + 1) / (self.train_tokens + 2)
-        if_known, if_unknown = math.log10(1 - unknown), math.log10(unknown if self.train_tokens else 1)
         smoothed_total = self.train_tokens + smoothing * (self.distinct_tokens + 1)
+        unknown = smoothing / smoothed_total
+        if_known, if_unknown = math.log10(1 - unknown or 1), math.log10(unknown)
 
         def tokens_of(table: pa.Table) -> Tokens:
             return Tokens.of(arrays.whole(table["row"]).field("text"))
