@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import accumulate
 
@@ -50,37 +50,31 @@ class SentimentReport:
     records_read: int
 
 
-def sentiment_report(posts: DataFrame, lexicon: Lexicon, rules: Rules = DEFAULT_RULES) -> SentimentReport:
-    """List the usable rows of ``read_posts`` in input order, with their words, mood words and polarity.
+def sentiment_report(
+    posts: DataFrame, lexicon: Lexicon, rules: Rules = DEFAULT_RULES, order_by: str | None = None
+) -> SentimentReport:
+    """List the usable posts in order, with their words, their mood words and their polarity.
 
-    A post without tokens stays as a row of nulls and takes no number. Posts are counted as each block of a file
-    is read, so one collected row per block turns those counts into numbers.
+    The order is that of the column ``order_by``, or else the input order of rows from ``read_posts``. A post
+    without tokens stays as a row of nulls and takes no number.
     """
-    # The id advances only when it is evaluated, that is, for the posts that take a number.
-    counter = F.when(is_usable() & F.col("polarity").isNotNull(), F.monotonically_increasing_id())
+    takes_number = F.col("polarity").isNotNull()
     scored = stage(
         score_posts(posts, lexicon, rules).select(
-            F.struct("position.file", "position.block").alias("block"),
-            "position.row",
+            F.col(order_by or "position").alias("position"),
             is_usable().alias("usable"),
-            counter.alias("counter"),
+            # The id advances only when it is evaluated, so it counts the numbered posts of each task.
+            F.when(is_usable() & takes_number, F.monotonically_increasing_id()).alias("tweetNumber"),
             _word_set("tokens", " ").alias("tweet"),
             F.concat(F.lit("["), _word_set("positive_words", ", "), F.lit("]")).alias("positiveWords"),
             F.concat(F.lit("["), _word_set("negative_words", ", "), F.lit("]")).alias("negativeWords"),
             "polarity",
         )
     )
-    sizes = F.count("*").alias("records"), F.count("counter").alias("numbered"), F.min("counter").alias("first")
-    blocks = sorted(scored.groupBy("block").agg(*sizes).collect())
-    starts = accumulate((block.numbered for block in blocks), initial=1)
-    shifts = {
-        "block": [block.block.asDict() for block in blocks],
-        "shift": [start - (block.first or 0) for start, block in zip(starts, blocks)],
-    }
-    shifts = posts.sparkSession.createDataFrame(pa.table(shifts, _SHIFTS))
-    ordered = lookup(scored.where("usable"), shifts, "block", small=len(blocks) <= _FEW_BLOCKS).orderBy("block", "row")
-    rows = ordered.selectExpr("counter + shift AS tweetNumber", "tweet", "positiveWords", "negativeWords", "polarity")
-    return SentimentReport(rows, sum(block.records for block in blocks))
+    if order_by:
+        numbered = number_rows(scored.where("usable").orderBy("position"), "tweetNumber", where=takes_number)
+        return SentimentReport(numbered.drop("position", "usable"), scored.count())
+    return _numbered_by_file_block(scored)
 
 
 def idf_report(matches: DataFrame, watchlist: Watchlist) -> DataFrame:
@@ -124,13 +118,12 @@ def write_sentiment_report(
     output_dir: str,
     rules: Rules = DEFAULT_RULES,
 ) -> SentimentReport:
-    """The tweet job: label the tweets in JSON-lines files by two word lists and write the report."""
+    """The tweet job: label the tweets in JSON-lines files by two word lists, write the report and read it back."""
     require_inputs(spark, tweets=tweets_path, positive_words=positive_path, negative_words=negative_path)
     lexicon = Lexicon.from_files(spark, positive_path, negative_path)
     report = sentiment_report(read_posts(spark, tweets_path), lexicon, rules)
     log.info("Read %d tweet records from %s", report.records_read, tweets_path)
-    write_csv(report.rows, output_dir, SENTIMENT)
-    return report
+    return replace(report, rows=_as_written(report.rows, output_dir, SENTIMENT))
 
 
 def write_idf_report(
@@ -139,7 +132,7 @@ def write_idf_report(
     """Measure the terms in JSON-lines news files and write the IDF report as one file."""
     articles, watchlist = with_clean_text(_read_articles(spark, news_path)), Watchlist.from_terms(spark, terms)
     rows = idf_report(match_terms(articles, watchlist, with_total=True), watchlist)
-    return read_csv(spark, write_csv(rows, output_dir, IDF), rows.schema)
+    return _as_written(rows, output_dir, IDF)
 
 
 def write_frequency_report(
@@ -181,8 +174,7 @@ def write_news_reports(
     found = match_terms(articles, Watchlist.from_terms(spark, [*terms, focus_term]), with_total=True)
     found = stage(found.select("term", details))
 
-    statistics = idf_report(found.select("term"), watchlist)
-    write_csv(statistics, output_dir, IDF)
+    statistics = _as_written(idf_report(found.select("term"), watchlist), output_dir, IDF)
     matches = found.where(is_focus).select("article.*").withColumn("density", F.try_divide("frequency", "total_words"))
     write_csv(frequency_report(matches), output_dir, FREQUENCY)
     top = densest_article(matches)
@@ -256,6 +248,26 @@ def run_report_jobs(
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), summaries)
 
 
+def _numbered_by_file_block(scored: DataFrame) -> SentimentReport:
+    """Turn the counts of each task into numbers without copying the rows. One row per file block is collected."""
+    in_blocks = scored.withColumn("block", F.struct("position.file", "position.block"))
+    sizes = F.count("*").alias("records"), F.count("tweetNumber").alias("numbered"), F.min("tweetNumber").alias("first")
+    blocks = sorted(in_blocks.groupBy("block").agg(*sizes).collect())
+    starts = accumulate((block.numbered for block in blocks), initial=1)
+    listed = {
+        "block": [block.block.asDict() for block in blocks],
+        "shift": [start - (block.first or 0) for start, block in zip(starts, blocks)],
+    }
+    shifts = scored.sparkSession.createDataFrame(pa.table(listed, _SHIFTS))
+    shifted = lookup(in_blocks.where("usable"), shifts, "block", small=len(blocks) <= _FEW_BLOCKS)
+    rows = shifted.withColumn("tweetNumber", F.col("tweetNumber") + F.col("shift")).orderBy("position")
+    return SentimentReport(rows.drop("block", "shift", "position", "usable"), sum(block.records for block in blocks))
+
+
+def _as_written(rows: DataFrame, output_dir: str, report: str) -> DataFrame:
+    return read_csv(rows.sparkSession, write_csv(rows, output_dir, report), rows.schema)
+
+
 def _read_articles(spark: SparkSession, news_path: str) -> DataFrame:
     require_inputs(spark, news=news_path)
     return flatten_articles(read_news(spark, news_path))

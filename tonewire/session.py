@@ -9,6 +9,10 @@ from pyspark.sql import SparkSession
 _DEFAULTS = {
     # Clear checkpoints once no DataFrame needs them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": True,
+    # Iterative jobs cycle through more plans than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": 2000,
+    # Without this, each copy of the session, such as that of a stream, compiles its generated code again.
+    "spark.sql.artifact.isolation.enabled": False,
     # Recording the Python line behind every expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": False,
 }
