@@ -23,7 +23,7 @@ from tonewire.llm.queries import VOCABULARY_FILE, load_tokenizer, token_round_tr
 FRAGMENTS = ["the", " ", "  ", "\n", "'", "s", "ll", "é", "日本", "😀", "12", "!", " ", "\x1c", "<|endoftext|>", "ing"]
 
 
-def reference_for(ranks):
+def tiktoken_with(ranks):
     return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
@@ -42,8 +42,8 @@ def ranks():
 
 
 @pytest.fixture(scope="module")
-def reference(ranks):
-    return reference_for(ranks)
+def true_ids(ranks):
+    return tiktoken_with(ranks)
 
 
 @pytest.fixture(scope="module")
@@ -58,8 +58,8 @@ def tokenizer(spark):
 
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.text(st.characters(exclude_categories=["Cn", "Cs"])) | st.lists(st.sampled_from(FRAGMENTS)).map("".join))
-def test_any_text_is_encoded_as_tiktoken_does(encoder, reference, text):
-    assert ids_of(encoder, text) == reference(text)
+def test_any_text_is_encoded_as_tiktoken_does(encoder, true_ids, text):
+    assert ids_of(encoder, text) == true_ids(text)
 
 
 @pytest.mark.parametrize("seed", range(5))
@@ -69,32 +69,32 @@ def test_ranks_in_any_order_and_full_caches(monkeypatch, seed):
     merged = dict.fromkeys(bytes(draws.choices(b"ab", k=draws.randint(2, 6))) for _ in range(40))
     ranks = {token: rank for rank, token in enumerate([*(bytes([byte]) for byte in range(256)), *merged])}
     text = " ".join("".join(draws.choices("ab", k=draws.randint(1, 70))) + "," for _ in range(200)).replace(", a", ",a")
-    assert ids_of(PrefixEncoder(ranks), text) == reference_for(ranks)(text)
+    assert ids_of(PrefixEncoder(ranks), text) == tiktoken_with(ranks)(text)
 
 
-def test_a_table_holds_every_prefix_and_takes_appends(encoder, reference):
+def test_a_table_holds_every_prefix_and_takes_appends(encoder, true_ids):
     word = "internationalisationesses"
     table = encoder.extend(encoder.extend([encoder.start], word[:9].encode()), word.encode())
-    assert table[1:] == [reference(word[: end + 1])[-1] for end in range(len(word))]
+    assert table[1:] == [true_ids(word[: end + 1])[-1] for end in range(len(word))]
     assert encoder.extend(table[:6], b"interest") == encoder.extend([encoder.start], b"interest")
 
 
-def test_odd_rows_survive_a_round_trip(spark, tokenizer, reference):
+def test_odd_rows_survive_a_round_trip(spark, tokenizer, true_ids):
     docs = [*enumerate(ODD_TEXTS), (None, "again"), (None, "again")]
     table = with_clashing_columns(documents(spark, docs), "token_ids", "n_tokens")
     encoded = encode_documents(table, tokenizer)
     found = rows(encoded.select("doc_id", "token_ids", "n_tokens", tokenizer.decode("token_ids"), "`a.b`"))
     texts = [(doc_id, text or "") for doc_id, text in docs]
-    assert_same_rows(found, [(n, reference(text), len(reference(text)), text.encode(), "extra") for n, text in texts])
+    assert_same_rows(found, [(n, true_ids(text), len(true_ids(text)), text.encode(), "extra") for n, text in texts])
     assert encode_documents(table.limit(0), tokenizer).collect() == []
 
 
-def test_unknown_and_null_ids(spark, tokenizer, reference):
-    ids = spark.createDataFrame([(None,), ([],), ([-1, None, 10**6, *reference("a")],)], "ids array<int>").coalesce(1)
+def test_unknown_and_null_ids(spark, tokenizer, true_ids):
+    ids = spark.createDataFrame([(None,), ([],), ([-1, None, 10**6, *true_ids("a")],)], "ids array<int>").coalesce(1)
     assert rows(ids.select(tokenizer.decode("ids"))) == [(b"",), (b"",), (("�" * 3 + "a").encode(),)]
 
 
-def test_edits_and_appends_equal_a_fresh_encoding(spark, tokenizer, reference):
+def test_edits_and_appends_equal_a_fresh_encoding(spark, tokenizer, true_ids):
     draws, edits = random.Random(0), []
     for _ in range(3000):
         text, new = ("".join(draws.choices(FRAGMENTS, k=draws.randint(0, most))) for most in (14, 2))
@@ -103,9 +103,9 @@ def test_edits_and_appends_equal_a_fresh_encoding(spark, tokenizer, reference):
     changes = tokenizer.edit("token_ids", "start", "end", "new"), tokenizer.append("token_ids", "new")
     encoded = encode_documents(table, tokenizer).drop("n_tokens")
     for text, start, end, new, ids, changed, longer in rows(encoded.select("*", *changes)):
-        assert ids == reference(text)
-        assert changed == reference(text[:start] + new + text[end:])
-        assert longer == reference(text + new)
+        assert ids == true_ids(text)
+        assert changed == true_ids(text[:start] + new + text[end:])
+        assert longer == true_ids(text + new)
 
 
 def test_a_vocabulary_needs_every_byte(spark):
@@ -113,7 +113,7 @@ def test_a_vocabulary_needs_every_byte(spark):
         Tokenizer(spark, {b"a": 0})
 
 
-def test_the_query_agrees_with_tiktoken(spark, reference):
-    encoded = [(doc_id, reference(text), text) for doc_id, text in generated_documents(spark, "sf0.01")]
+def test_the_query_agrees_with_tiktoken(spark, true_ids):
+    encoded = [(doc_id, true_ids(text), text) for doc_id, text in generated_documents(spark, "sf0.01")]
     expected = [(doc_id, len(ids), sha256(packed(ids)), sha256(text.encode())) for doc_id, ids, text in encoded]
     assert_same_rows(rows(token_round_trip(spark, data_dir("sf0.01"))), expected)
