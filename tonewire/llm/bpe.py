@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -15,10 +16,12 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tonewire.llm import arrays
+from tonewire.llm.blocks import with_added
 from tonewire.llm.prefix_encoder import ID_BITS, PrefixEncoder
-from tonewire.llm.tasks import share, text_batches, with_fields
+from tonewire.llm.tasks import share, text_batches
 
 # The published split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -33,7 +36,7 @@ _PIECES = pa.list_(pa.string())
 _ENCODED = "token_ids array<int>, n_tokens bigint"
 _CHECKSUMS = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
 _MAX_VOCABULARY = 1 << ID_BITS
-_ENCODED_AT_ONCE, _DECODED_AT_ONCE = 1 << 22, 1 << 19
+_ENCODED_AT_ONCE, _DECODED_AT_ONCE = 1 << 21, 1 << 19
 
 
 class Tokenizer:
@@ -48,7 +51,7 @@ class Tokenizer:
             raise ValueError("A byte-level vocabulary must hold every single byte.")
         if len(set(ranks.values())) < len(ranks) or not all(0 <= rank < _MAX_VOCABULARY for rank in ranks.values()):
             raise ValueError(f"Ranks must be distinct and below {_MAX_VOCABULARY}.")
-        self._vocabulary = share(spark, _Vocabulary(ranks))
+        self.vocabulary = share(spark, _Vocabulary(ranks))
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str) -> Tokenizer:
@@ -59,7 +62,7 @@ class Tokenizer:
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a text."""
-        vocabulary = self._vocabulary
+        vocabulary = self.vocabulary
 
         @F.arrow_udf("array<int>")
         def encoded(texts: pa.Array) -> pa.Array:
@@ -69,7 +72,7 @@ class Tokenizer:
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that ids stand for. An id that is null or outside the vocabulary stands for U+FFFD."""
-        vocabulary = self._vocabulary
+        vocabulary = self.vocabulary
 
         @F.arrow_udf("binary")
         def decoded(lists: pa.Array) -> pa.Array:
@@ -83,7 +86,7 @@ class Tokenizer:
         Only the words around the edit are encoded again, and the result equals that of encoding the new text.
         A position that is null or too large is the end of the text, and a null replacement is empty.
         """
-        vocabulary = self._vocabulary
+        vocabulary = self.vocabulary
 
         @F.arrow_udf("array<int>")
         def edited(lists: pa.Array, starts: pa.Array, ends: pa.Array, replacements: pa.Array) -> pa.Array:
@@ -101,7 +104,7 @@ class Tokenizer:
 
     def checksums(self, ids: Column | str) -> Column:
         """A struct to audit ids by: their count, and the SHA-256 of them as 32-bit integers and of their bytes."""
-        vocabulary = self._vocabulary
+        vocabulary = self.vocabulary
 
         def digests(values: pa.Array) -> list[str]:
             return [hashlib.sha256(value).hexdigest() for value in values.to_pylist()]
@@ -121,12 +124,23 @@ class Tokenizer:
 
 
 def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add or replace ``token_ids`` and ``n_tokens``, for the ``text`` of every row, repeated or not."""
-    encoded = F.transform(
-        F.array(tokenizer.encode("text")),
-        lambda ids: F.struct(ids.alias("token_ids"), F.size(ids).cast("bigint").alias("n_tokens")),
-    )
-    return with_fields(docs, encoded[0], _ENCODED)
+    """Add or replace ``token_ids`` and ``n_tokens``, for the ``text`` of every row, repeated or not.
+
+    Unlike ``Tokenizer.encode``, this hands the ids back in small batches, which takes much less memory.
+    """
+    added, vocabulary = StructType.fromDDL(_ENCODED), tokenizer.vocabulary
+    rows = docs.drop(*added.names).select(F.struct("*").alias("row"))
+    schema = StructType([*rows.schema, *added]).toNullable()
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            waiting = batch["row"]
+            for texts in text_batches(waiting.field("text").cast(pa.binary()), _ENCODED_AT_ONCE):
+                ids = _id_lists([vocabulary.value.encode(texts)])
+                yield from with_added(schema, waiting[: len(ids)], ids, ids.value_lengths()).to_batches()
+                waiting = waiting[len(ids) :]
+
+    return rows.mapInArrow(encode, schema).select("row.*", *added.names)
 
 
 class _Vocabulary:

@@ -8,6 +8,7 @@ prefix before it. One more byte adds one entry to this table, and the encoding i
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,16 +33,17 @@ class PrefixEncoder:
     """
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
-        self.ranks, self.start = ranks, max(ranks.values()) + 1
+        self.start = max(ranks.values()) + 1
         by_id = {rank: token for token, rank in ranks.items()}
         self._tokens = [by_id.get(rank, b"") for rank in range(self.start + 1)]
         self._spellings = pa.array(self._tokens)
-        self._tails = sorted({token[:end] for token in ranks for end in range(len(token) + 1)})
-        self._tail_ids = {tail: number for number, tail in enumerate(self._tails)}
+        tails = sorted({token[:end] for token in ranks for end in range(len(token) + 1)})
+        self._tail_ids = {tail: number for number, tail in enumerate(tails)}
         self._sizes = np.array([len(token) for token in self._tokens])
-        self._longest_token = np.array([_longest_ending(tail, ranks) for tail in self._tails])
+        self._longest_token = np.array([_longest_ending(tail, ranks) for tail in tails])
         self._shorter_token = np.array([_longest_ending(token[1:], ranks) for token in self._tokens])
-        self._next_tail, self._may_follow = _Memo(self._advance), _Memo(self._is_own_encoding)
+        self._next_tail = _Memo(partial(_next_tail, tails, self._tail_ids))
+        self._may_follow = _Memo(partial(_is_own_encoding, ranks, self._tokens))
 
     def encode(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-empty pieces, end to end, and their offsets. A piece that is a token is that token."""
@@ -94,21 +96,23 @@ class PrefixEncoder:
             places, ends, tails, length = places[onward] + 1, ends[onward], tails[onward], length + 1
         return lasts
 
-    def _advance(self, tail_and_byte: int) -> int:
-        tail, byte = divmod(tail_and_byte, 256)
-        return _longest_ending(self._tails[tail] + bytes([byte]), self._tail_ids)
-
-    def _is_own_encoding(self, pair: int) -> bool:
-        """Whether merging the bytes of two tokens, lowest rank first, gives those tokens."""
-        tokens = [self._tokens[token] for token in divmod(pair, 1 << ID_BITS) if token != self.start]
-        parts = [bytes([byte]) for byte in b"".join(tokens)]
-        while True:
-            merges = map(self.ranks.get, map(bytes.__add__, parts, parts[1:]))
-            possible = [(rank, place) for place, rank in enumerate(merges) if rank is not None]
-            if not possible:
-                return parts == tokens
-            _, place = min(possible)
-            parts[place : place + 2] = [parts[place] + parts[place + 1]]
+
+def _next_tail(tails: list[bytes], tail_ids: Mapping[bytes, int], tail_and_byte: int) -> int:
+    tail, byte = divmod(tail_and_byte, 256)
+    return _longest_ending(tails[tail] + bytes([byte]), tail_ids)
+
+
+def _is_own_encoding(ranks: Mapping[bytes, int], tokens: list[bytes], two_ids: int) -> bool:
+    """Whether merging the bytes of two tokens, lowest rank first, gives those tokens. The first may be empty."""
+    pair = [tokens[token] for token in divmod(two_ids, 1 << ID_BITS) if tokens[token]]
+    parts = [bytes([byte]) for byte in b"".join(pair)]
+    while True:
+        merges = map(ranks.get, map(bytes.__add__, parts, parts[1:]))
+        possible = [(rank, place) for place, rank in enumerate(merges) if rank is not None]
+        if not possible:
+            return parts == pair
+        _, place = min(possible)
+        parts[place : place + 2] = [parts[place] + parts[place + 1]]
 
 
 def _longest_ending(data: bytes, known: Mapping[bytes, int]) -> int:

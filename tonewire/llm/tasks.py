@@ -22,9 +22,12 @@ _BATCH_BYTES = 1 << 20
 
 
 def text_batches(texts: pa.Array | pa.ChunkedArray, size: int = _BATCH_BYTES) -> Iterator[pa.Array]:
-    """Cut a column into batches of whole texts."""
+    """Cut a column into batches of whole texts. After each, the allocators give back what they would hold on to."""
     offsets = arrays.offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())
-    return (arrays.whole(texts[batch]) for batch in arrays.batches(offsets, size))
+    for batch in arrays.batches(offsets, size):
+        yield arrays.whole(texts[batch])
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
 
 def measure_texts(measure: Callable[[pa.Array], Columns], schema: str, text: str = "text") -> Column:
