@@ -4,12 +4,17 @@ A Spark row per key would make the shuffle many times larger than the text. So d
 blocks of a few megabytes, and a block sends its distinct keys as one packed row to each range of hashes. The
 answers come back packed in the same order, without the keys, which the block computes again. A key that is in
 every document still leaves each block only once.
+
+With millions of blocks, such a row would hold a single key, and the range of a common key would hear from every
+block. So no block writes to more than some thousand ranges. Beyond that, relays merge the rows of as many blocks,
+send them on to finer ranges as if they were blocks themselves, and pass the answers back.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +30,16 @@ from tonewire.llm import arrays
 Answers = Callable[[np.ndarray], np.ndarray]
 Finish = Callable[[pa.Table, Answers], pa.Table]
 
+# Gives the keys of a block and a row of weights for each.
+WeightedKeys = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
+
 BLOCK_BYTES = "spark.tonewire.blockBytes"
+FAN_OUT = "spark.tonewire.fanOut"
 
 # A small corpus still gets a block for each shuffle partition, as long as its blocks are this large.
 _SMALLEST_BLOCK_BYTES = 1 << 17
 
-_REQUEST = "range bigint, sender bigint, keys binary"
+_REQUEST = "range bigint, sender bigint, keys binary, weights binary"
 _REPLY = "sender bigint, range bigint, answers binary"
 
 
@@ -67,31 +76,26 @@ def with_added(schema: StructType, rows: pa.Array, *added: np.ndarray | pa.Array
 def with_totals(
     rows: DataFrame,
     blocks: int,
-    weighted_keys: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]],
+    weighted_keys: WeightedKeys,
     finish: Finish,
     schema: StructType | str,
     key_type: type = np.uint32,
 ) -> DataFrame:
     """Run ``finish`` on each ``block`` of the rows, knowing the corpus-wide totals of the block's keys.
 
-    ``weighted_keys`` gives a block's keys and a row of weights for each. Totals stop at 2**32 - 1. Inside a
-    range a key is sent as ``key_type``. With 32 bits, one key in some thousands also gets the weights of
-    another: a total is never too low, and all who hold a key get the same one.
+    Totals stop at 2**32 - 1. Inside a range a key is sent as ``key_type``. With 32 bits, one key in some thousands
+    also gets the weights of another: a total is never too low, and all who hold a key get the same one.
     """
 
-    def report(block: tuple, table: pa.Table) -> pa.Table:
-        keys, weights = weighted_keys(table)
-        keys, places = arrays.distinct(keys)
-        return _by_range(block, keys, blocks, keys=keys.astype(key_type), weights=_sums(places, weights))
-
-    def add_up(table: pa.Table) -> pa.Table:
-        keys, offsets = arrays.unpack(table["keys"], key_type)
-        weights = arrays.unpack(table["weights"], np.uint32)[0].reshape(len(keys), -1)
+    def add_up(requests: pa.Table) -> pa.Table:
+        keys, weights, offsets = _opened(requests, key_type)
         _, places = arrays.distinct(keys * arrays.GOLDEN)
-        return _replies(table, _sums(places, weights)[places], offsets)
+        return _replies(requests, _sums(places, weights)[places], offsets)
+
+    def resolve(requests: DataFrame) -> DataFrame:
+        return requests.groupBy("range").applyInArrow(add_up, _REPLY)
 
-    reports = rows.groupBy("block").applyInArrow(report, f"{_REQUEST}, weights binary")
-    return _answered(rows, reports.groupBy("range").applyInArrow(add_up, _REPLY), np.uint32, finish, schema)
+    return _Exchange(blocks, resolve, key_type, np.uint32).run(rows, weighted_keys, finish, schema)
 
 
 def with_values(
@@ -107,19 +111,59 @@ def with_values(
     Keys are compared in all 64 bits. One that the table lacks has the value 0.
     """
 
-    def ask(block: tuple, table: pa.Table) -> pa.Table:
-        keys, _ = arrays.distinct(keys_of(table))
-        return _by_range(block, keys, blocks, keys=keys)
+    def without_weights(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        keys = keys_of(table)
+        return keys, np.zeros((len(keys), 0))
 
     def look_up(requests: pa.Table, known: pa.Table) -> pa.Table:
         keys, offsets = arrays.unpack(requests["keys"], np.int64)
         places = arrays.index_in(keys, known["key"].to_numpy())
         return _replies(requests, np.append(known["value"].to_numpy(), 0)[places], offsets)
 
-    in_range = F.shiftrightunsigned(F.shiftrightunsigned("key", 32) * blocks, 32)
-    known = values.toDF("key", "value").withColumn("range", in_range).groupBy("range")
-    requests = rows.groupBy("block").applyInArrow(ask, _REQUEST).groupBy("range")
-    return _answered(rows, requests.cogroup(known).applyInArrow(look_up, _REPLY), np.int64, finish, schema)
+    def resolve(requests: DataFrame) -> DataFrame:
+        in_range = F.shiftrightunsigned(F.shiftrightunsigned("key", 32) * blocks, 32)
+        known = values.toDF("key", "value").withColumn("range", in_range)
+        return requests.groupBy("range").cogroup(known.groupBy("range")).applyInArrow(look_up, _REPLY)
+
+    return _Exchange(blocks, resolve, np.uint64, np.int64).run(rows, without_weights, finish, schema)
+
+
+@dataclass(frozen=True)
+class _Exchange:
+    """Carries keys to so many ``ranges`` of hashes, where ``resolve`` answers them, and the answers back."""
+
+    ranges: int
+    resolve: Callable[[DataFrame], DataFrame]
+    key_type: type
+    answer_type: type
+
+    def run(
+        self, rows: DataFrame, weighted_keys: WeightedKeys, finish: Finish, schema: StructType | str, reached: int = 1
+    ) -> DataFrame:
+        """Run ``finish`` on blocks whose keys each lie in one of ``reached`` ranges."""
+        ranges = min(reached * max(int(rows.sparkSession.conf.get(FAN_OUT, "8192")), 2), self.ranges)
+        key_type, answer_type = self.key_type if ranges == self.ranges else np.uint64, self.answer_type
+
+        def ask(block: tuple, table: pa.Table) -> pa.Table:
+            keys, weights = weighted_keys(table)
+            keys, places = arrays.distinct(keys)
+            return _by_range(block, keys, ranges, keys=keys.astype(key_type), weights=_sums(places, weights))
+
+        def pass_on(requests: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+            return _opened(requests, key_type)[:2]
+
+        def pass_back(requests: pa.Table, answers: Answers) -> pa.Table:
+            keys, offsets = arrays.unpack(requests["keys"], key_type)
+            return _replies(requests, answers(keys).astype(answer_type).reshape(len(keys), -1), offsets)
+
+        requests = rows.groupBy("block").applyInArrow(ask, _REQUEST)
+        if ranges == self.ranges:
+            replies = self.resolve(requests)
+        else:
+            relays = math.ceil(self.ranges / ranges)
+            relayed = requests.withColumn("block", F.col("range") * relays + F.col("sender") % relays)
+            replies = self.run(relayed, pass_on, pass_back, _REPLY, ranges)
+        return _answered(rows, replies, answer_type, finish, schema)
 
 
 def _by_range(block: tuple, sorted_keys: np.ndarray, ranges: int, **columns: np.ndarray) -> pa.Table:
@@ -129,9 +173,17 @@ def _by_range(block: tuple, sorted_keys: np.ndarray, ranges: int, **columns: np.
     return pa.table({"range": in_range[offsets[:-1]], "sender": pa.repeat(block[0], len(offsets) - 1), **packed})
 
 
+def _opened(requests: pa.Table, key_type: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys and weights of some requests, and where each request starts."""
+    keys, offsets = arrays.unpack(requests["keys"], key_type)
+    return keys, arrays.unpack(requests["weights"], np.uint32)[0].reshape(len(keys), -1), offsets
+
+
 def _sums(places: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    sums = np.stack([np.bincount(places, column) for column in weights.T], axis=1)
-    return np.minimum(sums, np.iinfo(np.uint32).max).astype(np.uint32)
+    sums = np.empty((places.max(initial=-1) + 1, weights.shape[1]), np.uint32)
+    for number, column in enumerate(weights.T):
+        sums[:, number] = np.minimum(np.bincount(places, column), np.iinfo(np.uint32).max)
+    return sums
 
 
 def _replies(requests: pa.Table, answers: np.ndarray, offsets: np.ndarray) -> pa.Table:
