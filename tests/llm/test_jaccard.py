@@ -13,7 +13,7 @@ from tests.llm.corpora import MANY_BLOCKS, ODD_TEXTS, documents, edited, prose,
 from tests.support import assert_matches_sql, assert_same_rows, data_dir, rows
 from tonewire.catalog import read_sql
 from tonewire.llm import arrays, jaccard
-from tonewire.llm.jaccard import drop_near_duplicates, similarity_groups
+from tonewire.llm.jaccard import drop_near_duplicates, similarity_groups, similarity_join
 from tonewire.llm.pigeonhole import Signatures, Threshold
 from tonewire.llm.queries import near_duplicate_groups
 from tonewire.settings import session_settings
@@ -24,9 +24,13 @@ def links(sets, similarity):
     return {(i, j) for (i, one), (j, other) in pairs if one and len(one & other) >= similarity * len(one | other)}
 
 
-def brute_force(docs, size, similarity):
+def shingle_sets(docs, size):
     words = [split(text) for _, text in docs]
-    sets = [{tuple(text[at : at + size]) for at in range(max(len(text) - size + 1, 1)) if text} for text in words]
+    return [{tuple(text[at : at + size]) for at in range(max(len(text) - size + 1, 1)) if text} for text in words]
+
+
+def brute_force(docs, size, similarity):
+    sets = shingle_sets(docs, size)
     groups = list(range(len(docs)))
     for i, j in links(sets, similarity):
         groups = [groups[i] if group == groups[j] else group for group in groups]
@@ -71,6 +75,28 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, size, similarity, b
     assert_same_rows(found, brute_force(docs, size, Fraction(str(similarity))))
 
 
+def test_the_join_lists_and_counts_every_link(spark):
+    draws, texts = random.Random(4), ["a b c d e f g h", "a b c d e f g", "A  b c d e f g"]
+    for words in (6, 40, 130, 400):
+        original = prose(draws, words)
+        texts += [original] * 3 + [edited(draws, original, draws.randint(1, 1 + words // 30), 2) for _ in range(25)]
+    texts += 2 * ODD_TEXTS
+    docs = [*zip(draws.sample(range(-50, 1000), len(texts)), texts), (None, texts[0])]
+    docs.append(docs[1])
+    sets = shingle_sets(docs, 5)
+    linked = links(sets, Fraction(3, 4))
+    heads = [min(other for other, same in docs if same == text and other is not None) for _, text in docs]
+    sizes = {(*sorted((heads[i], heads[j])), len(sets[i] & sets[j]), len(sets[i] | sets[j])) for i, j in linked}
+    members = [
+        (doc_id, len(sets[at]), heads[at] if sets[at] else doc_id, sum(at in link for link in linked))
+        for at, (doc_id, _) in enumerate(docs)
+    ]
+    with session_settings(spark, MANY_BLOCKS):
+        found = similarity_join(with_clashing_columns(documents(spark, docs), "n_links", "similarity"))
+    assert_same_rows(rows(found.links), [(*link, link[2] / link[3]) for link in sizes if link[0] != link[1]])
+    assert_same_rows(rows(found.members), members)
+
+
 def test_a_large_group_of_near_copies_costs_few_comparisons(spark, monkeypatch):
     draws, compared, verify = random.Random(3), [], jaccard._verified
     original, template = prose(draws, 200), prose(draws, 160)
@@ -90,6 +116,7 @@ def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark):
 
 def test_an_empty_table(spark):
     assert similarity_groups(documents(spark, [])).collect() == []
+    assert [table.collect() for table in similarity_join(documents(spark, []))] == [[], []]
 
 
 def test_the_query_matches_its_sql(spark):

@@ -5,6 +5,8 @@
 3. Each node is compared with two leaders of its lists, which joins a group of near copies in linear work.
 4. The groups are cut into bundles of bounded size and filed again, now avoiding only other groups. Bundles of
    different groups that meet in a list are compared. Pairs inside a group would add nothing.
+
+Steps 3 and 4 serve the groups. To list the links themselves, all nodes that meet after step 2 are compared.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +45,13 @@ _PLACE_BITS, _SEATS = 28, 64
 _VISITORS_PER_TASK = 256
 
 
+class SimilarityJoin(NamedTuple):
+    """The links between different texts, and the documents that hold each text."""
+
+    links: DataFrame
+    members: DataFrame
+
+
 def similarity_groups(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.75) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``(doc_id, text)`` documents.
 
@@ -70,10 +80,59 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: fl
     return rows.join(heads.select(row_key(F.col("digest"))), "key", "left_semi").select("row.*")
 
 
-def _grouped(docs: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
+def similarity_join(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.75) -> SimilarityJoin:
+    """Every link behind the ``similarity_groups``. Equal texts are represented by their smallest id.
+
+    ``links`` has ``(left_id, right_id, n_shared, n_union, similarity)`` for each two different texts that link,
+    the smaller id first. ``members`` has ``(doc_id, n_shingles, representative_id, n_links)`` for every row, where
+    ``n_links`` counts the other rows that it links to, its copies and theirs included. A null or wordless text
+    represents itself and has no link, and a text with only null ids has a null representative.
+
+    The work grows with the number of links, which is the square of a group of distinct near copies. Where only
+    the groups matter, ``similarity_groups`` finds them without listing links.
+    """
+    threshold = _threshold(shingle_words, similarity)
+    docs = docs.select("doc_id", F.col("text").cast("string"))
+    blocks = block_count(docs)
+    with scratch(docs.sparkSession) as keep:
+        nodes = keep(_nodes(docs, blocks, shingle_words, threshold))
+        sets = _each_alone(nodes.where(F.col("tokens").isNotNull()).drop("digest"))
+        candidates = keep(_pairs_across_groups(keep(_filed(sets, blocks, threshold)), keep))
+        links = keep(_measured(candidates, sets, blocks, threshold))
+
+        members = keep(docs.select("doc_id", _digest()))
+        copies = members.groupBy("digest").agg(F.min("doc_id").alias("head"), F.count("*").alias("copies"))
+        texts = keep(nodes.where(F.col("size") > 0).select("node", "digest", "size").join(copies, "digest"))
+        for end in ("one", "other"):
+            links = keep(lookup(links, texts.select("node", F.struct("head", "copies")).toDF(end, f"{end}_text"), end))
+        ids = F.sort_array(F.array("one_text.head", "other_text.head"))
+        ratio = (F.col("n_shared") / F.col("n_union")).alias("similarity")
+        named = links.select(ids[0].alias("left_id"), ids[1].alias("right_id"), "n_shared", "n_union", ratio)
+        return SimilarityJoin(stage(named), stage(_with_link_counts(members, texts, links, keep)))
+
+
+def _with_link_counts(
+    members: DataFrame, texts: DataFrame, links: DataFrame, keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    both_ends = F.stack(F.lit(2), "one", "other_text.copies", "other", "one_text.copies").alias("node", "partners")
+    partners = links.select(both_ends).groupBy("node").agg(F.sum("partners").alias("partners"))
+    found = lookup(members, keep(texts.join(partners, "node", "left").fillna(0, ["partners"])), "digest", "left")
+    return found.select(
+        "doc_id",
+        F.coalesce("size", F.lit(0)).alias("n_shingles"),
+        F.when(F.col("size") > 0, F.col("head")).otherwise(F.col("doc_id")).alias("representative_id"),
+        F.coalesce(F.col("copies") - 1 + F.col("partners"), F.lit(0)).alias("n_links"),
+    )
+
+
+def _threshold(shingle_words: int, similarity: float) -> Threshold:
     if shingle_words < 1 or not 0 < similarity <= 1:
         raise ValueError("A shingle needs at least one word, and the similarity must be above 0 and at most 1.")
-    threshold = Threshold(Fraction(similarity).limit_denominator(10_000))
+    return Threshold(Fraction(similarity).limit_denominator(10_000))
+
+
+def _grouped(docs: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
+    threshold = _threshold(shingle_words, similarity)
     docs = docs.select("doc_id", F.col("text").cast("string"))
     blocks = block_count(docs)
     with scratch(docs.sparkSession) as keep:
@@ -137,8 +196,13 @@ def _nodes(docs: DataFrame, blocks: int, shingle_words: int, threshold: Threshol
     return with_totals(by_block.agg(F.collect_set("text").alias("texts")), blocks, weigh, describe, _NODES)
 
 
-def _connect(sets: DataFrame, blocks: int, threshold: Threshold, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``(node, component)`` for the sets that link to a smaller node, directly or not."""
+def _each_alone(sets: DataFrame) -> DataFrame:
+    """Make each set a group and a bundle of its own."""
+    return sets.withColumns({"group": F.col("node"), "bundle": F.col("node") * _SEATS})
+
+
+def _filed(bundled: DataFrame, blocks: int, threshold: Threshold) -> DataFrame:
+    """The entries of the bundles in the inverted lists."""
 
     def weigh(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         return Signatures(table, threshold).weighted_keys()
@@ -147,18 +211,19 @@ def _connect(sets: DataFrame, blocks: int, threshold: Threshold, keep: Callable[
         signatures = Signatures(table, threshold)
         return signatures.entries(totals(signatures.weighted_keys()[0]))
 
-    def filed(bundled: DataFrame) -> DataFrame:
-        in_blocks = bundled.select("*", block_of(blocks, "bundle"))
-        return keep(with_totals(in_blocks, blocks, weigh, file, _ENTRIES, np.uint64))
+    return with_totals(bundled.select("*", block_of(blocks, "bundle")), blocks, weigh, file, _ENTRIES, np.uint64)
+
 
-    bundled = sets.withColumns({"group": F.col("node"), "bundle": F.col("node") * _SEATS})
-    entries = filed(bundled)
+def _connect(sets: DataFrame, blocks: int, threshold: Threshold, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``(node, component)`` for the sets that link to a smaller node, directly or not."""
+    bundled = _each_alone(sets)
+    entries = keep(_filed(bundled, blocks, threshold))
     affordable, lists = entries.count(), _open_lists(entries)
     groups = bundled.select("node", F.col("group").alias("component")).limit(0)
     while not (links := keep(_verified(keep(_leader_pairs(entries)), bundled, blocks, threshold))).isEmpty():
         groups = connected_components(links.union(groups))
         bundled = _in_bundles(_with_group(sets, groups), keep)
-        entries = filed(bundled)
+        entries = keep(_filed(bundled, blocks, threshold))
         lists = keep(_open_lists(entries))
         (pairs,) = lists.agg(F.sum("pairs")).first()
         if pairs is None:
@@ -230,7 +295,7 @@ def _pairs_across_groups(entries: DataFrame, keep: Callable[[DataFrame], DataFra
 
 
 def _verified(pairs: DataFrame, bundled: DataFrame, blocks: int, threshold: Threshold) -> DataFrame:
-    """The groups that ``(visitor, host)`` bundles link. A bundle goes once to each block that needs it."""
+    """The groups that ``(visitor, host)`` bundles link."""
 
     def compare(sets: pa.Table) -> pa.Table:
         sets, links = sets.sort_by("bundle"), set()
@@ -244,10 +309,35 @@ def _verified(pairs: DataFrame, bundled: DataFrame, blocks: int, threshold: Thre
                     links.add(link)
         return pa.table(list(np.array(sorted(links), np.int64).reshape(-1, 2).T), ["one", "other"])
 
+    shipped = _shipped(pairs, bundled.select("bundle", "group", "slack", "tokens"), blocks)
+    return shipped.groupBy("block").applyInArrow(compare, "one bigint, other bigint")
+
+
+def _measured(pairs: DataFrame, sets: DataFrame, blocks: int, threshold: Threshold) -> DataFrame:
+    """The nodes that link among ``(visitor, host)`` bundles of one set each, with their intersection and union."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        guests, table, found = arrays.whole(table["visitors"]), table.drop("visitors").combine_chunks(), []
+        places, bounds = arrays.index_in(guests.flatten(), table["bundle"].to_numpy()), guests.offsets.to_numpy()
+        for at in np.flatnonzero(np.diff(bounds)):
+            host, visitors = table.slice(at, 1), table.take(places[bounds[at] : bounds[at + 1]])
+            shared = Bundle(host, threshold).overlaps(*arrays.unpack(visitors["tokens"], np.uint64))[:, 0]
+            union = host["size"].to_numpy() + visitors["size"].to_numpy() - shared
+            ends = {"one": visitors["node"], "other": pa.repeat(host["node"][0], len(visitors))}
+            found.append(pa.table({**ends, "n_shared": shared, "n_union": union}))
+        compared = pa.concat_tables(found).combine_chunks()
+        needed = threshold.least_overlap(compared["n_union"].to_numpy())
+        return compared.filter(compared["n_shared"].to_numpy() >= needed)
+
+    shipped = _shipped(pairs, sets.select("bundle", "node", "size", "slack", "tokens"), blocks)
+    return shipped.groupBy("block").applyInArrow(compare, "one bigint, other bigint, n_shared bigint, n_union bigint")
+
+
+def _shipped(pairs: DataFrame, bundled: DataFrame, blocks: int) -> DataFrame:
+    """Send each bundle once to each ``block`` that needs it, with the ``visitors`` that it hosts there."""
     copies = pairs.groupBy("host").agg(F.ceil(F.count("*") / _VISITORS_PER_TASK).alias("copies")).where("copies > 1")
     block = block_of(blocks, "host", F.pmod(F.xxhash64("visitor"), F.col("copies")))
     both_ends = F.stack(F.lit(2), "host", "visitor", "visitor", F.lit(None)).alias("bundle", "guest")
     needs = lookup(pairs, copies, "host", "left").select(block, both_ends)
     wanted = needs.groupBy("block", "bundle").agg(F.collect_set("guest").alias("visitors"))
-    shipped = lookup(wanted, bundled.select("bundle", "group", "slack", "tokens"), "bundle", small=False)
-    return shipped.groupBy("block").applyInArrow(compare, "one bigint, other bigint")
+    return lookup(wanted, bundled, "bundle", small=False)

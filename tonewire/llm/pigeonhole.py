@@ -158,14 +158,17 @@ class Bundle:
         self.holds[places, arrays.owners(offsets)] = 1
         self.cost, self.balance = threshold.cost, sets["slack"].to_numpy() - threshold.cost * np.diff(offsets)
 
+    def overlaps(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each of some other sets, a row of how many tokens it shares with each set of the bundle."""
+        places = np.searchsorted(self.tokens, tokens)
+        places[self.tokens.take(places, mode="clip") != tokens] = len(self.tokens)
+        return np.add.reduceat(self.holds[places], offsets[:-1], dtype=np.int32).astype(np.int64)
+
     def links_to(self, others: pa.Table) -> bool:
         """Whether one of its sets links to one of the others."""
         tokens, offsets = arrays.unpack(others["tokens"], np.uint64)
-        places = np.searchsorted(self.tokens, tokens)
-        places[self.tokens.take(places, mode="clip") != tokens] = len(self.tokens)
-        overlaps = np.add.reduceat(self.holds[places], offsets[:-1], dtype=np.int32).astype(np.int64)
         balance = others["slack"].to_numpy() - self.cost * np.diff(offsets)
-        return bool((np.add.outer(balance, self.balance) + 2 * self.cost * overlaps >= 0).any())
+        return bool((np.add.outer(balance, self.balance) + 2 * self.cost * self.overlaps(tokens, offsets) >= 0).any())
 
 
 def _band(sizes: np.ndarray) -> np.ndarray:
