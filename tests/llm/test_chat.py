@@ -39,6 +39,15 @@ def test_only_maximal_conversations_stay(spark, either_route):
     assert found == expected
 
 
+def test_prefixes_are_followed_across_the_ends_of_parts(spark):
+    chats = {1: "ab", 2: "abcd", 3: "abcde", 4: "bacd", 5: "cdab", 6: "cde", 7: "bacd"}
+    turns = [(number, at, "user", text) for number, chat in chats.items() for at, text in enumerate(chat)]
+    formatted = format_chats(spark.createDataFrame(2 * turns, TURNS), PLAIN, part_turns=2)
+    found = sorted(rows(formatted.select("conv_id", "part", "n_turns", "n_copies")))
+    parts = {3: [2, 2, 1], 4: [2, 2], 5: [2, 2], 6: [2, 1]}
+    assert found == [(number, *part, 1 + (number == 4)) for number in parts for part in enumerate(parts[number])]
+
+
 def test_nulls_repeats_ties_and_other_columns(spark):
     long = "ha" * 100_000
     turns = [(1, None, "user", "last"), (1, 0, None, None), (1, 0, None, None), (1, 1, "assistant", long)]

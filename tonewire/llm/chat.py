@@ -7,16 +7,18 @@ other's proper prefix. Only hashes take part in that; texts are shuffled once, t
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonewire.operators.joins import lookup
-from tonewire.sources.storage import stage
+from tonewire.operators.joins import fits_broadcast, lookup
+from tonewire.sources.storage import scratch, stage
 
-_TURN = ("conv_id", "turn", "digest")
-_PREFIX = ("position", "hash_a", "hash_b")
+_PART = ["conv_id", "part"]
+_HASHES = ("hash_a", "hash_b")
+_PREFIX = ("position", *_HASHES)
 _LAST_TURN = (1 << 63) - 1
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 
@@ -43,25 +45,26 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part
     comes last. A null text is empty and a null role is ``unknown``. Rows without a ``conv_id`` belong to no
     conversation and are left out. Other columns are ignored.
     """
-    role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
-    turns = turns.where(F.col("conv_id").isNotNull()).select(
-        "conv_id",
+    if part_turns < 1:
+        raise ValueError("A part needs at least one turn.")
+    said = F.struct(
         F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN)).alias("turn"),
-        F.unhex(F.sha2(F.concat(F.sha2(role, 256), text), 256)).alias("digest"),
-        role.alias("role"),
-        text.alias("text"),
+        F.coalesce("role", F.lit("unknown")).alias("role"),
+        F.coalesce("text", F.lit("")).alias("text"),
     )
-    prefixes = stage(_prefix_hashes(turns).withColumn("part", F.floor((F.col("position") - 1) / part_turns)))
-    parts = prefixes.select("conv_id", "part").distinct().join(_maximal(prefixes), "conv_id")
-
-    key = F.struct(*_TURN).alias("key")
-    later_parts = prefixes.where(F.col("part") > 0).select(key, "part")
-    placed = lookup(turns.select(key, "conv_id", "role", "text"), later_parts, "key", "left").fillna({"part": 0})
-    said = F.struct("key.turn", F.hex("key.digest").alias("digest"), "role", "text")
-    gathered = placed.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set(said)).alias("turns"))
-    return gathered.join(parts, ["conv_id", "part"]).select(
-        "conv_id",
-        "part",
+    turns = turns.where(F.col("conv_id").isNotNull()).select("conv_id", said.alias("said"))
+    with scratch(turns.sparkSession) as keep:
+        placed = _in_parts(turns, part_turns, keep)
+        maximal = _maximal(_prefix_hashes(placed, part_turns, keep))
+        part = F.explode(F.sequence(F.lit(0), F.floor((F.col("position") - 1) / part_turns)))
+        parts = stage(maximal.select("conv_id", part.alias("part"), "n_copies"))
+
+    if fits_broadcast(parts):
+        placed = placed.join(F.broadcast(parts), _PART, "left_semi")
+    marked = F.transform(F.collect_set("said"), lambda turn: F.struct(_mark(turn), turn.alias("said")))
+    gathered = placed.groupBy(*_PART).agg(F.sort_array(marked)["said"].alias("turns"))
+    return gathered.join(parts, _PART).select(
+        *_PART,
         F.size("turns").cast("bigint").alias("n_turns"),
         "n_copies",
         F.array_join(F.transform("turns", lambda turn: F.concat(*_rendered(turn, template))), "").alias("text"),
@@ -69,18 +72,50 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part
     )
 
 
-def _prefix_hashes(turns: DataFrame) -> DataFrame:
-    """For each turn its ``position`` and two rolling hashes: sums of the hashes of all turns so far, in place."""
-    ranged = stage(turns.select(*_TURN).distinct()).repartitionByRange(*_TURN)
-    sliced = stage(ranged.withColumn("slice", F.spark_partition_id()))
-    numbered = _with_running_sums(sliced, position=F.lit(1))
-    terms = {name: F.xxhash64(F.lit(name), "position", "digest").cast("decimal(19, 0)") for name in _PREFIX[1:]}
-    return _with_running_sums(numbered, **terms)
+def _mark(said: Column) -> Column:
+    """What stands in for a turn and orders it: its number, and two hashes of its role and text."""
+    hashes = (F.xxhash64(F.lit(name), said["role"], said["text"]).alias(name) for name in _HASHES)
+    return F.struct(said["turn"].alias("turn"), *hashes).alias("mark")
 
 
-def _with_running_sums(sliced: DataFrame, **terms: Column) -> DataFrame:
+def _in_parts(turns: DataFrame, part_turns: int, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add the ``part`` of each turn. Only conversations with too many rows for one part are numbered for that."""
+    long = keep(turns.groupBy("conv_id").count().where(F.col("count") > part_turns).drop("count"))
+    if long.isEmpty():
+        return turns.withColumn("part", F.lit(0).cast("bigint"))
+    marked, key = turns.select("*", _mark(F.col("said"))), F.struct("conv_id", "mark").alias("key")
+    marks = keep(lookup(marked.drop("said"), long, "conv_id", "left_semi").distinct())
+    numbered = _with_running_sums(marks, "mark", keep, position=F.lit(1))
+    part = F.floor((F.col("position") - 1) / part_turns)
+    later = stage(numbered.where(part > 0).select(key, part.alias("part")))
+    return lookup(marked.select("conv_id", "said", key), later, "key", "left").drop("key").fillna({"part": 0})
+
+
+def _prefix_hashes(placed: DataFrame, part_turns: int, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """For each turn its ``position`` and two rolling hashes: sums of the hashes of all turns so far, in place.
+
+    The sums run inside each part, and every full part then carries its totals into the later ones.
+    """
+    gathered = placed.groupBy(*_PART).agg(F.sort_array(F.collect_set(_mark(F.col("said")))).alias("marks"))
+    position = F.col("part") * part_turns + F.col("pos") + 1
+    so_far = Window.partitionBy(*_PART).orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    terms = {name: F.xxhash64(position, f"col.{name}").cast("decimal(19, 0)") for name in _HASHES}
+    sums = (F.sum(term).over(so_far).alias(name) for name, term in terms.items())
+    inside = keep(gathered.select(*_PART, F.posexplode("marks")).select(*_PART, position.alias("position"), *sums))
+
+    part_ends = inside.where(F.col("position") % part_turns == 0)
+    totals = _with_running_sums(part_ends, "part", keep, **{name: F.col(name) for name in _HASHES})
+    carries = keep(totals.select("conv_id", F.col("part") + 1, F.struct(*_HASHES)).toDF(*_PART, "carried"))
+    whole = {name: F.col(name) + F.coalesce(f"carried.{name}", F.lit(0)) for name in _HASHES}
+    return inside.join(carries, _PART, "left").withColumns(whole).select("conv_id", *_PREFIX)
+
+
+def _with_running_sums(
+    rows: DataFrame, order_by: str, keep: Callable[[DataFrame], DataFrame], **terms: Column
+) -> DataFrame:
     """Sum terms along each conversation. A long one spans several slices, of which only the totals meet."""
-    inside = Window.partitionBy("conv_id", "slice").orderBy("turn", "digest").rowsBetween(Window.unboundedPreceding, 0)
+    sliced = keep(rows.repartitionByRange("conv_id", order_by).withColumn("slice", F.spark_partition_id()))
+    inside = Window.partitionBy("conv_id", "slice").orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)
     before = Window.partitionBy("conv_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     totals = sliced.groupBy("conv_id", "slice").agg(*(F.sum(term).alias(name) for name, term in terms.items()))
     carried = F.struct(*(F.coalesce(F.sum(name).over(before), F.lit(0)).alias(name) for name in terms))
@@ -90,12 +125,12 @@ def _with_running_sums(sliced: DataFrame, **terms: Column) -> DataFrame:
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
-    """``(conv_id, n_copies)`` of the conversations to keep. Both sides of the anti-join are distinct."""
+    """The last prefix and ``n_copies`` of the conversations to keep. Both sides of the anti-join are distinct."""
     wholes = prefixes.groupBy("conv_id").agg(*(F.max_by(name, "position").alias(name) for name in _PREFIX))
     distinct = wholes.groupBy(*_PREFIX).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
     reached = prefixes.groupBy(F.struct(*_PREFIX).alias("prefix")).agg(F.count("*").alias("conversations"))
     is_continued = (F.struct(*_PREFIX) == F.col("prefix")) & (F.col("conversations") > F.col("n_copies"))
-    return distinct.join(reached.where("conversations > 1"), is_continued, "left_anti").select("conv_id", "n_copies")
+    return distinct.join(reached.where("conversations > 1"), is_continued, "left_anti")
 
 
 def _rendered(turn: Column, template: ChatTemplate) -> tuple[Column, Column]:
