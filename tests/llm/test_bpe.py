@@ -4,11 +4,11 @@ import base64
 import os
 import random
 import struct
+import sys
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
-import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,9 +16,10 @@ from hypothesis import strategies as st
 from tests.llm.corpora import ODD_TEXTS, documents, generated_documents, sha256, with_clashing_columns
 from tests.support import assert_same_rows, data_dir, rows
 from tonewire.llm import prefix_encoder
-from tonewire.llm.bpe import SPLIT_PATTERN, Tokenizer, encode_documents
+from tonewire.llm.bpe import Tokenizer, encode_documents
 from tonewire.llm.prefix_encoder import PrefixEncoder
 from tonewire.llm.queries import VOCABULARY_FILE, load_tokenizer, token_round_trip
+from tonewire.llm.split_pattern import SPLIT_PATTERN, compile_split_pattern
 
 FRAGMENTS = ["the", " ", "  ", "\n", "'", "s", "ll", "é", "日本", "😀", "12", "!", " ", "\x1c", "<|endoftext|>", "ing"]
 
@@ -28,7 +29,7 @@ def tiktoken_with(ranks):
 
 
 def ids_of(encoder, text):
-    return encoder.encode(pa.array(regex.findall(SPLIT_PATTERN, text), pa.string()))[0].tolist()
+    return encoder.encode(pa.array(compile_split_pattern().findall(text), pa.string()))[0].tolist()
 
 
 def packed(ids):
@@ -57,7 +58,7 @@ def tokenizer(spark):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.text(st.characters(exclude_categories=["Cn", "Cs"])) | st.lists(st.sampled_from(FRAGMENTS)).map("".join))
+@given(st.text(st.characters(exclude_categories=["Cs"])) | st.lists(st.sampled_from(FRAGMENTS)).map("".join))
 def test_any_text_is_encoded_as_tiktoken_does(encoder, true_ids, text):
     assert ids_of(encoder, text) == true_ids(text)
 
@@ -89,6 +90,15 @@ def test_odd_rows_survive_a_round_trip(spark, tokenizer, true_ids):
     assert encode_documents(table.limit(0), tokenizer).collect() == []
 
 
+def test_every_code_point_is_split_as_tiktoken_does(spark, tokenizer, true_ids):
+    # A sign takes the apostrophe that follows it, and a letter or number leaves it to the ending.
+    characters = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code <= 0xDFFF]
+    texts = ["'s ".join([*characters[at : at + 4096], ""]) for at in range(0, len(characters), 4096)]
+    encoded = encode_documents(documents(spark, list(enumerate(texts))).repartition(8), tokenizer)
+    found = encoded.select("doc_id", "token_ids").toArrow().sort_by("doc_id")["token_ids"]
+    assert [text[0] for text, ids in zip(texts, found, strict=True) if ids.values.tolist() != true_ids(text)] == []
+
+
 def test_unknown_and_null_ids(spark, tokenizer, true_ids):
     ids = spark.createDataFrame([(None,), ([],), ([-1, None, 10**6, *true_ids("a")],)], "ids array<int>").coalesce(1)
     assert rows(ids.select(tokenizer.decode("ids"))) == [(b"",), (b"",), (("�" * 3 + "a").encode(),)]

@@ -21,12 +21,10 @@ from pyspark.sql.types import StructType
 from tonewire.llm import arrays
 from tonewire.llm.blocks import with_added
 from tonewire.llm.prefix_encoder import ID_BITS, PrefixEncoder
+from tonewire.llm.split_pattern import compile_split_pattern
 from tonewire.llm.tasks import share, text_batches
 
-# The published split pattern of the GPT-2 family of vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# Under that pattern a piece always ends where white space follows anything else, whatever else the text holds.
+# Under the split pattern a piece always ends where white space follows anything else, whatever else the text holds.
 _FIXED_CUT = r"(?<=\S)(?=\s)"
 
 # A piece also always starts at a space that no white space follows. These bytes can start white space in UTF-8.
@@ -145,7 +143,7 @@ def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 class _Vocabulary:
     def __init__(self, ranks: dict[bytes, int]) -> None:
-        self.ranks = ranks
+        self.ranks, self.pattern = ranks, compile_split_pattern()
 
     @cached_property
     def encoder(self) -> PrefixEncoder:
@@ -165,7 +163,7 @@ class _Vocabulary:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = arrays.pack(data, cuts).dictionary_encode()
-        split = regex.compile(SPLIT_PATTERN).findall
+        split = self.pattern.findall
         pieces = pa.array([split(word.decode(errors="replace")) for word in words.dictionary.to_pylist()], _PIECES)
         ids, offsets = self.encoder.encode(pieces.flatten())
         encoded = arrays.pack(ids, offsets[pieces.offsets])
