@@ -51,7 +51,7 @@ def tally(words: Column | str) -> Column:
         return _map_runs(
             ordered,
             lambda start, stop: F.struct(
-                ordered[start].alias("word"), (stop - start).cast("bigint").alias("n")
+                F.get(ordered, stop - 1).alias("word"), (stop - start).cast("bigint").alias("n")
             ),
         )
 
@@ -92,10 +92,11 @@ def _map_runs(
     key: Callable[[Column], Column] = lambda element: element,
 ) -> Column:
     """Apply ``describe(start, stop)`` to each run of equal keys in a sorted array."""
-    last_of_run = indices(ordered, lambda element, at: ~key(element).eqNullSafe(key(F.get(ordered, at + 1))))
-    return bind(
-        last_of_run,
-        lambda lasts: F.transform(
-            lasts, lambda last, run: describe(F.coalesce(F.get(lasts, run - 1) + 1, F.lit(0)), last + 1)
-        ),
-    )
+
+    def stop_or_zero(element: Column, at: Column) -> Column:
+        return F.when(key(element).eqNullSafe(key(F.get(ordered, at + 1))), 0).otherwise(at + 1)
+
+    def described(stops: Column) -> Column:
+        return F.transform(stops, lambda stop, run: describe(F.coalesce(F.get(stops, run - 1), F.lit(0)), stop))
+
+    return bind(F.array_remove(F.transform(ordered, stop_or_zero), 0), described)
