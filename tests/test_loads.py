@@ -167,8 +167,9 @@ def test_relabelling_equals_scoring_afresh_even_after_a_stop(spark, awkward, tmp
     assert bags == files_under(tmp_path / "edited" / "scored_tweets")
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[3,2,2048]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
