@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests import guarantees
 from tests.archives import lines, write_archive
-from tests.support import rows
+from tests.support import assert_same_rows, rows
 from tonewire import Archive
 from tonewire.models import clusters, concepts, sentiment, topics
 from tonewire.models.linear import fit_logistic
@@ -176,6 +176,30 @@ def test_neighbours_too_rare_for_the_probes_are_found_by_their_light_words(spark
     assert len(found) == 10 and guarantees.neighbour_recall(found, folder) == 1
 
 
+def sparse_vectors(spark, matrix: np.ndarray, prefix: str = "", times: np.ndarray | None = None):
+    listed = []
+    for number, row in enumerate(matrix):
+        used = np.argsort(-row)[: np.count_nonzero(row)]
+        time = 0 if times is None else int(times[number])
+        listed.append((f"{prefix}{number}", time, [f"w{column}" for column in used], row[used].tolist()))
+    return spark.createDataFrame(listed, "id string, time bigint, words array<string>, weights array<double>")
+
+
+def crowded_rows(draws: np.random.Generator, size: int) -> np.ndarray:
+    """Unit vectors over so few words that each word is in about a third of them."""
+    matrix = draws.random((size, 30)) * (draws.random((size, 30)).argsort(axis=1) < 10)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def test_neighbours_beyond_the_heaviest_of_every_file_are_found(spark, either_route):
+    matrix = crowded_rows(np.random.default_rng(0), 200)
+    cosines = matrix @ matrix.T - np.eye(len(matrix))
+    vectors = sparse_vectors(spark, matrix).withColumnRenamed("id", "key")
+    found = rows(NeighbourSearch(block_size=8, probes=0).run(vectors, "key"))
+    best = [(row, other) for row, others in enumerate(np.argsort(-cosines)[:, :5]) for other in others]
+    assert_same_rows(found, [(str(row), str(other), float(cosines[row, other])) for row, other in best])
+
+
 def test_dense_neighbours_are_exact_over_several_tiles(spark):
     vectors = np.random.default_rng(0).normal(size=(60, 5))
     listed = [(str(n), vector.tolist()) for n, vector in enumerate(vectors)]

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tonewire.functions.kernels import best_matches, cosines, flat
@@ -26,23 +26,24 @@ _NO_MATCHES = pa.schema({"id": pa.string(), "other_id": pa.string(), "similarity
 # Rows of a large table that one matrix product takes on.
 _CHUNK_ROWS = 512
 
-# With fewer true matches than this, the probes cannot vouch for a search that leaves out any word.
-_LEAST_EVIDENCE = 50
-_ALL_WORDS = (1 << 31) - 16
+# Cosines that differ by less than this are a tie.
+_ROUNDING = 1e-12
+
+# The members of a large file are put in order by this many grades of their reach.
+_GRADES = 256
 
 
 @dataclass(frozen=True)
 class NeighbourSearch:
-    """Finds each sparse unit vector's ``k`` most similar others, of similarity ``minimum`` or more.
+    """Finds exactly each sparse unit vector's ``k`` most similar others, of a positive ``minimum`` or more.
 
-    A vector is filed under its ``heavy_words``, and under half as many bands: sets of a few of its words, drawn
-    by weighted min-hashing. Each file is compared with its ``block_size`` heaviest members. That covers a small
-    file in full, and the bands split what a common word's file is too large for. So a pass compares a number of
-    pairs in proportion to the vectors. Every similarity is exact, but a neighbour can be missed.
+    Quick passes first find good matches. A vector is filed under its ``heavy_words``, and under half as many
+    bands: sets of a few of its words, drawn by weighted min-hashing. Each file is compared with its ``block_size``
+    heaviest members, so a pass compares a number of pairs in proportion to the vectors. Words and bands double, in
+    up to ``max_passes``, until ``probes`` random queries have the share ``recall`` of their true neighbours.
 
-    One pass finds the true neighbours of ``probes`` random queries. Words and bands double until the search
-    finds the share ``recall`` of these; if ``max_passes`` are not enough, it raises. Where neighbours are too
-    rare for the probes to tell, every word of every vector is filed from the start.
+    A last pass then compares every pair that an upper bound on the cosine allows to beat those matches. So the
+    quick passes decide how much work is left, and at most which of equally similar neighbours are returned.
     """
 
     k: int = 5
@@ -73,20 +74,21 @@ class NeighbourSearch:
     def _search(self, queries: DataFrame, items: DataFrame, max_age: int) -> DataFrame:
         match = _matcher(self.k, self.minimum, max_age)
         truth = self._probe(queries, items, match)
+
+        def improved(found: DataFrame, tiles: tuple[DataFrame, DataFrame]) -> DataFrame:
+            sides = (side.join(vectors, "id") for side, vectors in zip(tiles, (queries, items)))
+            left, right = (side.toDF(*side.columns).groupBy("tile") for side in sides)
+            return checkpoint(self._best(found.union(left.cogroup(right).applyInArrow(match, _MATCHES))))
+
         found = queries.sparkSession.createDataFrame([], _MATCHES)
         for depth in (self.heavy_words << doublings for doublings in range(self.max_passes)):
-            words = depth if len(truth) >= _LEAST_EVIDENCE else _ALL_WORDS
-            asking = checkpoint(_filed(queries, words, depth // 2, max_age, periods=1))
-            offered = asking if items is queries else checkpoint(_filed(items, words, depth // 2, max_age, periods=2))
-            left, right = (
-                side.join(vectors, "id").groupBy("tile")
-                for side, vectors in zip(self._tiles(asking, offered), (queries, items.toDF(*items.columns)))
-            )
-            found = checkpoint(self._best(found.union(left.cogroup(right).applyInArrow(match, _MATCHES))))
+            asking = checkpoint(_filed(queries, depth, depth // 2, max_age, periods=1))
+            offered = asking if items is queries else checkpoint(_filed(items, depth, depth // 2, max_age, periods=2))
+            found = improved(found, self._tiles(asking, offered))
             if self._misses(found, truth) <= (1 - self.recall) * len(truth):
-                return found
+                break
             log.info("Neighbours are still missing after filing under %d words.", depth)
-        raise RuntimeError(f"The search had not reached a recall of {self.recall} after {self.max_passes} passes.")
+        return improved(found, self._exact_tiles(found, queries, items, max_age))
 
     def _probe(self, queries: DataFrame, items: DataFrame, match: Callable) -> list[Row]:
         """The true matches of the probes, at most ``probes * k`` rows."""
@@ -102,11 +104,52 @@ class NeighbourSearch:
         return truth
 
     def _tiles(self, asking: DataFrame, offered: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The tiles of a quick pass, in which the queries of a file meet its heaviest items."""
+        heaviest = top_per_group(offered, ["file"], [F.desc("weight"), F.xxhash64("file", "id")], self.block_size)
+        return self._deal(asking.select("id", "file"), heaviest.select("id", "file"))
+
+    def _exact_tiles(
+        self, found: DataFrame, queries: DataFrame, items: DataFrame, max_age: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """Tiles in which each query meets every item that could be a better match than those ``found``.
+
+        The cosine of two vectors is at most the product of their reaches at the rarest word that they share. Each
+        word's file is cut into shelves by falling reach, and a query visits all where that product clears its bar.
+        """
+        holders = checkpoint(items.select(F.explode("words").alias("word")).groupBy("word").count())
+        cells = _reaches(items, holders, self.minimum, max_age)
+        query_cells = cells if items is queries else _reaches(queries, holders, self.minimum, max_age)
+        if items is not queries:
+            cells = cells.withColumn("period", F.explode(F.array("period", F.col("period") + 1)))
+        file = F.xxhash64("word", "period").alias("file")
+        offered = checkpoint(self._shelved(cells.select("id", "time", "reach", file)))
+        shelves = offered.groupBy("file", "shelf").agg(F.max("reach").alias("furthest"))
+
+        full = found.groupBy("id").agg(F.count("*").alias("matches"), F.min("similarity").alias("worst"))
+        bars = full.where(F.col("matches") == self.k).select("id", (F.col("worst") + _ROUNDING).alias("bar"))
+        barred = query_cells.join(bars, "id", "left").fillna({"bar": self.minimum - _ROUNDING})
+        hopeful = barred.where("reach >= bar").select("id", "time", "reach", "bar", file)
+        visits = lookup(hopeful, checkpoint(shelves), "file").where("reach * furthest >= bar")
+        entry = "id", F.xxhash64("file", "shelf").alias("file")
+        return self._deal(checkpoint(visits.select(*entry)), offered.select(*entry))
+
+    def _shelved(self, entries: DataFrame) -> DataFrame:
+        """Give each entry a ``shelf`` of about ``block_size``. Grades are counted, so no task sorts a whole file."""
+        graded = entries.withColumn("grade", F.floor(F.col("reach") * _GRADES))
+        bin_key = F.concat_ws(":", "file", "grade").alias("bin")
+        before = F.sum("count").over(Window.partitionBy("file").orderBy(F.desc("grade"))) - F.col("count")
+        bins = graded.groupBy("file", "grade").count().select(bin_key, "count", before.alias("before"))
+        later_bins = checkpoint(bins.where(F.col("before") + F.col("count") > self.block_size))
+        place = F.coalesce(F.col("before") + F.pmod(F.xxhash64("id"), F.col("count")), F.lit(0))
+        placed = lookup(graded.select("*", bin_key), later_bins, "bin", "left")
+        return placed.select(*entries.columns, F.floor(place / self.block_size).alias("shelf"))
+
+    def _deal(self, asking: DataFrame, offered: DataFrame) -> tuple[DataFrame, DataFrame]:
         """``(tile, id)`` of the queries and of the items. A large file's queries fill many tiles, small files share."""
         sides = asking.withColumn("asks", F.lit(True)).union(offered.withColumn("asks", F.lit(False)))
         sized = sides.groupBy("file").agg(
             F.count_if("asks").alias("queries"),
-            F.least(F.count_if(~F.col("asks")), F.lit(self.block_size)).alias("items"),
+            F.count_if(~F.col("asks")).alias("items"),
             (F.min(F.xxhash64("id")) < F.max(F.xxhash64("id"))).alias("has_two"),
         )
         files = sized.where("has_two AND queries > 0 AND items > 0")
@@ -118,9 +161,8 @@ class NeighbourSearch:
             return F.pmod(F.xxhash64("file", block), F.lit(tiles)).alias("tile")
 
         queries = lookup(asking, files.select("file", "blocks"), "file")
-        heaviest = top_per_group(offered, ["file"], [F.desc("weight"), F.xxhash64("file", "id")], self.block_size)
         blocks = files.select("file", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-        items = lookup(blocks, heaviest.select("file", "id"), "file", small=False)
+        items = lookup(blocks, offered, "file", small=False)
         return (
             queries.select(tile(F.pmod(F.xxhash64("id"), F.col("blocks"))), "id").distinct(),
             items.select(tile(F.col("block")), "id").distinct(),
@@ -213,6 +255,19 @@ def _filed(vectors: DataFrame, words: int, bands: int, max_age: int, periods: in
     return entries.select("id", F.xxhash64("key", "period").alias("file"), "weight")
 
 
+def _reaches(vectors: DataFrame, holders: DataFrame, minimum: float, max_age: int) -> DataFrame:
+    """``(id, time, period, word, reach)`` where the reach allows a cosine of ``minimum``.
+
+    The reach is the length of the vector in that word and all commoner ones, by their ``count`` in ``holders``.
+    """
+    cells = vectors.select("id", "time", F.inline(F.arrays_zip("words", "weights")).alias("word", "weight"))
+    commoner = Window.partitionBy("id").orderBy(F.desc("count"), "word").rowsBetween(Window.unboundedPreceding, 0)
+    reach = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(commoner)).alias("reach")
+    period = F.floor(F.col("time") / (max_age + 1)).alias("period")
+    reaches = lookup(cells, holders, "word").select("id", "time", period, "word", reach)
+    return checkpoint(reaches.where(F.col("reach") >= minimum - _ROUNDING))
+
+
 def _matcher(k: int, minimum: float, max_age: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """A function that gives the best matches of some queries among some items."""
 
