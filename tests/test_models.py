@@ -200,6 +200,22 @@ def test_neighbours_beyond_the_heaviest_of_every_file_are_found(spark, either_ro
     assert_same_rows(found, [(str(row), str(other), float(cosines[row, other])) for row, other in best])
 
 
+def test_a_later_burst_and_copies_do_not_displace_the_items_in_a_window(spark):
+    draws = np.random.default_rng(0)
+    queries, asked = crowded_rows(draws, 150), draws.integers(100, 150, 150)
+    copies = np.repeat(queries[:3], 40, axis=0)
+    items = np.vstack([crowded_rows(draws, 20), copies, crowded_rows(draws, 600)])
+    published = np.concatenate([draws.integers(0, 150, 140), draws.integers(150, 200, 600)])
+    ages = asked[:, None] - published
+    cosines = queries @ items.T * ((ages >= 0) & (ages <= 99))
+    tables = sparse_vectors(spark, queries, "q", asked), sparse_vectors(spark, items, "", published)
+    found = rows(NeighbourSearch(k=2, minimum=0.1, block_size=8, probes=0).among_recent(*tables, 99))
+    assert len({row[:2] for row in found}) == len(found)
+    assert all(cosine == pytest.approx(cosines[int(query[1:]), int(item)]) for query, item, cosine in found)
+    best = [(f"q{query}", cosine) for query, own in enumerate(np.sort(cosines)[:, -2:].tolist()) for cosine in own]
+    assert_same_rows([(query, cosine) for query, _, cosine in found], best)
+
+
 def test_dense_neighbours_are_exact_over_several_tiles(spark):
     vectors = np.random.default_rng(0).normal(size=(60, 5))
     listed = [(str(n), vector.tolist()) for n, vector in enumerate(vectors)]

@@ -59,8 +59,7 @@ class NeighbourSearch:
 
         Equal vectors are searched once.
         """
-        fingerprint = F.concat_ws(":", F.xxhash64("words", "weights"), F.xxhash64("weights", "words"))
-        documents = checkpoint(vectors.withColumn("id", fingerprint))
+        documents = checkpoint(vectors.withColumn("id", _fingerprint()))
         distinct = _prepared(documents.dropDuplicates(["id"]).withColumn("time", F.lit(0)))
         return self._share_among_copies(self._search(distinct, distinct, 0), documents.select(key, "id"), key)
 
@@ -69,7 +68,18 @@ class NeighbourSearch:
 
         Both tables hold ``(id, time, words, weights)``, with string ids that the other table does not use.
         """
-        return self._search(_prepared(queries), _prepared(items), max_age)
+        return self._search(_prepared(queries), self._outer_copies(_prepared(items), max_age), max_age)
+
+    def _outer_copies(self, items: DataFrame, max_age: int) -> DataFrame:
+        """Of equal vectors, the first and the last ``k`` in each period, with their own ids and times.
+
+        A query's window is as long as a period, so it covers the start or the end of each period that it touches.
+        If it holds a copy from the middle, it therefore holds ``k`` of these, which are just as similar.
+        """
+        copies = items.withColumns({"vector": _fingerprint(), "period": _period(max_age)})
+        orders = ["time", "id"], [F.desc("time"), "id"]
+        first, last = (top_per_group(copies, ["vector", "period"], order, self.k) for order in orders)
+        return checkpoint(first.union(last).select(*items.columns).dropDuplicates(["id", "time"]))
 
     def _search(self, queries: DataFrame, items: DataFrame, max_age: int) -> DataFrame:
         match = _matcher(self.k, self.minimum, max_age)
@@ -123,13 +133,16 @@ class NeighbourSearch:
             cells = cells.withColumn("period", F.explode(F.array("period", F.col("period") + 1)))
         file = F.xxhash64("word", "period").alias("file")
         offered = checkpoint(self._shelved(cells.select("id", "time", "reach", file)))
-        shelves = offered.groupBy("file", "shelf").agg(F.max("reach").alias("furthest"))
+        shelves = offered.groupBy("file", "shelf").agg(
+            F.max("reach").alias("furthest"), F.min("time").alias("opens"), (F.max("time") + max_age).alias("closes")
+        )
 
         full = found.groupBy("id").agg(F.count("*").alias("matches"), F.min("similarity").alias("worst"))
         bars = full.where(F.col("matches") == self.k).select("id", (F.col("worst") + _ROUNDING).alias("bar"))
         barred = query_cells.join(bars, "id", "left").fillna({"bar": self.minimum - _ROUNDING})
         hopeful = barred.where("reach >= bar").select("id", "time", "reach", "bar", file)
-        visits = lookup(hopeful, checkpoint(shelves), "file").where("reach * furthest >= bar")
+        in_time = lookup(hopeful, checkpoint(shelves), "file").where("time BETWEEN opens AND closes")
+        visits = in_time.where("reach * furthest >= bar")
         entry = "id", F.xxhash64("file", "shelf").alias("file")
         return self._deal(checkpoint(visits.select(*entry)), offered.select(*entry))
 
@@ -228,6 +241,14 @@ def nearest_dense(queries: DataFrame, items: DataFrame, k: int, tile_rows: int =
     return best.select("id", "place", "other_id", "similarity")
 
 
+def _fingerprint() -> Column:
+    return F.concat_ws(":", F.xxhash64("words", "weights"), F.xxhash64("weights", "words"))
+
+
+def _period(max_age: int) -> Column:
+    return F.floor(F.col("time") / (max_age + 1))
+
+
 def _prepared(vectors: DataFrame) -> DataFrame:
     hashes = F.transform("words", lambda word: F.xxhash64(word)).alias("words")
     return checkpoint(vectors.select("id", F.col("time").cast("bigint"), hashes, "weights"))
@@ -249,7 +270,7 @@ def _filed(vectors: DataFrame, words: int, bands: int, max_age: int, periods: in
 
     drawn = F.transform(F.sequence(F.lit(0), F.lit(max(bands - 1, 0))), band)
     keys = F.concat(F.slice(cells, 1, words), drawn.cast("array<struct<words: bigint, weights: double>>"))
-    first = F.floor(F.col("time") / (max_age + 1))
+    first = _period(max_age)
     dated = vectors.withColumn("period", F.explode(F.sequence(first, first + periods - 1)))
     entries = dated.select("id", "period", F.inline(keys).alias("key", "weight"))
     return entries.select("id", F.xxhash64("key", "period").alias("file"), "weight")
@@ -263,8 +284,7 @@ def _reaches(vectors: DataFrame, holders: DataFrame, minimum: float, max_age: in
     cells = vectors.select("id", "time", F.inline(F.arrays_zip("words", "weights")).alias("word", "weight"))
     commoner = Window.partitionBy("id").orderBy(F.desc("count"), "word").rowsBetween(Window.unboundedPreceding, 0)
     reach = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(commoner)).alias("reach")
-    period = F.floor(F.col("time") / (max_age + 1)).alias("period")
-    reaches = lookup(cells, holders, "word").select("id", "time", period, "word", reach)
+    reaches = lookup(cells, holders, "word").select("id", "time", _period(max_age).alias("period"), "word", reach)
     return checkpoint(reaches.where(F.col("reach") >= minimum - _ROUNDING))
 
 
