@@ -63,6 +63,17 @@ def test_the_skip_feature_is_learned(spark, model):
     assert matching > base + 50 and matching > broken + 20
 
 
+@pytest.mark.parametrize("one, other", [("york", "yoga"), ("мир", "мост")])
+def test_context_tells_apart_uncommon_words_that_begin_alike(spark, one, other):
+    commoner = " ".join(f"w{number}" for number in range(300))
+    texts = [commoner] * 60 + [f"new {one}", f"hot {other}"] * 50
+    model = LanguageModel.train(documents(spark, list(enumerate(texts))), hash_rows=1 << 16, steps=1)
+    # Unknown words follow, so that the end of the text says nothing about the pair.
+    pairs = [f"{first} {second} ? ?" for first in ("new", "hot") for second in (one, other)]
+    scores = dict(rows(model.score(documents(spark, list(enumerate(pairs))))["doc_id", "score"]))
+    assert scores[0] > scores[1] + 0.5 and scores[3] > scores[2] + 0.5
+
+
 def test_gibberish_scores_below_known_words_in_any_order(spark, model):
     docs = documents(spark, [(0, "close1 close2 7w open3"), (1, "qq ww ee rr")])
     (_, known), (_, gibberish) = sorted(rows(model.score(docs)["doc_id", "score"]))
@@ -73,8 +84,9 @@ def test_gibberish_scores_below_known_words_in_any_order(spark, model):
 def test_probabilities_sum_to_one(model, training, history):
     counts = Counter(token for text in training for token in tokens(text))
     continued = Tokens.of(pa.array([f"{history} {word or ''}" for word in counts]))
-    places, given = continued.offsets[:-1] + len(history.split()), np.zeros(len(continued.keys))
-    given[places] = list(counts.values())
+    places, given = continued.offsets[:-1] + len(history.split()), np.zeros(len(continued.keys), np.int64)
+    ranks = dict(rows(model.vocabulary))
+    given[places] = [ranks[key] for key in continued.keys[places].view(np.int64).tolist()]
     assert (10 ** model.maxent.log10_probabilities(continued, given)[places]).sum() == pytest.approx(1, abs=1e-5)
 
 

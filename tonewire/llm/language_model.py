@@ -1,6 +1,6 @@
 """Language-model scoring: train a hashed maximum-entropy model on a corpus, and score documents with it.
 
-The counts of all words are a table that grows with the corpus and never leaves the cluster. The weights are a
+The ranks of all words are a table that grows with the corpus and never leaves the cluster. The weights are a
 hash table of fixed size. They are trained in a few steps, each on its own share of the documents: workers run
 gradient descent from the current weights, and their changes are averaged.
 """
@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from tonewire import settings
 from tonewire.llm import arrays
 from tonewire.llm.blocks import Answers, block_count, block_of, in_blocks, text_bytes, with_added, with_values
-from tonewire.llm.maxent import SHARED_SLOTS, WIDTH, MaxEnt, Tokens
+from tonewire.llm.maxent import WIDTH, MaxEnt, Tokens, WordTree
 from tonewire.llm.tasks import share, text_batches
+from tonewire.operators.ordering import number_rows
 from tonewire.sources.storage import scratch, stage
 
 _SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
@@ -36,7 +37,7 @@ _FAN_IN = 64
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A ``(token, count)`` table with its totals, and the maximum-entropy weights."""
+    """A ``(token, rank)`` table with its totals, and the maximum-entropy weights."""
 
     vocabulary: DataFrame
     train_tokens: int
@@ -57,25 +58,23 @@ class LanguageModel:
         if hash_rows * WIDTH * 4 > max(settings.broadcast_bytes(spark), 64 << 20):
             raise ValueError(f"{hash_rows} rows of weights exceed {settings.BROADCAST_BYTES}.")
         docs = docs.select(F.xxhash64("doc_id", "text").alias("draw"), F.col("text").cast("string"))
-        partial = docs.select("text").mapInArrow(_count_tokens, "token bigint, slot bigint, count bigint")
-        counts = stage(partial.groupBy("token").agg(F.min("slot").alias("slot"), F.sum("count").alias("count")))
-
-        by_slot = counts.groupBy("slot").agg(F.sum("count"), F.count("*"))
-        slots, tokens, distinct = np.array(by_slot.collect(), np.int64).reshape(-1, 3).T
-        commonest = counts.orderBy(F.desc("count"), "token").limit(WIDTH * WIDTH - SHARED_SLOTS)
-        common, former_slots, common_counts = np.array(commonest.collect(), np.int64).reshape(-1, 3).T
-        slot_counts = np.zeros(WIDTH * WIDTH, np.int64)
-        slot_counts[slots], slot_counts[SHARED_SLOTS + np.arange(len(common))] = tokens, common_counts
-        np.subtract.at(slot_counts, former_slots, common_counts)
-
-        weights = np.zeros((hash_rows, WIDTH), np.float32)
-        maxent = MaxEnt(common.astype(np.uint64), slot_counts, weights, np.zeros(hash_rows))
+        partial = docs.select("text").mapInArrow(_count_tokens, "token bigint, count bigint")
+        with scratch(spark) as keep:
+            counts = keep(partial.groupBy("token").agg(F.sum("count").alias("count")))
+            vocabulary = stage(number_rows(counts.orderBy(F.desc("count"), "token"), "rank").select("token", "rank"))
+            runs = sorted(counts.groupBy("count").agg(F.count("*")).collect(), reverse=True)
+        run_counts, run_words = np.array(runs, np.int64).reshape(-1, 2).T
+        tokens, distinct = int(run_counts @ run_words), int(run_words.sum())
+
+        tree = WordTree(run_counts, arrays.offsets_of(run_words) + 1)
+        maxent = MaxEnt(tree, np.zeros((hash_rows, WIDTH), np.float32), np.zeros(hash_rows))
         step_bytes = text_bytes(docs) / steps
         spread = min(spark.sparkContext.defaultParallelism, int(step_bytes / _LEAST_WORKER_BYTES))
         workers = max(math.ceil(step_bytes / _WORKER_BYTES), spread, 1)
         for step in range(steps):
-            maxent = _train_step(maxent, docs.where(F.pmod("draw", F.lit(steps)) == step), workers, learning_rate)
-        return cls(counts.select("token", "count"), int(tokens.sum()), int(distinct.sum()), maxent)
+            own_docs = docs.where(F.pmod("draw", F.lit(steps)) == step)
+            maxent = _train_step(maxent, own_docs, vocabulary, workers, max(workers, distinct >> 20), learning_rate)
+        return cls(vocabulary, tokens, distinct, maxent)
 
     def score(self, docs: DataFrame, smoothing: float = 0.1) -> DataFrame:
         """Add or replace ``n_tokens``, ``n_known``, ``base_score`` and ``score`` for every ``(doc_id, text)`` row.
@@ -93,10 +92,11 @@ class LanguageModel:
         def tokens_of(table: pa.Table) -> Tokens:
             return Tokens.of(arrays.whole(table["row"]).field("text"))
 
-        def finish(table: pa.Table, counts_of: Answers) -> pa.Table:
+        def finish(table: pa.Table, ranks_of: Answers) -> pa.Table:
             tokens = tokens_of(table)
-            counts = counts_of(tokens.keys)
-            modelled = np.where(counts > 0, maxent.value.log10_probabilities(tokens, counts) + if_known, if_unknown)
+            ranks = ranks_of(tokens.keys)
+            counts = maxent.value.tree.counts_of(ranks)
+            modelled = np.where(counts > 0, maxent.value.log10_probabilities(tokens, ranks) + if_known, if_unknown)
             by_token = counts > 0, np.log10((counts + smoothing) / smoothed_total), modelled
             sums = (arrays.list_sums(values, tokens.offsets) for values in by_token)
             return with_added(schema, table["row"], np.diff(tokens.offsets), *sums)
@@ -111,31 +111,41 @@ class LanguageModel:
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count the tokens of each Arrow batch, so that Spark gets a row for each distinct token only."""
 
-    def summed(keys: np.ndarray, slots: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
         order = arrays.hash_order(keys)
         bounds = arrays.run_offsets(keys[order])
-        return keys[order[bounds[:-1]]], slots[order[bounds[:-1]]], arrays.list_sums(counts[order], bounds)
+        return keys[order[bounds[:-1]]], arrays.list_sums(counts[order], bounds)
 
     for batch in batches:
         found = map(Tokens.of, text_batches(batch["text"]))
-        parts = [summed(tokens.keys, tokens.shared_slots, np.ones_like(tokens.shared_slots)) for tokens in found]
-        keys, slots, counts = summed(*map(np.concatenate, zip(*parts)))
-        yield pa.record_batch({"token": keys.view(np.int64), "slot": slots, "count": counts})
+        parts = [np.unique(tokens.keys, return_counts=True) for tokens in found]
+        keys, counts = summed(*map(np.concatenate, zip(*parts)))
+        yield pa.record_batch({"token": keys.view(np.int64), "count": counts})
 
 
-def _train_step(maxent: MaxEnt, docs: DataFrame, workers: int, learning_rate: float) -> MaxEnt:
+def _train_step(
+    maxent: MaxEnt, docs: DataFrame, vocabulary: DataFrame, workers: int, ranges: int, learning_rate: float
+) -> MaxEnt:
     """Move each row of weights by the mean of the workers' changes, weighted by how often they used it."""
     current = share(docs.sparkSession, maxent)
 
-    def descend(worker: tuple, table: pa.Table) -> pa.Table:
-        start = current.value
+    def keys_of(table: pa.Table) -> np.ndarray:
+        found = (np.sort(Tokens.of(texts).keys) for texts in text_batches(table["text"]))
+        return np.concatenate([keys[arrays.run_offsets(keys)[:-1]] for keys in found])
+
+    def descend(table: pa.Table, ranks_of: Answers) -> pa.Table:
+        start, worker = current.value, table["block"][0]
+        batches = [Tokens.of(texts) for texts in text_batches(table.sort_by("draw")["text"])]
+        keys, places = zip(*(arrays.distinct(tokens.keys) for tokens in batches))
+        ranks = np.split(ranks_of(np.concatenate(keys)), np.cumsum([len(own) for own in keys]))
         own = replace(start, weights=start.weights.copy(), uses=start.uses.copy())
-        for texts in text_batches(table.sort_by("draw")["text"]):
-            own.learn(Tokens.of(texts), learning_rate)
+        for tokens, own_ranks, own_places in zip(batches, ranks, places):
+            own.learn(tokens, own_ranks[own_places], learning_rate)
+        del batches, keys, places, ranks
         uses = (own.uses - start.uses).astype(np.float32)[:, None]
         changes = np.hstack([(own.weights - start.weights) * uses, uses])
         packed = arrays.pack(changes, np.linspace(0, len(changes), _SHARDS + 1, dtype=np.int64))
-        return pa.table({"worker": pa.repeat(worker[0], _SHARDS), "shard": np.arange(_SHARDS), "changes": packed})
+        return pa.table({"worker": pa.repeat(worker, _SHARDS), "shard": np.arange(_SHARDS), "changes": packed})
 
     def add_up(table: pa.Table) -> pa.Table:
         changes, _ = arrays.unpack(table.sort_by("worker")["changes"], np.float32)
@@ -143,7 +153,7 @@ def _train_step(maxent: MaxEnt, docs: DataFrame, workers: int, learning_rate: fl
         return pa.table({"worker": table["team"][:1], "shard": table["shard"][:1], "changes": [total]})
 
     schema = "worker bigint, shard bigint, changes binary"
-    changes = docs.select("*", block_of(workers, "draw")).groupBy("block").applyInArrow(descend, schema)
+    changes = with_values(docs.select("*", block_of(workers, "draw")), ranges, keys_of, vocabulary, descend, schema)
     teams = workers
     while teams > 1:
         in_teams = changes.withColumn("team", F.floor(F.col("worker") / _FAN_IN)).groupBy("team", "shard")

@@ -1,8 +1,8 @@
 """The arithmetic of a hashed maximum-entropy language model, on sparse NumPy batches inside tasks.
 
-A token is predicted in two softmax steps: its class, then its slot in that class. The commonest words have a slot
-each. All others share slots by their first two bytes, and divide a slot by their counts, which is the
-maximum-entropy choice. Each step adds up one row of a fixed weight table for each feature of the history.
+A token is predicted in softmax steps: its class, its class within that class, and so on down to the single word.
+A class is a range of frequency ranks, cut into parts of about equal counts, so common words take few steps and the
+tree grows with the vocabulary. Each step adds up one row of a fixed weight table for each feature of the history.
 """
 
 from __future__ import annotations
@@ -17,9 +17,8 @@ import pyarrow as pa
 from tonewire.llm import arrays
 from tonewire.llm.words import Words
 
-# The number of classes, which is also the number of slots in a class. Half of all slots are shared.
+# The number of parts that a class is cut into.
 WIDTH = 16
-SHARED_SLOTS = WIDTH * WIDTH // 2
 
 # The tokens that each feature looks at, counted backwards: a bigram, a trigram and a skip feature.
 FEATURES = ((1,), (1, 2), (2,))
@@ -34,19 +33,15 @@ _HEAD_START = 30.0
 
 @dataclass(frozen=True)
 class Tokens:
-    """The hashed words of some texts, each text closed by an end token, and their shared slots."""
+    """The hashed words of some texts, each text closed by an end token."""
 
     keys: np.ndarray
-    shared_slots: np.ndarray
     offsets: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> Tokens:
         words = Words.of(texts)
-        openings = words.data[words.starts].astype(np.uint64) << 8 | words.data[words.starts + 1]
-        slots = arrays.hash_range(openings * arrays.GOLDEN, SHARED_SLOTS)
-        ends, offsets = words.offsets[1:], words.offsets + np.arange(len(words.offsets))
-        return cls(np.insert(words.hashes(), ends, _END), np.insert(slots, ends, 0), offsets)
+        return cls(np.insert(words.hashes(), words.offsets[1:], _END), words.offsets + np.arange(len(words.offsets)))
 
     def histories(self) -> np.ndarray:
         """A row of hashes for each feature. No history reaches into the text before."""
@@ -62,34 +57,70 @@ class Tokens:
         return histories
 
 
+@dataclass(frozen=True)
+class WordTree:
+    """The classes of a vocabulary whose words have the ranks 1, 2, ... by falling count. Rank 0 is unknown.
+
+    Only the runs of words with equal counts are held: their ``counts``, and the ranks where they start followed by
+    where the last one ends. A corpus of ``n`` tokens has fewer than ``sqrt(2 * n)`` of these.
+    """
+
+    counts: np.ndarray
+    starts: np.ndarray
+
+    def counts_of(self, ranks: np.ndarray) -> np.ndarray:
+        """How often the word of each rank occurs in the training tokens."""
+        return np.append(0, self.counts)[np.searchsorted(self.starts, ranks, side="right")]
+
+    def paths(self, ranks: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The steps to each of some distinct rising ranks, laid end to end, after their offsets.
+
+        A step has a hash of its class, the part of it that holds the word, and the shares of all its parts.
+        """
+        starts = self.starts.astype(np.float64)
+        before = arrays.offsets_of(self.counts * np.diff(self.starts)).astype(np.float64)
+        words, parts = np.flatnonzero(ranks), np.arange(WIDTH + 1)
+        lows, highs = np.ones_like(words), np.full_like(words, self.starts[-1])
+        levels = []
+        while len(words) or not levels:
+            runs = arrays.run_offsets(lows)
+            owners, low, high = arrays.owners(runs), lows[runs[:-1], None], highs[runs[:-1], None]
+            first, last = np.interp(low, starts, before), np.interp(high, starts, before)
+            even = np.rint(np.interp(first + (last - first) * parts / WIDTH, before, starts)).astype(np.int64)
+            # Each part takes at least one word, while there are any left.
+            cuts = np.minimum(np.maximum.accumulate(even - parts, axis=1) + parts, high)
+            shares = (np.diff(np.interp(cuts, starts, before)) / (last - first)).astype(np.float32)
+            taken = arrays.owner_at(cuts[:, :-1].ravel(), ranks[words]) % WIDTH
+            names = arrays.mix(arrays.mix(lows) + highs.view(np.uint64))
+            levels.append((words, names, taken, shares[owners]))
+            lows, highs = cuts[owners, taken], cuts[owners, taken + 1]
+            undecided = highs - lows > 1
+            words, lows, highs = words[undecided], lows[undecided], highs[undecided]
+        words, *steps = map(np.concatenate, zip(*levels))
+        order = np.argsort(words, kind="stable")
+        return arrays.offsets_of(np.bincount(words, minlength=len(ranks))), *(column[order] for column in steps)
+
+
 @dataclass(frozen=True)
 class MaxEnt:
-    """The words with their own slot, the training tokens in each slot, the weights and how used each row is."""
+    """The classes of the words, the weights and how used each row is."""
 
-    common: np.ndarray
-    slot_counts: np.ndarray
+    tree: WordTree
     weights: np.ndarray
     uses: np.ndarray
 
-    def slots(self, tokens: Tokens) -> np.ndarray:
-        """The slot of each token."""
-        own = arrays.index_in(tokens.keys, self.common)
-        return np.where(own >= 0, SHARED_SLOTS + own, tokens.shared_slots)
-
-    def log10_probabilities(self, tokens: Tokens, counts: np.ndarray) -> np.ndarray:
-        """For each token with a count above 0, its probability among the known tokens, given its history."""
-        slots, found = self.slots(tokens), []
-        for _, targets, odds, totals in self._predictions(tokens, slots, self._multiplied_factors):
-            in_class, in_slot = np.split(odds.take(targets).astype(np.float64) / totals, 2)
-            found.append(in_class * in_slot)
-        own_share = counts / np.maximum(self.slot_counts, 1)[slots]
-        return np.log10(np.where(counts > 0, np.concatenate(found) * own_share, 1.0))
-
-    def learn(self, tokens: Tokens, learning_rate: float) -> None:
+    def log10_probabilities(self, tokens: Tokens, ranks: np.ndarray) -> np.ndarray:
+        """For each token with a rank above 0, its probability among the known tokens, given its history."""
+        found = []
+        for offsets, _, targets, odds, totals in self._predictions(tokens, ranks, self._multiplied_factors):
+            found.append(arrays.list_sums(np.log10(odds.take(targets).astype(np.float64) / totals), offsets))
+        return np.concatenate(found)
+
+    def learn(self, tokens: Tokens, ranks: np.ndarray, learning_rate: float) -> None:
         """Take a gradient step on each batch of tokens. A row that a batch uses often takes smaller steps."""
         # Read as complex numbers, two columns of weights are scattered at the price of one.
         column_pairs = self.weights.view(np.complex64).T
-        for rows, targets, odds, totals in self._predictions(tokens, self.slots(tokens), self._summed_weights):
+        for _, rows, targets, odds, totals in self._predictions(tokens, ranks, self._summed_weights):
             odds.ravel()[targets] -= totals
             errors = odds.view(np.complex64).T.copy().view(np.float32)
             for feature_rows in rows:
@@ -116,26 +147,25 @@ class MaxEnt:
     def _factors(self) -> np.ndarray:
         return np.exp(self.weights.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT))
 
-    def _predictions(self, tokens: Tokens, slots: np.ndarray, tilt: Callable) -> Iterator[tuple[np.ndarray, ...]]:
-        """For each batch: the weight rows, true outcomes, odds and their totals, of its class and then slot steps.
+    def _predictions(self, tokens: Tokens, ranks: np.ndarray, tilt: Callable) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each batch: the offsets of its tokens' steps, and their weight rows, true outcomes, odds and totals.
 
         The weights tilt the shares that the outcomes have in the training tokens, so zero weights give the
         unigram model, and an outcome that never occurs has no probability.
         """
-        by_class = self.slot_counts.reshape(WIDTH, WIDTH)
-        counts = np.vstack([by_class.sum(axis=1), by_class])
-        counts[counts.sum(axis=1) == 0] = 1
-        shares = (counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
-        histories, (classes, members) = tokens.histories(), np.divmod(slots, WIDTH)
-        for start in range(0, len(slots), _BATCH_TOKENS):
+        distinct, words = np.unique(ranks, return_inverse=True)
+        bounds, classes, outcomes, shares = self.tree.paths(distinct)
+        histories, depths = tokens.histories(), np.diff(bounds)
+        for start in range(0, len(ranks), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
-            steps = np.concatenate([np.zeros_like(classes[batch]), classes[batch] + 1])
-            features = np.tile(histories[:, batch], 2) + steps.view(np.uint64) * arrays.GOLDEN
+            lengths = depths[words[batch]]
+            steps = arrays.ranges(bounds[words[batch]], lengths)
+            features = np.repeat(histories[:, batch], lengths, axis=1) + classes[steps]
             rows = arrays.hash_range(features, len(self.weights))
             odds = tilt(rows)
             odds *= shares.take(steps, axis=0)
-            targets = np.arange(0, odds.size, WIDTH) + np.concatenate([classes[batch], members[batch]])
-            yield rows, targets, odds, np.einsum("ij->i", odds)
+            targets = np.arange(0, odds.size, WIDTH) + outcomes[steps]
+            yield arrays.offsets_of(lengths), rows, targets, odds, np.einsum("ij->i", odds)
 
 
 def _combine_rows(combine: np.ufunc, table: np.ndarray, rows: np.ndarray) -> np.ndarray:
