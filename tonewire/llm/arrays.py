@@ -71,6 +71,13 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_bound)
 
 
+def groups(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each label with the rising places at which it stands. Labels of up to 16 bits take a radix sort."""
+    order = np.argsort(labels, kind="stable")
+    bounds = run_offsets(labels[order]).tolist()
+    return ((int(labels[order[start]]), order[start:end]) for start, end in zip(bounds, bounds[1:]))
+
+
 def owners(offsets: np.ndarray) -> np.ndarray:
     """For each element, the number of its list."""
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))

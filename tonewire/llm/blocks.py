@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -43,10 +43,20 @@ _REQUEST = "range bigint, sender bigint, keys binary, weights binary"
 _REPLY = "sender bigint, range bigint, answers binary"
 
 
+def block_bytes(spark: SparkSession) -> int:
+    """About how much text a block holds."""
+    return int(spark.conf.get(BLOCK_BYTES, str(4 << 20)))
+
+
+def fan_out(spark: SparkSession) -> int:
+    """The most groups that a block sends packed rows to."""
+    return max(int(spark.conf.get(FAN_OUT, "8192")), 2)
+
+
 def block_count(docs: DataFrame) -> int:
     """Measure the texts and say how many blocks they make."""
     size, spark = text_bytes(docs), docs.sparkSession
-    for_memory = math.ceil(size / int(spark.conf.get(BLOCK_BYTES, str(4 << 20))))
+    for_memory = math.ceil(size / block_bytes(spark))
     return max(for_memory, min(settings.shuffle_partitions(spark), size // _SMALLEST_BLOCK_BYTES), 1)
 
 
@@ -141,7 +151,7 @@ class _Exchange:
         self, rows: DataFrame, weighted_keys: WeightedKeys, finish: Finish, schema: StructType | str, reached: int = 1
     ) -> DataFrame:
         """Run ``finish`` on blocks whose keys each lie in one of ``reached`` ranges."""
-        ranges = min(reached * max(int(rows.sparkSession.conf.get(FAN_OUT, "8192")), 2), self.ranges)
+        ranges = min(reached * fan_out(rows.sparkSession), self.ranges)
         key_type, answer_type = self.key_type if ranges == self.ranges else np.uint64, self.answer_type
 
         def ask(block: tuple, table: pa.Table) -> pa.Table:

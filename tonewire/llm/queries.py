@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 from tonewire.llm.bpe import Tokenizer
 from tonewire.llm.capture_index import capture_index
 from tonewire.llm.chat import format_chats
+from tonewire.llm.collocations import find_collocations
 from tonewire.llm.decontamination import find_contamination
 from tonewire.llm.jaccard import similarity_groups
 from tonewire.llm.language_model import LanguageModel
+from tonewire.llm.mixing import mix_sources
 from tonewire.llm.quality import QualityClassifier
 from tonewire.llm.suffix_dedup import remove_repeats
 from tonewire.llm.toxicity import ToxicityModel
 from tonewire.llm.vector_search import nearest_neighbours
 from tonewire.llm.warc import read_archives, write_archives
+from tonewire.operators.ordering import number_rows
 from tonewire.sources.storage import is_smaller_than, output_folder
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -132,6 +135,21 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _held_out(5, 0), "score", "predicted")
 
 
+def leading_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each language of ``documents``, the 2000 phrases of two or three words that hold together most."""
+    docs = read_spread(spark, data_dir, "documents", "doc_id")
+    return find_collocations(docs, max_words=3, min_count=10, nested_share=0.5, top=2000)
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, how many of its words go into a mix in which the sources weigh 1, 2, 3, 1, ... by name."""
+    docs = read_spread(spark, data_dir, "documents", "doc_id")
+    sources = docs.select(F.col("source").cast("string")).distinct().orderBy(F.asc_nulls_last("source"))
+    weights = number_rows(sources, "place", start=0).select("source", (F.col("place") % 3 + 1).alias("weight"))
+    usage = mix_sources(docs, weights, budget=1.0, max_epochs=3).usage()
+    return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
 def _held_out(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of a row's id leaves that remainder. A null id is never held out."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")

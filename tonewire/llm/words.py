@@ -14,13 +14,13 @@ _SPACE = ord(" ")
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def _folding(separators: bytes) -> bytes:
+def folding(separators: bytes) -> bytes:
     """A byte table that lower-cases A-Z and turns the separators into spaces."""
     return re.sub(separators, b" ", bytes(range(256)).lower())
 
 
-BY_WHITESPACE = _folding(rb"[\x20\x09-\x0D]")
-BY_PUNCTUATION = _folding(rb"[\x00-\x2F\x3A-\x60\x7B-\x7F]")
+BY_WHITESPACE = folding(rb"[\x20\x09-\x0D]")
+BY_PUNCTUATION = folding(rb"[\x00-\x2F\x3A-\x60\x7B-\x7F]")
 
 
 @dataclass(frozen=True)
@@ -34,12 +34,12 @@ class Words:
     text_starts: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array | pa.ChunkedArray, folding: bytes = BY_WHITESPACE) -> Words:
-        """Split lower-cased texts at ASCII white space, or at all ASCII but letters and digits."""
+    def of(cls, texts: pa.Array | pa.ChunkedArray, table: bytes = BY_WHITESPACE) -> Words:
+        """Split lower-cased texts at ASCII white space, or at the separators of another ``folding``."""
         raw, bounds = arrays.unpack(texts)
         view, cuts = memoryview(raw), bounds.tolist()
         spaced = b" ".join([b"", *(view[start:end] for start, end in zip(cuts, cuts[1:])), b" " * 8])
-        data = np.frombuffer(spaced.translate(folding), np.uint8)
+        data = np.frombuffer(spaced.translate(table), np.uint8)
         in_word = data != _SPACE
         edges = np.flatnonzero(in_word[1:] != in_word[:-1])
         starts, ends = edges[0::2] + 1, edges[1::2] + 1
