@@ -30,14 +30,14 @@ def text_batches(texts: pa.Array | pa.ChunkedArray, size: int = _BATCH_BYTES) ->
             pool.release_unused()
 
 
-def measure_texts(measure: Callable[[pa.Array], Columns], schema: str, text: str = "text") -> Column:
+def measure_texts(measure: Callable[[pa.Array], Columns], schema: str, text: Column | str = "text") -> Column:
     """A struct of the fields in ``schema``, which ``measure`` computes for a batch of texts."""
 
     @F.arrow_udf(schema)
     def measured(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([pa.record_batch(measure(batch)).to_struct_array() for batch in text_batches(texts)])
 
-    return measured(F.col(text).cast("string").cast("binary"))
+    return measured((F.col(text) if isinstance(text, str) else text).cast("string").cast("binary"))
 
 
 def with_fields(rows: DataFrame, struct: Column, schema: str) -> DataFrame:
