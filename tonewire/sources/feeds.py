@@ -9,6 +9,7 @@ from tonewire.functions.arrays import once
 from tonewire.functions.text import is_blank
 from tonewire.sources.files import read_lines
 
+POST_TEXT_SCHEMA = "text: string"
 POST_SCHEMA = "id: bigint, text: string"
 TWEET_SCHEMA = """
     id: bigint, text: string, created_at: string, lang: string, retweet_count: bigint,
@@ -65,7 +66,7 @@ def news_time(text: Column | str) -> Column:
 def read_posts(spark: SparkSession, path: str) -> DataFrame:
     """Read tweet files as ``(position, text)``, one row per line that is not blank. A damaged one has null text."""
     records = read_lines(spark, path).where(~is_blank("line"))
-    return parse_lines(records, "text: string").select("position", "record.text")
+    return parse_lines(records, POST_TEXT_SCHEMA).select("position", "record.text")
 
 
 def read_news(spark: SparkSession, path: str) -> DataFrame:
