@@ -218,3 +218,34 @@ def test_the_command_line_lists_and_runs_jobs(spark, awkward, tmp_path, capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(JOBS)
     assert cli.main(["run", "export_articles_csv", "--data", awkward, "--output", str(tmp_path)]) == 0
     assert {path.name for path in tmp_path.iterdir()} == {"articles_csv", "export_articles_csv_result"}
+
+
+def test_one_file_for_each_report_replaces_several_and_keeps_the_order(spark, inputs, tmp_path):
+    Path(inputs["tweets"]).write_text("\n".join(json.dumps({"text": "good day" if n % 3 else "!!"}) for n in range(90)))
+    Path(inputs["news"]).write_text("\n".join([json.dumps({"articles": [WINNER] * 3})] * 20))
+    command = ["reports", *(f"--{name}={path}" for name, path in inputs.items()), f"--output={tmp_path}/out"]
+    folders = [tmp_path / "out" / report for report in reports.REPORTS]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        cli.run_command(command, spark)
+        in_several = list(map(records, folders))
+        assert [len(list(folder.glob("*.csv"))) > 1 for folder in folders] == [True, False, True, False]
+        cli.run_command([*command, "--single-file"], spark)
+    assert [len(list(folder.glob("*.csv"))) for folder in folders] == [1, 1, 1, 1]
+    assert list(map(records, folders)) == in_several
+    delivered = reports.delivered_records(spark, f"{tmp_path}/out", [reports.SENTIMENT, reports.TOP_ARTICLE])
+    assert sorted(rows(delivered.where("record_no < 3").drop("file_count"))) == [
+        ("sentiment_report", 0, "tweetNumber,tweet,positiveWords,negativeWords,polarity"),
+        ("sentiment_report", 1, None),
+        ("sentiment_report", 2, "1"),
+        ("top_article_report", 0, "content,description,title"),
+        ("top_article_report", 1, None),
+    ]
+
+
+def test_a_single_file_without_rows_still_has_its_header(spark, inputs, tmp_path):
+    for feed in ("tweets", "news"):
+        Path(inputs[feed]).write_text("")
+    reports.write_all_reports(spark, *inputs.values(), f"{tmp_path}/out", single_file=True)
+    delivered = reports.delivered_records(spark, f"{tmp_path}/out").drop("record_id")
+    terms = [(reports.IDF, number, 1) for number in range(1, 6)]
+    assert sorted(rows(delivered)) == sorted([*terms, *((report, 0, 1) for report in reports.REPORTS)])

@@ -1,4 +1,4 @@
-"""The command line: write the CSV reports from raw files, load such files, or run any job on an archive."""
+"""The command line: write the CSV reports from raw files, load or profile such files, or run any job on an archive."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tonewire.catalog import JOBS
 from tonewire.operators.sentiment import CONVENTIONAL_RULES, DEFAULT_RULES
+from tonewire.plans.feed_profile import profile_raw_folders, schema_drift
 from tonewire.plans.ingest import ingest_raw_folders
 from tonewire.plans.reports import FOCUS_TERM, REPORT_TERMS, run_report_jobs
 from tonewire.session import build_session
@@ -45,6 +46,8 @@ def run_command(arguments: Sequence[str] | None = None, spark: SparkSession | No
         needed = (name for job, names in _INPUTS.items() if options.job in (job, "both") for name in names)
         if missing := [f"--{name}" for name in needed if not getattr(options, name)]:
             parser.error(f"--job {options.job} needs {', '.join(missing)}")
+    if options.command == "profile" and not (options.tweets or options.news):
+        parser.error("profile needs --tweets, --news or both")
     result = options.run(spark or build_session(options.master), options)
     result.show(**({"truncate": False, "vertical": True} if options.command == "reports" else {"truncate": 100}))
     return result
@@ -54,8 +57,8 @@ def _write_reports(spark: SparkSession, options: argparse.Namespace) -> DataFram
     rules = CONVENTIONAL_RULES if options.conventional else DEFAULT_RULES
     tweet_inputs = None if options.job == "news" else (options.tweets, options.positive, options.negative)
     news_path = None if options.job == "tweets" else options.news
-    summary = run_report_jobs(spark, options.output, tweet_inputs, news_path, rules, options.terms, options.focus)
-    return checkpoint(summary)
+    choices = rules, options.terms, options.focus, options.single_file
+    return checkpoint(run_report_jobs(spark, options.output, tweet_inputs, news_path, *choices))
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -63,6 +66,12 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return lines.groupBy("feed", "outcome").count().orderBy("feed", "outcome")
 
 
+def _profile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    paths = {feed: path for feed in ("tweets", "news") if (path := getattr(options, feed))}
+    drift = write_table(schema_drift(profile_raw_folders(spark, options.output, **paths)), options.output, "feed_drift")
+    return drift.orderBy(drift.status == "stable", ~drift.is_used, "feed", "path")
+
+
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     function = JOBS[options.job]
     stores_tables = "output_dir" in inspect.signature(function).parameters
@@ -92,6 +101,7 @@ def _parser() -> argparse.ArgumentParser:
     reports.add_argument("--terms", nargs="+", type=_term, default=REPORT_TERMS, help="terms of the IDF report")
     reports.add_argument("--focus", type=_term, default=FOCUS_TERM, help="term of the other two news reports")
     reports.add_argument("--conventional", action="store_true", help="drop links, fold case and count repeats")
+    reports.add_argument("--single-file", action="store_true", help="write each report as exactly one file")
     reports.set_defaults(run=_write_reports)
 
     ingest = commands.add_parser("ingest", help="load raw files into numbered lines and typed tables")
@@ -100,6 +110,12 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--output", required=True, help="folder for the tables")
     ingest.set_defaults(run=_ingest)
 
+    profile = commands.add_parser("profile", help="find the fields of raw files, and those that changed")
+    profile.add_argument("--tweets", help="JSON-lines tweets: a file, folder or glob")
+    profile.add_argument("--news", help="JSON-lines news responses: a file, folder or glob")
+    profile.add_argument("--output", required=True, help="folder for the tables feed_profile and feed_drift")
+    profile.set_defaults(run=_profile)
+
     run = commands.add_parser("run", help="run a job on an archive of Parquet tables")
     run.add_argument("job", choices=sorted(JOBS), metavar="job", help="a name from 'tonewire list'")
     run.add_argument("--data", required=True, help="the archive folder")

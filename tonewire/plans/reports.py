@@ -1,7 +1,8 @@
 """The file-to-file jobs: raw JSON tweets and news in, four CSV reports out.
 
 Each report is a folder of its own inside ``output_dir`` and replaces that of an earlier or stopped run.
-Nothing else in ``output_dir`` is touched.
+Nothing else in ``output_dir`` is touched. The two reports that grow with the input are written in parallel, as
+files whose names sort in the order of their rows. With ``single_file``, every report is exactly one file.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ from tonewire.operators.relevance import match_statistics, match_terms, postings
 from tonewire.operators.sentiment import DEFAULT_RULES, Rules, is_usable, score_posts
 from tonewire.operators.watchlist import Watchlist, clean_term
 from tonewire.sources.feeds import read_news, read_posts
-from tonewire.sources.files import in_one_file, read_csv, write_csv
-from tonewire.sources.storage import checkpoint, exists, require_inputs, stage
+from tonewire.sources.files import in_one_file, read_csv, read_csv_records, write_csv
+from tonewire.sources.storage import checkpoint, exists, matching_paths, require_inputs, stage
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +38,9 @@ FOCUS_TERM = "Canada"
 REPORTS = ("sentiment_report", "idf_report", "frequency_report", "top_article_report")
 SENTIMENT, IDF, FREQUENCY, TOP_ARTICLE = REPORTS
 
+# The place of the field that names a record.
+_ID_FIELDS = {SENTIMENT: 0, IDF: 1, FREQUENCY: 0}
+
 # What to add to the counts of each file block, and how many such rows may be broadcast.
 _SHIFTS = pa.schema({"block": pa.struct({"file": pa.string(), "block": pa.int64()}), "shift": pa.int64()})
 _FEW_BLOCKS = 100_000
@@ -117,13 +121,14 @@ def write_sentiment_report(
     negative_path: str,
     output_dir: str,
     rules: Rules = DEFAULT_RULES,
+    single_file: bool = False,
 ) -> SentimentReport:
     """The tweet job: label the tweets in JSON-lines files by two word lists, write the report and read it back."""
     require_inputs(spark, tweets=tweets_path, positive_words=positive_path, negative_words=negative_path)
     lexicon = Lexicon.from_files(spark, positive_path, negative_path)
     report = sentiment_report(read_posts(spark, tweets_path), lexicon, rules)
     log.info("Read %d tweet records from %s", report.records_read, tweets_path)
-    return replace(report, rows=_as_written(report.rows, output_dir, SENTIMENT))
+    return replace(report, rows=_as_written(report.rows, output_dir, SENTIMENT, single_file))
 
 
 def write_idf_report(
@@ -136,12 +141,12 @@ def write_idf_report(
 
 
 def write_frequency_report(
-    spark: SparkSession, news_path: str, output_dir: str, term: str = FOCUS_TERM
+    spark: SparkSession, news_path: str, output_dir: str, term: str = FOCUS_TERM, single_file: bool = False
 ) -> DataFrame:
     """Write how often each matching article in JSON-lines news files names the term."""
     matches = articles_naming(_read_articles(spark, news_path), term)
     rows = frequency_report(checkpoint(matches.drop(*TEXT_FIELDS)))
-    write_csv(rows, output_dir, FREQUENCY)
+    write_csv(rows, output_dir, FREQUENCY, single_file)
     return rows
 
 
@@ -160,6 +165,7 @@ def write_news_reports(
     output_dir: str,
     terms: Sequence[str] = REPORT_TERMS,
     focus_term: str = FOCUS_TERM,
+    single_file: bool = False,
 ) -> DataFrame:
     """The news job: write the IDF, frequency and top-article reports and return a one-row summary.
 
@@ -176,7 +182,7 @@ def write_news_reports(
 
     statistics = _as_written(idf_report(found.select("term"), watchlist), output_dir, IDF)
     matches = found.where(is_focus).select("article.*").withColumn("density", F.try_divide("frequency", "total_words"))
-    write_csv(frequency_report(matches), output_dir, FREQUENCY)
+    write_csv(frequency_report(matches), output_dir, FREQUENCY, single_file)
     top = densest_article(matches)
     write_csv(top.select(*TEXT_FIELDS), output_dir, TOP_ARTICLE)
 
@@ -204,13 +210,14 @@ def write_all_reports(
     rules: Rules = DEFAULT_RULES,
     terms: Sequence[str] = REPORT_TERMS,
     focus_term: str = FOCUS_TERM,
+    single_file: bool = False,
 ) -> DataFrame:
     """Run the tweet job, then the news job, and list ``(report, header, row_count)`` from the written files."""
     require_inputs(
         spark, tweets=tweets_path, news=news_path, positive_words=positive_path, negative_words=negative_path
     )
-    write_sentiment_report(spark, tweets_path, positive_path, negative_path, output_dir, rules)
-    write_news_reports(spark, news_path, output_dir, terms, focus_term)
+    write_sentiment_report(spark, tweets_path, positive_path, negative_path, output_dir, rules, single_file)
+    write_news_reports(spark, news_path, output_dir, terms, focus_term, single_file)
     return reduce(DataFrame.unionByName, (_describe(spark, output_dir, report) for report in REPORTS))
 
 
@@ -222,6 +229,7 @@ def run_report_jobs(
     rules: Rules = DEFAULT_RULES,
     terms: Sequence[str] = REPORT_TERMS,
     focus_term: str = FOCUS_TERM,
+    single_file: bool = False,
 ) -> DataFrame:
     """Run the tweet job, the news job or both, as inputs are given, and return a row that sums up each run.
 
@@ -239,15 +247,34 @@ def run_report_jobs(
 
     summaries = []
     if tweet_inputs:
-        report = write_sentiment_report(spark, *tweet_inputs, output_dir, rules)
+        report = write_sentiment_report(spark, *tweet_inputs, output_dir, rules, single_file)
         summaries.append(spark.range(1).select(*heading("tweets", [SENTIMENT], F.lit(report.records_read))))
     if news_path:
-        summary = write_news_reports(spark, news_path, output_dir, terms, focus_term)
+        summary = write_news_reports(spark, news_path, output_dir, terms, focus_term, single_file)
         news = heading("news", [IDF, FREQUENCY, TOP_ARTICLE], F.col("total_documents"))
         summaries.append(summary.select(*news, "max_density", "article_number", *TEXT_FIELDS))
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), summaries)
 
 
+def delivered_records(spark: SparkSession, output_dir: str, reports: Sequence[str] = REPORTS) -> DataFrame:
+    """Read reports back as a recipient would: ``(report, record_no, record_id, file_count)`` for every record.
+
+    ``record_no`` is the place in the file. Record 0 is the header and is known by its whole line. The others are known
+    by their tweet number, term or article number, where they have one.
+    """
+
+    def records_of(report: str) -> DataFrame:
+        folder = f"{output_dir}/{report}"
+        records = read_csv_records(spark, folder)
+        own_id = F.col("fields")[_ID_FIELDS[report]] if report in _ID_FIELDS else F.lit(None)
+        record_id = F.when(F.col("record_no") == 0, F.array_join("fields", ",")).otherwise(own_id)
+        files = F.lit(len(matching_paths(spark, f"{folder}/*.csv")))
+        return records.select(F.lit(report), "record_no", record_id, files)
+
+    require_inputs(spark, **{report: f"{output_dir}/{report}" for report in reports})
+    return reduce(DataFrame.union, map(records_of, reports)).toDF("report", "record_no", "record_id", "file_count")
+
+
 def _numbered_by_file_block(scored: DataFrame) -> SentimentReport:
     """Turn the counts of each task into numbers without copying the rows. One row per file block is collected."""
     in_blocks = scored.withColumn("block", F.struct("position.file", "position.block"))
@@ -264,8 +291,8 @@ def _numbered_by_file_block(scored: DataFrame) -> SentimentReport:
     return SentimentReport(rows.drop("block", "shift", "position", "usable"), sum(block.records for block in blocks))
 
 
-def _as_written(rows: DataFrame, output_dir: str, report: str) -> DataFrame:
-    return read_csv(rows.sparkSession, write_csv(rows, output_dir, report), rows.schema)
+def _as_written(rows: DataFrame, output_dir: str, report: str, single_file: bool = False) -> DataFrame:
+    return read_csv(rows.sparkSession, write_csv(rows, output_dir, report, single_file), rows.schema)
 
 
 def _read_articles(spark: SparkSession, news_path: str) -> DataFrame:

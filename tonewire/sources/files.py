@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tonewire.sources.storage import stage
+
 # CSV as RFC 4180 describes it: quotes are doubled, and a field keeps its outer spaces. Naming the line
 # separator stops the parser from rewriting a CR or CR LF inside a field.
 CSV_DIALECT = {
@@ -39,12 +41,15 @@ def read_word_list(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).toDF("line")
 
 
-def write_csv(rows: DataFrame, folder: str, name: str) -> str:
+def write_csv(rows: DataFrame, folder: str, name: str, single_file: bool = False) -> str:
     """Write the CSV folder ``name`` inside ``folder``, replacing an earlier one, and return its path.
 
-    Each partition becomes one file with a header, so sorted rows stay sorted in file name order.
+    Each partition becomes one file with a header, so sorted rows stay sorted in file name order. With
+    ``single_file`` they are still made and sorted in parallel, and then one task writes them all in that order.
     """
     path = f"{folder}/{name}"
+    if single_file:
+        rows = in_one_file(rows.withColumn("_place", F.monotonically_increasing_id()), ["_place"]).drop("_place")
     rows.write.mode("overwrite").options(**CSV_DIALECT).csv(path)
     return path
 
@@ -58,3 +63,13 @@ def in_one_file(rows: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read what ``write_csv`` wrote. Empty strings come back as null; without a schema all is text."""
     return spark.read.options(**CSV_DIALECT).csv(path, schema=schema, multiLine=True, mode="FAILFAST")
+
+
+def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """``(file, record_no, fields)`` for every record of some CSV files. A file's header is its record 0."""
+    records = spark.read.options(**CSV_DIALECT).csv(path, header=False, multiLine=True, mode="FAILFAST")
+    # Records may hold line breaks, so one task reads a whole file, and a rising id counts through it.
+    placed = records.select("_metadata.file_path", F.monotonically_increasing_id(), F.array(*records.columns))
+    placed = stage(placed.toDF("file", "place", "fields"))
+    firsts = placed.groupBy("file").agg(F.min("place").alias("first"))
+    return placed.join(firsts, "file").selectExpr("file", "place - first AS record_no", "fields")
