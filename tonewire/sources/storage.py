@@ -92,6 +92,12 @@ def read_table(
     return spark.read.schema(schema).option("basePath", path).parquet(*present)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as Spark resolves it, with its scheme. One without a scheme lies on the default file system."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether the path, which may be a glob, names any file or folder."""
     file_system, location = _resolve(spark, path)
