@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Lengths of time in microseconds.
-MINUTE = 60_000_000
+SECOND = 1_000_000
+MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
@@ -22,6 +23,11 @@ def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(period_number(instant, DAY).cast("int"))
 
 
+def utc_week(instant: Column | str) -> Column:
+    """The Monday on which the instant's UTC week starts."""
+    return F.date_sub(utc_day(instant), F.weekday(utc_day(instant)))
+
+
 def utc_hour(instant: Column | str) -> Column:
     """The start of the instant's UTC clock hour."""
     return F.timestamp_micros(period_number(instant, HOUR) * HOUR)
