@@ -1,4 +1,4 @@
-"""Brute-force checks of the jobs whose results are estimates or learned, and so have no SQL definition.
+"""Brute-force checks of the jobs whose results are estimated, learned or one of several, and so have no SQL definition.
 
 Each check runs one job on an archive folder, asserts the bounds that the job promises, and returns its row count.
 """
@@ -6,16 +6,20 @@ Each check runs one job on an archive folder, asserts the bounds that the job pr
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
+from datetime import date, timedelta
 
 import numpy as np
 from pyspark.sql import SparkSession
 
-from tests.support import duck, rows
+from tests.support import assert_same_rows, duck, rows
 from tonewire import JOBS
 from tonewire.catalog import compose_sql, read_sql
 from tonewire.sources.storage import new_folder
 
+WEEK = timedelta(weeks=1)
+
 
 def exact(folder: str, uses: str, statement: str) -> list[tuple]:
     """Run a DuckDB statement that builds on the named shared steps."""
@@ -262,7 +266,75 @@ def similar_words(spark: SparkSession, folder: str) -> int:
     return len(found)
 
 
+def weekly_audiences(folder: str) -> tuple[dict[tuple[str, date], set[int]], date]:
+    """The accounts of each topic and week, and the last week of all."""
+    week, counted = "date_trunc('week', created_at)::DATE", "user_id IS NOT NULL AND created_at IS NOT NULL"
+    statement = f"""
+        SELECT topic, {week}, list(user_id) FROM deliveries JOIN search_terms ON contains(clean, lower(trim(term, ' ')))
+        WHERE {counted} AND topic IS NOT NULL AND trim(term, ' ') <> '' GROUP BY ALL
+    """
+    ((last,),) = exact(folder, "deliveries", f"SELECT max({week}) FROM deliveries WHERE {counted}")
+    return defaultdict(set, {row[:2]: set(row[2]) for row in exact(folder, "deliveries", statement)}), last
+
+
+def topic_audience_churn(spark: SparkSession, folder: str) -> int:
+    """Audiences this small fit into their sketches, so the estimates must be exact."""
+    (audiences, last), expected = weekly_audiences(folder), []
+    for topic, week in {(topic, min(week + step * WEEK, last)) for topic, week in audiences for step in (0, 1)}:
+        now, before = audiences[topic, week], audiences[topic, week - WEEK]
+        expected.append((topic, week, len(now), len(now & before), len(now - before), len(before - now)))
+    assert_same_rows(rows(JOBS["topic_audience_churn"](spark, folder)), expected)
+    return len(expected)
+
+
+def topic_audience_retention(spark: SparkSession, folder: str) -> int:
+    (audiences, last), expected = weekly_audiences(folder), []
+    for topic, week in list(audiences):
+        won = audiences[topic, week] - audiences[topic, week - WEEK]
+        for later in range(1, min(8, (last - week) // WEEK) + 1):
+            expected.append((topic, week, len(won), later, len(won & audiences[topic, week + later * WEEK])))
+    assert_same_rows(rows(JOBS["topic_audience_retention"](spark, folder)), expected)
+    return len(expected)
+
+
+def sides_of(script: list[str]) -> tuple[list[str], list[str]]:
+    """The old and the new words of a list of edits."""
+    return [edit[1:] for edit in script if edit[0] in "=-"], [edit[1:] for edit in script if edit[0] in "=+"]
+
+
+def assert_shortest_edits(script: list[str], old: list[str], new: list[str]) -> None:
+    """The edits lead from the old words to the new, and keep as many as the table of common subsequences allows."""
+    common, others = np.zeros(len(new) + 1, int), np.array(new, object)
+    for word in old:
+        common[1:] = np.maximum.accumulate(np.maximum(common[1:], common[:-1] + (others == word)))
+    assert sides_of(script) == (old, new) and len(script) == len(old) + len(new) - common[-1]
+
+
+def article_corrections(spark: SparkSession, folder: str) -> int:
+    statement = """
+        SELECT url, response_no, struct_pack(title, description, content) FROM sightings WHERE url IS NOT NULL
+        ORDER BY fetched_at NULLS FIRST, response_no, pos
+    """
+    versions, changes = defaultdict(list), {}
+    for url, response_no, new in exact(folder, "sightings", statement):
+        if versions[url][-1:] != [new]:
+            old = versions[url][-1] if versions[url] else new
+            versions[url].append(new)
+            for field in (field for field in new if old[field] != new[field]):
+                changes[url, len(versions[url]), field, response_no] = old[field], new[field]
+    found = rows(JOBS["article_corrections"](spark, folder))
+    assert sorted(row[:4] for row in found) == sorted(changes)
+    for *key, removed, added, edits in found:
+        script, old, new = (re.findall(r"\S+", text or "", re.ASCII) for text in (edits, *changes[tuple(key)]))
+        assert_shortest_edits(script, old, new)
+        assert [removed, added] == [sum(edit[0] == mark for edit in script) for mark in "-+"]
+    return len(found)
+
+
 CHECKS = [
+    topic_audience_churn,
+    topic_audience_retention,
+    article_corrections,
     approx_term_audience,
     approx_frequent_words,
     approx_density_quantiles,

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonewire.functions.arrays import literal_array
-from tonewire.sources.storage import checkpoint
+from tonewire.sources.storage import checkpoint, stage
 
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
@@ -85,6 +85,33 @@ def count_changes(rows: DataFrame, per: str, order_by: Sequence[str], value: str
     return stretches.withColumn("at_cut", at_cut).groupBy(per).agg(changes.alias("changes"))
 
 
+def run_starts(rows: DataFrame, per: str, order_by: Sequence[str], value: str) -> DataFrame:
+    """The first row of each run of equal ``value`` in a group, with the ``previous`` value and its ``run`` from 1.
+
+    ``per`` must not be null. A long group is cut into slices that find their runs in parallel. Only each slice's
+    first and last value meet again, to join the runs that cross a cut and to number on from there.
+    """
+    in_slice = Window.partitionBy(per, "_slice").orderBy(*order_by)
+    step = F.row_number().over(in_slice)
+    stepped = _slices(rows, [per, *order_by]).withColumns({"previous": F.lag(value).over(in_slice), "_step": step})
+    opens_slice = F.col("_step") == 1
+    starts = stage(stepped.where(opens_slice | ~F.col(value).eqNullSafe(F.col("previous"))).withColumn("_step", step))
+
+    ends = F.min_by(value, "_step").alias("_opening"), F.max_by(value, "_step").alias("_closing")
+    in_group = Window.partitionBy(per).orderBy("_slice")
+    stretches = starts.groupBy(per, "_slice").agg(F.count("*").alias("_runs"), *ends)
+    cuts = (
+        stretches.withColumns({"_carried": F.lag("_closing").over(in_group), "_ahead": F.lag("_runs").over(in_group)})
+        .where(F.col("_ahead").isNotNull())
+        .withColumn("_goes_on", F.col("_opening").eqNullSafe(F.col("_carried")))
+        .withColumn("_before", F.sum(F.col("_ahead") - F.col("_goes_on").cast("int")).over(in_group))
+        .select(per, "_slice", "_carried", "_goes_on", "_before")
+    )
+    joined = starts.join(cuts, [per, "_slice"], "left").where(~(opens_slice & F.col("_goes_on").eqNullSafe(True)))
+    previous = F.when(opens_slice, F.col("_carried")).otherwise(F.col("previous")).alias("previous")
+    return joined.select(*rows.columns, previous, (F.coalesce("_before", F.lit(0)) + F.col("_step")).alias("run"))
+
+
 def trailing_sums(periods: DataFrame, number: Column, first: int, last: int, **sums: Column) -> DataFrame:
     """Add sums over the periods from ``first`` back to ``last`` back, where 0 is the row's own.
 
