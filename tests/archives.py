@@ -54,6 +54,9 @@ TERMS = [
     *("a", "covid-19", "c.nada", "(bad", "good  day", "nowhere", "", " ", None),
 ]
 
+# These jobs look for events that random rows do not hold, and run on ``eventful_tables``.
+NEED_EVENTS = ("stream_copied_texts", "stream_mood_changes", "hashtag_story_overlaps", "near_miss_spellings")
+
 _PLAIN = ["".join(syllables) for syllables in product(("ba", "ki", "mu", "so", "ve"), ("dan", "lim", "pok", "zu"))]
 _PIECES = [
     *("good", "great", "love", "envious", "well-known", "Nice", "bad", "bad", "awful", "awful", "not", "no", "so"),
@@ -194,3 +197,14 @@ def awkward_tables(seed: int = 0, size: int = 600) -> dict[str, list[dict]]:
             for n, term in zip(positions(len(TERMS + _PLAIN)), TERMS + _PLAIN)
         ],
     }
+
+
+def eventful_tables(seed: int = 0, size: int = 600) -> dict[str, list[dict]]:
+    """``awkward_tables`` with a copied text, a shift of mood, a hashtag that the news name, and typing errors."""
+    tables = awkward_tables(seed, size)
+    posts = [(7 * n, f"RT @u{n}: greta  awfull #Canada https://news.example/{n}") for n in range(12)]
+    posts += [(6000 + 60 * hour, "good Halifax") for hour in range(50)] + [(9000, "bad Halifax")] * 40
+    for n, (minute, text) in enumerate(posts):
+        times = {"created_at": at(minute), "collected_at": at(minute + (90 if n % 5 == 4 else 1))}
+        tables["tweets"].append({"row_no": 10**11 + n, "tweet_id": n // 2, "user_id": n % 4, "text": text, **times})
+    return tables

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.archives import awkward_tables, write_archive
+from tests.archives import awkward_tables, eventful_tables, write_archive
 from tests.support import NOTHING_IS_SMALL
 from tonewire.session import build_session
 from tonewire.settings import session_settings
@@ -32,6 +32,12 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_archive(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def eventful(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The same with some planted events."""
+    return write_archive(tmp_path_factory.mktemp("eventful"), **eventful_tables())
+
+
 @pytest.fixture(params=["broadcast", "shuffled"])
 def either_route(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Run a test twice: as small data runs, and as data beyond every size limit would."""

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from tonewire import settings
 from tonewire.catalog import sql_definitions
@@ -60,6 +64,23 @@ def assert_matches_sql(frame: DataFrame, name: str, folder: str | Path, definiti
     return len(actual)
 
 
+@contextmanager
+def dying_before_commit(monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Let the streams that are set up in a block store their first batch, and stop before it is committed."""
+    for_each_batch = DataStreamWriter.foreachBatch
+
+    def set_up(writer, store):
+        def store_and_die(batch, batch_id):
+            store(batch, batch_id)
+            raise RuntimeError("stopped on purpose")
+
+        return for_each_batch(writer, store_and_die)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataStreamWriter, "foreachBatch", set_up)
+        yield
+
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 

@@ -7,10 +7,9 @@ from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql.streaming import DataStreamWriter
 
-from tests.archives import add_file, at, awkward_tables, lines, write_archive
-from tests.support import NOTHING_IS_SMALL, assert_matches_sql, rows
+from tests.archives import NEED_EVENTS, add_file, at, awkward_tables, eventful_tables, lines, write_archive
+from tests.support import NOTHING_IS_SMALL, assert_matches_sql, dying_before_commit, rows
 from tonewire import JOBS, Archive
 from tonewire.settings import session_settings
 from tonewire.streaming import tweets
@@ -20,24 +19,19 @@ FEEDS = ("tweets", "tweet_lines", "news_responses")
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
 def test_a_stream_that_dies_after_writing_resumes_without_loss_or_doubles(spark, tmp_path, monkeypatch, name):
-    tables = awkward_tables(seed=1, size=400)
+    tables = (eventful_tables if name in NEED_EVENTS else awkward_tables)(seed=1, size=400)
     for feed in FEEDS:
         random.Random(0).shuffle(tables[feed])
-    folder = write_archive(tmp_path / "in", **{**tables, **{feed: tables[feed][::2] for feed in FEEDS}})
-    for_each_batch = DataStreamWriter.foreachBatch
-
-    def die_before_the_batch_is_committed(writer, store):
-        def store_and_die(batch, batch_id):
-            store(batch, batch_id)
-            raise RuntimeError("stopped on purpose")
-
-        return for_each_batch(writer, store_and_die)
-
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped on purpose"):
-        patch.setattr(DataStreamWriter, "foreachBatch", die_before_the_batch_is_committed)
+    halves = {feed: (tables[feed][::2], tables[feed][1::2]) for feed in FEEDS}
+    if name == "stream_copied_texts":
+        # Its watermark needs the order of collection. The cut falls into the hour of the copied texts.
+        early = [row for row in tables["tweets"] if row["collected_at"] and row["collected_at"] < at(40)]
+        halves["tweets"] = early, [row for row in tables["tweets"] if row not in early]
+    folder = write_archive(tmp_path / "in", **{**tables, **{feed: halves[feed][0] for feed in FEEDS}})
+    with dying_before_commit(monkeypatch), pytest.raises(StreamingQueryException, match="stopped on purpose"):
         JOBS[name](spark, folder, f"{tmp_path}/out")
     for feed in FEEDS:
-        add_file(folder, feed, tables[feed][1::2])
+        add_file(folder, feed, halves[feed][1])
     assert assert_matches_sql(JOBS[name](spark, folder, f"{tmp_path}/out"), name, folder) > 0
 
 

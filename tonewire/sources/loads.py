@@ -61,6 +61,11 @@ class LoadLog:
         rows = read_table(self.spark, self.path, f"{self.schema}, load_id bigint", folders)
         return (rows if loads is None else rows.where(loads)).drop("load_id")
 
+    def stream(self) -> DataFrame:
+        """The rows of a log without partitions, as they arrive. A load that is appended again may arrive again."""
+        reader = self.spark.readStream.schema(self.schema).option("ignoreMissingFiles", True)
+        return reader.parquet(f"{self.path}/load_id=*")
+
 
 class MergedTable:
     """The table ``folder/name``, which holds ``merge`` of all ``loads`` so far, for results that fall into periods.

@@ -1,5 +1,5 @@
-"""Structured Streaming jobs, whose stored results do not depend on arrival order or batch boundaries."""
+"""Structured Streaming jobs, whose stored results do not depend on batch boundaries."""
 
-from tonewire.streaming import news, tweets
+from tonewire.streaming import copies, mood, news, tweets
 
-__all__ = ["news", "tweets"]
+__all__ = ["copies", "mood", "news", "tweets"]

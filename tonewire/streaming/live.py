@@ -1,19 +1,27 @@
 """Stored tables that a Structured Streaming query keeps current.
 
-No row is ever dropped for being late, so there is no watermark to clear Spark's state store. All state therefore
-lives in Parquet tables, to which each batch is added as a numbered load.
+No row is ever dropped for being late. Most tables therefore have no watermark, and keep all their state in Parquet
+tables, to which each batch is added as a numbered load. The others are set up ``with_state_store``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from contextlib import AbstractContextManager, nullcontext
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tonewire.settings import session_settings
 from tonewire.sources.loads import KeyedTable, MergedTable, Step
 
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = {
+    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -24,16 +32,32 @@ class LiveTable:
 
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
+    start_settings: Callable[[], AbstractContextManager] = nullcontext
 
     def follow(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep the table current until the returned query is stopped."""
-        return self.writer.trigger(processingTime=interval).start()
+        return self._start(processingTime=interval)
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived so far, then stop and return the table."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        self._start(availableNow=True).awaitTermination()
         return self.read()
 
+    def _start(self, **trigger: object) -> StreamingQuery:
+        with self.start_settings():
+            return self.writer.trigger(**trigger).start()
+
+
+def with_state_store(spark: SparkSession, table: LiveTable) -> LiveTable:
+    """Let a stream follow the earliest of its watermarks, and keep its state in RocksDB instead of on the heap.
+
+    The changes of each batch are saved with the stream's progress, so the state outlives its executor.
+    """
+    settings = {"spark.sql.streaming.multipleWatermarkPolicy": "min"}
+    if spark.conf.get(_PROVIDER).endswith(".HDFSBackedStateStoreProvider"):
+        settings |= _ROCKSDB
+    return replace(table, start_settings=lambda: session_settings(spark, settings))
+
 
 def for_each_batch(
     stream: DataFrame, folder: str, name: str, store: Callable[[int, DataFrame], object]
