@@ -137,7 +137,7 @@ EXPECTED = {
 @pytest.fixture
 def run(spark, tmp_path):
     def on_tables(name: str, tables: dict[str, list[dict]], **options) -> list[tuple]:
-        return rows(JOBS[name](spark, write_archive(tmp_path, **LISTS, **tables), **options))
+        return rows(JOBS[name](spark, write_archive(tmp_path, **LISTS | tables), **options))
 
     return on_tables
 
@@ -222,3 +222,22 @@ def test_unicode_words_keep_accents_and_scripts(run):
     found = run("unicode_word_counts", {"tweets": tweets({"text": "Été2été Да😀ok", "lang": "fr"}, {"text": "OK"})})
     french = [("fr", "été", 2, 1, False), ("fr", "да", 1, 1, False), ("fr", "ok", 1, 1, True)]
     assert_same_rows(found, [*french, (None, "ok", 1, 1, True)])
+
+
+def test_near_misses_are_exactly_one_typing_error_away(run):
+    posts = tweets(
+        {"text": "fferry"},
+        {"text": "Fery fery, frery merry ferrys ferry", "tweet_id": 1},
+        {"text": "fery efrry ferr fry rrefy goood"},
+    )
+    tables = {"tweets": posts, "news_responses": news({"url": "a", "title": "fery ferrry"}, {"title": "berry"})}
+    assert sorted(run("near_miss_spellings", {**tables, "positive_lexicon": lines(["good", " Merry", "merry"])})) == [
+        ("ferry", "efrry", 1, 0, False),
+        ("ferry", "ferr", 1, 0, False),
+        ("ferry", "ferrry", 0, 1, False),
+        ("ferry", "ferrys", 1, 0, False),
+        ("ferry", "fery", 2, 1, False),
+        ("ferry", "frery", 1, 0, False),
+        ("ferry", "merry", 1, 0, True),
+        ("merry", "ferry", 1, 0, True),
+    ]

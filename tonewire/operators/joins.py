@@ -1,4 +1,4 @@
-"""Joins of a large, possibly skewed table to a table with few rows per key."""
+"""Joins in which no key, however common, ends up in one task."""
 
 from __future__ import annotations
 
@@ -56,6 +56,24 @@ def lookup(
     return salting.join(salting.scatter(facts), table, how)
 
 
+def skew_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+    """An inner join of two stored tables, each of which may have very many rows for a key.
+
+    Unless ``right`` measures small, the pairs of a hot key are dealt to a grid of tasks: each side is cut by its own
+    share of that key, and copied to all cuts of the other.
+    """
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), on)
+    saltings = {"_left_salt": _Salting.measure(left, on), "_right_salt": _Salting.measure(right, on)}
+
+    def dealt(rows: DataFrame, along: str, across: str) -> DataFrame:
+        scattered = saltings[along].scatter(rows).withColumnRenamed("_salt", along)
+        return scattered.withColumn(across, F.explode(F.sequence(F.lit(0), saltings[across].salts - 1)))
+
+    copies = dealt(right, *reversed(saltings)).hint("merge")
+    return dealt(left, *saltings).join(copies, [on, *saltings]).drop(*saltings)
+
+
 @contextmanager
 def repeated_lookup(
     facts: DataFrame, like: DataFrame, on: str, then_group_by: str | None = None

@@ -2,15 +2,20 @@
 
 from tonewire.plans import (
     attention,
+    audiences,
+    corrections,
     estimates,
+    feed_profile,
     incremental,
     ingest,
     lexicon_review,
     networks,
+    raters,
     reports,
     score_store,
     scoring,
     search,
+    stories,
     terms,
     trends,
     vocabulary,
@@ -19,15 +24,20 @@ from tonewire.plans import (
 
 __all__ = [
     "attention",
+    "audiences",
+    "corrections",
     "estimates",
+    "feed_profile",
     "incremental",
     "ingest",
     "lexicon_review",
     "networks",
+    "raters",
     "reports",
     "score_store",
     "scoring",
     "search",
+    "stories",
     "terms",
     "trends",
     "vocabulary",

@@ -1,6 +1,7 @@
 -- uses: sightings, deliveries, terms
 WITH texts AS (
-    SELECT true AS is_news, date_trunc('hour', published_at) AS hour, clean FROM sightings WHERE published_at IS NOT NULL
+    SELECT true AS is_news, date_trunc('hour', published_at) AS hour, clean
+    FROM sightings WHERE published_at IS NOT NULL
     UNION ALL
     SELECT false, date_trunc('hour', created_at), clean FROM deliveries WHERE created_at IS NOT NULL
 ), mentions AS (

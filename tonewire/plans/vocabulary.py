@@ -1,9 +1,7 @@
-"""Jobs over all words of the news, not only the watched ones: keywords, search, phrases and stories."""
+"""Jobs over all words of the news, not only the watched ones: keywords, phrases and misspellings."""
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +11,11 @@ from tonewire.functions.arrays import bigrams, tally
 from tonewire.functions.scores import idf
 from tonewire.functions.text import words
 from tonewire.operators.articles import TEXT_FIELDS, article_words
-from tonewire.operators.graphs import connected_components
 from tonewire.operators.joins import lookup
-from tonewire.sources.storage import checkpoint
+from tonewire.operators.tweets import current_tweets
+from tonewire.operators.typos import near_misses
+from tonewire.operators.watchlist import clean_term
+from tonewire.sources.storage import checkpoint, stage
 
 
 @job
@@ -68,26 +68,22 @@ def phrase_candidates(spark: SparkSession, data_dir: str, min_articles: int = 3)
 
 
 @job
-def story_groups(spark: SparkSession, data_dir: str, keywords: int = 5, shared: int = 3) -> DataFrame:
-    """Group articles into stories: chains of articles that share three of their five TF-IDF keywords.
+def near_miss_spellings(spark: SparkSession, data_dir: str, min_letters: int = 5) -> DataFrame:
+    """Find the words of tweets and news that are one typing error away from a lexicon entry or watched term.
 
-    Two articles share three keywords exactly when they have a keyword triple in common. Each article is
-    linked to the first article of each of its triples, which connects the same stories as linking all
-    pairs would, with ten links per article however large a story is.
+    These are what exact matching misses. Entries are the listed words of at least ``min_letters`` letters a to z, in
+    any case. Each word comes with the number of current tweets and articles that hold it, and ``is_listed`` tells
+    whether it is on a list itself, in which case it is probably no error.
     """
-    corpus = Archive(spark, data_dir).news_corpus()
-    listed = F.sort_array(F.collect_list("word")).alias("keywords")
-    articles = checkpoint(corpus.keywords(F.col("weight"), keywords).groupBy("url").agg(listed))
-    subsets = (
-        F.when(F.size("keywords") > places[-1], F.concat_ws(" ", *(F.get("keywords", at) for at in places)))
-        for places in combinations(range(keywords), shared)
-    )
-    signed = articles.select("url", F.explode(F.array(*subsets)).alias("signature")).dropna()
-    holders = signed.groupBy("signature").agg(F.min("url").alias("first_url"), F.count("*").alias("articles"))
-    firsts = checkpoint(holders.where(F.col("articles") > 1).drop("articles"))
-    components = connected_components(lookup(signed, firsts, "signature").select("url", "first_url"))
+    archive = Archive(spark, data_dir)
+    typed = archive.lexicon().entries.select("word").union(archive.table("search_terms").select("term"))
+    listed = checkpoint(typed.select(clean_term("word").alias("word")).distinct())
+    entries = listed.where(F.col("word").rlike(rf"^[a-z]{{{min_letters:d},}}\z")).toDF("entry")
 
-    followers = components.toDF("url", "story_url")
-    sizes = checkpoint(followers.groupBy("story_url").agg((F.count("*") + 1).alias("story_size")))
-    placed = corpus.keys().join(followers, "url", "left").withColumn("story_url", F.coalesce("story_url", "url"))
-    return lookup(placed, sizes, "story_url", "left").fillna(1).select("url", "story_url", "story_size")
+    posts = current_tweets(archive.tweets(), "text").select(F.lit(True).alias("is_tweet"), words("text").alias("words"))
+    texts = posts.union(archive.distinct_articles().select(F.lit(False), article_words()))
+    held = texts.select("is_tweet", F.explode(F.array_distinct("words")).alias("word")).groupBy("word")
+    counts = F.count_if("is_tweet").alias("tweet_count"), F.count_if(~F.col("is_tweet")).alias("article_count")
+    pairs = near_misses(stage(held.agg(*counts)), entries)
+    marked = lookup(pairs, listed.withColumn("is_listed", F.lit(True)), "word", "left")
+    return marked.fillna(False).select(*pairs.columns, "is_listed")

@@ -6,14 +6,14 @@ folder until they have caught up; run again with the same ``output_dir``, they r
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewire.archive import Archive
 from tonewire.catalog import job
 from tonewire.functions.scores import POLARITIES, POLARITY_COLUMNS, polarity
-from tonewire.functions.text import hashtags
-from tonewire.functions.time import DAY, MINUTE, period_number, utc_day, utc_hour
+from tonewire.functions.time import DAY, MINUTE, utc_day, utc_hour
+from tonewire.operators import bursts
 from tonewire.operators.lexicon import Lexicon
 from tonewire.operators.ordering import latest
 from tonewire.operators.sentiment import labelled_posts, score_or_null, score_posts
@@ -103,33 +103,26 @@ def live_term_alerts(
 def live_hashtag_bursts(tweets: DataFrame, lexicon: Lexicon, folder: str, gap_minutes: int = 30) -> LiveTable:
     """``hashtag_bursts``: the stretches in which a hashtag never falls silent for longer than the gap.
 
-    Tweets are first summed into slots as long as the gap, which can never hold a break. A hashtag thus has
-    one row per slot however hot it is, and a late tweet that fills a slot joins the bursts on both sides.
-    Bursts are stored by day, so a batch rewrites only its own days. The few that lie near midnight are
-    joined across days when the table is read.
+    A late tweet that fills a silence joins the bursts on both sides. Bursts are stored by day, so a batch
+    rewrites only its own days. The few that lie near midnight are joined across days when the table is read.
     """
     spark, name, gap = tweets.sparkSession, "hashtag_bursts", gap_minutes * MINUTE
     schema = "hashtag string, first_at timestamp, last_at timestamp, tweet_count bigint, score bigint"
 
     def within_days(slots: DataFrame) -> DataFrame:
         start, end = (F.pmod(F.unix_micros(instant), F.lit(DAY)) for instant in ("first_at", "last_at"))
-        bursts = _chain(_stretch(slots, "day", "hashtag", "slot"), ["day", "hashtag"], gap)
-        return bursts.withColumn("near_midnight", (start < gap) | (end >= DAY - gap))
+        chained = bursts.chain(bursts.stretch(slots, "day", "hashtag", "slot"), ["day", "hashtag"], gap)
+        return chained.withColumn("near_midnight", (start < gap) | (end >= DAY - gap))
 
     daily = MergedTable(spark, folder, name, f"{schema}, slot bigint, day date", within_days, "day")
 
     def store(batch_id: int, rows: DataFrame) -> None:
-        at = F.col("created_at")
-        tagged = labelled_posts(rows, lexicon).withColumn("hashtag", F.explode(hashtags("text")))
-        singles = tagged.withColumns(
-            {"day": utc_day(at), "slot": period_number(at, gap), "first_at": at, "last_at": at, "tweet_count": F.lit(1)}
-        )
-        daily.apply(batch_id, _stretch(singles, "day", "hashtag", "slot"))
+        daily.apply(batch_id, bursts.hashtag_slots(rows, lexicon, gap))
 
     def read() -> DataFrame:
         daytime = daily.read().where(~F.col("near_midnight")).drop("day", "near_midnight")
-        bursts = daytime.unionByName(_chain(daily.read().where("near_midnight"), ["hashtag"], gap))
-        return bursts.withColumn("mean_score", F.col("score") / F.col("tweet_count")).drop("score")
+        overnight = bursts.chain(daily.read().where("near_midnight"), ["hashtag"], gap)
+        return bursts.with_mean_score(daytime.unionByName(overnight))
 
     with_a_tag = _dated(tweets).where(F.col("text").contains("#"))
     return LiveTable(for_each_batch(with_a_tag, folder, name, store), read)
@@ -174,21 +167,3 @@ def stream_hashtag_bursts(spark: SparkSession, data_dir: str, output_dir: str |
 def _dated(tweets: DataFrame, *columns: str) -> DataFrame:
     """Only what a batch needs. Filters and column pruning do not reach the source from inside a batch."""
     return tweets.where(F.col("created_at").isNotNull()).select("created_at", "text", *columns)
-
-
-def _stretch(pieces: DataFrame, *keys: str) -> DataFrame:
-    """Sum stretches of tweets into one per key."""
-    return pieces.groupBy(*keys).agg(
-        F.min("first_at").alias("first_at"),
-        F.max("last_at").alias("last_at"),
-        F.sum("tweet_count").alias("tweet_count"),
-        F.sum("score").alias("score"),
-    )
-
-
-def _chain(pieces: DataFrame, keys: list[str], gap: int) -> DataFrame:
-    """Join each key's non-overlapping stretches wherever at most ``gap`` microseconds lie between them."""
-    in_time = Window.partitionBy(*keys).orderBy("first_at")
-    silence = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(in_time))
-    marked = pieces.withColumn("after_break", silence > gap)
-    return _stretch(marked.withColumn("burst", F.count_if("after_break").over(in_time)), *keys, "burst").drop("burst")
