@@ -14,7 +14,7 @@ from tonewire import settings
 from tonewire.operators import graphs, joins, ordering
 from tonewire.operators.count_min import CountMin
 from tonewire.settings import session_settings
-from tonewire.sources.storage import checkpoint
+from tonewire.sources.storage import checkpoint, exists, successive_stages
 
 
 @pytest.fixture
@@ -122,3 +122,11 @@ def test_merged_sketches_equal_one_sketch_and_never_undercount(spark):
     assert sorted(rows(merged)) == sorted(rows(sketch.summarise(items, "item")))
     assert merged.count() <= 64 * 3
     assert all(n >= 6 and total == 3000 for _, n, total in rows(sketch.estimate(merged, items, "item")))
+
+
+def test_each_of_successive_stages_replaces_the_one_before(spark):
+    advance = successive_stages(spark)
+    first = advance(spark.range(3))
+    files = first.inputFiles()
+    assert sorted(rows(advance(first.where("id > 0")))) == [(1,), (2,)]
+    assert files and not any(exists(spark, path) for path in files)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tonewire.operators.joins import fits_broadcast, lookup, repeated_lookup
-from tonewire.sources.storage import checkpoint, stage
+from tonewire.sources.storage import checkpoint, stage, successive_stages
 
 
 def find_roots(parents: DataFrame) -> DataFrame:
@@ -14,7 +14,8 @@ def find_roots(parents: DataFrame) -> DataFrame:
 
     Every node jumps to its ancestor's ancestor, so a chain of length n takes about log2(n) iterations.
     """
-    paths = stage(
+    advance = successive_stages(parents.sparkSession)
+    paths = advance(
         parents.select(
             "node", F.col("parent").alias("root"), F.lit(1).cast("bigint").alias("depth"), F.lit(False).alias("done")
         )
@@ -31,7 +32,7 @@ def find_roots(parents: DataFrame) -> DataFrame:
         )
         progress = Observation()
         advanced = jumped.unionByName(paths.where("done"))
-        paths = stage(advanced.observe(progress, F.count_if(~F.col("done")).alias("unfinished")))
+        paths = advance(advanced.observe(progress, F.count_if(~F.col("done")).alias("unfinished")))
         unfinished = progress.get["unfinished"] > 0
     return paths.drop("done")
 

@@ -55,11 +55,22 @@ def stage(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the table can be read column by column and tells the optimizer its true size.
     """
-    path = new_folder(rows.sparkSession, "stage")
-    staged = _write_and_read(rows, path)
-    file_system, made_here = _resolve(rows.sparkSession, path)
-    file_system.deleteOnExit(made_here)
-    return staged
+    return _staged_at(rows, new_folder(rows.sparkSession, "stage"))
+
+
+def successive_stages(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+    """A ``stage`` function for tables that each replace the one before, which is removed once they are written."""
+    paths: list[str] = []
+
+    def advance(rows: DataFrame) -> DataFrame:
+        paths.append(new_folder(spark, "stage"))
+        staged = _staged_at(rows, paths[-1])
+        while len(paths) > 1:
+            file_system, made_here = _resolve(spark, paths.pop(0))
+            file_system.delete(made_here, True)
+        return staged
+
+    return advance
 
 
 @contextmanager
@@ -150,6 +161,13 @@ def is_smaller_than(spark: SparkSession, path: str, files: int, size: int) -> bo
     return files > 0 and size > 0
 
 
+def _staged_at(rows: DataFrame, path: str) -> DataFrame:
+    staged = _write_and_read(rows, path)
+    file_system, made_here = _resolve(rows.sparkSession, path)
+    file_system.deleteOnExit(made_here)
+    return staged
+
+
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     """Write a new table. It replaces the lineage of the rows, so their shuffle files are freed at once."""
     with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
