@@ -9,13 +9,15 @@ from itertools import product
 from string import ascii_lowercase
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests import guarantees
 from tests.archives import lines, write_archive
-from tests.support import assert_same_rows, rows
-from tonewire import Archive
+from tests.support import assert_same_rows, data_dir, rows
+from tonewire import JOBS, Archive
+from tonewire.functions.kernels import hopeful_pairs
 from tonewire.models import clusters, concepts, sentiment, topics
 from tonewire.models.linear import fit_logistic
 from tonewire.operators.articles import article_words
@@ -165,6 +167,34 @@ def test_a_pass_over_twice_the_near_copies_compares_about_twice_the_pairs(spark,
     assert compared[1] < 2.4 * compared[0]
 
 
+@pytest.fixture
+def last_passes(monkeypatch) -> list[tuple[int, int]]:
+    """For each search, how many pairs its exact pass scores, and how many pairs there are."""
+    counted, make_tiles = [], NeighbourSearch._exact_tiles
+
+    def count_pairs(search, found, queries, items, max_age):
+        def scored(left, right):
+            return pa.table({"pairs": [len(hopeful_pairs(left, right, max_age)[0])]})
+
+        tiles = make_tiles(search, found, queries, items, max_age)
+        sides = (side.join(vectors.select("id", "time"), "id") for side, vectors in zip(tiles, (queries, items)))
+        left, right = (side.toDF(*side.columns).groupBy("tile") for side in sides)
+        (pairs,) = left.cogroup(right).applyInArrow(scored, "pairs bigint").groupBy().sum().first()
+        counted.append((pairs, queries.count() * items.count()))
+        return tiles
+
+    monkeypatch.setattr(NeighbourSearch, "_exact_tiles", count_pairs)
+    return counted
+
+
+@pytest.mark.parametrize("name", ["related_articles", "match_tweets_to_news"])
+def test_the_exact_pass_scores_a_small_and_falling_share_of_all_pairs(spark, last_passes, name):
+    for scale in ("sf0.01", "sf0.1"):
+        JOBS[name](spark, data_dir(scale))
+    smaller, larger = (scored / pairs for scored, pairs in last_passes)
+    assert larger < min(smaller, 0.1)
+
+
 def test_neighbours_too_rare_for_the_probes_are_found_by_their_light_words(spark, tmp_path):
     rare = unused_words()
     texts = [" ".join(next(rare) for _ in range(14)) for _ in range(300)]

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tonewire.functions.kernels import best_matches, cosines, flat
+from tonewire.functions.kernels import best_matches, cosines, flat, hopeful_pairs, pair_cosines
 from tonewire.operators.joins import lookup
 from tonewire.operators.ordering import top_per_group
 from tonewire.sources.storage import checkpoint
@@ -32,6 +32,9 @@ _ROUNDING = 1e-12
 # The members of a large file are put in order by this many grades of their reach.
 _GRADES = 256
 
+# The last pass pairs entries only within a file, so its tiles can hold many files.
+_EXACT_TILE_ENTRIES = 8192
+
 
 @dataclass(frozen=True)
 class NeighbourSearch:
@@ -85,7 +88,7 @@ class NeighbourSearch:
         match = _matcher(self.k, self.minimum, max_age)
         truth = self._probe(queries, items, match)
 
-        def improved(found: DataFrame, tiles: tuple[DataFrame, DataFrame]) -> DataFrame:
+        def improved(found: DataFrame, tiles: tuple[DataFrame, DataFrame], match: Callable = match) -> DataFrame:
             sides = (side.join(vectors, "id") for side, vectors in zip(tiles, (queries, items)))
             left, right = (side.toDF(*side.columns).groupBy("tile") for side in sides)
             return checkpoint(self._best(found.union(left.cogroup(right).applyInArrow(match, _MATCHES))))
@@ -98,7 +101,8 @@ class NeighbourSearch:
             if self._misses(found, truth) <= (1 - self.recall) * len(truth):
                 break
             log.info("Neighbours are still missing after filing under %d words.", depth)
-        return improved(found, self._exact_tiles(found, queries, items, max_age))
+        last_tiles = self._exact_tiles(found, queries, items, max_age)
+        return improved(found, last_tiles, _bounded_matcher(self.k, self.minimum, max_age))
 
     def _probe(self, queries: DataFrame, items: DataFrame, match: Callable) -> list[Row]:
         """The true matches of the probes, at most ``probes * k`` rows."""
@@ -116,7 +120,7 @@ class NeighbourSearch:
     def _tiles(self, asking: DataFrame, offered: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The tiles of a quick pass, in which the queries of a file meet its heaviest items."""
         heaviest = top_per_group(offered, ["file"], [F.desc("weight"), F.xxhash64("file", "id")], self.block_size)
-        return self._deal(asking.select("id", "file"), heaviest.select("id", "file"))
+        return self._deal(asking.select("id", "file"), heaviest.select("id", "file"), 2 * max(self.block_size, 64))
 
     def _exact_tiles(
         self, found: DataFrame, queries: DataFrame, items: DataFrame, max_age: int
@@ -125,6 +129,7 @@ class NeighbourSearch:
 
         The cosine of two vectors is at most the product of their reaches at the rarest word that they share. Each
         word's file is cut into shelves by falling reach, and a query visits all where that product clears its bar.
+        Each entry takes its ``weight``, ``reach`` and ``bar`` along, by which a tile bounds every pair more tightly.
         """
         holders = checkpoint(items.select(F.explode("words").alias("word")).groupBy("word").count())
         cells = _reaches(items, holders, self.minimum, max_age)
@@ -132,7 +137,7 @@ class NeighbourSearch:
         if items is not queries:
             cells = cells.withColumn("period", F.explode(F.array("period", F.col("period") + 1)))
         file = F.xxhash64("word", "period").alias("file")
-        offered = checkpoint(self._shelved(cells.select("id", "time", "reach", file)))
+        offered = checkpoint(self._shelved(cells.select("id", "time", "weight", "reach", file)))
         shelves = offered.groupBy("file", "shelf").agg(
             F.max("reach").alias("furthest"), F.min("time").alias("opens"), (F.max("time") + max_age).alias("closes")
         )
@@ -140,11 +145,11 @@ class NeighbourSearch:
         full = found.groupBy("id").agg(F.count("*").alias("matches"), F.min("similarity").alias("worst"))
         bars = full.where(F.col("matches") == self.k).select("id", (F.col("worst") + _ROUNDING).alias("bar"))
         barred = query_cells.join(bars, "id", "left").fillna({"bar": self.minimum - _ROUNDING})
-        hopeful = barred.where("reach >= bar").select("id", "time", "reach", "bar", file)
+        hopeful = barred.where("reach >= bar").select("id", "time", "weight", "reach", "bar", file)
         in_time = lookup(hopeful, checkpoint(shelves), "file").where("time BETWEEN opens AND closes")
         visits = in_time.where("reach * furthest >= bar")
-        entry = "id", F.xxhash64("file", "shelf").alias("file")
-        return self._deal(checkpoint(visits.select(*entry)), offered.select(*entry))
+        entry = "id", F.xxhash64("file", "shelf").alias("file"), "weight", "reach"
+        return self._deal(checkpoint(visits.select(*entry, "bar")), offered.select(*entry), _EXACT_TILE_ENTRIES)
 
     def _shelved(self, entries: DataFrame) -> DataFrame:
         """Give each entry a ``shelf`` of about ``block_size``. Grades are counted, so no task sorts a whole file."""
@@ -157,9 +162,9 @@ class NeighbourSearch:
         placed = lookup(graded.select("*", bin_key), later_bins, "bin", "left")
         return placed.select(*entries.columns, F.floor(place / self.block_size).alias("shelf"))
 
-    def _deal(self, asking: DataFrame, offered: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """``(tile, id)`` of the queries and of the items. A large file's queries fill many tiles, small files share."""
-        sides = asking.withColumn("asks", F.lit(True)).union(offered.withColumn("asks", F.lit(False)))
+    def _deal(self, asking: DataFrame, offered: DataFrame, tile_entries: int) -> tuple[DataFrame, DataFrame]:
+        """``(tile, id, entries)`` of queries and items. A large file's queries fill many tiles, small files share."""
+        sides = asking.select("id", "file", F.lit(True).alias("asks")).union(offered.select("id", "file", F.lit(False)))
         sized = sides.groupBy("file").agg(
             F.count_if("asks").alias("queries"),
             F.count_if(~F.col("asks")).alias("items"),
@@ -168,7 +173,7 @@ class NeighbourSearch:
         files = sized.where("has_two AND queries > 0 AND items > 0")
         files = checkpoint(files.withColumn("blocks", F.ceil(F.col("queries") / self.block_size)))
         (entries,) = files.agg(F.sum(F.expr("queries + blocks * items"))).first()
-        tiles = math.ceil((entries or 1) / (2 * max(self.block_size, 64)))
+        tiles = math.ceil((entries or 1) / tile_entries)
 
         def tile(block: Column) -> Column:
             return F.pmod(F.xxhash64("file", block), F.lit(tiles)).alias("tile")
@@ -176,10 +181,9 @@ class NeighbourSearch:
         queries = lookup(asking, files.select("file", "blocks"), "file")
         blocks = files.select("file", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
         items = lookup(blocks, offered, "file", small=False)
-        return (
-            queries.select(tile(F.pmod(F.xxhash64("id"), F.col("blocks"))), "id").distinct(),
-            items.select(tile(F.col("block")), "id").distinct(),
-        )
+        own_block = F.pmod(F.xxhash64("id"), F.col("blocks"))
+        asked, shown = (F.collect_set(F.struct(*side.columns[1:])).alias("entries") for side in (asking, offered))
+        return queries.groupBy(tile(own_block), "id").agg(asked), items.groupBy(tile(F.col("block")), "id").agg(shown)
 
     def _best(self, matches: DataFrame) -> DataFrame:
         once_each = matches.groupBy("id", "other_id").agg(F.max("similarity").alias("similarity"))
@@ -277,14 +281,15 @@ def _filed(vectors: DataFrame, words: int, bands: int, max_age: int, periods: in
 
 
 def _reaches(vectors: DataFrame, holders: DataFrame, minimum: float, max_age: int) -> DataFrame:
-    """``(id, time, period, word, reach)`` where the reach allows a cosine of ``minimum``.
+    """``(id, time, period, word, weight, reach)`` where the reach allows a cosine of ``minimum``.
 
     The reach is the length of the vector in that word and all commoner ones, by their ``count`` in ``holders``.
     """
     cells = vectors.select("id", "time", F.inline(F.arrays_zip("words", "weights")).alias("word", "weight"))
     commoner = Window.partitionBy("id").orderBy(F.desc("count"), "word").rowsBetween(Window.unboundedPreceding, 0)
     reach = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(commoner)).alias("reach")
-    reaches = lookup(cells, holders, "word").select("id", "time", _period(max_age).alias("period"), "word", reach)
+    period = _period(max_age).alias("period")
+    reaches = lookup(cells, holders, "word").select("id", "time", period, "word", "weight", reach)
     return checkpoint(reaches.where(F.col("reach") >= minimum - _ROUNDING))
 
 
@@ -300,3 +305,20 @@ def _matcher(k: int, minimum: float, max_age: int) -> Callable[[pa.Table, pa.Tab
         return pa.table(best_matches(scores, left["id"], right["id"], k, minimum))
 
     return match
+
+
+def _bounded_matcher(k: int, minimum: float, max_age: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The same for the last pass, which scores only the pairs that share a file and could clear the query's bar."""
+
+    def match(queries: pa.Table, items: pa.Table) -> pa.Table:
+        if not len(queries) or not len(items):
+            return _NO_MATCHES
+        left, right = queries.combine_chunks(), items.sort_by("id").combine_chunks()
+        rows, columns = hopeful_pairs(left, right, max_age)
+        scores = pair_cosines(left, right, rows, columns)
+        order = np.lexsort([-scores, rows])
+        best = order[(np.arange(len(rows)) - np.searchsorted(rows, rows) < k) & (scores[order] >= minimum)]
+        ids = {"id": left["id"].take(rows[best]), "other_id": right["id"].take(columns[best])}
+        return pa.table({**ids, "similarity": scores[best]})
+
+    return match
