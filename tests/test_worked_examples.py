@@ -82,6 +82,15 @@ EXPECTED = {
         (DAY_1, "Positive", 1, 1, 2, TWEETS[0]["text"]),
         (DAY_1, "Negative", 1, 2, -1, TWEETS[1]["text"]),
     ],
+    "author_sentiment": [(1, None, 1, 1, 0, 0.5, 1), (2, None, 0, 0, 1, 0.0, 0)],
+    "positional_index": [
+        *(("good", 0, 0, 1, "0"), ("ferry", 0, 0, 2, "1,3"), ("bad", 0, 0, 1, "2")),
+        *((word, 0, 1, 1, str(place)) for place, word in enumerate(["ferry", "old", "port", "bad"])),
+        ("sun", 0, 2, 1, "0"),
+    ],
+    "stream_top_article": [("ferry", 0, 0, 2 / 5, "bad ferry"), ("old port", 0, 1, 1 / 6, None)],
+    # The first tweet links to the article five minutes before it is published, and the third just within a day.
+    "stream_article_reactions": [("https://n/a", datetime(2024, 3, 1, 0, 5), 3, "Neutral")],
     "hashtag_sentiment": [("sea", 1, 1, 0, 0.5, 1)],
     "location_sentiment": [
         ("place", "en", "oslo", 1, 1, 0),
@@ -241,3 +250,78 @@ def test_near_misses_are_exactly_one_typing_error_away(run):
         ("ferry", "merry", 1, 0, True),
         ("merry", "ferry", 1, 0, True),
     ]
+
+
+def raw_lines(*texts: str | None) -> list[dict]:
+    return [{"line_no": n, "file_name": "feed", "line": text} for n, text in enumerate(texts, 1)]
+
+
+def test_a_damaged_line_is_a_record_and_a_blank_one_is_not(run):
+    tables = {
+        "tweets": TWEETS,
+        "news_responses": NEWS,
+        "tweet_lines": raw_lines('{"text": "a"}', '{"text": "cut', "", " \t", None, '{"limit": {}}'),
+        "news_lines": raw_lines('{"articles": [{}, null]}', '{"articles": [{}', "", '{"articles": null}'),
+    }
+    assert dict(run("corpus_size", tables)) == {"tweets": 4, "tweet_lines": 3, "news_responses": 4, "news_lines": 2}
+
+
+def test_news_that_come_an_hour_before_the_tweets_lead_by_one(run):
+    articles = news({"title": "rain", "published_at": at(60)}, {"title": "ferry", "published_at": at(0)})
+    posts = tweets({"text": "rain", "created_at": at(179)}, {"text": "sun", "created_at": at(180)})
+    found = run("news_tweet_lead_lag", {"tweets": posts, "news_responses": articles})
+    # The hours are 0 1 0 0 in the news and 0 0 1 0 in the tweets. At the other lags, one side is constant.
+    known = {-1: -0.5, 0: -0.333333333, 1: 1.0, 2: -1.0}
+    assert_same_rows(found, [("rain", lag, known.get(lag)) for lag in range(-24, 25)])
+
+
+def test_each_option_changes_the_label_that_it_is_about(run):
+    posts = tweets(*({"text": text} for text in ("http://good", "Tgood,Rbad", "Bad", "good bad bad", "x")))
+    found = run("sentiment_option_effects", {"tweets": posts})
+    assert sum(row[3] for row in found) == 16
+    assert sorted(row for row in found if row[1] != row[2]) == [
+        ("keyword", "None", "Neutral", 1),
+        ("lowercase", "Neutral", "Negative", 1),
+        ("occurrences", "Neutral", "Negative", 1),
+        ("strip_urls", "Positive", "None", 1),
+    ]
+
+
+def test_the_weekly_trend_counts_calendar_days(run):
+    texts = [(0, "good"), (0, "fine"), (6, "bad"), (7, "plain")]
+    posts = tweets(*({"created_at": at(1440 * day), "text": text} for day, text in texts))
+    later = [(date(2024, 3, 7), 0, 1, 0, -1.0, 1 / 3), (date(2024, 3, 8), 0, 0, 1, 0.0, -0.5)]
+    assert_same_rows(run("daily_sentiment_trend", {"tweets": posts}), [(DAY_1, 2, 0, 0, 1.0, 1.0), *later])
+
+
+def test_replies_follow_only_present_and_earlier_parents(run):
+    thread = [("good", 4), ("bad", 1), ("!", 2), ("fine", 3), ("123", 0), ("plain", 5), ("bad", 7)]
+    posts = tweets(*({"text": text, "in_reply_to_id": parent} for text, parent in thread))
+    expected = [(1, 3, 3, "Positive", 1, 1, 0), (5, 1, 1, None, 0, 0, 1)]
+    assert sorted(run("reply_thread_sentiment", {"tweets": posts})) == expected
+
+
+def test_a_story_is_a_chain_of_three_shared_keywords(run):
+    titles = {"c": "p q r s", "b": "q r s t", "a": "r s t u", "d": "p q x y", "e": None}
+    articles = news(*({"url": url, "title": title} for url, title in titles.items()))
+    expected = [("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1), ("e", "e", 1)]
+    assert sorted(run("story_groups", {"news_responses": articles})) == expected
+
+
+def test_the_label_stream_reads_only_the_top_level_text_of_whole_lines(run):
+    feed = raw_lines('{"id": 7, "text": "good fine"}', '{"text": "bad"', '{"user": {"text": "bad"}}', '{"text": "bad"}')
+    expected = [(1, 7, 2, "Positive"), (4, None, -1, "Negative")]
+    assert sorted(run("stream_tweet_sentiment", {"tweet_lines": feed})) == expected
+
+
+def test_the_last_delivery_of_a_streamed_tweet_wins_with_its_nulls(run):
+    posts = tweets({"row_no": 9, "text": "bad"}, {"tweet_id": 1, "text": "good", "retweet_count": 5}, {"text": "!"})
+    expected = [(1, 9, None, "Negative", 2), (3, 3, None, None, 1)]
+    assert sorted(run("stream_current_tweets", {"tweets": posts})) == expected
+
+
+def test_streamed_idf_divides_whole_numbers_and_counts_null_articles(run):
+    articles = news({"title": "Canada agribusiness"}, {"content": "business"}, *[None] * 5)
+    unseen = [(term, 7, 0, None) for term in ("halifax", "university", "dalhousie university")]
+    expected = [("canada", 7, 1, 0.84), ("business", 7, 2, 0.47), *unseen]
+    assert_same_rows(run("stream_idf", {"news_responses": articles}), expected)
