@@ -3,6 +3,7 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that also holds ``labels`` and
 ``benchmark``. All but the last return the columns of ``documents``, and leave out any others. Every stage reads
 whole texts, takes null text as empty text, passes nulls in other columns on, and gives no rows for no rows.
+Only the second stage removes repeated rows; the others treat each of them alike.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from tonewire.llm.decontamination import find_contamination
 from tonewire.llm.jaccard import drop_near_duplicates
 from tonewire.llm.queries import load_tokenizer, read_spread, read_table, train_quality_classifier
 from tonewire.llm.suffix_dedup import remove_repeats
-from tonewire.sources.storage import stage
+from tonewire.sources.storage import successive_stages
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -64,8 +65,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs = read_spread(spark, sf_dir, "documents", "doc_id")
+    """Apply the stages to ``documents``.
+
+    Each result is written as Parquet to the shared folder and read again, and goes once the next one is written.
+    """
+    docs, advance = read_spread(spark, sf_dir, "documents", "doc_id"), successive_stages(spark)
     for _, apply_stage in STAGES:
-        docs = stage(apply_stage(spark, docs, sf_dir))
+        docs = advance(apply_stage(spark, docs, sf_dir))
     return docs

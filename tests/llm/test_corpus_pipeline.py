@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -47,9 +48,14 @@ def test_a_stage_takes_odd_rows_and_no_rows(spark, corpus, name, apply_stage):
     docs = spark.createDataFrame([*odd, *odd, (None,) * 5, (0, texts[0], None, None, None)], DOCUMENTS)
     result = apply_stage(spark, with_clashing_columns(docs, "predicted", "kept", "contaminated", "n_tokens"), folder)
     found = rows(result)
-    if name == "byte_bpe":
-        assert len(found) == docs.count()
+    kept, twice = Counter(row[0] for row in found if row[0]), Counter(2 * [row[0] for row in odd])
+    if name == "quality_classifier":
+        assert set(kept.values()) <= {2} and kept[300] == kept[301]
     else:
+        assert kept == (Counter(twice.keys()) if name == "jaccard_join" else twice)
+        assert None in (row[0] for row in found)
+    if name != "byte_bpe":
+        assert set(found) <= set(rows(docs))
         assert result.dtypes == docs.dtypes and (0, texts[0], None, None, None) in found
     assert apply_stage(spark, docs.limit(0), folder).collect() == []
 
