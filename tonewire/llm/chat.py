@@ -25,26 +25,32 @@ _SPANS = "array<struct<start: bigint, end: bigint>>"
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """The markers around a turn's role and text, by default those of ChatML, and the role to learn from."""
+    """The markers around a turn's role and text, by default those of ChatML, and the role to learn from.
+
+    ``stand_in`` takes the place of a marker inside a role or a text, so that neither can forge a turn.
+    """
 
     before_role: str = "<|im_start|>"
     after_role: str = "\n"
     after_text: str = "<|im_end|>\n"
     trained_role: str = "assistant"
+    stand_in: str = "\N{REPLACEMENT CHARACTER}"
 
 
-def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 1000) -> DataFrame:
+def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int | None = 1000) -> DataFrame:
     """Render the maximal conversations among ``(conv_id, turn, role, text)`` rows.
 
     A conversation goes if its roles and texts, in the order of ``turn``, begin a longer one. Of equal ones the
     smallest ``conv_id`` stays. Returns ``(conv_id, part, n_turns, n_copies, text, trained_spans)``; the spans are
     the half-open ranges of characters that hold the trained role's texts and their closing markers. Beyond
-    ``part_turns`` turns, a conversation continues in further parts, so no row or task has to hold all of it.
+    ``part_turns`` turns, a conversation continues in further parts, so no row or task has to hold all of it. Those
+    parts lack the earlier turns as context; with ``part_turns=None`` every conversation is one row, however long.
 
     Repeated rows count once. Turns with the same number are all kept, ordered by their hash, and a null number
     comes last. A null text is empty and a null role is ``unknown``. Rows without a ``conv_id`` belong to no
-    conversation and are left out. Other columns are ignored.
+    conversation and are left out. Other columns are ignored, and an empty table gives no rows.
     """
+    part_turns = _LAST_TURN if part_turns is None else part_turns
     if part_turns < 1:
         raise ValueError("A part needs at least one turn.")
     said = F.struct(
@@ -135,8 +141,12 @@ def _maximal(prefixes: DataFrame) -> DataFrame:
 
 def _rendered(turn: Column, template: ChatTemplate) -> tuple[Column, Column]:
     """The header and the body of a turn."""
-    header = F.concat(F.lit(template.before_role), turn["role"], F.lit(template.after_role))
-    return header, F.concat(turn["text"], F.lit(template.after_text))
+    role, text, stand_in = turn["role"], turn["text"], F.lit(template.stand_in)
+    for marker in (template.before_role, template.after_role, template.after_text):
+        role, text = (F.replace(said, F.lit(marker.strip()), stand_in) for said in (role, text))
+    role = F.replace(role, F.lit(template.after_role), stand_in)
+    header = F.concat(F.lit(template.before_role), role, F.lit(template.after_role))
+    return header, F.concat(text, F.lit(template.after_text))
 
 
 def _trained_spans(turns: Column, template: ChatTemplate) -> Column:
