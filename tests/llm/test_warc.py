@@ -48,7 +48,7 @@ def test_archives_give_back_every_page(spark, tmp_path, either_route):
         ("http://b.example/a%20b%0D%0AX:%201", NOON.replace(tzinfo=None)),
     ]
     for path, offset, length, kind in rows(records.select("path", "offset", "length", "record_type")):
-        member = Path(path.removeprefix("file://")).read_bytes()[offset : offset + length]
+        member = Path(path.removeprefix("file:")).read_bytes()[offset : offset + length]
         assert gzip.decompress(member).startswith(f"WARC/1.1\r\nWARC-Type: {kind}\r\n".encode())
 
 
@@ -89,6 +89,26 @@ def test_no_pages_make_no_files(spark, tmp_path):
     assert manifest.collect() == capture_index(read_archives(manifest)).collect() == []
 
 
+def test_a_rerun_replaces_the_manifest(spark, tmp_path):
+    for html in ("first", "second"):
+        manifest = write_archives(spark.createDataFrame([(1, None, html, None)], PAGES), str(tmp_path))
+    assert rows(read_archives(manifest).select("payload")) == [(b"second",)]
+
+
+def test_a_path_without_a_scheme_never_falls_back_to_the_local_disk(spark, tmp_path):
+    hadoop, (mount, behind) = spark._jsc.hadoopConfiguration(), (tmp_path / "mount", tmp_path / "behind")
+    behind.mkdir()
+    default = hadoop.get("fs.defaultFS")
+    hadoop.set(f"fs.viewfs.mounttable.shared.link.{mount}", behind.as_uri())
+    hadoop.set("fs.defaultFS", "viewfs://shared/")
+    try:
+        with pytest.raises(ValueError, match=f"viewfs://shared{mount}/warc"):
+            write_archives(spark.createDataFrame([(1, None, "page", None)], PAGES), f"{mount}/warc")
+    finally:
+        hadoop.set("fs.defaultFS", default)
+    assert list(tmp_path.rglob("*")) == [behind]
+
+
 def test_a_cut_off_file_is_an_error(spark, tmp_path):
     # The file is damaged on purpose.
     (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(b"WARC/1.1\r\n" * 50)[:-9])

@@ -1,7 +1,8 @@
 """Write web pages as WARC 1.1 archives, storing each repeated payload once, and read such archives back.
 
 Every record is a gzip member of its own, so it can be fetched by offset and length. Executors write and read the
-files themselves, on any store that PyArrow knows and all of them reach.
+files themselves, on any store that PyArrow knows and all of them reach. Paths mean what they mean to Spark: one
+without a scheme lies on the default file system, not on an executor's own disk.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tonewire.operators.joins import lookup
-from tonewire.sources.storage import stage
+from tonewire.sources.storage import qualified, stage, write_table
 
 # The name that the WARC 1.1 standard gives to a revisit of an identical payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -37,6 +38,7 @@ _RECORDS = """
 _GZIP = 16 + zlib.MAX_WBITS
 _BLANK_LINE = b"\r\n\r\n"
 _PAGE_ID = re.compile(r"<urn:tonewire:page:(-?\d+):")
+_SCHEME = re.compile(r"([A-Za-z][\w+.-]*):(?://([^/]*))?(?=/)")
 _UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f]")
 _READ_BYTES = 1 << 14
 _BATCH_RECORDS = 256
@@ -54,13 +56,17 @@ def write_archives(
 
     Of equal payloads of at least ``min_revisit_bytes``, the one with the smallest ``page_id`` is a response and
     the others are revisits of it. ``captured_at`` may name a timestamp column. A file is closed once it holds
-    ``file_bytes``. The manifest is also stored in ``folder``, which must not hold one yet. It lists only the files
-    of tasks that finished, so a lost executor leaves no record missing or doubled.
+    ``file_bytes``. The manifest is also stored in ``folder``, replacing that of an earlier run. It lists only the
+    files of this run's finished tasks, so neither a rerun nor a lost executor leaves a record missing or doubled.
+    A store that PyArrow cannot open raises ``ValueError`` before anything is written.
 
     Null HTML is an empty payload, a null time is the start of 1970 and a null address is ``about:blank``. Spaces
     and control characters in an address are percent-encoded. Every row gets a record, and rows that tie for the
-    smallest id are all responses. A null id comes after all others. Other columns are ignored.
+    smallest id are all responses. A null id comes after all others. Other columns are ignored, and an empty table
+    makes no files.
     """
+    folder = qualified(pages.sparkSession, folder)
+    _open_store(folder)
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     seconds = F.coalesce(F.unix_seconds(captured_at), F.lit(0)) if captured_at else F.lit(0)
     date = F.timestamp_add("SECOND", seconds, F.lit("1970-01-01").cast("timestamp_ntz"))
@@ -82,8 +88,7 @@ def write_archives(
             name = f"{TaskContext.get().partitionId():06d}-{number:04d}"
             yield pa.RecordBatch.from_pylist([_write_file(folder, name, chain([first], members), file_bytes)])
 
-    marked.mapInArrow(write, _MANIFEST).write.parquet(f"{folder}/manifest")
-    return pages.sparkSession.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
+    return write_table(marked.mapInArrow(write, _MANIFEST), folder, "manifest")
 
 
 def read_archives(files: DataFrame, payloads: bool = True) -> DataFrame:
@@ -95,10 +100,12 @@ def read_archives(files: DataFrame, payloads: bool = True) -> DataFrame:
     ``payloads`` the last column is left out.
     """
     schema = to_arrow_schema(StructType.fromDDL(_RECORDS))
+    root, home = (qualified(files.sparkSession, folder).rstrip("/") for folder in ("/", "."))
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            records = _read_file(path, payloads)
+            base = "" if _SCHEME.match(path) else root if path.startswith("/") else f"{home}/"
+            records = _read_file(base + path, payloads)
             while rows := list(islice(records, _BATCH_RECORDS)):
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
@@ -220,6 +227,12 @@ def _page_id(record_id: str) -> int | None:
 
 
 def _open_store(path: str) -> tuple[FileSystem, str]:
-    """The file system of a path in Spark's notation, and the path within it."""
-    local = re.sub(r"^file:(//)?", "", path)
-    return FileSystem.from_uri(path) if "://" in local else (LocalFileSystem(), local)
+    """The file system of a path that has a scheme, in Spark's notation, and the path within it."""
+    start = _SCHEME.match(path)
+    scheme, host, inside = start[1], start[2] or "", path[start.end() :]
+    if scheme == "file":
+        return LocalFileSystem(), inside
+    try:
+        return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}{quote(inside)}")
+    except (OSError, pa.ArrowException) as error:
+        raise ValueError(f"Archives need a store that PyArrow can open, which {path} is not on.") from error
