@@ -4,12 +4,14 @@ import random
 
 import numpy as np
 import pytest
+from pyspark import Broadcast
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, split, with_clashing_columns
 from tests.support import assert_matches_sql, assert_same_rows, data_dir, rows
 from tonewire.catalog import read_sql
 from tonewire.llm.decontamination import WuManber, find_contamination
 from tonewire.llm.queries import benchmark_contamination
+from tonewire.sources import storage
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 ITEMS = "item_id bigint, text string"
@@ -39,6 +41,23 @@ def test_hits_equal_a_brute_force_search(spark, window, shard_bytes):
     assert_same_rows(rows(found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated")), expected)
 
 
+def test_shards_store_no_document_and_release_their_broadcasts(spark, monkeypatch):
+    stored, released, write, destroy = [], [], storage._write_and_read, Broadcast.destroy
+
+    def recording_write(table, path):
+        written = write(table, path)
+        stored.extend(written.collect())
+        return written
+
+    monkeypatch.setattr(storage, "_write_and_read", recording_write)
+    monkeypatch.setattr(Broadcast, "destroy", lambda shard: released.append(destroy(shard)))
+    benchmark = spark.createDataFrame([(number, f"item {number:03d}") for number in range(10)], ITEMS)
+    docs = documents(spark, [(1, "unlisted item 003 item 008"), (2, "unlisted")])
+    found = find_contamination(docs, benchmark, shard_bytes=20).select("n_words", "n_hit", "item_ids")
+    assert sorted(rows(found)) == [(1, 0, []), (5, 4, ["3", "8"])]
+    assert len(released) == 5 and stored and "unlisted" not in str(stored)
+
+
 def test_spans_join_overlapping_windows_and_never_cross_documents(spark):
     docs = documents(spark, [(1, "z A_b c, d z b c d z a"), (2, "b c")]).coalesce(1)
     benchmark = spark.createDataFrame([(9, "a b c d"), (10, "B c d")], ITEMS)

@@ -1,24 +1,27 @@
 """Benchmark decontamination: find the words of each document that lie in a passage of a benchmark item.
 
-The passages are the patterns of a Wu-Manber search whose alphabet is the benchmark's words. Documents are read
-where they lie and are never shuffled.
+The passages are the patterns of a Wu-Manber search whose alphabet is the benchmark's words. Documents are searched
+where they lie, and no copy of them is stored.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewire.llm import arrays
 from tonewire.llm.blocks import block_of
-from tonewire.llm.tasks import Columns, measure_texts, share
+from tonewire.llm.tasks import Columns, measure_texts, share, with_fields
 from tonewire.llm.words import BY_PUNCTUATION, Words
-from tonewire.sources.storage import stage
+from tonewire.operators.joins import lookup
+from tonewire.sources.storage import scratch, stage
 
 _FOUND = "n_words bigint, hits array<bigint>, items array<string>"
 _ADDED = ("n_words", "n_hit", "hit_spans", "item_ids", "contaminated")
@@ -41,7 +44,8 @@ def find_contamination(
     Every row is kept and judged alone, whatever its length, and an empty benchmark contaminates nothing.
 
     No more than about ``shard_bytes`` of the benchmark is collected and broadcast at once. A larger one is cut
-    into shards, each of which costs one more pass over the documents and leaves the result the same.
+    into shards, which leaves the result the same. Each shard then costs one more scan of the texts and is released
+    after it. Only the hits are stored, under a digest of their text, and they are merged and joined back once.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
@@ -49,12 +53,11 @@ def find_contamination(
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 1
     shards = math.ceil(size / shard_bytes)
 
-    nothing = F.array().cast("array<bigint>").alias("hits"), F.array().cast("array<string>").alias("items")
-    searched = docs.drop(*_ADDED).select(F.struct("*").alias("row"), *nothing)
-    for shard in range(shards):
-        searched = _search(searched, items.where(block_of(shards, "item_id", "text") == shard), window)
-        if shard < shards - 1:
-            searched = stage(searched)
+    rows = docs.drop(*_ADDED).select(F.struct("*").alias("row"))
+    if shards == 1:
+        searched = _search(rows, share(docs.sparkSession, _Benchmark(items.toArrow(), window)))
+    else:
+        searched = _search_by_shards(rows, items, shards, window)
     return searched.select(
         "row",
         "n_words",
@@ -65,12 +68,27 @@ def find_contamination(
     ).select("row.*", *_ADDED)
 
 
-def _search(searched: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """Add what one shard of the benchmark finds to the sorted ``hits`` and ``items`` of each row."""
-    shard = share(items.sparkSession, _Benchmark(items.toArrow(), window))
-    found = measure_texts(lambda texts: shard.value.search(texts), _FOUND, "row.text")
-    merged = (F.sort_array(F.array_union(name, f"found.{name}")).alias(name) for name in ("hits", "items"))
-    return searched.withColumn("found", F.explode(F.array(found))).select("row", "found.n_words", *merged)
+def _search(rows: DataFrame, shard: Broadcast) -> DataFrame:
+    """Add ``n_words``, and the sorted ``hits`` and ``items`` that one shard of the benchmark finds in each ``row``."""
+    found = with_fields(rows, measure_texts(lambda texts: shard.value.search(texts), _FOUND, "row.text"), _FOUND)
+    return found.withColumn("items", F.sort_array(F.array_distinct("items")))
+
+
+def _search_by_shards(rows: DataFrame, items: DataFrame, shards: int, window: int) -> DataFrame:
+    """The same for a benchmark that is too large to broadcast at once."""
+    spark, items = rows.sparkSession, stage(items.select("*", block_of(shards, "item_id", "text")))
+    digest, found = F.unhex(F.sha2(F.col("row.text").cast("string"), 256)).alias("digest"), []
+    with scratch(spark) as keep:
+        for number in range(shards):
+            shard = share(spark, _Benchmark(items.where(F.col("block") == number).toArrow(), window))
+            hit = _search(rows, shard).where(F.size("hits") > 0)
+            found.append(keep(hit.select(digest, "hits", "items").distinct()))
+            shard.destroy()
+        lists = {name: F.sort_array(F.array_distinct(F.flatten(F.collect_list(name)))) for name in ("hits", "items")}
+        merged = stage(reduce(DataFrame.union, found).groupBy("digest").agg(*lists.values()).toDF("digest", *lists))
+    counted = measure_texts(lambda texts: {"n": Words.of(texts, BY_PUNCTUATION).counts}, "n bigint", "row.text")
+    joined = lookup(rows.select("row", digest), merged, "digest", "left").withColumn("n_words", counted["n"])
+    return joined.withColumns({name: F.coalesce(name, F.array()) for name in lists})
 
 
 def _runs(hits: Column) -> Column:
