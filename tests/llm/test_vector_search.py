@@ -4,10 +4,13 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import with_clashing_columns
 from tests.support import data_dir, rows
+from tonewire.llm import vector_search
 from tonewire.llm.queries import embedding_neighbours
 from tonewire.llm.stable_hashing import StableHashes
 from tonewire.llm.vector_search import SearchPlan, exact_neighbours, nearest_neighbours
@@ -58,6 +61,23 @@ def test_early_probes_succeed_most_and_few_vectors_are_candidates():
     assert np.mean([np.isin(hashes.buckets(vectors), own).any(axis=1).mean() for own in probes[:20]]) < 0.1
 
 
+def test_one_long_vector_leaves_few_candidates_and_unfitted_queries_their_recall(spark, monkeypatch):
+    vectors, fitted, fit = clustered(20_000), [], vector_search._fitted
+    vectors[7] *= 10
+    monkeypatch.setattr(vector_search, "_fitted", lambda *given: fitted.append(fit(*given)) or fitted[0])
+    table = spark.createDataFrame(pa.table({"vec_id": range(len(vectors)), "embedding": list(vectors)}))
+    queries = table.where("vec_id % 40 = 0")
+    unfitted = sorted(row.vec_id for row in queries.orderBy(F.xxhash64("vec_id")).offset(200).collect())
+    found = nearest_neighbours(table, queries, 10)
+    assert recall(found.where(F.col("query_id").isin(unfitted)), vectors, unfitted, 10) >= 0.9
+
+    bands = np.rint(2 * np.log2(np.linalg.norm(vectors, axis=1))).astype(int)
+    filed = {band: buckets for band, _, buckets in fitted[0].buckets(vectors, bands)}
+    probed = fitted[0].probed_buckets(vectors[unfitted[:20]])
+    candidates = sum(np.isin(filed[band], own).any(axis=(1, 2)).sum() for band, _, buckets in probed for own in buckets)
+    assert candidates < 0.1 * 20 * len(vectors)
+
+
 def test_odd_vectors_ties_and_too_few_candidates(spark):
     good = [(1, [1.0, 0.0]), (2, [2.0]), (3, [2.0, 5.0]), (3, [2.0, 5.0]), (4, [-1.0, 0.0, 3.0]), (4, [-2.0])]
     odd = [(5, None), (6, []), (7, [0.0, 0.0]), (8, [1.0, None]), (9, [math.nan]), (10, [-math.inf]), (None, [9.0])]
@@ -66,9 +86,11 @@ def test_odd_vectors_ties_and_too_few_candidates(spark):
     assert sorted(rows(found)) == [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, -1.0)]
 
 
-def test_an_empty_table(spark):
+def test_no_vectors_or_no_queries(spark):
     queries = spark.createDataFrame([(1, [1.0])], VECTORS)
     assert nearest_neighbours(queries.limit(0), queries).collect() == []
+    vectors = spark.createDataFrame(enumerate(clustered(300).tolist()), VECTORS)
+    assert nearest_neighbours(vectors, queries.limit(0)).collect() == []
 
 
 def test_the_query_reaches_its_recall(spark):

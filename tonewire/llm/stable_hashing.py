@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -76,6 +77,11 @@ class StableHashes:
             narrow, wide = (narrow, trial.width) if found.sum() >= recall * len(found) else (trial.width, wide)
         return replace(self, width=wide)
 
+    def cost(self, queries: np.ndarray, vectors: np.ndarray) -> int:
+        """How many inner products the queries would take among the vectors."""
+        filed, probed = np.sort(self.buckets(vectors), axis=None), np.sort(self.probed_buckets(queries), axis=None)
+        return int((np.searchsorted(probed, filed, side="right") - np.searchsorted(probed, filed)).sum())
+
     def _positions(self, vectors: np.ndarray, lift: np.ndarray) -> np.ndarray:
         return np.tensordot(np.column_stack([vectors, lift]), self.directions, 1) / self.width + self.shifts
 
@@ -84,6 +90,35 @@ class StableHashes:
         return (slots.astype(np.int64).view(np.uint64) * self.multipliers).sum(axis=2)
 
 
+@dataclass(frozen=True)
+class BandedHashes:
+    """Separate tables for each band of similar norms, so that a few long vectors do not crowd all others together.
+
+    A query's ``k`` best inner products are at least as large as those among the ``landmarks``, which are some of the
+    stored vectors. It skips every band whose largest norm cannot reach that.
+    """
+
+    bands: dict[int, StableHashes]
+    landmarks: np.ndarray
+    k: int
+
+    def buckets(self, vectors: np.ndarray, bands: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each band, the vectors that are in it, and their bucket in each of its tables."""
+        for band, members in arrays.groups(bands):
+            yield band, members, self.bands[band].buckets(vectors[members])[:, :, None]
+
+    def probed_buckets(self, queries: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each band, the queries that search it, and the buckets that they probe in each of its tables."""
+        needed = np.zeros(len(queries))
+        if len(self.landmarks) > self.k:
+            # One landmark may be the query itself.
+            assured = np.partition(queries @ self.landmarks.T, -self.k - 1, axis=1)[:, -self.k - 1]
+            needed = assured / np.linalg.norm(queries, axis=1) * (1 - 1e-9)
+        for band, hashes in self.bands.items():
+            if len(askers := np.flatnonzero(needed <= hashes.largest_norm)):
+                yield band, askers, hashes.probed_buckets(queries[askers])
+
+
 def _likely_perturbations(projections: int, count: int) -> np.ndarray:
     """Columns that mark sets of boundaries, numbered from the nearest, in the order of their expected cost.
 

@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by inner product, as a join on the buckets of multiprobe p-stable hashing.
 
-Each table's buckets are dealt to cells of some thousand vectors. A query goes once to each cell that holds a
-bucket it probes and is scored exactly against those buckets; the best candidates of all tables are then merged.
-A cell with too many vectors or queries is cut into tiles, so a crowded bucket is searched in full by many tasks.
+Vectors of similar norms make a band with its own tables, whose buckets are dealt to cells of some thousand vectors.
+A query goes once to each cell that holds a bucket it probes and is scored exactly against those buckets; the best
+candidates of all tables are then merged. A cell with too many vectors or queries is cut into tiles, so a crowded
+bucket is searched in full by many tasks.
 """
 
 from __future__ import annotations
@@ -10,14 +11,15 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewire.llm import arrays
-from tonewire.llm.stable_hashing import StableHashes
+from tonewire.llm.stable_hashing import BandedHashes, StableHashes
 from tonewire.operators.joins import fits_broadcast, lookup
 from tonewire.operators.ordering import top_per_group
 from tonewire.sources.storage import scratch, stage
@@ -26,18 +28,31 @@ from tonewire.sources.storage import scratch, stage
 _BEST = "query_id bigint, best array<struct<negated_score: double, vec_id: bigint>>"
 _PROBED_AT_ONCE = 256
 
+# A band of up to this many vectors is a single bucket.
+_FEW_VECTORS = 64
+
 
 @dataclass(frozen=True)
 class SearchPlan:
-    """How much hashing to do. The slot width is fitted so that ``sample_queries`` queries reach ``recall``."""
+    """How much hashing to do.
+
+    Each band's slot width is fitted so that ``sample_queries`` queries reach ``recall``, and its number of projections
+    so that they then meet the fewest of ``sample_vectors`` stored vectors.
+    """
 
     tables: int = 8
     probes: int = 64
     recall: float = 0.95
     sample_queries: int = 200
+    sample_vectors: int = 1000
     tile_rows: int = 16_384
 
 
+class _Band(NamedTuple):
+    size: int
+    largest_norm: float
+
+
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 20, plan: SearchPlan = SearchPlan()
 ) -> DataFrame:
@@ -50,33 +65,28 @@ def nearest_neighbours(
 
     A row takes no part if its id is null, or its vector is null, empty, zero or has a null or non-finite
     component. Of rows with one id, the greatest vector counts. Shorter vectors are read as padded with zeros.
+    Without vectors or without queries there are no rows.
     """
     with scratch(vectors.sparkSession) as keep:
         # Of equal vectors only the first k, and one to stand in for the query's own, can ever be returned.
-        stored = keep(top_per_group(_usable(vectors), ["vector"], ["vec_id"], k + 1).drop("place"))
+        stored = keep(top_per_group(_usable(vectors), ["vector"], ["vec_id"], k + 1).select(*_banded()))
         asked = keep(_usable(queries))
-        size, dimensions, largest_norm = _measure(stored, asked)
-        one_bucket = StableHashes.draw(dimensions, largest_norm, tables=1, projections=0, probes=1)
-
+        bands, dimensions = _measure(stored, asked)
         sample = keep(asked.orderBy(F.xxhash64("vec_id")).limit(plan.sample_queries))
-        truth = _ranked(_search(stored, sample, one_bucket, size, k, plan.tile_rows))
-        projections = max(round(math.log2(size + 1)) - 2, 4)
-        hashes = StableHashes.draw(dimensions, largest_norm, plan.tables, projections, plan.probes)
-        hashes = _fitted(hashes, sample, stored.join(F.broadcast(truth), "vec_id"), plan.recall)
+        truth = _ranked(_search_all(stored, sample, bands, dimensions, k, plan.tile_rows))
+        index = _fitted(stored, sample, truth, bands, dimensions, k, plan)
 
-        found = _search(stored, asked, hashes, size, k, plan.tile_rows).where(F.size("best") == k)
+        found = _search(stored, asked, index, bands, plan.tile_rows).where(F.size("best") == k)
         short = keep(asked.join(found.select(F.col("query_id").alias("vec_id")), "vec_id", "left_anti"))
         if not short.isEmpty():
-            found = found.union(_search(stored, short, one_bucket, size, k, plan.tile_rows))
+            found = found.union(_search_all(stored, short, bands, dimensions, k, plan.tile_rows))
     return _ranked(found)
 
 
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, tile_rows: int = 16_384) -> DataFrame:
     """The result of ``nearest_neighbours`` by brute force, in tiles: for measuring recall on some queries."""
-    stored, asked = _usable(vectors), _usable(queries)
-    size, dimensions, largest_norm = _measure(stored, asked)
-    one_bucket = StableHashes.draw(dimensions, largest_norm, tables=1, projections=0, probes=1)
-    return _ranked(_search(stored, asked, one_bucket, size, k, tile_rows))
+    stored, asked = _usable(vectors).select(*_banded()), _usable(queries)
+    return _ranked(_search_all(stored, asked, *_measure(stored, asked), k, tile_rows))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -87,46 +97,85 @@ def _usable(rows: DataFrame) -> DataFrame:
     return identified.groupBy("vec_id").agg(F.max("vector").alias("vector"))
 
 
-def _measure(stored: DataFrame, asked: DataFrame) -> tuple[int, int, float]:
-    """The number of stored vectors, the most components of any vector, and the largest stored norm."""
-    norm = F.aggregate("vector", F.lit(0.0), lambda so_far, value: F.hypot(so_far, value))
-    both = stored.select(F.size("vector"), norm).union(asked.select(F.size("vector"), F.lit(None)))
-    size, dimensions, largest = both.toDF("size", "norm").agg(F.count("norm"), F.max("size"), F.max("norm")).first()
-    return size, dimensions or 1, largest or 1.0
+def _norm() -> Column:
+    return F.aggregate("vector", F.lit(0.0), lambda so_far, value: F.hypot(so_far, value))
 
 
-def _fitted(hashes: StableHashes, sample: DataFrame, neighbours: DataFrame, recall: float) -> StableHashes:
-    """Fit the slot width. Only the sampled queries and their neighbours are collected."""
-    queries, wanted = sample.toArrow(), neighbours.select("query_id", "vector").toArrow()
-    askers = arrays.index_in(wanted["query_id"].to_numpy(), queries["vec_id"].to_numpy())
-    return hashes.tuned(_matrix(queries, hashes.dimensions), askers, _matrix(wanted, hashes.dimensions), recall)
+def _banded() -> tuple[Column | str, ...]:
+    """The columns of a stored vector. The norms of a band are within a factor of the square root of two."""
+    return "vec_id", "vector", F.round(2 * F.least(F.log2(_norm()), F.lit(1024))).cast("int").alias("band")
 
 
-def _search(stored: DataFrame, asked: DataFrame, hashes: StableHashes, size: int, k: int, tile_rows: int) -> DataFrame:
-    """``(query_id, best)``: the ``k`` best vectors in the buckets that each query probes."""
-    cells = max(math.ceil(2 * size / tile_rows), 1)
+def _measure(stored: DataFrame, asked: DataFrame) -> tuple[dict[int, _Band], int]:
+    """The bands of the stored vectors, of which doubles allow some thousands, and the most components of any vector."""
+    both = stored.select("band", "vector").unionByName(asked.select("vector"), allowMissingColumns=True)
+    found = both.groupBy("band").agg(F.count("*"), F.max(_norm()), F.max(F.size("vector"))).collect()
+    bands = {band: _Band(size, largest) for band, size, largest, _ in found if band is not None}
+    return bands, max((row[-1] for row in found), default=1)
+
 
-    def cells_of(buckets: np.ndarray) -> np.ndarray:
-        return np.arange(hashes.tables)[:, None] * cells + arrays.hash_range(buckets, cells)
+def _fitted(
+    stored: DataFrame, sample: DataFrame, truth: DataFrame, bands: dict, dimensions: int, k: int, plan: SearchPlan
+) -> BandedHashes:
+    """Fit each band's tables. Only the sampled queries, their neighbours and the sampled vectors are collected."""
+    asking, wanted = sample.toArrow(), stored.join(F.broadcast(truth), "vec_id").toArrow()
+    drawn = stored.orderBy(F.xxhash64("vec_id")).limit(plan.sample_vectors).toArrow()
+    queries, neighbours, landmarks = (_matrix(table, dimensions) for table in (asking, wanted, drawn))
+    askers = arrays.index_in(wanted["query_id"].to_numpy(), asking["vec_id"].to_numpy())
+    in_band = wanted["band"].to_numpy()
 
-    def located(rows: pa.RecordBatch, buckets: np.ndarray) -> pa.RecordBatch:
-        """A copy of each row for each cell that holds some of its buckets, with those buckets."""
-        buckets = np.sort(buckets, axis=2)
-        cell, row = cells_of(buckets).ravel(), np.repeat(np.arange(len(rows)), buckets[0].size)
+    def fitted(band: int) -> StableHashes:
+        (size, largest_norm), own = bands[band], in_band == band
+        if size <= _FEW_VECTORS:
+            return _one_bucket(dimensions, largest_norm)
+        # Half of the allowed misses are shared equally, so a band with few neighbours is not searched widely for them.
+        recall = 1 - (1 - plan.recall) * (1 + len(own) / max(own.sum() * len(set(in_band)), 1)) / 2
+        fewest = max(round(math.log2(size)) - 2, 4)
+        trials = (StableHashes.draw(dimensions, largest_norm, plan.tables, fewest + n, plan.probes) for n in (0, 4, 8))
+        tuned = (trial.tuned(queries, askers[own], neighbours[own], recall) for trial in trials)
+        return min(tuned, key=lambda trial: trial.cost(queries, landmarks[drawn["band"].to_numpy() == band]))
+
+    return BandedHashes({band: fitted(band) for band in bands}, landmarks, k)
+
+
+def _one_bucket(dimensions: int, largest_norm: float) -> StableHashes:
+    return StableHashes.draw(dimensions, largest_norm, tables=1, projections=0, probes=1)
+
+
+def _search_all(stored: DataFrame, asked: DataFrame, bands: dict, dimensions: int, k: int, tile_rows: int) -> DataFrame:
+    """Search by brute force: as one band that is one bucket."""
+    whole = _Band(sum(band.size for band in bands.values()), math.inf)
+    index = BandedHashes({0: _one_bucket(dimensions, whole.largest_norm)}, np.zeros((0, dimensions)), k)
+    return _search(stored.withColumn("band", F.lit(0)), asked, index, {0: whole}, tile_rows)
+
+
+def _search(stored: DataFrame, asked: DataFrame, index: BandedHashes, bands: dict, tile_rows: int) -> DataFrame:
+    """``(query_id, best)``: the ``k`` best vectors in the buckets that each query probes."""
+    cells = {number: math.ceil(2 * band.size / tile_rows) for number, band in bands.items()}
+    dimensions, k = index.landmarks.shape[1], index.k
+
+    def located(rows: pa.RecordBatch, band: int, members: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+        """A copy of each member for each cell that holds some of its buckets, with those buckets."""
+        buckets, tables = np.sort(buckets, axis=2), np.arange(buckets.shape[1])[:, None]
+        cell = ((band << 48) + tables * cells[band] + arrays.hash_range(buckets, cells[band])).ravel()
+        row = np.repeat(members, buckets[0].size)
         bounds = arrays.run_offsets(row, cell)
-        copies = rows.take(row[bounds[:-1]]).append_column("cell", pa.array(cell[bounds[:-1]]))
+        copies = rows.select(["vec_id", "vector"]).take(row[bounds[:-1]])
+        copies = copies.append_column("cell", pa.array(cell[bounds[:-1]]))
         return copies.append_column("buckets", arrays.pack(buckets.ravel(), bounds))
 
     def file(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _slices(batches):
-            yield located(rows, hashes.buckets(_matrix(rows, hashes.dimensions))[:, :, None])
+            for own in index.buckets(_matrix(rows, dimensions), rows["band"].to_numpy()):
+                yield located(rows, *own)
 
     def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _slices(batches):
-            yield located(rows, hashes.probed_buckets(_matrix(rows, hashes.dimensions)))
+            for own in index.probed_buckets(_matrix(rows, dimensions)):
+                yield located(rows, *own)
 
     def rerank(filed: pa.Table, probing: pa.Table) -> pa.Table:
-        return _rerank(filed, probing, hashes.dimensions, k)
+        return _rerank(filed, probing, dimensions, k)
 
     with scratch(stored.sparkSession) as keep:
         filed, probing = (
