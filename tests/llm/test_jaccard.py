@@ -124,3 +124,18 @@ def test_the_query_matches_its_sql(spark):
     found = near_duplicate_groups(spark, folder)
     assert_matches_sql(found, "near_duplicate_groups", folder, lambda: read_sql("tonewire.llm"))
     assert not found.where("doc_id != component_id").isEmpty()
+
+
+def test_texts_from_one_template_leave_few_pairs_to_verify(spark, monkeypatch):
+    draws, candidates, find = random.Random(0), [], jaccard._pairs_across_groups
+
+    def counted(*given):
+        pairs = find(*given)
+        candidates.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(jaccard, "_pairs_across_groups", counted)
+    filled = ([f"slot{draws.randrange(10)}" if at % 16 == 8 else f"w{at}" for at in range(200)] for _ in range(600))
+    docs = [(number, " ".join(words)) for number, words in enumerate(filled)]
+    assert_same_rows(rows(similarity_groups(documents(spark, docs))), brute_force(docs, 5, Fraction(3, 4)))
+    assert 0 < candidates[0] < 2 * len(docs)

@@ -12,6 +12,7 @@ Steps 3 and 4 serve the groups. To list the links themselves, all nodes that mee
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Callable
 from fractions import Fraction
 from typing import NamedTuple
@@ -22,8 +23,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonewire.llm import arrays
-from tonewire.llm.blocks import Answers, block_count, block_of, with_totals
+from tonewire.llm.blocks import Answers, block_bytes, block_count, block_of, with_totals
 from tonewire.llm.pigeonhole import Bundle, Signatures, Threshold
+from tonewire.llm.tasks import text_batches
 from tonewire.llm.words import Words, distinct_per_text, shingles
 from tonewire.operators.graphs import connected_components
 from tonewire.operators.joins import lookup
@@ -44,6 +46,8 @@ _PLACE_BITS, _SEATS = 28, 64
 # A bundle with more visitors than this is copied to further tasks.
 _VISITORS_PER_TASK = 256
 
+_PARITY_BITS = 1024
+
 
 class SimilarityJoin(NamedTuple):
     """The links between different texts, and the documents that hold each text."""
@@ -61,7 +65,8 @@ def similarity_groups(docs: DataFrame, shingle_words: int = 5, similarity: float
     compared by 64-bit hashes; nothing else is approximate, and texts of any length count in full.
 
     A null or wordless text has an empty set and is its own group. Rows that repeat an id are judged each by its
-    own text. A null id links like any other but names no group. Other columns are ignored.
+    own text. A null id links like any other but names no group. Other columns are ignored, and an empty table gives
+    no rows.
     """
     return _grouped(docs, shingle_words, similarity).drop("digest")
 
@@ -97,8 +102,8 @@ def similarity_join(docs: DataFrame, shingle_words: int = 5, similarity: float =
     with scratch(docs.sparkSession) as keep:
         nodes = keep(_nodes(docs, blocks, shingle_words, threshold))
         sets = _each_alone(nodes.where(F.col("tokens").isNotNull()).drop("digest"))
-        candidates = keep(_pairs_across_groups(keep(_filed(sets, blocks, threshold)), keep))
-        links = keep(_measured(candidates, sets, blocks, threshold))
+        candidates = keep(_pairs_across_groups(keep(_filed(sets, blocks, threshold)), sets, threshold, keep))
+        links = keep(_measured(candidates, sets, max(blocks, _blocks_for(candidates, sets)), threshold))
 
         members = keep(docs.select("doc_id", _digest()))
         copies = members.groupBy("digest").agg(F.min("doc_id").alias("head"), F.count("*").alias("copies"))
@@ -230,8 +235,11 @@ def _connect(sets: DataFrame, blocks: int, threshold: Threshold, keep: Callable[
             return groups
         if pairs <= affordable:
             break
-    remaining = keep(_pairs_across_groups(lookup(entries, lists.select("list"), "list", "left_semi"), keep))
-    links = keep(_verified(remaining, bundled, blocks, threshold))
+    entries = lookup(entries, lists.select("list"), "list", "left_semi")
+    remaining = keep(_pairs_across_groups(entries, bundled, threshold, keep))
+    if remaining.isEmpty():
+        return groups
+    links = keep(_verified(remaining, bundled, max(blocks, _blocks_for(remaining, bundled)), threshold))
     return groups if links.isEmpty() else connected_components(links.union(groups))
 
 
@@ -264,11 +272,16 @@ def _open_lists(entries: DataFrame) -> DataFrame:
     return by_group.groupBy("list").agg(pairs.alias("pairs")).where(F.col("pairs") > 0)
 
 
-def _pairs_across_groups(entries: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _pairs_across_groups(
+    entries: DataFrame, bundled: DataFrame, threshold: Threshold, keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """The bundles of different groups that meet in a list with slack to spare. The smaller one is to travel.
 
     The bundles of a large group are in nearly the same lists. So lists are joined by crates, with a bit for each
     seat that is present, and the bits become bundles only after all lists of two crates have been merged.
+
+    Texts from one template meet in many lists without linking. Two single sets differ in at least as many tokens as
+    their parities do in bits, which rules most such pairs out inside the join, before they are stored or shuffled.
     """
     seat = F.expr(f"shiftleft(1L, int(pmod(bundle, {_SEATS})))")
     crates = keep(
@@ -278,12 +291,19 @@ def _pairs_across_groups(entries: DataFrame, keep: Callable[[DataFrame], DataFra
         )
     )
 
-    def side(name: str, role: str, slack: str) -> DataFrame:
-        entry = F.struct("group", "crate", "sets", F.col(role).alias("seats"), F.col(slack).alias("slack"))
+    is_single = F.expr("sets = 1 AND (coalesce(probes, 0) | coalesce(indexed, 0)) = 1")
+    singles = crates.where(is_single).select(F.col("crate").alias("bundle")).distinct()
+    parities = keep(bundled.join(singles, "bundle", "left_semi").select(F.col("bundle").alias("crate"), _parity()))
+    crates = lookup(crates, parities, "crate", "left").withColumn("parity", F.when(is_single, F.col("parity")))
+
+    def side(name: str, role: str) -> DataFrame:
+        entry = F.struct("group", "crate", "sets", F.col(role).alias("seats"), "slack", "spare", "parity")
         return crates.where(F.col(role).isNotNull()).select("list", entry.alias(name))
 
-    met = lookup(side("member", "indexed", "slack"), side("prober", "probes", "spare"), "list")
-    met = met.where("prober.group != member.group AND prober.slack + member.slack >= 0")
+    unequal = " + ".join(f"bit_count(prober.parity[{at}] ^ member.parity[{at}])" for at in range(_PARITY_BITS // 64))
+    met = lookup(side("member", "indexed"), side("prober", "probes"), "list")
+    met = met.where("prober.group != member.group AND prober.spare + member.slack >= 0")
+    met = met.where(f"{threshold.cost} * coalesce({unequal}, 0) <= prober.slack + member.slack")
     merge = "named_struct('sets', max({0}.sets), 'crate', {0}.crate, 'seats', bit_or({0}.seats)) AS {0}"
     both = (F.expr(merge.format(name)) for name in ("prober", "member"))
     merged = met.groupBy("prober.crate", "member.crate").agg(*both)
@@ -294,6 +314,28 @@ def _pairs_across_groups(entries: DataFrame, keep: Callable[[DataFrame], DataFra
     return pairs
 
 
+def _parity() -> Column:
+    """A bit for each range of hashes, which says whether a set has an odd number of ``tokens`` in it."""
+
+    @F.arrow_udf("array<bigint>")
+    def parity(sets: pa.Array) -> pa.Array:
+        words = [np.zeros(0, np.int64)]
+        for tokens, offsets in (arrays.unpack(batch, np.uint64) for batch in text_batches(sets)):
+            bits = np.zeros((len(offsets) - 1, _PARITY_BITS), bool)
+            np.logical_xor.at(bits, (arrays.owners(offsets), arrays.hash_range(tokens, _PARITY_BITS)), True)
+            words.append(np.packbits(bits).view(np.int64))
+        return pa.ListArray.from_arrays(np.arange(len(sets) + 1) * (_PARITY_BITS // 64), np.concatenate(words))
+
+    return parity("tokens").alias("parity")
+
+
+def _blocks_for(pairs: DataFrame, bundled: DataFrame) -> int:
+    """Enough blocks for the visitors of all pairs, whose tokens may be many more than those of the corpus."""
+    visits = pairs.groupBy(F.col("visitor").alias("bundle")).count()
+    (tokens,) = bundled.join(visits, "bundle").agg(F.sum(F.col("size") * F.col("count"))).first()
+    return math.ceil((tokens or 0) / block_bytes(pairs.sparkSession))
+
+
 def _verified(pairs: DataFrame, bundled: DataFrame, blocks: int, threshold: Threshold) -> DataFrame:
     """The groups that ``(visitor, host)`` bundles link."""
 
