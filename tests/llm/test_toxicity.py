@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import math
 import random
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.support import data_dir, rows
+from tests.llm.corpora import ODD_TEXTS, documents, prose, split, with_clashing_columns
+from tests.support import assert_same_rows, data_dir, rows
+from tonewire.llm.dirichlet import shrunk_log_odds
+from tonewire.llm.examples import with_copy_weights
 from tonewire.llm.queries import toxicity_scores
 from tonewire.llm.toxicity import Calibration, ToxicityModel, maximal_segments
+from tonewire.llm.words import Words
+from tonewire.sources.storage import stage
 
 INSULTS = ["blargh", "snërk", "fwump", "grolt", "zibble"]
 BYSTANDERS = "harmless words of a toxic text that has many near copies"
@@ -42,7 +48,8 @@ def test_the_extreme_value_law_is_recovered():
     draws = np.random.default_rng(0)
     lengths = draws.integers(50, 5000, 20_000)
     best = (draws.gumbel(size=len(lengths)) + np.log(0.001 * lengths)) / 0.5
-    law = Calibration.fit(np.flatnonzero(best > 0), best[best > 0], lengths, np.zeros(len(lengths), int))
+    labels, weights = np.zeros(len(lengths), int), np.ones(len(lengths))
+    law = Calibration.fit(np.flatnonzero(best > 0), best[best > 0], lengths, labels, weights)
     assert law.decay == pytest.approx(0.5, rel=0.06) and law.rate == pytest.approx(0.001, rel=0.1)
 
 
@@ -66,7 +73,58 @@ def test_every_toxic_passage_of_a_long_text_is_found(spark, model):
     text = " ".join([prose(draws, 3000), first, prose(draws, 9000), "grolt", prose(draws, 9000), second])
     ((predicted, passages),) = rows(model.score(documents(spark, [(1, text)])).select("predicted", "passages"))
     assert predicted == 1
-    assert [text.encode()[passage["start"] : passage["end"]].decode() for passage in passages] == [first, second]
+    # A neighbour that leans towards toxic texts by chance joins a passage.
+    for planted, passage in zip((first, second), passages, strict=True):
+        found = text.encode()[passage["start"] : passage["end"]].decode()
+        assert planted in found and len(found) < 2 * len(planted)
+
+
+def test_scores_and_passages_equal_a_brute_force_search(spark, model):
+    draws, law = random.Random(3), model.calibration
+    known = dict(zip(model.word_scores.words.tolist(), model.word_scores.scores.tolist()))
+    texts = [" ".join(draws.choices([*INSULTS, prose(draws, 20), "unseen"], k=size % 6)) for size in range(40)]
+    expected = []
+    for number, text in enumerate(texts):
+        hashes = Words.of(pa.array(split(text, r"\w+"), pa.string())).hashes().tolist()
+        scores = [known.get(word, float(model.word_scores.scores[-1])) for word in hashes]
+        totals = [sum(scores[first : last + 1]) for first, last in best_segments(scores, 0, len(scores))]
+        by_chance = [(1 + law.rate * len(scores)) * math.exp(-law.decay * total) for total in totals]
+        evidence = math.log(1 - sum(math.log(min(count, 1)) for count in by_chance))
+        significant = [total for total, count in zip(totals, by_chance) if math.exp(-count) > 0.95]
+        expected.append((number, 1 / (1 + math.exp(-law.slope * evidence - law.intercept)), significant))
+    found = model.score(documents(spark, list(enumerate(texts)))).select("doc_id", "score", "passages.log_odds")
+    assert_same_rows(rows(found), expected)
+
+
+def test_a_run_of_mild_words_is_found_although_clean_texts_have_them_too(spark):
+    draws, mild = random.Random(4), [f"mild{number}" for number in range(300)]
+
+    def text(is_toxic):
+        words = prose(draws, 150).split()
+        for added in [" ".join(draws.sample(mild, 20))] if is_toxic else draws.sample(mild, 4):
+            words.insert(draws.randrange(len(words)), added)
+        return " ".join(words)
+
+    docs = documents(spark, [(number, text(number % 4 == 0)) for number in range(1500)])
+    labels = spark.range(1200).selectExpr("id AS doc_id", "int(id % 4 = 0) AS toxic")
+    scored = ToxicityModel.train(docs, labels).score(docs.where("doc_id >= 1200"))
+    flagged = dict(rows(scored.groupBy(scored.doc_id % 4 == 0).avg("predicted")))
+    assert flagged[True] > 0.95 and flagged[False] < 0.01
+
+
+def test_every_word_is_shrunk_by_how_many_words_lean_that_way():
+    neutral = np.random.default_rng(0).poisson([9, 1], (20_000, 2))
+    *others, often, thrice, once, unseen = shrunk_log_odds(np.vstack([neutral, [[0, 40], [0, 3], [0, 1]]]))
+    assert often > 5 > 2 > thrice > 0.1 > once > unseen and np.std(others) < 0.05
+
+
+def test_only_verified_near_copies_share_a_weight(spark):
+    original = prose(random.Random(50), 200)
+    texts = [original, original, f"{original} more", *(f"{original} {prose(random.Random(n), 90)}" for n in range(9))]
+    listed = [(n, text, 1, n % 5) for n, text in enumerate([*texts, None, ""])] + [(99, original, 0, 4)]
+    examples = spark.createDataFrame(listed, "doc_id bigint, text string, label int, fold int")
+    found = sorted(rows(with_copy_weights(examples, stage).select("doc_id", "fold", "weight")))
+    assert found == [(n, 0, 1 / 3) if n < 3 else (n, fold, 1.0) for n, _, _, fold in listed]
 
 
 def test_odd_and_long_clean_texts_are_not_toxic(spark, model):

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tonewire.llm.tasks import Columns, measure_texts, text_batches
+from tonewire.llm.words import BY_PUNCTUATION, Words, shingles
 from tonewire.operators.joins import lookup
 from tonewire.sources.storage import stage
 
@@ -28,6 +33,46 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, max_exampl
     return examples.select("doc_id", "text", "label", F.pmod(F.hash("text"), F.lit(FOLDS)).alias("fold"))
 
 
+def with_copy_weights(examples: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add ``weight`` to stored examples: one over the size of a group of near copies, which also share a fold.
+
+    Without it, the copies of one text would make all its rare words look typical of its label. An example is compared
+    with the first that has its label and its smallest five-word shingle, and joins it at a similarity of 0.75.
+    """
+
+    def smallest_shingles(texts: pa.Array) -> Columns:
+        hashes, offsets = _shingles(texts)
+        smallest = np.minimum.reduceat(np.append(hashes, ~np.uint64(0)), offsets[:-1])
+        return {"shingle": pa.array(smallest.view(np.int64), mask=np.diff(offsets) == 0)}
+
+    @F.arrow_udf("boolean")
+    def are_near(texts: pa.Array, others: pa.Array) -> pa.Array:
+        pairs = zip(_shingle_sets(texts), _shingle_sets(others))
+        return pa.array([4 * len(one & other) >= 3 * len(one | other) for one, other in pairs], pa.bool_())
+
+    family = measure_texts(smallest_shingles, "shingle bigint").withField("label", F.col("label")).alias("family")
+    families = keep(examples.select("doc_id", family)).where(F.col("family.shingle").isNotNull())
+    leaders = families.groupBy("family").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
+    members = keep(lookup(families, keep(leaders.where("size > 1")), "family").select("doc_id", "leader"))
+    texts = keep(lookup(examples.select("doc_id", F.col("text").cast("binary"), "fold"), members, "doc_id"))
+    firsts = texts.where("doc_id = leader").select("leader", F.col("text").alias("first"), "fold")
+    compared = lookup(texts.drop("fold"), firsts, "leader", small=False)
+    copies = keep(compared.where(are_near("text", "first")).select("doc_id", "leader", F.col("fold").alias("shared")))
+    weighted = keep(lookup(copies, copies.groupBy("leader").agg((1 / F.count("*")).alias("weight")), "leader"))
+    marked = lookup(examples, weighted, "doc_id", "left").withColumn("fold", F.coalesce("shared", "fold"))
+    return marked.select(*examples.columns, F.coalesce("weight", F.lit(1.0)).alias("weight"))
+
+
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     """The probability for some log-odds, without overflow."""
     return np.exp(-np.logaddexp(0, -log_odds))
+
+
+def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    words = Words.of(texts, BY_PUNCTUATION)
+    return shingles(words.hashes(), words.offsets, 5)
+
+
+def _shingle_sets(texts: pa.Array) -> Iterator[set[int]]:
+    for hashes, offsets in map(_shingles, text_batches(texts)):
+        yield from (set(own.tolist()) for own in np.split(hashes, offsets[1:-1]))

@@ -1,9 +1,10 @@
 """Toxicity: find the toxic passages of each document as maximum-scoring segments of word log-odds.
 
-A word scores its log-odds of coming from a toxic rather than a clean document. Most words score slightly below
-zero, so only passages dense in toxic words add up. The best score that a clean text reaches by chance follows an
-extreme-value law and grows with the log of its length (Karlin and Altschul). That law says which passages are
-significant, so a short insult is not lost in a long text and a long text is not flagged for being long.
+Every word scores its log-odds of coming from a toxic rather than a clean document, shrunk by Dirichlet priors, less
+a small cost. Most words so score below zero, and only passages dense in toxic words add up, whether these are a few
+strong words or many mild ones. The best score that a clean text reaches by chance follows an extreme-value law and
+grows with the log of its length (Karlin and Altschul). That law says which passages are significant, so a short
+insult is not lost in a long text and a long text is not flagged for being long.
 """
 
 from __future__ import annotations
@@ -14,32 +15,32 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tonewire.llm import arrays
-from tonewire.llm.examples import FOLDS, labelled_examples, sigmoid
-from tonewire.llm.tasks import Columns, measure_texts, share, text_batches, with_fields
-from tonewire.llm.words import BY_PUNCTUATION, Words, distinct_per_text, shingles
-from tonewire.operators.ordering import latest
-from tonewire.sources.storage import scratch
+from tonewire.llm.dirichlet import shrunk_log_odds
+from tonewire.llm.examples import FOLDS, labelled_examples, sigmoid, with_copy_weights
+from tonewire.llm.tasks import Columns, measure_texts, share, with_fields
+from tonewire.llm.words import BY_PUNCTUATION, Words, distinct_per_text
+from tonewire.sources.storage import scratch, stage
 
 _SCORED = """
     score double, predicted int, passages array<struct<start: bigint, end: bigint, log_odds: double, p_value: double>>
 """
+_SEGMENTED = pa.schema({"scores": pa.list_(pa.float64()), "words": "int64", "label": "int32", "weight": "float64"})
 
-# A word gets its own score if its log-odds and its G statistic reach these values; the latter means p < 0.0001.
-# All other words are pooled into one category with one score.
-_LEAST_LOG_ODDS = 2.0
-_LEAST_G = 15.1
-_MAX_SCORED_WORDS = 4_000_000
-
-# Examples of at least this many words count once if they are near copies. Shorter ones are alike by chance.
-_LEAST_COPIED_WORDS = 32
+# The scores of all words of the examples go to every task. Training raises rather than send more than this many.
+_MAX_WORDS = 4_000_000
 
 # A passage is significant if a clean text of the same length has one as strong with less than this probability.
 _SIGNIFICANCE = 0.05
 
+# Evidence raises the score by at least this slope, even if the examples are too few to show that it should.
+_LEAST_SLOPE = 0.5
+
 
 class Segments(NamedTuple):
     """Segments in the order of the texts: their text, their first and last word, and their score."""
@@ -73,25 +74,28 @@ def maximal_segments(lows: list[float], highs: list[float]) -> list[tuple[int, i
 
 @dataclass(frozen=True)
 class WordScores:
-    """The hashes and log-odds of the words that mark toxic text, and the negative log-odds of any other word."""
+    """The rising hashes of all words of the examples, and their scores followed by that of an unseen word."""
 
     words: np.ndarray
-    log_odds: np.ndarray
-    otherwise: float
+    scores: np.ndarray
+
+    def of(self, words: Words) -> np.ndarray:
+        distinct, places = arrays.distinct(words.hashes())
+        at = np.searchsorted(self.words, distinct)
+        is_seen = at < len(self.words)
+        is_seen[is_seen] = self.words[at[is_seen]] == distinct[is_seen]
+        return self.scores[np.where(is_seen, at, -1)].astype(np.float64)[places]
 
     def segments(self, words: Words) -> Segments:
-        known = arrays.index_in(words.hashes().view(np.int64), self.words)
-        places = np.flatnonzero(known >= 0)
-        gains, texts = self.log_odds[known[places]], arrays.owner_at(words.offsets, places)
-        found, bounds = [], arrays.run_offsets(texts)
+        scores = self.of(words)
+        places = np.flatnonzero(scores > 0)
+        highs, texts = np.cumsum(scores)[places], arrays.owner_at(words.offsets, places)
+        lows, bounds, found = highs - scores[places], arrays.run_offsets(texts).tolist(), []
         for start, end in zip(bounds, bounds[1:]):
-            own = places[start:end]
-            highs = np.cumsum(gains[start:end] - self.otherwise) + (own - own[0]) * self.otherwise
-            lows = highs - gains[start:end]
-            for first, last in maximal_segments(lows.tolist(), highs.tolist()):
-                found.append((texts[start], own[first], own[last], highs[last] - lows[first]))
-        columns = np.array(found).reshape(-1, 4).T
-        return Segments(*columns[:3].astype(np.int64), columns[3])
+            own = maximal_segments(lows[start:end].tolist(), highs[start:end].tolist())
+            found += [(start + first, start + last) for first, last in own]
+        firsts, lasts = np.array(found, np.int64).reshape(-1, 2).T
+        return Segments(texts[firsts], places[firsts], places[lasts], highs[lasts] - lows[firsts])
 
 
 @dataclass(frozen=True)
@@ -107,33 +111,38 @@ class Calibration:
     intercept: float = 0.0
 
     @classmethod
-    def fit(cls, texts: np.ndarray, scores: np.ndarray, lengths: np.ndarray, labels: np.ndarray) -> Calibration:
+    def fit(
+        cls, texts: np.ndarray, scores: np.ndarray, lengths: np.ndarray, labels: np.ndarray, weights: np.ndarray
+    ) -> Calibration:
         """Fit the Gumbel law to the best segment of each clean text, then a logistic curve to all labels."""
         best = np.zeros(len(labels))
         np.maximum.at(best, texts, scores)
-        best, sizes = best[labels == 0], lengths[labels == 0]
+        best, sizes, counted = (column[labels == 0] for column in (best, lengths * weights, weights))
         # The law holds in the tail, so it is fitted to the excess over a typical chance score. Independent words
         # give log-odds a decay of 1, which serves as the prior; words that come in bursts lower it.
-        typical = np.median(best[best > 0]) if best.any() else 0.0
+        typical = np.quantile(best, 0.5, method="inverted_cdf", weights=counted * (best > 0)) if best.any() else 0.0
         excess, decays = np.maximum(best - typical, 0), np.geomspace(0.05, 1, 64)
-        seen = np.count_nonzero(excess) + 1
+        seen = counted @ (excess > 0) + 1
         rates = seen / np.array([sizes @ np.exp(-decay * excess) + 1 for decay in decays])
-        likeliest = np.argmax(seen * np.log(rates * decays) - decays * (excess.sum() + 1))
+        likeliest = np.argmax(seen * np.log(rates * decays) - decays * (counted @ excess + 1))
         law = cls(float(rates[likeliest] * np.exp(decays[likeliest] * typical)), float(decays[likeliest]))
 
         inputs = np.column_stack([law.evidence(texts, scores, lengths), np.ones(len(labels))])
-        toxic, clean = labels.sum(), len(labels) - labels.sum()
-        targets, weights = np.where(labels == 1, (toxic + 1) / (toxic + 2), 1 / (clean + 2)), np.zeros(2)
+        toxic, clean = weights @ labels, counted.sum()
+        targets, line = np.where(labels == 1, (toxic + 1) / (toxic + 2), 1 / (clean + 2)), np.zeros(2)
         for _ in range(50):
-            fitted = sigmoid(inputs @ weights)
-            curvature = (inputs.T * fitted * (1 - fitted)) @ inputs + 0.01 * np.eye(2)
-            step = np.linalg.solve(curvature, inputs.T @ (targets - fitted) - 0.01 * weights)
-            weights += step / max(1, np.abs(step).max())
-        return replace(law, slope=max(float(weights[0]), 0.0), intercept=float(weights[1]))
+            fitted = sigmoid(inputs @ line)
+            curvature = (inputs.T * weights * fitted * (1 - fitted)) @ inputs + 0.01 * np.eye(2)
+            step = np.linalg.solve(curvature, inputs.T @ (weights * (targets - fitted)) - 0.01 * line)
+            line += step / max(1, np.abs(step).max())
+        return replace(law, slope=max(float(line[0]), _LEAST_SLOPE), intercept=float(line[1]))
 
     def surprise(self, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Minus the log of how many segments as strong a clean text of that length is expected to have."""
-        return self.decay * scores - np.log(self.rate * lengths)
+        """Minus the log of how many segments as strong a clean text of that length is expected to have.
+
+        The law is for long texts. However short a text is, no segment is more surprising than its own log-odds.
+        """
+        return self.decay * scores - np.log1p(self.rate * lengths)
 
     def evidence(self, texts: np.ndarray, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """For each text, the log of one plus the summed surprise of its segments that chance does not explain."""
@@ -149,38 +158,40 @@ class ToxicityModel:
 
     @classmethod
     def train(
-        cls, docs: DataFrame, labels: DataFrame, label: str = "toxic", max_examples: int = 50_000, prior: float = 1.0
+        cls, docs: DataFrame, labels: DataFrame, label: str = "toxic", max_examples: int = 50_000, cost: float = 0.25
     ) -> ToxicityModel:
-        """Fit on at most ``max_examples`` of the ``labelled_examples``.
+        """Fit on at most ``max_examples`` of the ``labelled_examples``, in which near copies share one weight.
 
-        ``prior`` is the Dirichlet pseudo-count of each word, shared between the classes by their size. Each example
-        is calibrated on with word scores learned without its fold. If a class has no example, no word stands out
-        and every text gets the same score: the smoothed share of toxic examples.
+        ``cost`` is taken off each word's log-odds, so that a slight lean of a whole language or subject does not
+        add up over a long text. Each example is calibrated on with word scores learned without its fold. If a class
+        has no example, no word stands out and every text gets the same score: the smoothed share of toxic examples.
         """
         with scratch(docs.sparkSession) as keep:
-            examples = keep(_without_near_copies(labelled_examples(docs, labels, label, max_examples)))
-            partial = examples.mapInArrow(_count_words, "word bigint, fold int, label int, count bigint")
-            *by_fold, word_scores = _word_scores(keep(partial), prior)
+            examples = with_copy_weights(keep(labelled_examples(docs, labels, label, max_examples)), keep)
+            vocabulary, counts = _word_counts(examples)
+            totals = counts.sum(axis=1)
+            by_fold = [WordScores(vocabulary, _scores(totals - counts[:, fold], cost)) for fold in range(FOLDS)]
             without_fold = share(docs.sparkSession, by_fold)
 
             def segment(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                for fold, toxic, texts in _by_fold_and_label(batches):
-                    words = Words.of(texts, BY_PUNCTUATION)
+                for fold, _, rows in _by_fold_and_label(batches):
+                    words = Words.of(rows["text"], BY_PUNCTUATION)
                     found = without_fold.value[fold].segments(words)
-                    lists = pa.ListArray.from_arrays(np.searchsorted(found.texts, range(len(texts) + 1)), found.scores)
-                    yield pa.record_batch({"label": np.full(len(texts), toxic), "words": words.counts, "scores": lists})
+                    lists = pa.ListArray.from_arrays(np.searchsorted(found.texts, range(len(rows) + 1)), found.scores)
+                    yield pa.record_batch([lists, words.counts, rows["label"], rows["weight"]], _SEGMENTED)
 
-            table = examples.mapInArrow(segment, "label bigint, words bigint, scores array<double>").toArrow()
-        scores = arrays.whole(table["scores"])
-        columns = scores.value_parent_indices(), scores.flatten(), table["words"], table["label"]
-        return cls(word_scores, Calibration.fit(*(column.to_numpy() for column in columns)))
+            table = examples.mapInArrow(segment, from_arrow_schema(_SEGMENTED)).toArrow()
+            without_fold.destroy()
+        scores, *others = map(arrays.whole, table.columns)
+        columns = (column.to_numpy() for column in (scores.value_parent_indices(), scores.flatten(), *others))
+        return cls(WordScores(vocabulary, _scores(totals, cost)), Calibration.fit(*columns))
 
     def score(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:
         """Add or replace ``score``, the probability of being toxic, ``predicted`` and ``passages``.
 
         ``predicted`` is 1 from ``threshold`` on. ``passages`` lists every significant segment as a half-open range
         of UTF-8 bytes, with its log-odds and p-value. Every row is kept and scored where it lies, on its whole
-        ``text`` alone. Null and empty texts have no passage and get the lowest score.
+        ``text`` alone. Null and empty texts have no passage and get the lowest score, and no rows give no rows.
         """
         word_scores, law = share(docs.sparkSession, self.word_scores), self.calibration
 
@@ -203,62 +214,40 @@ class ToxicityModel:
         return with_fields(docs, measure_texts(scored, _SCORED), _SCORED)
 
 
-def _without_near_copies(examples: DataFrame) -> DataFrame:
-    """Keep one example for each label and min-hash. Copies of a toxic text would make all its rare words toxic."""
+def _by_fold_and_label(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.RecordBatch]]:
+    for batch in batches:
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        for cell, members in arrays.groups(2 * batch["fold"].to_numpy() + batch["label"].to_numpy()):
+            for part in arrays.batches(arrays.offsets_of(sizes[members]), 4 << 20):
+                yield *divmod(cell, 2), batch.take(members[part])
 
-    def min_hashes(texts: pa.Array) -> Columns:
-        words = Words.of(texts, BY_PUNCTUATION)
-        hashes, offsets = shingles(words.hashes(), words.offsets, 5)
-        smallest = np.minimum.reduceat(np.append(hashes, ~np.uint64(0)), offsets[:-1])
-        return {"min_hash": pa.array(smallest.view(np.int64), mask=words.counts < _LEAST_COPIED_WORDS)}
 
-    family = F.coalesce(measure_texts(min_hashes, "min_hash bigint")["min_hash"], F.xxhash64("doc_id"))
-    return latest(examples.withColumn("family", family), ["label", "family"], ["doc_id"])
+def _word_counts(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The rising hashes of all words, and for each word, fold and label the weight of the examples that hold it.
 
+    A word counts once in each example, so that one ranting text cannot make it toxic.
+    """
 
-def _by_fold_and_label(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.Array]]:
-    for batch in batches:
-        cells = 2 * batch["fold"].to_numpy() + batch["label"].to_numpy()
-        for cell in np.unique(cells).tolist():
-            for texts in text_batches(batch["text"].filter(cells == cell), 4 << 20):
-                yield *divmod(cell, 2), texts
-
-
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A word counts once in each document, so that one ranting text cannot make it toxic."""
-    for fold, label, texts in _by_fold_and_label(batches):
-        words = Words.of(texts, BY_PUNCTUATION)
-        hashes, _ = distinct_per_text(words.hashes(), words.offsets)
-        bounds = arrays.run_offsets(hashes)
-        cell = {name: np.full(len(bounds) - 1, value, np.int32) for name, value in (("fold", fold), ("label", label))}
-        yield pa.record_batch({"word": hashes[bounds[:-1]].view(np.int64), **cell, "count": np.diff(bounds)})
-
-
-def _word_scores(counts: DataFrame, prior: float) -> list[WordScores]:
-    """The word scores without each fold in turn, and last those from all folds."""
-
-    def without_each_fold(label: int) -> Column:
-        counted = ((F.col("label") == label) & (F.col("fold") != fold) for fold in range(FOLDS + 1))
-        return F.array(*(F.coalesce(F.sum(F.when(rows, F.col("count"))), F.lit(0)) for rows in counted))
-
-    sums = without_each_fold(0).alias("clean"), without_each_fold(1).alias("toxic")
-    totals = np.array(counts.agg(*sums).first(), np.float64) + 1
-    by_word = counts.groupBy("word").agg(*sums).where(F.col("toxic")[FOLDS] > 1)
-    by_fold = by_word.select("word", F.posexplode(F.arrays_zip("clean", "toxic")).alias("fold", "counts"))
-
-    clean, toxic = F.col("counts.clean"), F.col("counts.toxic")
-    toxic_share = F.lit((totals[1] / totals.sum(axis=0)).tolist())[F.col("fold")]
-    log_odds = F.log((toxic / toxic_share + prior) / (clean / (1 - toxic_share) + prior))
-    g_terms = (
-        F.when(count > 0, 2 * count * F.log(count / (clean + toxic) / expected)).otherwise(0.0)
-        for count, expected in ((clean, 1 - toxic_share), (toxic, toxic_share))
-    )
-    marking = by_fold.where((log_odds >= _LEAST_LOG_ODDS) & (sum(g_terms) >= _LEAST_G))
-    table = marking.select("fold", "word", log_odds, clean, toxic).limit(_MAX_SCORED_WORDS + 1).toArrow()
-    if len(table) > _MAX_SCORED_WORDS:
-        raise ValueError("Too many toxic words to broadcast: lower max_examples.")
-
-    folds, words, scores, *marked = (column.to_numpy() for column in table.columns)
-    others = 1 - np.stack([np.bincount(folds, column, FOLDS + 1) for column in marked]) / totals
-    otherwise = np.log(others[1] / others[0]).tolist()
-    return [WordScores(words[folds == fold], scores[folds == fold], otherwise[fold]) for fold in range(FOLDS + 1)]
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for fold, label, rows in _by_fold_and_label(batches):
+            words = Words.of(rows["text"], BY_PUNCTUATION)
+            hashes, holders = distinct_per_text(words.hashes(), words.offsets)
+            bounds = arrays.run_offsets(hashes)
+            counts = arrays.list_sums(rows["weight"].to_numpy()[holders], bounds)
+            cells = np.full(len(counts), 2 * fold + label)
+            yield pa.record_batch({"word": hashes[bounds[:-1]].view(np.int64), "cell": cells, "count": counts})
+
+    partial = examples.mapInArrow(count, "word bigint, cell bigint, count double")
+    sums = (F.sum(F.when(F.col("cell") == cell, F.col("count")).otherwise(0.0)) for cell in range(2 * FOLDS))
+    by_word = stage(partial.groupBy("word").agg(F.array(*sums).cast("array<float>").alias("counts")))
+    if by_word.count() > _MAX_WORDS:
+        raise ValueError("The examples hold too many different words to broadcast: lower max_examples.")
+    table = by_word.toArrow()
+    hashes = table["word"].to_numpy().view(np.uint64)
+    order = arrays.hash_order(hashes)
+    return hashes[order], pc.list_flatten(table["counts"]).to_numpy().reshape(-1, FOLDS, 2)[order]
+
+
+def _scores(counts: np.ndarray, cost: float) -> np.ndarray:
+    """Scores on a binary grid. Their running sums are exact, so a text scores the same in any batch."""
+    return (np.round((shrunk_log_odds(counts) - cost) * 2**16) / 2**16).astype(np.float32)
