@@ -3,6 +3,7 @@ from __future__ import annotations
 import base64
 import os
 import random
+import re
 import struct
 import sys
 from pathlib import Path
@@ -19,13 +20,14 @@ from tonewire.llm import prefix_encoder
 from tonewire.llm.bpe import Tokenizer, encode_documents
 from tonewire.llm.prefix_encoder import PrefixEncoder
 from tonewire.llm.queries import VOCABULARY_FILE, load_tokenizer, token_round_trip
-from tonewire.llm.split_pattern import SPLIT_PATTERN, compile_split_pattern
+from tonewire.llm.split_pattern import compile_split_pattern
 
 FRAGMENTS = ["the", " ", "  ", "\n", "'", "s", "ll", "é", "日本", "😀", "12", "!", " ", "\x1c", "<|endoftext|>", "ing"]
 
 
 def tiktoken_with(ranks):
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    (pattern,) = re.findall('PATTERN = r"""(.+)"""', Path(os.environ["TOKENIZER_DIR"], "README.md").read_text())
+    return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
 def ids_of(encoder, text):

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, documents, prose, split, with_clashing_columns
 from tests.support import data_dir, rows
 from tonewire.llm.examples import labelled_examples
 from tonewire.llm.quality import Discriminant, QualityClassifier, document_statistics
@@ -41,6 +42,23 @@ def test_statistics_depend_on_their_own_whole_text_only():
     assert not np.array_equal(together[-1], document_statistics(pa.array(["ab " * 50_000 + "a"]))[0])
 
 
+@pytest.mark.parametrize("text", [*ODD_TEXTS, "Hi hi, (No. 7)!\n# a b c A b c é?", prose(random.Random(0), 300)])
+def test_statistics_equal_a_plain_count(text):
+    data, words = (text or "").encode(), [word.encode() for word in split(text)]
+    kinds = rb"[A-Z]", rb"[0-9]", rb"[.!?]", rb"""[,;:'"()-]""", rb"\n", rb"""[^A-Za-z0-9\x80-\xff.!?,;:'"()\s-]"""
+    trigrams = list(zip(words, words[1:], words[2:]))
+    of_words = (
+        sum(len(word) <= 3 for word in words),
+        sum(word[-1] in b".!?" for word in words),
+        sum(one == other for one, other in zip(words, words[1:])),
+        len(trigrams) - len(set(trigrams)),
+    )
+    shares = [len(re.findall(kind, data)) / (len(data) or 1) for kind in kinds]
+    shares += [count / (len(words) or 1) for count in of_words]
+    sizes = np.log1p(sum(map(len, words)) / (len(words) or 1)), np.log((len(words) + 1) / (len(words) + 100))
+    assert document_statistics(pa.array([text], pa.string()))[0] == pytest.approx([*np.arcsin(np.sqrt(shares)), *sizes])
+
+
 def test_junk_is_told_from_prose_and_odd_rows_get_a_score(spark):
     draws = random.Random(0)
     spoil = [str, str, str.upper, str, lambda text: text.replace(" ", "### "), str, lambda text: text[:9] * 60]

@@ -33,6 +33,8 @@ def lose_shuffle_files(spark, finished: threading.Event) -> int:
         queries.archived_pages,
         queries.language_model_scores,
         queries.near_duplicate_groups,
+        queries.leading_collocations,
+        queries.mixed_sources,
     ],
 )
 def test_lost_shuffle_files_and_relayed_keys_change_no_row(spark, query):

@@ -131,7 +131,8 @@ class QualityClassifier:
     def score(self, docs: DataFrame, threshold: float = 0.3) -> DataFrame:
         """Add or replace ``score``, the probability of class 1, and ``predicted``, 1 from ``threshold`` on.
 
-        Every row is kept and scored where it lies, on its whole ``text`` alone. Null text is scored as empty text.
+        Every row is kept and scored where it lies, on its whole ``text`` alone. Null text is scored as empty text,
+        and an empty table gives no rows.
         """
         discriminant = self.discriminant
 

@@ -55,7 +55,8 @@ def remove_repeats(
     An anchor with more than ``hot_pieces`` pieces is spread over several tasks, which changes no result.
 
     Every row is returned. Null text is empty, and texts under ``min_bytes`` lose nothing. Rows with the same id
-    take nothing from each other, so a repeat inside one document stays. A null id comes after all others.
+    take nothing from each other, so a repeat inside one document stays. A null id comes after all others, and an
+    empty table gives no rows.
     """
     if min_bytes < 8:
         raise ValueError("A repeat must be at least 8 bytes long.")
