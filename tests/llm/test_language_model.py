@@ -13,7 +13,7 @@ from tests.llm.corpora import MANY_BLOCKS, ODD_TEXTS, documents, generated_docum
 from tests.support import assert_same_rows, data_dir, rows
 from tonewire.llm import language_model
 from tonewire.llm.language_model import LanguageModel
-from tonewire.llm.maxent import Tokens
+from tonewire.llm.maxent import WIDTH, Tokens
 from tonewire.llm.queries import language_model_scores
 from tonewire.settings import session_settings
 
@@ -57,6 +57,44 @@ def test_counts_and_base_scores_on_odd_rows(spark, model, training):
     assert all(-math.inf < row[-1] < 0 for row in found)
 
 
+def softmax_steps(maxent, text, ranks):
+    """Token by token and class by class: the weight rows, the probabilities of the parts and the true part."""
+    for history, rank in zip(Tokens.of(pa.array([text])).histories().T.tolist(), ranks):
+        path = maxent.tree.paths(np.array([rank]))
+        for number, part in (divmod(step, WIDTH) for step in path.steps.tolist()):
+            hashes = ((feature + int(path.names[number])) % 2**64 for feature in history)
+            used = [(value >> 32) * len(maxent.weights) >> 32 for value in hashes]
+            odds = path.shares[number] * np.exp(maxent.weights[used].sum(axis=0, dtype=np.float64))
+            yield used, odds / odds.sum(), part
+
+
+def ranks_of(model, text):
+    ranks = dict(rows(model.vocabulary))
+    return [ranks.get(key, 0) for key in Tokens.of(pa.array([text])).keys.view(np.int64).tolist()]
+
+
+def test_scores_equal_those_of_a_plain_scorer(spark, model, training):
+    texts = [training[0], "open1 unheard close1", ""]
+    unknown = 0.1 / (model.train_tokens + 0.1 * (model.distinct_tokens + 1))
+    for number, score in rows(model.score(documents(spark, list(enumerate(texts))))["doc_id", "score"]):
+        ranks = ranks_of(model, texts[number])
+        chances = [shares[part] for _, shares, part in softmax_steps(model.maxent, texts[number], ranks)]
+        chances += [1 - unknown if rank else unknown for rank in ranks]
+        assert score == pytest.approx(sum(map(math.log10, chances)), rel=1e-5)
+
+
+def test_a_batch_moves_the_weights_along_the_plain_gradient(model, training):
+    ranks, gradient, uses = ranks_of(model, training[1]), np.zeros(model.maxent.weights.shape), Counter()
+    for used, shares, part in softmax_steps(model.maxent, training[1], ranks):
+        np.add.at(gradient, used, np.eye(WIDTH)[part] - shares)
+        uses.update(used)
+    for row, count in uses.items():
+        gradient[row] /= math.sqrt(model.maxent.uses[row] + count + 30) / 0.5 + count / 2
+    learner = model.maxent.copy()
+    learner.learn(Tokens.of(pa.array([training[1]])), np.array(ranks), 0.5)
+    assert max(uses.values()) > 1 and np.allclose(learner.weights - model.maxent.weights, gradient, atol=1e-6)
+
+
 def test_the_skip_feature_is_learned(spark, model):
     docs = documents(spark, [(0, triples(random.Random(1))), (1, triples(random.Random(1), matching=False))])
     (_, base, matching), (_, _, broken) = sorted(rows(model.score(docs)["doc_id", "base_score", "score"]))

@@ -50,6 +50,13 @@ def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return in_order[bounds[:-1]], places
 
 
+def distinct_numbers(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same for whole numbers from 0 on, which are moved into the high bits that ``hash_order`` sorts by."""
+    shift = 63 - int(numbers.max(initial=0)).bit_length()
+    found, places = distinct(numbers.astype(np.uint64) << shift)
+    return (found >> shift).view(np.int64), places
+
+
 def index_in(values: np.ndarray | pa.Array, known: np.ndarray | pa.Array) -> np.ndarray:
     """The place of each value among the known ones, or -1."""
     return pc.index_in(pa.array(values), pa.array(known)).fill_null(-1).to_numpy()

@@ -28,7 +28,10 @@ _SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
 
 # A worker trains on at most about this much text in one step, and on no less than the second size.
 _WORKER_BYTES = 16 << 20
-_LEAST_WORKER_BYTES = 1 << 20
+_LEAST_WORKER_BYTES = 4 << 20
+
+# The paths through the tree of classes are found once for this much text.
+_LESSON_BYTES = 2 << 20
 
 # The workers' changes are added up in this many shards, and this many at a time.
 _SHARDS = 64
@@ -135,10 +138,10 @@ def _train_step(
 
     def descend(table: pa.Table, ranks_of: Answers) -> pa.Table:
         start, worker = current.value, table["block"][0]
-        batches = [Tokens.of(texts) for texts in text_batches(table.sort_by("draw")["text"])]
+        batches = [Tokens.of(texts) for texts in text_batches(table.sort_by("draw")["text"], _LESSON_BYTES)]
         keys, places = zip(*(arrays.distinct(tokens.keys) for tokens in batches))
         ranks = np.split(ranks_of(np.concatenate(keys)), np.cumsum([len(own) for own in keys]))
-        own = replace(start, weights=start.weights.copy(), uses=start.uses.copy())
+        own = start.copy()
         for tokens, own_ranks, own_places in zip(batches, ranks, places):
             own.learn(tokens, own_ranks[own_places], learning_rate)
         del batches, keys, places, ranks

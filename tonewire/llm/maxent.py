@@ -7,9 +7,10 @@ tree grows with the vocabulary. Each step adds up one row of a fixed weight tabl
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,11 @@ WIDTH = 16
 FEATURES = ((1,), (1, 2), (2,))
 
 _START, _END = 1, 2
-_BATCH_TOKENS = 2048
 _LARGEST_LOGIT = 25.0
+_ONES, _ROW = np.ones(WIDTH, np.float32), np.dtype((np.void, 4 * WIDTH))
+
+# The rows that a batch of this size reads are still in the processor's cache when it writes them back.
+_BATCH_TOKENS = 1024
 
 # A row learns more slowly as it is used: as if it had been used this often before training.
 _HEAD_START = 30.0
@@ -57,6 +61,18 @@ class Tokens:
         return histories
 
 
+class Paths(NamedTuple):
+    """Word ``i`` takes ``steps[offsets[i]:offsets[i + 1]]``: each a class's number times ``WIDTH``, plus a part of it.
+
+    Each class has a hash among the ``names``, and a row with the ``shares`` of its parts.
+    """
+
+    offsets: np.ndarray
+    steps: np.ndarray
+    names: np.ndarray
+    shares: np.ndarray
+
+
 @dataclass(frozen=True)
 class WordTree:
     """The classes of a vocabulary whose words have the ranks 1, 2, ... by falling count. Rank 0 is unknown.
@@ -72,33 +88,33 @@ class WordTree:
         """How often the word of each rank occurs in the training tokens."""
         return np.append(0, self.counts)[np.searchsorted(self.starts, ranks, side="right")]
 
-    def paths(self, ranks: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The steps to each of some distinct rising ranks, laid end to end, after their offsets.
-
-        A step has a hash of its class, the part of it that holds the word, and the shares of all its parts.
-        """
+    def paths(self, ranks: np.ndarray) -> Paths:
+        """The steps to each of some distinct rising ranks. The unknown rank has none."""
         starts = self.starts.astype(np.float64)
         before = arrays.offsets_of(self.counts * np.diff(self.starts)).astype(np.float64)
         words, parts = np.flatnonzero(ranks), np.arange(WIDTH + 1)
         lows, highs = np.ones_like(words), np.full_like(words, self.starts[-1])
-        levels = []
+        levels, names, shares, depths = [], [], [], np.zeros(len(ranks), np.int64)
         while len(words) or not levels:
             runs = arrays.run_offsets(lows)
-            owners, low, high = arrays.owners(runs), lows[runs[:-1], None], highs[runs[:-1], None]
+            low, high = lows[runs[:-1], None], highs[runs[:-1], None]
             first, last = np.interp(low, starts, before), np.interp(high, starts, before)
             even = np.rint(np.interp(first + (last - first) * parts / WIDTH, before, starts)).astype(np.int64)
             # Each part takes at least one word, while there are any left.
             cuts = np.minimum(np.maximum.accumulate(even - parts, axis=1) + parts, high)
-            shares = (np.diff(np.interp(cuts, starts, before)) / (last - first)).astype(np.float32)
-            taken = arrays.owner_at(cuts[:, :-1].ravel(), ranks[words]) % WIDTH
-            names = arrays.mix(arrays.mix(lows) + highs.view(np.uint64))
-            levels.append((words, names, taken, shares[owners]))
-            lows, highs = cuts[owners, taken], cuts[owners, taken + 1]
+            taken = arrays.owner_at(cuts[:, :-1].ravel(), ranks[words])
+            levels.append((words, taken + WIDTH * sum(map(len, names))))
+            names.append(arrays.mix(arrays.mix(low) + high.view(np.uint64)).ravel())
+            shares.append((np.diff(np.interp(cuts, starts, before)) / (last - first)).astype(np.float32))
+            depths[words] = len(levels)
+            lows, highs = cuts[:, :-1].ravel()[taken], cuts[:, 1:].ravel()[taken]
             undecided = highs - lows > 1
             words, lows, highs = words[undecided], lows[undecided], highs[undecided]
-        words, *steps = map(np.concatenate, zip(*levels))
-        order = np.argsort(words, kind="stable")
-        return arrays.offsets_of(np.bincount(words, minlength=len(ranks))), *(column[order] for column in steps)
+        offsets = arrays.offsets_of(depths)
+        steps = np.empty(offsets[-1], np.int64)
+        for level, (words, taken) in enumerate(levels):
+            steps[offsets[words] + level] = taken
+        return Paths(offsets, steps, np.concatenate(names), np.concatenate(shares))
 
 
 @dataclass(frozen=True)
@@ -109,67 +125,78 @@ class MaxEnt:
     weights: np.ndarray
     uses: np.ndarray
 
+    def copy(self) -> MaxEnt:
+        """A model that can learn without changing this one."""
+        return MaxEnt(self.tree, _aligned(self.weights), self.uses.copy())
+
     def log10_probabilities(self, tokens: Tokens, ranks: np.ndarray) -> np.ndarray:
         """For each token with a rank above 0, its probability among the known tokens, given its history."""
         found = []
-        for offsets, _, targets, odds, totals in self._predictions(tokens, ranks, self._multiplied_factors):
-            found.append(arrays.list_sums(np.log10(odds.take(targets).astype(np.float64) / totals), offsets))
+        for offsets, rows, targets, odds in self._steps(tokens, ranks):
+            for feature_rows in rows:
+                odds *= self._factors.take(feature_rows, axis=0)
+            found.append(arrays.list_sums(np.log10(odds.take(targets) / (odds @ _ONES), dtype=np.float64), offsets))
         return np.concatenate(found)
 
     def learn(self, tokens: Tokens, ranks: np.ndarray, learning_rate: float) -> None:
         """Take a gradient step on each batch of tokens. A row that a batch uses often takes smaller steps."""
-        # Read as complex numbers, two columns of weights are scattered at the price of one.
-        column_pairs = self.weights.view(np.complex64).T
-        for _, rows, targets, odds, totals in self._predictions(tokens, ranks, self._summed_weights):
+        for _, rows, targets, odds in self._steps(tokens, ranks):
+            used = self.weights.take(rows, axis=0)
+            logits = reduce(np.add, used)
+            odds *= np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
+            totals = odds @ _ONES
             odds.ravel()[targets] -= totals
-            errors = odds.view(np.complex64).T.copy().view(np.float32)
-            for feature_rows in rows:
-                before = self.uses.take(feature_rows)
-                np.add.at(self.uses, feature_rows, 1.0)
-                after = self.uses.take(feature_rows)
-                inertia = (np.sqrt(after + _HEAD_START) / learning_rate + (after - before) / 2).astype(np.float32)
-                steps = errors * np.repeat(-1 / (inertia * totals), 2)
-                for pair, step in zip(column_pairs, steps.view(np.complex64)):
-                    np.add.at(pair, feature_rows, step)
-
-    def _summed_weights(self, rows: np.ndarray) -> np.ndarray:
-        """The exponential of the sum of each step's rows."""
-        logits = _combine_rows(np.add, self.weights, rows)
-        if max(logits.max(), -logits.min()) > _LARGEST_LOGIT:
-            logits = logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT)
-        return np.exp(logits, out=logits)
-
-    def _multiplied_factors(self, rows: np.ndarray) -> np.ndarray:
-        """The same for weights that no longer change, without an exponential for every token."""
-        return _combine_rows(np.multiply, self._factors, rows)
+
+            before = self.uses.take(rows)
+            np.add.at(self.uses, rows.ravel(), 1.0)
+            repeats = (self.uses.take(rows) - before).astype(np.float32)
+            inertia = np.sqrt(before.astype(np.float32) + repeats + _HEAD_START) / learning_rate + repeats / 2
+            self._move(rows, used, odds, -1 / (inertia * totals), repeats > 1.5)
+
+    def _move(
+        self, rows: np.ndarray, used: np.ndarray, errors: np.ndarray, rates: np.ndarray, is_repeated: np.ndarray
+    ) -> None:
+        """Add ``rates`` times the ``errors`` of each step to its ``rows``, whose weights were ``used``.
+
+        Most rows occur once in a batch and are simply written back whole. Only the others need a scattered sum, for
+        which two columns at a time are read as a complex number.
+        """
+        used += np.einsum("fs,sw->fsw", rates * ~is_repeated, errors)
+        self.weights.view(_ROW).put(rows, used.view(_ROW))
+        repeated = np.flatnonzero(is_repeated)
+        moves = np.einsum("s,sw->sw", rates.take(repeated), errors.take(repeated, axis=0, mode="wrap"))
+        pairs = np.add.outer(np.arange(WIDTH // 2), rows.take(repeated) * (WIDTH // 2))
+        np.add.at(self.weights.view(np.complex64).ravel(), pairs.ravel(), moves.view(np.complex64).T.ravel())
 
     @cached_property
     def _factors(self) -> np.ndarray:
-        return np.exp(self.weights.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT))
+        """The exponentials of weights that no longer change."""
+        factors = _aligned(self.weights)
+        return np.exp(factors.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=factors), out=factors)
 
-    def _predictions(self, tokens: Tokens, ranks: np.ndarray, tilt: Callable) -> Iterator[tuple[np.ndarray, ...]]:
-        """For each batch: the offsets of its tokens' steps, and their weight rows, true outcomes, odds and totals.
+    def _steps(self, tokens: Tokens, ranks: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each batch: the offsets of its tokens' steps, and their weight rows, true outcomes and shares.
 
         The weights tilt the shares that the outcomes have in the training tokens, so zero weights give the
         unigram model, and an outcome that never occurs has no probability.
         """
-        distinct, words = np.unique(ranks, return_inverse=True)
-        bounds, classes, outcomes, shares = self.tree.paths(distinct)
-        histories, depths = tokens.histories(), np.diff(bounds)
+        distinct, words = arrays.distinct_numbers(ranks)
+        paths = self.tree.paths(distinct)
+        histories, depths = tokens.histories(), np.diff(paths.offsets)
         for start in range(0, len(ranks), _BATCH_TOKENS):
-            batch = slice(start, start + _BATCH_TOKENS)
-            lengths = depths[words[batch]]
-            steps = arrays.ranges(bounds[words[batch]], lengths)
-            features = np.repeat(histories[:, batch], lengths, axis=1) + classes[steps]
-            rows = arrays.hash_range(features, len(self.weights))
-            odds = tilt(rows)
-            odds *= shares.take(steps, axis=0)
-            targets = np.arange(0, odds.size, WIDTH) + outcomes[steps]
-            yield arrays.offsets_of(lengths), rows, targets, odds, np.einsum("ij->i", odds)
-
-
-def _combine_rows(combine: np.ufunc, table: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    combined = table.take(rows[0], axis=0)
-    for feature_rows in rows[1:]:
-        combine(combined, table.take(feature_rows, axis=0), out=combined)
-    return combined
+            own = words[start : start + _BATCH_TOKENS]
+            offsets = arrays.offsets_of(depths.take(own))
+            owners = arrays.owners(offsets)
+            steps = paths.steps.take((paths.offsets.take(own) - offsets[:-1]).take(owners) + np.arange(len(owners)))
+            classes = steps // WIDTH
+            features = histories.take(owners + start, axis=1) + paths.names.take(classes)
+            targets = (np.arange(len(steps)) - classes) * WIDTH + steps
+            yield offsets, arrays.hash_range(features, len(self.weights)), targets, paths.shares.take(classes, axis=0)
+
+
+def _aligned(table: np.ndarray) -> np.ndarray:
+    """A copy in which each row fills one cache line instead of straddling two."""
+    room = np.empty(table.nbytes + _ROW.itemsize, np.uint8)
+    copy = np.ndarray(table.shape, table.dtype, room, -room.ctypes.data % _ROW.itemsize)
+    copy[:] = table
+    return copy
