@@ -30,9 +30,6 @@ _SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
 _WORKER_BYTES = 16 << 20
 _LEAST_WORKER_BYTES = 4 << 20
 
-# The paths through the tree of classes are found once for this much text.
-_LESSON_BYTES = 2 << 20
-
 # The workers' changes are added up in this many shards, and this many at a time.
 _SHARDS = 64
 _FAN_IN = 64
@@ -107,22 +104,14 @@ class LanguageModel:
         blocks = block_count(docs)
         rows, schema = in_blocks(docs, blocks, _SCORES)
         ranges = max(blocks, self.distinct_tokens >> 20)
-        scored = with_values(rows, ranges, lambda table: tokens_of(table).keys, self.vocabulary, finish, schema)
+        scored = with_values(rows, ranges, lambda own: tokens_of(own).distinct_keys(), self.vocabulary, finish, schema)
         return scored.select("row.*", *schema.names[1:])
 
 
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count the tokens of each Arrow batch, so that Spark gets a row for each distinct token only."""
-
-    def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-        order = arrays.hash_order(keys)
-        bounds = arrays.run_offsets(keys[order])
-        return keys[order[bounds[:-1]]], arrays.list_sums(counts[order], bounds)
-
-    for batch in batches:
-        found = map(Tokens.of, text_batches(batch["text"]))
-        parts = [np.unique(tokens.keys, return_counts=True) for tokens in found]
-        keys, counts = summed(*map(np.concatenate, zip(*parts)))
+    for texts in (part for batch in batches for part in text_batches(batch["text"], 2 * _WORKER_BYTES)):
+        keys, counts = np.unique(Tokens.of(texts).keys, return_counts=True)
         yield pa.record_batch({"token": keys.view(np.int64), "count": counts})
 
 
@@ -133,20 +122,16 @@ def _train_step(
     current = share(docs.sparkSession, maxent)
 
     def keys_of(table: pa.Table) -> np.ndarray:
-        found = (np.sort(Tokens.of(texts).keys) for texts in text_batches(table["text"]))
-        return np.concatenate([keys[arrays.run_offsets(keys)[:-1]] for keys in found])
+        return Tokens.of(table["text"]).distinct_keys()
 
     def descend(table: pa.Table, ranks_of: Answers) -> pa.Table:
-        start, worker = current.value, table["block"][0]
-        batches = [Tokens.of(texts) for texts in text_batches(table.sort_by("draw")["text"], _LESSON_BYTES)]
-        keys, places = zip(*(arrays.distinct(tokens.keys) for tokens in batches))
-        ranks = np.split(ranks_of(np.concatenate(keys)), np.cumsum([len(own) for own in keys]))
-        own = start.copy()
-        for tokens, own_ranks, own_places in zip(batches, ranks, places):
-            own.learn(tokens, own_ranks[own_places], learning_rate)
-        del batches, keys, places, ranks
-        uses = (own.uses - start.uses).astype(np.float32)[:, None]
-        changes = np.hstack([(own.weights - start.weights) * uses, uses])
+        start, own, worker = current.value, current.value.copy(), table["block"][0]
+        tokens = Tokens.of(table.sort_by("draw")["text"])
+        own.learn(tokens, ranks_of(tokens.keys), learning_rate)
+        changes = np.empty((len(own.weights), WIDTH + 1), np.float32)
+        moved, uses = np.split(changes, [WIDTH], axis=1)
+        uses[:, 0] = own.uses - start.uses
+        np.multiply(np.subtract(own.weights, start.weights, out=own.weights), uses.copy(), out=moved)
         packed = arrays.pack(changes, np.linspace(0, len(changes), _SHARDS + 1, dtype=np.int64))
         return pa.table({"worker": pa.repeat(worker, _SHARDS), "shard": np.arange(_SHARDS), "changes": packed})
 

@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from tonewire.llm import arrays
+from tonewire.llm.tasks import text_batches
 from tonewire.llm.words import Words
 
 # The number of parts that a class is cut into.
@@ -28,8 +30,9 @@ _START, _END = 1, 2
 _LARGEST_LOGIT = 25.0
 _ONES, _ROW = np.ones(WIDTH, np.float32), np.dtype((np.void, 4 * WIDTH))
 
-# The rows that a batch of this size reads are still in the processor's cache when it writes them back.
-_BATCH_TOKENS = 1024
+# The rows that a batch of this size reads are still in the processor's cache when it writes them back. The steps of
+# a longer stretch are looked up together, before those rows push the paths out of the cache.
+_BATCH_TOKENS, _STRETCH_TOKENS = 512, 16384
 
 # A row learns more slowly as it is used: as if it had been used this often before training.
 _HEAD_START = 30.0
@@ -43,16 +46,24 @@ class Tokens:
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> Tokens:
-        words = Words.of(texts)
-        return cls(np.insert(words.hashes(), words.offsets[1:], _END), words.offsets + np.arange(len(words.offsets)))
-
-    def histories(self) -> np.ndarray:
-        """A row of hashes for each feature. No history reaches into the text before."""
-        places, earlier = arrays.ranges(0, np.diff(self.offsets)), {}
+    def of(cls, texts: pa.Array | pa.ChunkedArray) -> Tokens:
+        keys, counts = [], []
+        for words in map(Words.of, text_batches(texts)):
+            keys.append(np.insert(words.hashes(), words.offsets[1:], _END))
+            counts.append(words.counts + 1)
+        return cls(np.concatenate(keys), arrays.offsets_of(np.concatenate(counts)))
+
+    def distinct_keys(self) -> np.ndarray:
+        in_order = np.sort(self.keys)
+        return in_order[arrays.run_offsets(in_order)[:-1]]
+
+    def histories(self, start: int = 0, stop: int | None = None) -> np.ndarray:
+        """A row of hashes for each feature, for all tokens or a range. No history reaches into the text before."""
+        tokens, earlier = np.arange(start, stop or len(self.keys)), {}
+        places = tokens - np.repeat(self.offsets[:-1], np.diff(self.offsets.clip(start, start + len(tokens))))
         for back in {back for feature in FEATURES for back in feature}:
-            earlier[back] = np.where(places < back, _START, np.roll(self.keys, back))
-        histories = np.empty((len(FEATURES), len(self.keys)), np.uint64)
+            earlier[back] = np.where(places < back, _START, self.keys.take(tokens - back, mode="clip"))
+        histories = np.empty((len(FEATURES), len(tokens)), np.uint64)
         for number, feature in enumerate(FEATURES):
             history = np.uint64(number << 32)
             for back in feature:
@@ -111,7 +122,7 @@ class WordTree:
             undecided = highs - lows > 1
             words, lows, highs = words[undecided], lows[undecided], highs[undecided]
         offsets = arrays.offsets_of(depths)
-        steps = np.empty(offsets[-1], np.int64)
+        steps = np.empty(offsets[-1], np.int32)
         for level, (words, taken) in enumerate(levels):
             steps[offsets[words] + level] = taken
         return Paths(offsets, steps, np.concatenate(names), np.concatenate(shares))
@@ -132,25 +143,28 @@ class MaxEnt:
     def log10_probabilities(self, tokens: Tokens, ranks: np.ndarray) -> np.ndarray:
         """For each token with a rank above 0, its probability among the known tokens, given its history."""
         found = []
-        for offsets, rows, targets, odds in self._steps(tokens, ranks):
-            for feature_rows in rows:
-                odds *= self._factors.take(feature_rows, axis=0)
-            found.append(arrays.list_sums(np.log10(odds.take(targets) / (odds @ _ONES), dtype=np.float64), offsets))
+        for offsets, batches in self._steps(tokens, ranks):
+            chances = []
+            for rows, targets, odds in batches:
+                for feature_rows in rows:
+                    odds *= _fetch(self._factors, feature_rows)
+                chances.append(odds.take(targets) / (odds @ _ONES))
+            found.append(arrays.list_sums(np.log10(np.concatenate(chances), dtype=np.float64), offsets))
         return np.concatenate(found)
 
     def learn(self, tokens: Tokens, ranks: np.ndarray, learning_rate: float) -> None:
         """Take a gradient step on each batch of tokens. A row that a batch uses often takes smaller steps."""
-        for _, rows, targets, odds in self._steps(tokens, ranks):
-            used = self.weights.take(rows, axis=0)
-            logits = reduce(np.add, used)
-            odds *= np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
-            totals = odds @ _ONES
-            odds.ravel()[targets] -= totals
-
+        for rows, targets, odds in (batch for _, batches in self._steps(tokens, ranks) for batch in batches):
             before = self.uses.take(rows)
-            np.add.at(self.uses, rows.ravel(), 1.0)
+            np.add.at(self.uses, rows.ravel(), self.uses.dtype.type(1))
             repeats = (self.uses.take(rows) - before).astype(np.float32)
             inertia = np.sqrt(before.astype(np.float32) + repeats + _HEAD_START) / learning_rate + repeats / 2
+
+            used = _fetch(self.weights, rows)
+            logits = used.sum(axis=0)
+            odds *= np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
+            totals = odds @ _ONES
+            odds.ravel()[targets] -= totals
             self._move(rows, used, odds, -1 / (inertia * totals), repeats > 1.5)
 
     def _move(
@@ -161,8 +175,9 @@ class MaxEnt:
         Most rows occur once in a batch and are simply written back whole. Only the others need a scattered sum, for
         which two columns at a time are read as a complex number.
         """
-        used += np.einsum("fs,sw->fsw", rates * ~is_repeated, errors)
-        self.weights.view(_ROW).put(rows, used.view(_ROW))
+        for own_rows, own, own_rates in zip(rows, used, rates * ~is_repeated):
+            own += np.einsum("s,sw->sw", own_rates, errors)
+            self.weights.view(_ROW).put(own_rows, own.view(_ROW))
         repeated = np.flatnonzero(is_repeated)
         moves = np.einsum("s,sw->sw", rates.take(repeated), errors.take(repeated, axis=0, mode="wrap"))
         pairs = np.add.outer(np.arange(WIDTH // 2), rows.take(repeated) * (WIDTH // 2))
@@ -174,24 +189,39 @@ class MaxEnt:
         factors = _aligned(self.weights)
         return np.exp(factors.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=factors), out=factors)
 
-    def _steps(self, tokens: Tokens, ranks: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """For each batch: the offsets of its tokens' steps, and their weight rows, true outcomes and shares.
-
-        The weights tilt the shares that the outcomes have in the training tokens, so zero weights give the
-        unigram model, and an outcome that never occurs has no probability.
-        """
+    def _steps(self, tokens: Tokens, ranks: np.ndarray) -> Iterator[tuple[np.ndarray, Iterator[tuple]]]:
+        """For each stretch of tokens, the offsets of their steps and its ``_batches``."""
         distinct, words = arrays.distinct_numbers(ranks)
         paths = self.tree.paths(distinct)
-        histories, depths = tokens.histories(), np.diff(paths.offsets)
-        for start in range(0, len(ranks), _BATCH_TOKENS):
-            own = words[start : start + _BATCH_TOKENS]
+        depths = np.diff(paths.offsets).astype(np.int8)
+        for start in range(0, len(ranks), _STRETCH_TOKENS):
+            own = words[start : start + _STRETCH_TOKENS]
             offsets = arrays.offsets_of(depths.take(own))
             owners = arrays.owners(offsets)
             steps = paths.steps.take((paths.offsets.take(own) - offsets[:-1]).take(owners) + np.arange(len(owners)))
-            classes = steps // WIDTH
-            features = histories.take(owners + start, axis=1) + paths.names.take(classes)
-            targets = (np.arange(len(steps)) - classes) * WIDTH + steps
-            yield offsets, arrays.hash_range(features, len(self.weights)), targets, paths.shares.take(classes, axis=0)
+            features = tokens.histories(start, start + len(own)).take(owners, axis=1)
+            features += paths.names.take(steps // WIDTH)
+            yield offsets, _batches(offsets, steps, features, paths.shares, len(self.weights))
+
+
+def _batches(
+    offsets: np.ndarray, steps: np.ndarray, features: np.ndarray, shares: np.ndarray, table_rows: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each batch of tokens, the weight rows, the true outcome and the shares of each of its steps.
+
+    The weights tilt the shares that the outcomes have in the training tokens, so zero weights give the unigram model,
+    and an outcome that never occurs has no probability.
+    """
+    for batch in starmap(slice, pairwise([*offsets[:-1:_BATCH_TOKENS], offsets[-1]])):
+        classes = steps[batch] // WIDTH
+        targets = (np.arange(len(classes)) - classes) * WIDTH + steps[batch]
+        yield arrays.hash_range(features[:, batch], table_rows), targets, _fetch(shares, classes)
+
+
+def _fetch(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Some rows of a table. Reading one number of each first lets the processor wait for many of them at once."""
+    table.take(rows * WIDTH)
+    return table.take(rows, axis=0)
 
 
 def _aligned(table: np.ndarray) -> np.ndarray:
