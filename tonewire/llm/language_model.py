@@ -10,9 +10,11 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from tonewire import settings
 from tonewire.llm import arrays
 from tonewire.llm.blocks import Answers, block_count, block_of, in_blocks, text_bytes, with_added, with_values
 from tonewire.llm.maxent import WIDTH, MaxEnt, Tokens, WordTree
-from tonewire.llm.tasks import share, text_batches
+from tonewire.llm.tasks import share
 from tonewire.operators.ordering import number_rows
 from tonewire.sources.storage import scratch, stage
 
@@ -30,6 +32,10 @@ _SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
 _WORKER_BYTES = 16 << 20
 _LEAST_WORKER_BYTES = 4 << 20
 
+# Texts are handled this much at a time. The working arrays are then small enough for the allocator to reuse their
+# memory, whereas fetching new pages for larger ones can cost as much as the arithmetic.
+_BATCH_BYTES = 2 << 20
+
 # The workers' changes are added up in this many shards, and this many at a time.
 _SHARDS = 64
 _FAN_IN = 64
@@ -89,30 +95,50 @@ class LanguageModel:
         unknown = smoothing / smoothed_total
         if_known, if_unknown = math.log10(1 - unknown or 1), math.log10(unknown)
 
-        def tokens_of(table: pa.Table) -> Tokens:
-            return Tokens.of(arrays.whole(table["row"]).field("text"))
+        def texts_of(table: pa.Table) -> pa.ChunkedArray:
+            return pc.struct_field(table["row"], "text")
 
-        def finish(table: pa.Table, ranks_of: Answers) -> pa.Table:
-            tokens = tokens_of(table)
-            ranks = ranks_of(tokens.keys)
+        def scores_of(tokens: Tokens, ranks: np.ndarray) -> list[np.ndarray]:
             counts = maxent.value.tree.counts_of(ranks)
             modelled = np.where(counts > 0, maxent.value.log10_probabilities(tokens, ranks) + if_known, if_unknown)
             by_token = counts > 0, np.log10((counts + smoothing) / smoothed_total), modelled
-            sums = (arrays.list_sums(values, tokens.offsets) for values in by_token)
-            return with_added(schema, table["row"], np.diff(tokens.offsets), *sums)
+            return [np.diff(tokens.offsets), *(arrays.list_sums(values, tokens.offsets) for values in by_token)]
+
+        def finish(table: pa.Table, ranks_of: Answers) -> pa.Table:
+            columns = zip(*starmap(scores_of, _ranked_batches(texts_of(table), ranks_of)))
+            return with_added(schema, table["row"], *map(np.concatenate, columns))
 
         blocks = block_count(docs)
         rows, schema = in_blocks(docs, blocks, _SCORES)
         ranges = max(blocks, self.distinct_tokens >> 20)
-        scored = with_values(rows, ranges, lambda own: tokens_of(own).distinct_keys(), self.vocabulary, finish, schema)
+        scored = with_values(rows, ranges, lambda table: _tallies(texts_of(table))[0], self.vocabulary, finish, schema)
         return scored.select("row.*", *schema.names[1:])
 
 
+def _token_batches(texts: pa.Array | pa.ChunkedArray) -> Iterator[Tokens]:
+    offsets = arrays.offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())
+    return (Tokens.of(texts[batch]) for batch in arrays.batches(offsets, _BATCH_BYTES))
+
+
+def _tallies(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, ...]:
+    """The distinct keys of each batch and their counts, laid end to end."""
+    found = (np.unique(tokens.keys, return_counts=True) for tokens in _token_batches(texts))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _ranked_batches(texts: pa.ChunkedArray, ranks_of: Answers) -> Iterator[tuple[Tokens, np.ndarray]]:
+    """The tokens of each batch, and their ranks."""
+    batches = list(_token_batches(texts))
+    keys, places = zip(*(arrays.distinct(tokens.keys) for tokens in batches))
+    ranks = np.split(ranks_of(np.concatenate(keys)), np.cumsum([len(own) for own in keys]))
+    return zip(batches, map(np.take, ranks, places))
+
+
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count the tokens of each Arrow batch, so that Spark gets a row for each distinct token only."""
-    for texts in (part for batch in batches for part in text_batches(batch["text"], 2 * _WORKER_BYTES)):
-        keys, counts = np.unique(Tokens.of(texts).keys, return_counts=True)
-        yield pa.record_batch({"token": keys.view(np.int64), "count": counts})
+    for keys, counts in (_tallies(batch["text"]) for batch in batches):
+        distinct, places = arrays.distinct(keys)
+        yield pa.record_batch({"token": distinct.view(np.int64), "count": np.bincount(places, counts).astype(np.int64)})
 
 
 def _train_step(
@@ -122,12 +148,12 @@ def _train_step(
     current = share(docs.sparkSession, maxent)
 
     def keys_of(table: pa.Table) -> np.ndarray:
-        return Tokens.of(table["text"]).distinct_keys()
+        return _tallies(table["text"])[0]
 
     def descend(table: pa.Table, ranks_of: Answers) -> pa.Table:
         start, own, worker = current.value, current.value.copy(), table["block"][0]
-        tokens = Tokens.of(table.sort_by("draw")["text"])
-        own.learn(tokens, ranks_of(tokens.keys), learning_rate)
+        for tokens, ranks in _ranked_batches(table.sort_by("draw")["text"], ranks_of):
+            own.learn(tokens, ranks, learning_rate)
         changes = np.empty((len(own.weights), WIDTH + 1), np.float32)
         moved, uses = np.split(changes, [WIDTH], axis=1)
         uses[:, 0] = own.uses - start.uses
