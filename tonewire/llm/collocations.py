@@ -8,6 +8,7 @@ counts stay exact. Words are told apart by their spelling, and no vocabulary has
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from fractions import Fraction
 from functools import reduce
@@ -25,6 +26,7 @@ from tonewire.llm.tasks import text_batches
 from tonewire.llm.words import Words, folding
 from tonewire.operators.joins import fits_broadcast, lookup
 from tonewire.operators.ordering import number_rows, top_per_group
+from tonewire.settings import shuffle_partitions
 from tonewire.sources.storage import scratch, stage
 
 Keep = Callable[[DataFrame], DataFrame]
@@ -37,6 +39,7 @@ _IS_STOP = np.isin(np.arange(256), list(_STOPS))
 _CODED = "lang binary, n bigint, words array<binary>, counts array<bigint>, codes binary"
 _SEQUENCES = "block bigint, ids binary, tile_pairs array<bigint>"
 _SCORE_SCALE = 1_000_000
+_HEATS_MERGED = 8
 
 
 def find_collocations(
@@ -65,12 +68,21 @@ def find_collocations(
             "lang", F.array_join("words", " ").alias("phrase"), F.col("count").alias("a"), _weakest_cut(max_words)
         )
         if top is not None:
-            scored = top_per_group(scored, ["lang"], [F.desc("score"), F.desc("a"), "phrase"], top)
+            scored = _leading(scored, top)
         sized = lookup(scored, keep(coded.groupBy("lang").agg(F.sum("n").alias("n"))), "lang")
         rank = [] if top is None else [F.col("place").cast("bigint").alias("rank")]
         return stage(sized.select(F.col("lang").cast("string"), *rank, "phrase", "a", "l", "r", "n", "score"))
 
 
+def _leading(scored: DataFrame, top: int) -> DataFrame:
+    """Each language's first phrases with their ``place``, found in heats so that no task ranks a whole language."""
+    order, heats = [F.desc("score"), F.desc("a"), "phrase"], shuffle_partitions(scored.sparkSession)
+    while heats > 1:
+        entered = scored.withColumn("heat", F.pmod(F.xxhash64("phrase"), F.lit(heats)))
+        scored, heats = top_per_group(entered, ["lang", "heat"], order, top), math.ceil(heats / _HEATS_MERGED)
+    return top_per_group(scored, ["lang"], order, top)
+
+
 def _coded(docs: DataFrame) -> DataFrame:
     """Blocks of one language, each with its distinct ``words`` and its texts as ``codes`` from 1. 0 ends a piece."""
     size = block_bytes(docs.sparkSession)
