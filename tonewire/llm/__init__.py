@@ -3,7 +3,7 @@
 Nothing else in the library imports this package. ``queries`` applies each operator to a folder of tables.
 
 No operator cuts a text short or splits it between tasks. Their working arrays take some tens of bytes for each byte
-of it, so the longest text must fit a Python worker that many times: 20 MB take up to about a gigabyte.
+of it, so the longest text must fit a Python worker that many times. Texts of 20 MB are tested.
 """
 
 import sys
