@@ -74,11 +74,14 @@ def successive_stages(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
 
 
 @contextmanager
-def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A ``stage`` function for the working tables of one job, which are removed when the block ends."""
+def scratch(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+    """A ``stage`` function for the working tables of one job, which are removed when the block ends.
+
+    A table that is kept with ``partition_by`` can be read for one value of that column at a time.
+    """
     folder = new_folder(spark, "scratch")
     try:
-        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda rows, partition_by=None: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}", partition_by)
     finally:
         file_system, made_here = _resolve(spark, folder)
         file_system.delete(made_here, True)
@@ -168,10 +171,10 @@ def _staged_at(rows: DataFrame, path: str) -> DataFrame:
     return staged
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+def _write_and_read(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a new table. It replaces the lineage of the rows, so their shuffle files are freed at once."""
     with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
