@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonewire.functions.arrays import literal_array
+from tonewire.operators.joins import lookup
+from tonewire.settings import shuffle_partitions
 from tonewire.sources.storage import checkpoint, stage
 
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
@@ -54,6 +56,30 @@ def number_rows(ordered: DataFrame, name: str, start: int = 1, where: Column | N
     return counted.withColumn(name, F.col(name) + rows_before + start).drop("_slice")
 
 
+def number_in_groups(stored: DataFrame, per: str, order_by: Sequence[str], name: str, volume_rows: int) -> DataFrame:
+    """Number each group's rows from 1 by ``order_by``, whose first column is a number. Null sorts first.
+
+    The rows are shuffled once and not stored again. A first look at them counts each group in even stretches of the
+    order, and binds a long group's stretches into volumes of about ``volume_rows``. Each volume is numbered by a task
+    of its own, on from the rows before it. The result has the ``volume``, from 0, and is partitioned by group and
+    volume, so an aggregation within those needs no further shuffle.
+    """
+    cell = F.struct(per, "_stretch").alias("_cell")
+    stretched, in_group = _with_stretch(stored, order_by[0]), Window.partitionBy(per)
+    cells = (
+        stretched.groupBy(per, "_stretch")
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("_before", F.sum("_rows").over(in_group.orderBy("_stretch")) - F.col("_rows"))
+        .withColumn("volume", F.dense_rank().over(in_group.orderBy(F.expr(f"_before div {volume_rows}"))) - 1)
+        .withColumn("_before", F.min("_before").over(Window.partitionBy(per, "volume")))
+    )
+    later_cells = checkpoint(cells.where(F.col("volume") > 0).select(cell, "volume", "_before"))
+    kept = [column for column in stored.columns if column != "volume"]
+    bound = lookup(stretched.select(*kept, cell), later_cells, "_cell", "left").fillna(0, ["volume", "_before"])
+    in_volume = F.row_number().over(Window.partitionBy(per, "volume").orderBy(*order_by))
+    return bound.withColumn(name, F.col("_before") + in_volume).drop("_cell", "_before")
+
+
 def running_totals(rows: DataFrame, order_by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Replace whole-number ``columns`` by their sums over the table so far, the row itself included."""
     sliced = checkpoint(_slices(rows, order_by))
@@ -133,6 +159,22 @@ def _slices(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*order_by).withColumn("_slice", F.spark_partition_id())
 
 
+def _with_stretch(stored: DataFrame, position: str) -> DataFrame:
+    """Add ``_stretch``, which cuts a column of numbers at its quantiles into a few ranges for each partition.
+
+    Unlike a slice, a stretch follows from the row alone: a binary search finds it without moving the row.
+    """
+    levels = (4 * shuffle_partitions(stored.sparkSession) - 1).bit_length()
+    shares = [cut / (1 << levels) for cut in range(1, 1 << levels)]
+    starts = literal_array(stored.approxQuantile(position, shares, shares[0] / 16), "double")
+    stretched = stored.withColumn("_stretch", F.lit(0))
+    for level in reversed(range(levels)):
+        further = F.col("_stretch") + (1 << level)
+        reached = F.when(F.try_element_at(starts, further) <= F.col(position), further)
+        stretched = stretched.withColumn("_stretch", F.coalesce(reached, "_stretch"))
+    return stretched
+
+
 def _totals_before_slice(sliced: DataFrame, aggregates: Sequence[Column]) -> list[Column]:
     """For each aggregate, its total over all earlier slices. One row per partition is collected."""
     found = {row[0]: row[1:] for row in sliced.groupBy("_slice").agg(*aggregates).collect()}

@@ -15,7 +15,7 @@ from tonewire.functions.arrays import bind, indices, span
 from tonewire.functions.scores import document_ratio, idf
 from tonewire.functions.text import fence_words, occurrences, word_count
 from tonewire.operators.joins import lookup
-from tonewire.operators.ordering import number_rows, top_per_group
+from tonewire.operators.ordering import number_in_groups, top_per_group
 from tonewire.operators.watchlist import Watchlist
 from tonewire.sources.storage import checkpoint
 
@@ -101,30 +101,29 @@ def tf_idf(stored_postings: DataFrame, total: int, exact: bool = False) -> DataF
     return lookup(stored_postings, weights, "term").withColumn("tf_idf", F.col("density") * F.col("idf"))
 
 
-def number_matches(stored_postings: DataFrame, key: Sequence[str]) -> DataFrame:
+def number_matches(stored_postings: DataFrame, key: Sequence[str], volume_rows: int = 1_000_000) -> DataFrame:
     """Add ``article_number``, which counts each term's documents from 1 in the order of ``key``.
 
-    All postings are numbered in one range-partitioned sort, so a common term spreads over many tasks.
+    A common term spreads over many tasks, each with one ``volume`` of about ``volume_rows`` of its postings.
     """
-    numbered = number_rows(stored_postings.orderBy("term", *key), "_overall")
-    starts = checkpoint(numbered.groupBy("term").agg(F.min("_overall").alias("_start")))
-    rebased = lookup(numbered, starts, "term").withColumn("article_number", F.expr("_overall - _start + 1"))
-    return rebased.drop("_overall", "_start")
+    return number_in_groups(stored_postings, "term", key, "article_number", volume_rows)
 
 
 def nest_postings(numbered: DataFrame, statistics: DataFrame, page_size: int = 10_000) -> DataFrame:
-    """Nest each term's numbered postings under its statistics, as ``page`` and ``postings``.
+    """Nest the rows of ``number_matches`` under their term's statistics, as ``page`` and ``postings``.
 
-    A term with more than ``page_size`` postings continues on further rows, because no single row could
-    hold a common term of a large corpus. A term without a match has one row with an empty list.
+    A term with more than ``page_size`` postings continues on further rows, in the order of ``page``, because no
+    single row could hold a common term of a large corpus. Each volume also opens a new page, so pages are formed in
+    the tasks that numbered them. A term without a match has one row with an empty list.
     """
-    details = [column for column in numbered.columns if column not in ("term", "article_number")]
-    page = F.floor((F.col("article_number") - 1) / page_size).alias("page")
+    details = [column for column in numbered.columns if column not in ("term", "volume", "article_number")]
+    page = (F.expr(f"(article_number - 1) div {page_size}") + F.col("volume")).alias("page")
     listed = F.sort_array(F.collect_list(F.struct("article_number", *details)))
-    pages = numbered.groupBy("term", page).agg(listed.alias("postings"))
-    last_page = F.floor(F.greatest(F.col("document_frequency") - 1, F.lit(0)) / page_size)
-    headers = statistics.withColumn("page", F.explode(F.sequence(F.lit(0).cast("bigint"), last_page)))
-    return headers.join(pages, ["term", "page"], "left").withColumn("postings", F.coalesce("postings", F.array()))
+    pages = numbered.groupBy("term", "volume", page).agg(listed.alias("postings")).drop("volume")
+    statistics = checkpoint(statistics)
+    unmatched = statistics.where("document_frequency = 0").withColumns({"page": F.lit(0), "postings": F.array()})
+    nested = lookup(pages, statistics, "term").unionByName(unmatched)
+    return nested.select("term", "page", *statistics.drop("term").columns, "postings")
 
 
 def top_documents(matches: DataFrame, key: Sequence[str], k: int = 1, by: str = "density") -> DataFrame:
