@@ -2,7 +2,8 @@
 
 The ranks of all words are a table that grows with the corpus and never leaves the cluster. The weights are a
 hash table of fixed size. They are trained in a few steps, each on its own share of the documents: workers run
-gradient descent from the current weights, and their changes are averaged.
+gradient descent from the current weights, and their changes are averaged. Training splits each text once, and both
+the counts and the steps read the stored tokens.
 """
 
 from __future__ import annotations
@@ -27,9 +28,10 @@ from tonewire.operators.ordering import number_rows
 from tonewire.sources.storage import scratch, stage
 
 _SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
+_CODED = "part bigint, batch bigint, keys binary, counts binary, codes binary, offsets binary, step bigint"
 
 # A worker trains on at most about this much text in one step, and on no less than the second size.
-_WORKER_BYTES = 16 << 20
+_WORKER_BYTES = 32 << 20
 _LEAST_WORKER_BYTES = 4 << 20
 
 # Texts are handled this much at a time. The working arrays are then small enough for the allocator to reuse their
@@ -64,22 +66,24 @@ class LanguageModel:
         if hash_rows * WIDTH * 4 > max(settings.broadcast_bytes(spark), 64 << 20):
             raise ValueError(f"{hash_rows} rows of weights exceed {settings.BROADCAST_BYTES}.")
         docs = docs.select(F.xxhash64("doc_id", "text").alias("draw"), F.col("text").cast("string"))
-        partial = docs.select("text").mapInArrow(_count_tokens, "token bigint, count bigint")
+        step_bytes = text_bytes(docs) / steps
+        spread = min(spark.sparkContext.defaultParallelism, int(step_bytes / _LEAST_WORKER_BYTES))
+        workers = max(math.ceil(step_bytes / _WORKER_BYTES), spread, 1)
         with scratch(spark) as keep:
+            parts = workers * max(math.ceil(step_bytes / workers / _BATCH_BYTES), 1)
+            coded = keep(_coded(docs, steps, parts), partition_by="step")
+            partial = coded.select("keys", "counts").mapInArrow(_count_tokens, "token bigint, count bigint")
             counts = keep(partial.groupBy("token").agg(F.sum("count").alias("count")))
             vocabulary = stage(number_rows(counts.orderBy(F.desc("count"), "token"), "rank").select("token", "rank"))
             runs = sorted(counts.groupBy("count").agg(F.count("*")).collect(), reverse=True)
-        run_counts, run_words = np.array(runs, np.int64).reshape(-1, 2).T
-        tokens, distinct = int(run_counts @ run_words), int(run_words.sum())
-
-        tree = WordTree(run_counts, arrays.offsets_of(run_words) + 1)
-        maxent = MaxEnt(tree, np.zeros((hash_rows, WIDTH), np.float32), np.zeros(hash_rows))
-        step_bytes = text_bytes(docs) / steps
-        spread = min(spark.sparkContext.defaultParallelism, int(step_bytes / _LEAST_WORKER_BYTES))
-        workers = max(math.ceil(step_bytes / _WORKER_BYTES), spread, 1)
-        for step in range(steps):
-            own_docs = docs.where(F.pmod("draw", F.lit(steps)) == step)
-            maxent = _train_step(maxent, own_docs, vocabulary, workers, max(workers, distinct >> 20), learning_rate)
+            run_counts, run_words = np.array(runs, np.int64).reshape(-1, 2).T
+            tokens, distinct = int(run_counts @ run_words), int(run_words.sum())
+
+            tree = WordTree(run_counts, arrays.offsets_of(run_words) + 1)
+            maxent = MaxEnt(tree, np.zeros((hash_rows, WIDTH), np.float32), np.zeros(hash_rows, np.uint32))
+            for step in range(steps):
+                own = coded.where(F.col("step") == step).withColumn("block", F.col("part") % workers).drop("counts")
+                maxent = _train_step(maxent, own, vocabulary, workers, max(workers, distinct >> 20), learning_rate)
         return cls(vocabulary, tokens, distinct, maxent)
 
     def score(self, docs: DataFrame, smoothing: float = 0.1) -> DataFrame:
@@ -111,19 +115,22 @@ class LanguageModel:
         blocks = block_count(docs)
         rows, schema = in_blocks(docs, blocks, _SCORES)
         ranges = max(blocks, self.distinct_tokens >> 20)
-        scored = with_values(rows, ranges, lambda table: _tallies(texts_of(table))[0], self.vocabulary, finish, schema)
+        scored = with_values(rows, ranges, lambda table: _keys_in(texts_of(table)), self.vocabulary, finish, schema)
         return scored.select("row.*", *schema.names[1:])
 
 
-def _token_batches(texts: pa.Array | pa.ChunkedArray) -> Iterator[Tokens]:
-    offsets = arrays.offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())
-    return (Tokens.of(texts[batch]) for batch in arrays.batches(offsets, _BATCH_BYTES))
+def _slices(values: pa.Array | pa.ChunkedArray, size: int) -> Iterator[slice]:
+    return arrays.batches(arrays.offsets_of(pc.binary_length(values).fill_null(0).to_numpy()), size)
+
 
+def _token_batches(texts: pa.Array | pa.ChunkedArray, size: int = _BATCH_BYTES) -> Iterator[Tokens]:
+    return (Tokens.of(texts[batch]) for batch in _slices(texts, size))
 
-def _tallies(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, ...]:
-    """The distinct keys of each batch and their counts, laid end to end."""
-    found = (np.unique(tokens.keys, return_counts=True) for tokens in _token_batches(texts))
-    return tuple(map(np.concatenate, zip(*found)))
+
+def _keys_in(texts: pa.ChunkedArray) -> np.ndarray:
+    """The distinct keys of each batch, laid end to end."""
+    in_order = (np.sort(tokens.keys) for tokens in _token_batches(texts))
+    return np.concatenate([keys[arrays.run_offsets(keys)[:-1]] for keys in in_order])
 
 
 def _ranked_batches(texts: pa.ChunkedArray, ranks_of: Answers) -> Iterator[tuple[Tokens, np.ndarray]]:
@@ -134,25 +141,55 @@ def _ranked_batches(texts: pa.ChunkedArray, ranks_of: Answers) -> Iterator[tuple
     return zip(batches, map(np.take, ranks, places))
 
 
+def _coded(docs: DataFrame, steps: int, parts: int) -> DataFrame:
+    """Deal the texts to so many parts of each step, and split them in batches.
+
+    A batch has its distinct ``keys`` with their ``counts``, its tokens as ``codes`` among those, and its texts'
+    ``offsets``. A part is one batch, unless long or repeated texts swell it.
+    """
+
+    def code(table: pa.Table) -> pa.Table:
+        (dealt,), batches = table.select(["part", "step"])[:1].to_pylist(), []
+        for number, tokens in enumerate(_token_batches(table.sort_by("draw")["text"], 2 * _BATCH_BYTES)):
+            keys, codes = arrays.distinct(tokens.keys)
+            stored = keys, np.bincount(codes).astype(np.uint32), codes.astype(np.uint32), tokens.offsets
+            packed = zip(("keys", "counts", "codes", "offsets"), map(np.ndarray.tobytes, stored))
+            batches.append({**dealt, "batch": number, **dict(packed)})
+        return pa.Table.from_pylist(batches)
+
+    drawn = docs.withColumns({"step": F.pmod("draw", F.lit(steps)), "part": block_of(parts, "draw")})
+    return drawn.groupBy("step", "part").applyInArrow(code, _CODED)
+
+
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the tokens of each Arrow batch, so that Spark gets a row for each distinct token only."""
-    for keys, counts in (_tallies(batch["text"]) for batch in batches):
-        distinct, places = arrays.distinct(keys)
-        yield pa.record_batch({"token": distinct.view(np.int64), "count": np.bincount(places, counts).astype(np.int64)})
+    """Add up the counts of many coded batches, so that Spark gets a row for each distinct token only."""
+    for coded in (batch[rows] for batch in batches for rows in _slices(batch["keys"], 4 * _BATCH_BYTES)):
+        distinct, places = arrays.distinct(arrays.unpack(coded["keys"], np.uint64)[0])
+        counts = np.bincount(places, arrays.unpack(coded["counts"], np.uint32)[0])
+        yield pa.record_batch({"token": distinct.view(np.int64), "count": counts.astype(np.int64)})
+
+
+def _decoded(coded: pa.Table, ranks_of: Answers) -> Iterator[tuple[Tokens, np.ndarray]]:
+    """The tokens of each coded batch and their ranks, in an order that no partitioning changes."""
+    keys, starts = arrays.unpack(coded["keys"], np.uint64)
+    ranks = ranks_of(keys)
+    for row in np.lexsort([coded["batch"], coded["part"]]).tolist():
+        places = starts[row] + np.frombuffer(coded["codes"][row].as_buffer(), np.uint32)
+        yield Tokens(keys.take(places), np.frombuffer(coded["offsets"][row].as_py(), np.int64)), ranks.take(places)
 
 
 def _train_step(
-    maxent: MaxEnt, docs: DataFrame, vocabulary: DataFrame, workers: int, ranges: int, learning_rate: float
+    maxent: MaxEnt, coded: DataFrame, vocabulary: DataFrame, workers: int, ranges: int, learning_rate: float
 ) -> MaxEnt:
     """Move each row of weights by the mean of the workers' changes, weighted by how often they used it."""
-    current = share(docs.sparkSession, maxent)
+    current = share(coded.sparkSession, maxent)
 
     def keys_of(table: pa.Table) -> np.ndarray:
-        return _tallies(table["text"])[0]
+        return arrays.unpack(table["keys"], np.uint64)[0]
 
     def descend(table: pa.Table, ranks_of: Answers) -> pa.Table:
         start, own, worker = current.value, current.value.copy(), table["block"][0]
-        for tokens, ranks in _ranked_batches(table.sort_by("draw")["text"], ranks_of):
+        for tokens, ranks in _decoded(table, ranks_of):
             own.learn(tokens, ranks, learning_rate)
         changes = np.empty((len(own.weights), WIDTH + 1), np.float32)
         moved, uses = np.split(changes, [WIDTH], axis=1)
@@ -167,16 +204,16 @@ def _train_step(
         return pa.table({"worker": table["team"][:1], "shard": table["shard"][:1], "changes": [total]})
 
     schema = "worker bigint, shard bigint, changes binary"
-    changes = with_values(docs.select("*", block_of(workers, "draw")), ranges, keys_of, vocabulary, descend, schema)
+    changes = with_values(coded, ranges, keys_of, vocabulary, descend, schema)
     teams = workers
     while teams > 1:
         in_teams = changes.withColumn("team", F.floor(F.col("worker") / _FAN_IN)).groupBy("team", "shard")
         changes, teams = in_teams.applyInArrow(add_up, schema), math.ceil(teams / _FAN_IN)
-    with scratch(docs.sparkSession) as keep:
+    with scratch(coded.sparkSession) as keep:
         totals, _ = arrays.unpack(keep(changes).toArrow().sort_by("shard")["changes"], np.float32)
     current.destroy()
     if len(totals) == 0:
         return maxent
     moved, uses = np.split(totals.reshape(-1, WIDTH + 1), [WIDTH], axis=1)
     weights = maxent.weights + moved / np.maximum(uses, 1)
-    return replace(maxent, weights=weights, uses=maxent.uses + uses[:, 0] / workers)
+    return replace(maxent, weights=weights, uses=maxent.uses + np.rint(uses[:, 0] / workers).astype(np.uint32))
