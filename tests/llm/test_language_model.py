@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import pickle
 import random
 import zlib
 from collections import Counter
@@ -8,12 +9,14 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.corpora import MANY_BLOCKS, ODD_TEXTS, documents, generated_documents, split, with_clashing_columns
 from tests.support import assert_same_rows, data_dir, rows
 from tonewire.llm import language_model
 from tonewire.llm.language_model import LanguageModel
-from tonewire.llm.maxent import WIDTH, Tokens
+from tonewire.llm.maxent import WIDTH, Tokens, WordTree
 from tonewire.llm.queries import language_model_scores
 from tonewire.settings import session_settings
 
@@ -95,6 +98,27 @@ def test_a_batch_moves_the_weights_along_the_plain_gradient(model, training):
     assert max(uses.values()) > 1 and np.allclose(learner.weights - model.maxent.weights, gradient, atol=1e-6)
 
 
+@settings(deadline=None, max_examples=40)
+@given(st.dictionaries(st.integers(1, 10**6), st.integers(1, 3000), min_size=1, max_size=8), st.data())
+def test_a_path_multiplies_to_the_words_share_whichever_words_are_asked_with_it(words_by_count, data):
+    counts, words = np.array(sorted(words_by_count.items(), reverse=True)).T
+    tree, ranks = WordTree(counts, np.append(0, words.cumsum()) + 1), np.arange(1, words.sum() + 1)
+    paths = tree.paths(ranks)
+    products = np.multiply.reduceat(paths.shares.take(paths.steps).astype(float), paths.offsets[:-1])
+    assert np.allclose(products, counts.repeat(words) / (counts @ words), rtol=1e-5, atol=0)
+
+    word = data.draw(st.integers(0, len(ranks) - 1))
+    alone, steps = tree.paths(ranks[[word]]), paths.steps[paths.offsets[word] : paths.offsets[word + 1]]
+    assert np.array_equal(alone.steps % WIDTH, steps % WIDTH)
+    assert np.array_equal(alone.names, paths.names[steps // WIDTH])
+    assert np.array_equal(alone.shares, paths.shares[steps // WIDTH])
+
+
+def test_a_copy_of_an_unpickled_model_has_the_types_that_scatter_fast(model):
+    learner = pickle.loads(pickle.dumps(model.maxent)).copy()
+    assert learner.uses.dtype is np.dtype(np.uint32) and learner.weights.dtype is np.dtype(np.float32)
+
+
 def test_the_skip_feature_is_learned(spark, model):
     docs = documents(spark, [(0, triples(random.Random(1))), (1, triples(random.Random(1), matching=False))])
     (_, base, matching), (_, _, broken) = sorted(rows(model.score(docs)["doc_id", "base_score", "score"]))

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import pairwise, starmap
+from operator import iadd
 from typing import NamedTuple
 
 import numpy as np
@@ -92,26 +93,28 @@ class WordTree:
         return np.append(0, self.counts)[np.searchsorted(self.starts, ranks, side="right")]
 
     def paths(self, ranks: np.ndarray) -> Paths:
-        """The steps to each of some distinct rising ranks. The unknown rank has none."""
-        starts = self.starts.astype(np.float64)
-        before = arrays.offsets_of(self.counts * np.diff(self.starts)).astype(np.float64)
-        words, parts = np.flatnonzero(ranks), np.arange(WIDTH + 1)
+        """The steps to each of some distinct rising ranks. The unknown rank has none.
+
+        Most classes hold words of one count. Those of equal size are cut alike, so one is the pattern for the rest.
+        """
+        words = np.flatnonzero(ranks)
         lows, highs = np.ones_like(words), np.full_like(words, self.starts[-1])
         levels, names, shares, depths = [], [], [], np.zeros(len(ranks), np.int64)
         while len(words) or not levels:
             runs = arrays.run_offsets(lows)
-            low, high = lows[runs[:-1], None], highs[runs[:-1], None]
-            first, last = np.interp(low, starts, before), np.interp(high, starts, before)
-            even = np.rint(np.interp(first + (last - first) * parts / WIDTH, before, starts)).astype(np.int64)
-            # Each part takes at least one word, while there are any left.
-            cuts = np.minimum(np.maximum.accumulate(even - parts, axis=1) + parts, high)
-            taken = arrays.owner_at(cuts[:, :-1].ravel(), ranks[words])
-            levels.append((words, taken + WIDTH * sum(map(len, names))))
-            names.append(arrays.mix(arrays.mix(low) + high.view(np.uint64)).ravel())
-            shares.append((np.diff(np.interp(cuts, starts, before)) / (last - first)).astype(np.float32))
+            classes, low, high = arrays.owners(runs), lows[runs[:-1]], highs[runs[:-1]]
+            kinds = np.where(self._has_one_count(low, high), high - low, -low)
+            _, firsts, kinds = np.unique(kinds, return_index=True, return_inverse=True)
+            patterns, pattern_of = np.sort(firsts), firsts[kinds]
+            cuts, pattern_shares = self._cut(low[patterns, None], high[patterns, None])
+            shifts = (low - low[pattern_of])[classes]
+            taken = arrays.owner_at(cuts[:, :-1].ravel(), ranks[words] - shifts)
+            levels.append((words, taken + WIDTH * (sum(map(len, names)) + classes - taken // WIDTH)))
+            names.append(arrays.mix(arrays.mix(low) + high.view(np.uint64)))
+            shares.append(pattern_shares.take(np.searchsorted(patterns, pattern_of), axis=0))
             depths[words] = len(levels)
-            lows, highs = cuts[:, :-1].ravel()[taken], cuts[:, 1:].ravel()[taken]
-            undecided = highs - lows > 1
+            lows, highs = cuts[:, :-1].ravel()[taken] + shifts, cuts[:, 1:].ravel()[taken] + shifts
+            undecided = np.flatnonzero(highs - lows > 1)
             words, lows, highs = words[undecided], lows[undecided], highs[undecided]
         offsets = arrays.offsets_of(depths)
         steps = np.empty(offsets[-1], np.int32)
@@ -119,6 +122,20 @@ class WordTree:
             steps[offsets[words] + level] = taken
         return Paths(offsets, steps, np.concatenate(names), np.concatenate(shares))
 
+    def _has_one_count(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        return high <= self.starts[np.searchsorted(self.starts, low, side="right")]
+
+    def _cut(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For a column of classes, the ranks that bound their parts and each part's share of the tokens."""
+        starts, parts = self.starts.astype(np.float64), np.arange(WIDTH + 1)
+        before = arrays.offsets_of(self.counts * np.diff(self.starts)).astype(np.float64)
+        first, last = np.interp(low, starts, before), np.interp(high, starts, before)
+        by_tokens = np.rint(np.interp(first + (last - first) * parts / WIDTH, before, starts)).astype(np.int64)
+        even = np.where(self._has_one_count(low, high), low + (high - low) * parts // WIDTH, by_tokens)
+        # Each part takes at least one word, while there are any left.
+        cuts = np.minimum(np.maximum.accumulate(even - parts, axis=1) + parts, high)
+        return cuts, (np.diff(np.interp(cuts, starts, before)) / (last - first)).astype(np.float32)
+
 
 @dataclass(frozen=True)
 class MaxEnt:
@@ -129,8 +146,12 @@ class MaxEnt:
     uses: np.ndarray
 
     def copy(self) -> MaxEnt:
-        """A model that can learn without changing this one."""
-        return MaxEnt(self.tree, _aligned(self.weights), self.uses.copy())
+        """A model that can learn without changing this one.
+
+        Its arrays get NumPy's own types. An unpickled array has a mere copy of its type, on which ``ufunc.at`` is
+        some ten times slower.
+        """
+        return MaxEnt(self.tree, _aligned(self.weights), self.uses.astype(np.uint32))
 
     def log10_probabilities(self, tokens: Tokens, ranks: np.ndarray) -> np.ndarray:
         """For each token with a rank above 0, its probability among the known tokens, given its history."""
@@ -149,29 +170,34 @@ class MaxEnt:
         for rows, targets, odds in (batch for _, batches in self._steps(tokens, ranks) for batch in batches):
             before = self.uses.take(rows)
             np.add.at(self.uses, rows.ravel(), self.uses.dtype.type(1))
-            repeats = (self.uses.take(rows) - before).astype(np.float32)
-            inertia = np.sqrt(before.astype(np.float32) + repeats + _HEAD_START) / learning_rate + repeats / 2
+            after = self.uses.take(rows)
+            repeats = (after - before).astype(np.float32)
+            inertia = np.sqrt(after.astype(np.float32) + _HEAD_START) + repeats * (learning_rate / 2)
 
             used = _fetch(self.weights, rows)
-            logits = used.sum(axis=0)
-            odds *= np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
+            logits = reduce(iadd, used[2:], used[0] + used[1])
+            if max(logits.max(initial=0), -logits.min(initial=0)) > _LARGEST_LOGIT:
+                logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits)
+            odds *= np.exp(logits, out=logits)
             totals = odds @ _ONES
-            odds.ravel()[targets] -= totals
-            self._move(rows, used, odds, -1 / (inertia * totals), repeats > 1.5)
+            np.subtract.at(odds.ravel(), targets, totals)
+            self._move(rows, used, odds, -learning_rate / (inertia * totals), np.flatnonzero(repeats > 1))
 
     def _move(
-        self, rows: np.ndarray, used: np.ndarray, errors: np.ndarray, rates: np.ndarray, is_repeated: np.ndarray
+        self, rows: np.ndarray, used: np.ndarray, errors: np.ndarray, rates: np.ndarray, repeated: np.ndarray
     ) -> None:
         """Add ``rates`` times the ``errors`` of each step to its ``rows``, whose weights were ``used``.
 
-        Most rows occur once in a batch and are simply written back whole. Only the others need a scattered sum, for
-        which two columns at a time are read as a complex number.
+        Most rows occur once in a batch and are simply written back whole. Only the ``repeated`` ones need a scattered
+        sum, for which two columns at a time are read as a complex number.
         """
-        for own_rows, own, own_rates in zip(rows, used, rates * ~is_repeated):
-            own += np.einsum("s,sw->sw", own_rates, errors)
-            self.weights.view(_ROW).put(own_rows, own.view(_ROW))
-        repeated = np.flatnonzero(is_repeated)
-        moves = np.einsum("s,sw->sw", rates.take(repeated), errors.take(repeated, axis=0, mode="wrap"))
+        moves = _across(rates.take(repeated)) * errors.take(repeated, axis=0, mode="wrap")
+        rates.put(repeated, 0)
+        for own_rows, own, own_rates in zip(rows, used, rates):
+            moved = _across(own_rates)
+            moved *= errors
+            moved += own
+            self.weights.view(_ROW).ravel()[own_rows] = moved.view(_ROW).ravel()
         pairs = np.add.outer(np.arange(WIDTH // 2), rows.take(repeated) * (WIDTH // 2))
         np.add.at(self.weights.view(np.complex64).ravel(), pairs.ravel(), moves.view(np.complex64).T.ravel())
 
@@ -212,13 +238,18 @@ def _batches(
 
 def _fetch(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Some rows of a table. Reading one number of each first lets the processor wait for many of them at once."""
-    table.take(rows * WIDTH)
+    table.take(rows * WIDTH, mode="wrap")
     return table.take(rows, axis=0)
 
 
+def _across(values: np.ndarray) -> np.ndarray:
+    """A row full of each value. Multiplying by these is faster than broadcasting over such short rows."""
+    return values.repeat(WIDTH).reshape(-1, WIDTH)
+
+
 def _aligned(table: np.ndarray) -> np.ndarray:
     """A copy in which each row fills one cache line instead of straddling two."""
     room = np.empty(table.nbytes + _ROW.itemsize, np.uint8)
-    copy = np.ndarray(table.shape, table.dtype, room, -room.ctypes.data % _ROW.itemsize)
+    copy = np.ndarray(table.shape, np.float32, room, -room.ctypes.data % _ROW.itemsize)
     copy[:] = table
     return copy
