@@ -17,9 +17,10 @@ from tests import guarantees
 from tests.archives import lines, write_archive
 from tests.support import assert_same_rows, data_dir, rows
 from tonewire import JOBS, Archive
-from tonewire.functions.kernels import hopeful_pairs
+from tonewire.functions.kernels import better_matches, hopeful_pairs
 from tonewire.models import clusters, concepts, sentiment, topics
 from tonewire.models.linear import fit_logistic
+from tonewire.operators import neighbours
 from tonewire.operators.articles import article_words
 from tonewire.operators.matrix import WordMatrix, leading_directions
 from tonewire.operators.neighbours import NeighbourSearch, nearest_dense
@@ -230,6 +231,49 @@ def test_neighbours_beyond_the_heaviest_of_every_file_are_found(spark, either_ro
     assert_same_rows(found, [(str(row), str(other), float(cosines[row, other])) for row, other in best])
 
 
+def test_a_large_corpus_is_searched_exactly_with_one_copy_of_each_vector_a_side(spark, monkeypatch):
+    copies = []
+
+    def counting(make_tiles):
+        def count_copies(search, *arguments):
+            tiles = make_tiles(search, *arguments)
+            copies.extend(side.count() for side in tiles)
+            return tiles
+
+        return count_copies
+
+    for name in ("_tiles", "_exact_tiles"):
+        monkeypatch.setattr(NeighbourSearch, name, counting(getattr(NeighbourSearch, name)))
+    for limit in ("_QUICK_CELLS", "_BLOCK_CELLS"):
+        monkeypatch.setattr(neighbours, limit, 2000, raising=False)
+    matrix = crowded_rows(np.random.default_rng(1), 600)
+    cosines = matrix @ matrix.T - np.eye(len(matrix))
+    found = rows(NeighbourSearch().run(sparse_vectors(spark, matrix).withColumnRenamed("id", "key"), "key"))
+    best = [(row, other) for row, others in enumerate(np.argsort(-cosines)[:, :5]) for other in others]
+    assert_same_rows(found, [(str(row), str(other), float(cosines[row, other])) for row, other in best])
+    assert len(copies) == 4 and max(copies) == 600
+
+
+@pytest.mark.parametrize("k", [1, 3])
+def test_two_blocks_give_every_best_match_above_any_bar(k):
+    draws = np.random.default_rng(k)
+
+    def block(prefix: str) -> tuple[np.ndarray, pa.Table]:
+        matrix = draws.random((500, 200)) ** 3 * (draws.random((500, 200)) < 3 / np.arange(1, 201))
+        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+        cells = {"words": [np.flatnonzero(row) for row in matrix], "weights": [row[row > 0] for row in matrix]}
+        ids = [f"{prefix}{number}" for number in range(500)]
+        return matrix, pa.table({"id": ids, "time": draws.integers(9, size=500), **cells})
+
+    (queries, left), (items, right), bars = block("q"), block(""), draws.uniform(0.01, 1, 500)
+    ages = left["time"].to_numpy()[:, None] - right["time"].to_numpy()
+    cosines = queries @ items.T * ((ages >= 0) & (ages <= 4))
+    best = [(row, other) for row, others in enumerate(np.argsort(-cosines)[:, :k]) for other in others]
+    expected = [(f"q{row}", str(other), cosines[row, other]) for row, other in best if cosines[row, other] >= bars[row]]
+    found = better_matches(left.append_column("bar", pa.array(bars)), right, 4, k)
+    assert_same_rows([tuple(match.values()) for match in found.to_pylist()], expected)
+
+
 def test_a_later_burst_and_copies_do_not_displace_the_items_in_a_window(spark):
     draws = np.random.default_rng(0)
     queries, asked = crowded_rows(draws, 150), draws.integers(100, 150, 150)
