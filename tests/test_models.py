@@ -290,6 +290,27 @@ def test_a_later_burst_and_copies_do_not_displace_the_items_in_a_window(spark):
     assert_same_rows([(query, cosine) for query, _, cosine in found], best)
 
 
+def test_queries_of_many_periods_are_stored_once_and_meet_every_block_in_their_window(spark, monkeypatch):
+    copies, make_tiles = [], NeighbourSearch._exact_tiles
+
+    def count_copies(search, *arguments):
+        copies.extend(side.count() for side in make_tiles(search, *arguments))
+        return make_tiles(search, *arguments)
+
+    monkeypatch.setattr(NeighbourSearch, "_exact_tiles", count_copies)
+    for limit, value in {"_QUICK_CELLS": 1, "_BLOCK_CELLS": 3000, "_SHELVES": 2}.items():
+        monkeypatch.setattr(neighbours, limit, value, raising=False)
+    draws = np.random.default_rng(2)
+    queries, items = crowded_rows(draws, 1000), crowded_rows(draws, 1000)
+    asked, published = draws.integers(-200, 200, (2, 1000))
+    ages = asked[:, None] - published
+    best = (queries @ items.T * ((ages >= 0) & (ages <= 99))).max(axis=1).tolist()
+    tables = sparse_vectors(spark, queries, "q", asked), sparse_vectors(spark, items, "", published)
+    found = rows(NeighbourSearch(k=1, minimum=0.1).among_recent(*tables, 99).drop("other_id"))
+    assert_same_rows(found, [(f"q{query}", cosine) for query, cosine in enumerate(best) if cosine >= 0.1])
+    assert copies == [1000, 2000]
+
+
 def test_dense_neighbours_are_exact_over_several_tiles(spark):
     vectors = np.random.default_rng(0).normal(size=(60, 5))
     listed = [(str(n), vector.tolist()) for n, vector in enumerate(vectors)]
