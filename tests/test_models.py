@@ -20,6 +20,7 @@ from tonewire import JOBS, Archive
 from tonewire.functions.kernels import better_matches, hopeful_pairs
 from tonewire.models import clusters, concepts, sentiment, topics
 from tonewire.models.linear import fit_logistic
+from tonewire.operators import matrix as word_matrix
 from tonewire.operators import neighbours
 from tonewire.operators.articles import article_words
 from tonewire.operators.matrix import WordMatrix, leading_directions
@@ -122,6 +123,37 @@ def test_every_one_of_a_quarter_million_words_has_its_own_column(spark, tmp_path
     assert [row[3] in on_law for row in rows(concepts.similar_words(spark, folder, dimensions=4))] == [True] * 5
 
 
+def count_holders(matrix: WordMatrix):
+    """A model whose state is the summed weight of each word."""
+    return matrix.sweep(
+        matrix.random_model(1),
+        lambda noise: noise,
+        lambda texts, _noise: (texts.transposed_times(np.ones((texts.height, 1))), 0.0),
+        lambda _noise, sums: (sums, np.zeros(0)),
+    )[0]
+
+
+def uniform_rows(spark, height: int, word: str):
+    words = f"transform(sequence(1, 100), n -> string({word})) AS words"
+    return spark.range(height).selectExpr("id", words, "array_repeat(1D, 100) AS weights")
+
+
+def test_a_common_word_travels_once_a_core_among_many_texts(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    with WordMatrix(uniform_rows(spark, 16_000, "n"), "id") as matrix:
+        model = count_holders(matrix)
+    assert set(rows(model.select(F.size("readers")))) == {(2,)}
+    assert rows(matrix.word_vectors(model, lambda sums: sums).select("vector")) == [([16_000],)] * 100
+
+
+def test_blocks_of_texts_shrink_when_they_would_hold_too_many_words(spark, monkeypatch):
+    monkeypatch.setattr(word_matrix, "_READER_WORDS", 3000)
+    with WordMatrix(uniform_rows(spark, 150, "100 * id + n"), "id") as matrix:
+        model = count_holders(matrix)
+    assert max(rows(model.select(F.array_max(F.flatten("slots"))))) < (4500,)
+    assert rows(matrix.word_vectors(model, lambda sums: sums).select("vector")) == [([1],)] * 15_000
+
+
 def test_singular_values_that_have_not_converged_are_an_error(spark, planted):
     with WordMatrix(Archive(spark, planted).news_corpus().unit_vectors(), "url") as matrix:
         with pytest.raises(RuntimeError, match="not converged"):
