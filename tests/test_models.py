@@ -146,6 +146,14 @@ def test_a_common_word_travels_once_a_core_among_many_texts(spark, monkeypatch):
     assert rows(matrix.word_vectors(model, lambda sums: sums).select("vector")) == [([16_000],)] * 100
 
 
+def test_a_task_holds_only_a_small_part_of_its_block_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    with WordMatrix(uniform_rows(spark, 10_000, "n"), "id") as matrix:
+        model = matrix.random_model(1)
+        cells = matrix.describe_rows(model, np.exp, lambda texts, _: np.full((texts.height, 1), texts.weights.sum()))
+    assert rows(cells.agg(F.count_distinct("id"), F.max(F.col("vector")[0]) <= 200_000)) == [(10_000, True)]
+
+
 def test_blocks_of_texts_shrink_when_they_would_hold_too_many_words(spark, monkeypatch):
     monkeypatch.setattr(word_matrix, "_READER_WORDS", 3000)
     with WordMatrix(uniform_rows(spark, 150, "100 * id + n"), "id") as matrix:

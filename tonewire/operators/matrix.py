@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from tonewire.functions.arrays import literal_array
 from tonewire.functions.kernels import SparseRows, encoded, flat, in_chunks, pack, split_by, to_lists, unpack
+from tonewire.settings import session_settings
 from tonewire.sources.storage import settle
 
 # The numbers that a block of words keeps are its state, a matrix with one row per word.
@@ -36,6 +37,9 @@ _CHUNK_CELLS = 200_000
 # There is a block of words for so many words, and at least one for so many cells.
 _BLOCK_WORDS, _WORD_BLOCK_CELLS = 4096, 500_000
 
+# Rows here are large. Batches of Spark's usual size would hand a Python worker its whole partition at once.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20)}
+
 # A block of words, the blocks of texts that read it, and where each reader's words are in it and in the reader.
 _LINKS = "block bigint, readers array<bigint>, places array<array<int>>, slots array<array<int>>"
 _MODEL = f"{_LINKS}, size bigint, state binary"
@@ -89,11 +93,11 @@ class WordMatrix(AbstractContextManager):
 
         names = literal_array(_block_names(spark, text_blocks), "bigint")
         placed = rows.where(F.size("words") > 0).withColumn("_block", names[F.pmod(F.xxhash64(key), text_blocks)])
-        chunks = settle(placed.repartition(text_blocks, "_block").groupBy("_block").applyInArrow(chunked, _CHUNKS))
+        chunks = _stored(placed.repartition(text_blocks, "_block").groupBy("_block").applyInArrow(chunked, _CHUNKS))
         self._blocks, self._chunks = text_blocks, chunks.repartition(text_blocks, "_block").persist()
         wanted = self._chunks.select("_block", F.inline(F.arrays_zip("words", "slots"))).distinct()
         homed = wanted.toDF("reader", "word", "slot").withColumn("block", F.pmod(F.xxhash64("word"), word_blocks))
-        self._links = settle(homed.groupBy("block").applyInArrow(link, f"{_LINKS}, words array<string>"))
+        self._links = _stored(homed.groupBy("block").applyInArrow(link, f"{_LINKS}, words array<string>"))
         self.width = self._links.agg(F.sum(F.size("words"))).first()[0] or 0
 
     def __exit__(self, *_error: object) -> None:
@@ -147,7 +151,7 @@ class WordMatrix(AbstractContextManager):
         replies = self._answers(self._chunks.drop("words"), model, send, answer, _REPLIES)
         # A join here would square the optimizer's size estimate in every sweep, until computing it takes hours.
         both = model.unionByName(replies, allowMissingColumns=True)
-        advanced = settle(both.groupBy("block").applyInArrow(advance, f"{_MODEL}, totals array<double>"))
+        advanced = _stored(both.groupBy("block").applyInArrow(advance, f"{_MODEL}, totals array<double>"))
         totals = advanced.select(F.posexplode("totals")).groupBy("pos").sum("col").toArrow().sort_by("pos")
         loss, *summary = totals.column(1).to_numpy()
         return advanced.drop("totals"), loss, np.array(summary)
@@ -168,19 +172,18 @@ class WordMatrix(AbstractContextManager):
                 yield from named.append_column("vector", described).to_batches()
 
         schema = _with(self.source.select(*names).schema, "vector array<double>")
-        return settle(self._answers(self._chunks, model, send, answer, schema))
+        return _stored(self._answers(self._chunks, model, send, answer, schema))
 
     def word_vectors(self, model: DataFrame, send: Send) -> DataFrame:
         """``(word, vector)`` for every word."""
 
-        def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for words, state in zip(batch["words"], batch["state"]):
-                    vectors = send(np.frombuffer(state.as_buffer()).reshape(len(words), -1))
-                    yield pa.record_batch({"word": words.values, "vector": to_lists(vectors)})
+        def listed(block: pa.Table) -> pa.Table:
+            words = block["words"][0].values
+            vectors = send(np.frombuffer(block["state"][0].as_buffer()).reshape(len(words), -1))
+            return pa.table({"word": words, "vector": to_lists(vectors)})
 
         named = model.select("block", "state").join(self._links.select("block", "words"), "block")
-        return named.mapInArrow(listed, "word string, vector array<double>")
+        return named.groupBy("block").applyInArrow(listed, "word string, vector array<double>")
 
     def _answers(
         self, chunks: DataFrame, model: DataFrame, send: Send, answer: Callable, schema: StructType | str
@@ -271,6 +274,11 @@ def _orthonormalising(gram: np.ndarray) -> np.ndarray:
     return rotation[:, independent] / np.sqrt(squares[independent])
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    with session_settings(rows.sparkSession, _SMALL_BATCHES):
+        return settle(rows)
+
+
 def _block_names(spark: SparkSession, blocks: int) -> list[int]:
     """A number for each block, chosen so that hashing them to as many partitions gives each its own."""
     numbers = spark.range(64 * blocks).groupBy(F.pmod(F.hash("id"), blocks)).agg(F.min("id"))

@@ -26,7 +26,7 @@ _MATCHES = "id string, other_id string, similarity double"
 _NO_MATCHES = pa.schema({"id": pa.string(), "other_id": pa.string(), "similarity": pa.float64()}).empty_table()
 
 # Rows of a large table that one matrix product takes on.
-_CHUNK_ROWS = 512
+_CHUNK_ROWS = 128
 
 # A quick pass copies a vector for each word it is filed under. Beyond one word, words times cells stay within this.
 _QUICK_CELLS = 1 << 22
