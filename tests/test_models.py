@@ -17,7 +17,7 @@ from tests import guarantees
 from tests.archives import lines, write_archive
 from tests.support import assert_same_rows, data_dir, rows
 from tonewire import JOBS, Archive
-from tonewire.functions.kernels import better_matches, hopeful_pairs
+from tonewire.functions.kernels import SparseRows, better_matches, hopeful_pairs
 from tonewire.models import clusters, concepts, sentiment, topics
 from tonewire.models.linear import fit_logistic
 from tonewire.operators import matrix as word_matrix
@@ -168,6 +168,19 @@ def test_singular_values_that_have_not_converged_are_an_error(spark, planted):
             leading_directions(matrix, 4, max_sweeps=1)
 
 
+def test_small_panels_hold_every_cell_once_and_give_the_plain_products():
+    draws = np.random.default_rng(0)
+    plain = draws.random((300, 5000)) * (draws.random((300, 5000)) < 1 / np.arange(1, 301)[:, None] ** 1.5)
+    cells = {"_columns": [np.flatnonzero(row) for row in plain], "weights": [row[row > 0] for row in plain]}
+    texts, rebuilt, dense = SparseRows(pa.table(cells)), np.zeros_like(plain), draws.random((5000, 3))
+    for some, columns, weights in texts.panels():
+        assert (len(some) == 1 or weights.size <= 4096) and weights.size <= 1.2 * np.count_nonzero(weights)
+        np.add.at(rebuilt, (some[:, None], columns), weights)
+    np.testing.assert_array_equal(rebuilt, plain)
+    np.testing.assert_allclose(texts.times(dense), plain @ dense)
+    np.testing.assert_allclose(texts.transposed_times(dense[:300]), plain.T @ dense[:300])
+
+
 def test_two_subjects_that_each_fill_half_of_the_news_get_different_topics(spark, tmp_path):
     texts = [" ".join(SUBJECTS[n % 2] + ending for ending in ENDINGS[:8] * (1 + n % 3)) for n in range(40)]
     shares = sorted(rows(topics.news_topics(spark, write_archive(tmp_path, news_responses=news(texts)), sweeps=5)))

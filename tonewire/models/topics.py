@@ -57,17 +57,22 @@ def _weighted_words(corpus: Corpus) -> DataFrame:
 def _fit(matrix: WordMatrix, topics: int, sweeps: int) -> tuple[DataFrame, DataFrame]:
     """The ``vector`` of each word's probability in every topic, and that of each article's shares."""
 
-    def explain(texts: SparseRows, chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The articles' mixtures, and each cell's weight divided by its probability under them."""
-        mixtures, by_cell = np.full((texts.height, topics), 1 / topics), chances[texts.columns]
-        for _ in range(_MIXTURE_STEPS):
-            ratios = texts.weights / np.einsum("ij,ij->i", mixtures[texts.rows], by_cell)
-            mixtures = mixtures * texts.times(chances, ratios) + _TOPIC_PRIOR
-            mixtures /= mixtures.sum(axis=1, keepdims=True)
-        return mixtures, texts.weights / np.einsum("ij,ij->i", mixtures[texts.rows], by_cell)
+    def mixtures_of(texts: SparseRows, chances: np.ndarray) -> np.ndarray:
+        """A few articles at a time take all their steps, so the chances of their words are fetched only once."""
+        mixtures = np.full((texts.height, topics), 1 / topics)
+        for rows, columns, weights in texts.panels():
+            shares, by_cell = mixtures[rows], chances.take(columns, axis=0)
+            for _ in range(_MIXTURE_STEPS):
+                ratios = weights / (by_cell @ shares[:, :, None])[:, :, 0]
+                shares = shares * (ratios[:, None] @ by_cell)[:, 0] + _TOPIC_PRIOR
+                shares /= shares.sum(axis=1, keepdims=True)
+            mixtures[rows] = shares
+        return mixtures
 
     def respond(texts: SparseRows, chances: np.ndarray) -> tuple[np.ndarray, float]:
-        return chances * texts.transposed_times(*explain(texts, chances)), 0.0
+        mixtures = mixtures_of(texts, chances)
+        probabilities = np.einsum("ij,ij->i", mixtures.take(texts.rows, axis=0), chances.take(texts.columns, axis=0))
+        return chances * texts.transposed_times(mixtures, texts.weights / probabilities), 0.0
 
     def update(_state: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return counts + _WORD_PRIOR, (counts + _WORD_PRIOR).sum(axis=0)
@@ -79,7 +84,7 @@ def _fit(matrix: WordMatrix, topics: int, sweeps: int) -> tuple[DataFrame, DataF
     for _ in range(sweeps if matrix.width else 0):
         model, _, totals = matrix.sweep(model, chances, respond, update)
         chances = as_shares_of(totals)
-    articles = matrix.describe_rows(model, chances, lambda texts, vectors: explain(texts, vectors)[0])
+    articles = matrix.describe_rows(model, chances, mixtures_of)
     return matrix.word_vectors(model, chances), articles
 
 
