@@ -154,6 +154,15 @@ def test_a_task_holds_only_a_small_part_of_its_block_at_a_time(spark, monkeypatc
     assert rows(cells.agg(F.count_distinct("id"), F.max(F.col("vector")[0]) <= 200_000)) == [(10_000, True)]
 
 
+def test_the_first_model_needs_no_python_worker_beside_that_of_its_sweep(spark, capsys):
+    with WordMatrix(uniform_rows(spark, 10, "n"), "id") as matrix:
+        model = matrix.random_model(2)
+    model.explain()
+    assert "Arrow" not in capsys.readouterr().out
+    drawn = [vector for _, vector in sorted(rows(matrix.word_vectors(model, lambda noise: noise)))]
+    assert drawn == np.random.default_rng(0).normal(size=(100, 2)).tolist()
+
+
 def test_blocks_of_texts_shrink_when_they_would_hold_too_many_words(spark, monkeypatch):
     monkeypatch.setattr(word_matrix, "_READER_WORDS", 3000)
     with WordMatrix(uniform_rows(spark, 150, "100 * id + n"), "id") as matrix:

@@ -106,13 +106,14 @@ class WordMatrix(AbstractContextManager):
     def random_model(self, numbers: int) -> DataFrame:
         """A model that gives each word so many standard normal numbers, the same in every run."""
 
-        @F.arrow_udf("binary")
-        def drawn(blocks: pa.Array, sizes: pa.Array) -> pa.Array:
-            draws = map(np.random.default_rng, blocks.to_pylist())
-            return pa.array([rng.normal(size=size * numbers).tobytes() for rng, size in zip(draws, sizes.to_pylist())])
+        def drawn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+                state = np.random.default_rng(block["block"][0].as_py()).normal(size=block["size"][0].as_py() * numbers)
+                yield block.append_column("state", pa.array([state.tobytes()]))
 
         sized = self._links.withColumn("size", F.size("words").cast("bigint")).drop("words")
-        return sized.withColumn("state", drawn("block", "size"))
+        # Drawing inside the first sweep would take a second Python worker for each core, which then stays alive.
+        return _stored(sized.mapInArrow(drawn, _MODEL))
 
     def sweep(
         self, model: DataFrame, send: Send, respond: Respond, update: Update
