@@ -44,8 +44,8 @@ def test_hits_equal_a_brute_force_search(spark, window, shard_bytes):
 def test_shards_store_no_document_and_release_their_broadcasts(spark, monkeypatch):
     stored, released, write, destroy = [], [], storage._write_and_read, Broadcast.destroy
 
-    def recording_write(table, path):
-        written = write(table, path)
+    def recording_write(table, path, partition_by=None):
+        written = write(table, path, partition_by)
         stored.extend(written.collect())
         return written
 
