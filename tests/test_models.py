@@ -163,6 +163,22 @@ def test_the_first_model_needs_no_python_worker_beside_that_of_its_sweep(spark,
     assert drawn == np.random.default_rng(0).normal(size=(100, 2)).tolist()
 
 
+def test_finding_concepts_neither_shuffles_nor_stores_the_laid_out_texts_again(spark, planted, monkeypatch, capsys):
+    stored, settle = [], word_matrix.settle
+
+    def explaining_settle(table):
+        table.explain()
+        stored.append((table.columns, capsys.readouterr().out))
+        return settle(table)
+
+    monkeypatch.setattr(word_matrix, "_BLOCK_CELLS", 1000)
+    monkeypatch.setattr(word_matrix, "settle", explaining_settle)
+    concepts.latent_concepts(spark, planted, concepts=4)
+    columns, plan = stored[-1]
+    assert columns == ["url", "vector"]
+    assert "InMemoryTableScan" in plan and "Exchange" not in plan.partition("InMemoryTableScan")[0]
+
+
 def test_blocks_of_texts_shrink_when_they_would_hold_too_many_words(spark, monkeypatch):
     monkeypatch.setattr(word_matrix, "_READER_WORDS", 3000)
     with WordMatrix(uniform_rows(spark, 150, "100 * id + n"), "id") as matrix:

@@ -14,7 +14,7 @@ from tonewire.operators.corpus import Corpus
 from tonewire.operators.joins import lookup
 from tonewire.operators.matrix import Send, WordMatrix
 from tonewire.operators.ordering import top_per_group
-from tonewire.sources.storage import checkpoint, output_folder, write_table
+from tonewire.sources.storage import output_folder, settle, write_table
 
 # The Dirichlet pseudo-counts of a topic in an article and of a word in a topic.
 _TOPIC_PRIOR, _WORD_PRIOR = 0.1, 0.01
@@ -34,7 +34,7 @@ def news_topics(
     common words only weigh less. An article without words has equal shares.
     """
     corpus, folder = Archive(spark, data_dir).news_corpus(), output_folder(spark, output_dir)
-    with WordMatrix(checkpoint(_weighted_words(corpus)), "url") as matrix:
+    with WordMatrix(settle(_weighted_words(corpus)), "url") as matrix:
         words, articles = _fit(matrix, topics, sweeps)
 
     leaders = write_table(_leading_words(words, topics), folder, "topic_words").orderBy("place").collect()
@@ -84,7 +84,7 @@ def _fit(matrix: WordMatrix, topics: int, sweeps: int) -> tuple[DataFrame, DataF
     for _ in range(sweeps if matrix.width else 0):
         model, _, totals = matrix.sweep(model, chances, respond, update)
         chances = as_shares_of(totals)
-    articles = matrix.describe_rows(model, chances, mixtures_of)
+    articles = matrix.describe_rows(model, chances, mixtures_of, "url")
     return matrix.word_vectors(model, chances), articles
 
 
